@@ -101,8 +101,9 @@ def frequent_tokens(texts: DataFrame, stop_words: StopWords, min_share: float =
     partial = tokens.groupBy(F.expr(f"pmod(spark_partition_id(), {mergers})")).agg(
         F.expr(f"approx_top_k_accumulate(token, {tracked}) AS sketch"), F.expr("count(*) AS total")
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total"
+    # Spark cannot combine an empty partition's sketches unless the aggregation has a key.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
     )
     commonest = f"approx_top_k_estimate(sketch, {ceil(2 / min_share)})"
     reported = merged.selectExpr(f"inline({commonest}) AS (token, count_estimate)", "total")

@@ -17,7 +17,7 @@ from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sources.tables import read_analyzer, read_catalog, read_stop_words, read_table
 from reelsync.workspace import materialize, side_by_side, store, work_folder
 
-_FREQUENCIES = "field string, term string, id string, tf int"
+FREQUENCIES = "field string, term string, id string, tf int"
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def postings_update(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     analyzer = read_analyzer(spark, data_dir)
     path = f"{work_folder(spark, work_dir)}/term_frequencies"
-    stored = KeyedTable(spark, path, _FREQUENCIES, postings.POSTING_KEY)
+    stored = KeyedTable(spark, path, FREQUENCIES, postings.POSTING_KEY)
     if not stored.is_loaded():
         stored.load(analysis.term_frequencies(_texts(spark, data_dir), analyzer))
 

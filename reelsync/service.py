@@ -46,16 +46,15 @@ class SyncService:
     cursors: CursorStore
     load_rules: Rules = CANONICAL
     refresh_rules: Rules = CANONICAL
-    poll_interval: timedelta = timedelta(minutes=1)
     lookback: timedelta = timedelta(0)
     backoff: Backoff = Backoff()
 
-    def start(self) -> StreamingQuery:
+    def start(self, poll_interval: timedelta) -> StreamingQuery:
         """Call :meth:`run_once` at every poll interval, until the returned query is stopped."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         return (
             ticks.writeStream.foreachBatch(lambda tick, number: self.run_once())
-            .trigger(processingTime=f"{self.poll_interval.total_seconds()} seconds")
+            .trigger(processingTime=f"{poll_interval.total_seconds()} seconds")
             .option("checkpointLocation", new_folder(self.spark, "ticks"))
             .start()
         )

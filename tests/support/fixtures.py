@@ -1,0 +1,92 @@
+"""The session and the data sets that all tests share."""
+
+from __future__ import annotations
+
+import os
+from contextlib import contextmanager
+from pathlib import Path
+
+import pytest
+
+from reelsync.session import build_session
+from tests.support import small_catalog
+from tests.support.data import Data
+from tests.support.odd_tables import odd_tables
+
+# With these settings tiny tables take the paths meant for huge ones: nothing is broadcast, hot
+# keys are sliced, and groups span several blocks. The zone shows up any use of local time.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
+
+@contextmanager
+def configured_with(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with configured_with(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(scope="session")
+def sample():
+    return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    return Data.create(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return Data.create(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def small(tmp_path):
+    """The five-film catalogue, in a folder that the test may change."""
+    return Data.create(tmp_path / "data", **small_catalog.TABLES)
+
+
+@pytest.fixture
+def work_dir(tmp_path):
+    return str(tmp_path / "work")
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data(request):
+    """The sample catalogue as it is, and then the odd one as if it were large."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)

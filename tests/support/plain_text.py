@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import cache
 
 import regex
@@ -163,3 +164,18 @@ def russian(word):
         return head + region[:-1]
     region = region.removesuffix(_longest(region, ["ейш", "ейше"]))
     return head + (region[:-1] if region.endswith("нн") else region)
+
+
+def film_terms(films, stop_words):
+    """``(id, field, position, term)`` for all titles and descriptions."""
+    return [
+        (film.id, field, position, term)
+        for film in films
+        for field in ("title", "description")
+        for position, term in terms(getattr(film, field), stop_words)
+    ]
+
+
+def frequencies(films, stop_words):
+    """Occurrences by ``(field, term, id)``."""
+    return Counter((field, term, film) for film, field, _, term in film_terms(films, stop_words))
