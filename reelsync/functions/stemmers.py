@@ -8,9 +8,9 @@ character, and its condition on the stem is a lookahead.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from reelsync.functions.sql import quoted, through
+from reelsync.functions.sql import is_in, quoted, through
 
 
 def _longest_of(suffixes: Iterable[str]) -> str:
@@ -19,21 +19,28 @@ def _longest_of(suffixes: Iterable[str]) -> str:
     return "(?:" + "|".join(suffix[::-1] for suffix in longest_first) + ")"
 
 
-def _rule(pattern: str, replacement: str = "") -> str:
-    anchored = quoted(f"^{pattern}")
-    return f"if(word RLIKE {anchored}, regexp_replace(word, {anchored}, '{replacement}'), word)"
+def _rule(suffixes: Collection[str], condition: str, replacement: str = "''") -> str:
+    """Replace the longest of ``suffixes``. If that fails the condition, no shorter one is tried."""
+    pattern = quoted(f"^(?>{_longest_of(suffixes)}){condition}")
+    # Comparing the last letters spares most words the regular expression.
+    if len(suffixes) <= 4:
+        may_apply = " OR ".join(f"startswith(word, '{suffix[::-1]}')" for suffix in suffixes)
+    else:
+        shortest = min(map(len, suffixes))
+        may_apply = is_in(f"left(word, {shortest})", (suffix[::-1][:shortest] for suffix in suffixes))
+    replaced = f"regexp_replace(word, {pattern}, {replacement})"
+    return f"if(({may_apply}) AND word RLIKE {pattern}, {replaced}, word)"
 
 
 def _rule_table(rules: Mapping[str, str], condition: str = "") -> str:
-    """Replace the longest suffix in ``rules``. If it fails the condition, no shorter one is tried."""
-    anchored = quoted(f"^(?>{_longest_of(rules)}){condition}")
-    table = ", ".join(f"'{old[::-1]}', '{new[::-1]}'" for old, new in rules.items())
-    replacement = f"map({table})[regexp_extract(word, {anchored}, 0)]"
-    return f"if(word RLIKE {anchored}, regexp_replace(word, {anchored}, {replacement}), word)"
+    longest_first = sorted(rules, key=len, reverse=True)
+    cases = (f"WHEN startswith(word, '{old[::-1]}') THEN '{rules[old][::-1]}'" for old in longest_first)
+    return _rule(rules, condition, f"CASE {' '.join(cases)} END")
 
 
 # Porter's suffixes, by step.
 _STEP_1A = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
+_STEP_1B = ("eed", "ed", "ing")
 _STEP_2 = {
     "ational": "ate",
     "tional": "tion",
@@ -66,7 +73,7 @@ _STEP_3 = {
     "ful": "",
     "ness": "",
 }
-_STEP_4 = "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split()
+_STEP_4 = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
 
 # A y that acts as a consonant is written Y while the rules run; tokens are lower case.
 _CONSONANT_Y = "(^|[aeiouy])y"
@@ -75,20 +82,22 @@ _HAS_VOWEL = f"(?={_C}*+{_V})"
 _MEASURE_OVER_0 = f"(?={_V}*+{_C}++{_V})"
 _MEASURE_OVER_1 = f"(?={_V}*+{_C}++{_V}++{_C}++{_V})"
 _ONE_SHORT_SYLLABLE = rf"[^aeiouywxY]{_V}{_C}++\z"
-_ED_OR_ING = f"(?!{_longest_of(['eed'])}){_longest_of(['ed', 'ing'])}{_HAS_VOWEL}"
+_EXCEPT_EED = "(?<!dee)"
+_ION_ONLY_AFTER_S_OR_T = "(?:(?<!noi)|(?=[st]))"
+_NEEDS_FINAL_E = f"(?={_longest_of(['at', 'bl', 'iz'])}|{_ONE_SHORT_SYLLABLE})"
 _HALF_OF_DOUBLE_CONSONANT = r"(?:([^aeiouylsz])(?=\1)|Y(?=y))"
 
 _PORTER_RULES = (
     _rule_table(_STEP_1A),
-    _rule(_longest_of(["eed"]) + _MEASURE_OVER_0, "ee"),
-    _rule(f"{_ED_OR_ING}(?={_longest_of(['at', 'bl', 'iz'])}|{_ONE_SHORT_SYLLABLE})", "e"),
-    _rule(f"{_ED_OR_ING}{_HALF_OF_DOUBLE_CONSONANT}?"),
-    _rule(f"[yY]{_HAS_VOWEL}", "i"),
+    _rule(["eed"], _MEASURE_OVER_0, "'ee'"),
+    _rule(_STEP_1B, f"{_EXCEPT_EED}{_HAS_VOWEL}{_NEEDS_FINAL_E}", "'e'"),
+    _rule(_STEP_1B, f"{_EXCEPT_EED}{_HAS_VOWEL}{_HALF_OF_DOUBLE_CONSONANT}?"),
+    _rule(["y", "Y"], _HAS_VOWEL, "'i'"),
     _rule_table(_STEP_2, _MEASURE_OVER_0),
     _rule_table(_STEP_3, _MEASURE_OVER_0),
-    _rule(f"(?>{_longest_of(_STEP_4)}|{_longest_of(['ion'])}(?=[st])){_MEASURE_OVER_1}"),
-    _rule(f"e{_MEASURE_OVER_0}(?!{_ONE_SHORT_SYLLABLE})"),
-    _rule(f"l(?=l){_MEASURE_OVER_1}"),
+    _rule(_STEP_4, f"{_ION_ONLY_AFTER_S_OR_T}{_MEASURE_OVER_1}"),
+    _rule(["e"], f"{_MEASURE_OVER_0}(?!{_ONE_SHORT_SYLLABLE})"),
+    _rule(["l"], f"(?=l){_MEASURE_OVER_1}"),
 )
 
 

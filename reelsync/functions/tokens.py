@@ -21,9 +21,22 @@ def name_key(name: str) -> str:
 
 
 def counted(terms: str) -> str:
-    """The distinct non-null elements of an array as ``(term, tf)``, which spares a shuffle."""
-    is_last_of_run = "NOT term <=> get(sorted, i + 1)"
-    run_ends = f"array_compact(transform(sorted, (term, i) -> if({is_last_of_run}, i, NULL)))"
-    run = "struct(sorted[i] AS term, i - coalesce(get(run_ends, n - 1), -1) AS tf)"
-    runs = let("run_ends", run_ends, f"transform(run_ends, (i, n) -> {run})")
-    return let("sorted", f"sort_array(array_compact({terms}))", runs)
+    """The distinct non-null elements of an array as ``(term, tf)``."""
+    run = "struct(sorted[last] AS term, last - {first} + 1 AS tf)"
+    return _runs(f"sort_array(array_compact({terms}))", "", run)
+
+
+def located(terms: str) -> str:
+    """The distinct non-null elements of an array as ``(term, positions)``."""
+    placed = f"transform({terms}, (term, at) -> if(term IS NULL, NULL, struct(term, at)))"
+    positions = "slice(sorted, {first} + 1, last - {first} + 1).at"
+    run = f"struct(sorted[last].term AS term, {positions} AS positions)"
+    return _runs(f"sort_array(array_compact({placed}))", ".term", run)
+
+
+def _runs(ordered: str, key: str, run: str) -> str:
+    """Evaluate ``run`` for each stretch of equal keys in an array, which spares a shuffle."""
+    is_last = f"NOT item{key} <=> get(sorted, i + 1){key}"
+    lasts = f"array_compact(transform(sorted, (item, i) -> if({is_last}, i, NULL)))"
+    body = run.format(first="coalesce(get(lasts, n - 1) + 1, 0)")
+    return let("sorted", ordered, let("lasts", lasts, f"transform(lasts, (last, n) -> {body})"))

@@ -5,23 +5,25 @@ The input is a table of texts: a ``text`` column, and any others that say where
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.analyzer import Analyzer, StopWords
 from reelsync.functions.sql import is_in, let
 from reelsync.functions.stemmers import english_stem, russian_stem, without_possessive
-from reelsync.functions.tokens import counted, words
+from reelsync.functions.tokens import counted, located, words
 from reelsync.operators.skew import spread
 
 TEXT_FIELDS = ("title", "description")
 WHOLE_TEXT = f"concat_ws(' ', {', '.join(TEXT_FIELDS)})"
 
 
-def film_texts(films: DataFrame, *keep: str) -> DataFrame:
+def film_texts(films: DataFrame, *keep: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """``(id, field, text)`` for each title and description that is not null."""
-    fields = ", ".join(f"'{field}', {field}" for field in TEXT_FIELDS)
-    stacked = f"stack({len(TEXT_FIELDS)}, {fields}) AS (field, text)"
+    named = ", ".join(f"'{field}', {field}" for field in fields)
+    stacked = f"stack({len(fields)}, {named}) AS (field, text)"
     return spread(films, "id").selectExpr("id", *keep, stacked).where("text IS NOT NULL")
 
 
@@ -74,5 +76,10 @@ def term_frequencies(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     return _instead_of_text(texts, f"inline({counted(analyzer.terms('text'))})")
 
 
+def term_positions(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """One row per text and distinct ``term``, with its ``positions``. Nothing is shuffled."""
+    return _instead_of_text(texts, f"inline({located(analyzer.terms('text'))})")
+
+
 def _instead_of_text(texts: DataFrame, expression: str) -> DataFrame:
     return texts.selectExpr(*(column for column in texts.columns if column != "text"), expression)

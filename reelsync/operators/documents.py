@@ -16,7 +16,7 @@ from reelsync.catalog import GENRES, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, SHOWN_
 from reelsync.functions import lists
 from reelsync.mapping import MOVIES
 from reelsync.operators.links import resolved_links
-from reelsync.operators.skew import skew_join
+from reelsync.operators.skew import HotKeys
 
 # Genres are folded together with people, as members in a role of their own.
 GENRE_ROLE = "genre"
@@ -63,41 +63,42 @@ REFRESH = Rules(
 
 def build_documents(catalog: Catalog, rules: Rules = CANONICAL) -> DataFrame:
     """One document per film, with the fields of the index mapping."""
-    return assemble(catalog.films, film_members(catalog, rules.keep_dangling), rules)
+    members = film_members(catalog, rules.keep_dangling)
+    links = catalog.credits.unionByName(catalog.genre_links, allowMissingColumns=True)
+    hot = HotKeys.of(links, "film_work_id")
+    if hot.slices:
+        # A hot key may be a missing film, whose members would be collected for no document.
+        members = hot.join(members, catalog.film_keys(), "left_semi")
+    return assemble(catalog.films, hot.cluster(members), rules)
 
 
 def film_members(catalog: Catalog, keep_dangling: bool = False) -> DataFrame:
-    """``(film_work_id, role, id, name)`` for each shown credit and genre link of a film."""
+    """``(film_work_id, role, id, name)`` for each shown credit and each genre link."""
     shown = catalog.in_roles(*SHOWN_ROLES)
     people = resolved_links(shown, PERSONS, keep_dangling)
     genres = resolved_links(shown, GENRES, keep_dangling)
     members = people.unionByName(genres.selectExpr("*", f"'{GENRE_ROLE}' AS role"))
-    # Links to a missing film could be countless, and would be collected for no document.
-    linked = shown.credits.unionByName(shown.genre_links, allowMissingColumns=True)
-    return skew_join(members, shown.film_keys(), "film_work_id", "left_semi", keys_from=linked)
-
-
-def collect_members(members: DataFrame) -> DataFrame:
-    """Per film ``id``, a column for each role with its distinct ``(id, name)`` members."""
-    collected = members.groupBy("film_work_id").agg(
-        *(
-            F.expr(f"collect_set(if(role = '{role}', struct(id, name), NULL)) AS {role}")
-            for role in (*SHOWN_ROLES, GENRE_ROLE)
-        )
-    )
-    return collected.withColumnRenamed("film_work_id", "id")
+    return members.where("film_work_id IS NOT NULL")
 
 
 def assemble(films: DataFrame, members: DataFrame, rules: Rules) -> DataFrame:
     """Fold ``members``, as :func:`film_members` gives them, into the documents of ``films``."""
-    collected = collect_members(members)
+    # One set for all roles, parted afterwards, is about twice as fast as a set for each.
+    collected = members.groupBy(F.expr("film_work_id AS id")).agg(
+        F.expr("collect_set(struct(role, struct(id, name) AS member)) AS members"),
+        F.expr(f"bool_or(role = '{GENRE_ROLE}') AS has_genre_link"),
+    )
     if rules.needs_genre_link:
-        joined = films.join(collected.where(f"size({GENRE_ROLE}) > 0"), "id")
+        joined = films.join(collected.where("has_genre_link"), "id")
     else:
         joined = films.join(collected, "id", "left")
+
+    def having(role: str) -> str:
+        return lists.or_empty(f"filter(members, held -> held.role = '{role}').member")
+
     values = {
-        "genre": rules.genres(lists.or_empty(GENRE_ROLE)),
-        **{name: rules.people(lists.or_empty(role)) for name, role in PEOPLE_FIELDS.items()},
-        **{name: rules.names(lists.or_empty(role)) for name, role in NAME_FIELDS.items()},
+        "genre": rules.genres(having(GENRE_ROLE)),
+        **{name: rules.people(having(role)) for name, role in PEOPLE_FIELDS.items()},
+        **{name: rules.names(having(role)) for name, role in NAME_FIELDS.items()},
     }
     return joined.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in MOVIES.names))

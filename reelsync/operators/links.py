@@ -54,9 +54,10 @@ def fan_out(catalog: Catalog, changed: DataFrame, sources: Iterable[str] = WATCH
         parts.append(changed.where(f"source = '{FILMS}'").selectExpr("*", "id AS film_work_id"))
     for relation in RELATIONS:
         if relation.table in sources:
-            links = catalog[relation.link_table].where("film_work_id IS NOT NULL")
-            links = links.selectExpr(f"{relation.link_column} AS id", "film_work_id")
-            parts.append(skew_join(links, changed.where(f"source = '{relation.table}'"), "id"))
+            table, key = catalog[relation.link_table], relation.link_column
+            links = table.where("film_work_id IS NOT NULL").select(key, "film_work_id")
+            own = changed.where(f"source = '{relation.table}'").selectExpr("*", f"id AS {key}")
+            parts.append(skew_join(links, own, key, keys_from=table).drop(key))
     return union_all(parts)
 
 

@@ -18,7 +18,7 @@ from reelsync.mapping import KEYWORD, MOVIES, TEXT, Mapping
 from reelsync.operators import analysis
 from reelsync.operators.links import of_existing_films, resolved_links, union_all
 from reelsync.operators.ordering import OrderedRows, Running
-from reelsync.operators.skew import HotKeys, spread
+from reelsync.operators.skew import HotKeys, skew_join, spread
 from reelsync.workspace import materialize
 
 POSTING_KEY = ["field", "term", "id"]
@@ -31,27 +31,29 @@ _ROLES = PEOPLE_FIELDS | NAME_FIELDS
 
 def child_records(catalog: Catalog, mapping: Mapping = MOVIES) -> DataFrame:
     """One row per element of each nested field, so that an id stays paired with its name."""
-    lists = [field.name for field in mapping.nested]
-    entries = _list_entries(catalog, lists, HotKeys.of(catalog.credits, "film_work_id"))
-    return entries.selectExpr(
-        "film_work_id AS id",
-        "list AS path",
+    return _list_entries(catalog, [field.name for field in mapping.nested]).rows.selectExpr(
+        "id",
+        "field AS path",
         "int(element) AS child_no",
-        "id AS child_id",
-        "name AS child_name",
+        "person_id AS child_id",
+        "full_name AS child_name",
     )
 
 
-def positional_postings(catalog: Catalog, analyzer: Analyzer, mapping: Mapping = MOVIES) -> DataFrame:
+def positional_postings(
+    catalog: Catalog, analyzer: Analyzer, mapping: Mapping = MOVIES
+) -> DataFrame:
     """Per text field, term and film: ``tf`` and the ``positions`` as (element, position).
 
     The element is the text's place in a list, so that two names never seem to be one phrase.
     """
-    hot = HotKeys.of(catalog.credits, "film_work_id")
-    return union_all(
-        _gathered(analysis.terms(texts, analyzer), "struct(element, position)")
-        for texts in (_single_texts(catalog, mapping), _listed_texts(catalog, mapping, hot))
+    single = _single_text_postings(catalog, analyzer, mapping).selectExpr(
+        *POSTING_KEY,
+        "transform(positions, at -> struct(0 AS element, at AS position)) AS positions",
     )
+    names = _analysed_names(catalog, analyzer, mapping).rows
+    listed = _gathered(names, "struct(int(element) AS element, position)")
+    return _with_tf(single.unionByName(listed))
 
 
 def server_postings(catalog: Catalog, analyzer: Analyzer, mapping: Mapping = MOVIES) -> DataFrame:
@@ -60,31 +62,14 @@ def server_postings(catalog: Catalog, analyzer: Analyzer, mapping: Mapping = MOV
     The texts of a list are numbered on from one another, a fixed gap apart. Each nested person
     is a record of their own, known by ``child_no``, which is null in all other fields.
     """
-    hot = HotKeys.of(catalog.credits, "film_work_id")
-    terms = f"{analyzer.terms('text')} AS terms"
-    is_nested = is_in("substring_index(field, '.', 1)", [field.name for field in mapping.nested])
-    listed = _listed_texts(catalog, mapping, hot).selectExpr("id", "field", "element", terms)
-    placed = OrderedRows.of_small_groups(listed, ["id", "field"], ["element"], hot).with_running(
+    names = _analysed_names(catalog, analyzer, mapping).with_running(
         start=Running("sum", f"array_size(terms) + {POSITION_GAP}")
     )
-    parts = [
-        _single_texts(catalog, mapping).selectExpr("*", terms, "0L AS start"),
-        placed.rows,
-    ]
-    return union_all(
-        _gathered(
-            texts.selectExpr(
-                "id",
-                "field",
-                f"if({is_nested}, element, NULL) AS child_no",
-                f"if({is_nested}, 0, start) AS start",
-                "posexplode(terms) AS (position, term)",
-            ).where("term IS NOT NULL"),
-            "start + position",
-            "child_no",
-        )
-        for texts in parts
-    )
+    is_nested = is_in("substring_index(field, '.', 1)", [field.name for field in mapping.nested])
+    records = names.rows.selectExpr("*", f"if({is_nested}, int(element), NULL) AS child_no")
+    listed = _gathered(records, "int(if(child_no IS NULL, start, 0)) + position", "child_no")
+    single = _single_text_postings(catalog, analyzer, mapping)
+    return _with_tf(single.unionByName(listed, allowMissingColumns=True))
 
 
 def exact_postings(catalog: Catalog, mapping: Mapping = MOVIES) -> DataFrame:
@@ -177,48 +162,53 @@ def _root(path: str) -> str:
     return path.partition(".")[0]
 
 
-def _gathered(occurrences: DataFrame, position: str, *within: str) -> DataFrame:
-    key = [*POSTING_KEY, *within]
-    postings = occurrences.groupBy(*key).agg(
-        F.expr(f"sort_array(collect_list({position})) AS positions")
-    )
-    return postings.selectExpr(*key, "size(positions) AS tf", "positions")
+def _with_tf(postings: DataFrame) -> DataFrame:
+    return postings.selectExpr("* EXCEPT (positions)", "size(positions) AS tf", "positions")
 
 
-def _single_texts(catalog: Catalog, mapping: Mapping) -> DataFrame:
-    """``(id, element, field, text)`` for the text fields that are columns of the film."""
-    own = ", ".join(f"'{p}', {p}" for p in mapping.paths(TEXT) if _root(p) not in _ROLES)
-    return spread(catalog.films, "id").selectExpr(
-        "id", "0 AS element", f"explode(map({own})) AS (field, text)"
-    )
+def _single_text_postings(catalog: Catalog, analyzer: Analyzer, mapping: Mapping) -> DataFrame:
+    """The postings of the text fields that are columns of the film, made within each row."""
+    fields = [path for path in mapping.paths(TEXT) if _root(path) not in _ROLES]
+    texts = analysis.film_texts(catalog.films, fields=fields)
+    return analysis.term_positions(texts, analyzer).select(*POSTING_KEY, "positions")
 
 
-def _listed_texts(catalog: Catalog, mapping: Mapping, hot: HotKeys) -> DataFrame:
-    """``(id, element, field, text)`` for the text fields that hold people's names."""
-    fields = {_root(path): path for path in mapping.paths(TEXT) if _root(path) in _ROLES}
-    field_of_list = ", ".join(f"'{root}', '{path}'" for root, path in fields.items())
-    return _list_entries(catalog, list(fields), hot).selectExpr(
-        "film_work_id AS id",
-        "int(element) AS element",
-        f"map({field_of_list})[list] AS field",
-        "name AS text",
+def _analysed_names(catalog: Catalog, analyzer: Analyzer, mapping: Mapping) -> OrderedRows:
+    """The entries of the text fields that hold names. A name is analysed once, not per credit."""
+    fields = [path for path in mapping.paths(TEXT) if _root(path) in _ROLES]
+    return _list_entries(catalog, fields, f"{analyzer.terms('full_name')} AS terms")
+
+
+def _gathered(names: DataFrame, position: str, *within: str) -> DataFrame:
+    occurrences = names.selectExpr("*", "posexplode_outer(terms) AS (position, term)")
+    # Collecting sorts by the key, which is much faster when its most varied column leads.
+    return (
+        occurrences.where("term IS NOT NULL")
+        .groupBy("id", "term", "field", *within)
+        .agg(F.expr(f"sort_array(collect_list({position})) AS positions"))
     )
 
 
-def _list_entries(catalog: Catalog, lists: Sequence[str], hot: HotKeys) -> DataFrame:
-    """The elements of the documents' lists of people and names: one row each, numbered from 0."""
-    cast = catalog.in_roles(*sorted({_ROLES[name] for name in lists}))
-    people = hot.cluster(resolved_links(cast, PERSONS))
+def _list_entries(catalog: Catalog, fields: Sequence[str], *person_columns: str) -> OrderedRows:
+    """One row for each ``element``, from 0, of the lists that ``fields`` index in film ``id``."""
+    persons = spread(catalog.persons, "id") if person_columns else catalog.persons
+    persons = persons.selectExpr("id AS person_id", "full_name", *person_columns)
+    credits = catalog.in_roles(*sorted({_ROLES[_root(field)] for field in fields})).credits
+    people = skew_join(credits, persons, "person_id", keys_from=catalog.credits)
+    hot = HotKeys.of(catalog.credits, "film_work_id")
+    people = hot.join(hot.cluster(people), catalog.film_keys())
 
-    def entry(name: str) -> str:
-        holds_people = name in PEOPLE_FIELDS
-        applies = f"role = '{_ROLES[name]}' AND ({holds_people} OR name IS NOT NULL)"
-        identity = "id" if holds_people else "string(NULL)"
-        return f"struct(if({applies}, '{name}', NULL) AS list, {identity} AS id, name)"
+    # A list of names has no ids, so its namesakes fall together and its order is by name.
+    def entry(field: str) -> str:
+        holds_people = _root(field) in PEOPLE_FIELDS
+        applies = f"role = '{_ROLES[_root(field)]}' AND ({holds_people} OR full_name IS NOT NULL)"
+        return f"if({applies}, '{field}', NULL), {'person_id' if holds_people else 'NULL'}"
 
-    entries = hot.join(people, catalog.film_keys(), "left_semi").selectExpr(
-        "film_work_id", f"inline(array({', '.join(map(entry, lists))}))"
+    entries = people.selectExpr(
+        "film_work_id AS id",
+        f"stack({len(fields)}, {', '.join(map(entry, fields))}) AS (field, person_id)",
+        *persons.columns[1:],
     )
-    distinct = entries.where("list IS NOT NULL").distinct()
-    ordered = OrderedRows.of_small_groups(distinct, ["film_work_id", "list"], ["id", "name"], hot)
-    return ordered.numbered("element")
+    distinct = entries.where("field IS NOT NULL").distinct()
+    ordered = OrderedRows.of_small_groups(distinct, ["id", "field"], ["person_id", "full_name"], hot)
+    return ordered.with_running(element=Running("sum", "1"))

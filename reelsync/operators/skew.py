@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ from pyspark.sql import functions as F
 # Below this much input per core, a file scan has too few splits to keep every core busy.
 _SPARSE_BYTES_PER_CORE = 16 * 2**20
 
+# Key frequencies only decide how work is dealt out, never a result, so they are estimated from
+# about a megabyte of rows, and from no less than this fraction.
+_PROFILED_BYTES, _LEAST_PROFILED_FRACTION = 2**20, 0.01
+
+_profiles: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate: close for scans, and far too high after joins."""
@@ -47,24 +54,26 @@ class HotKeys:
 
     on: tuple[str, ...]
     slices: dict[int, int]
+    is_small: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
-        """Find the keys that fill more than half a shuffle partition.
+        """Find the keys that fill more than half a shuffle partition, once for each DataFrame.
 
         There cannot be more of them than twice the number of partitions.
         """
         on = _as_tuple(on)
         if fits_broadcast(rows):
-            return cls(on, {})
-        most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count"), "key").limit(most + 1).collect())
-        share = max(1, largest.pop(None, 0) / most)
-        return cls(on, {key: ceil(n / share) for key, n in largest.items() if n > share})
+            return cls(on, {}, is_small=True)
+        known = _profiles.setdefault(rows, {})
+        if on not in known:
+            known[on] = cls(on, _slices_of_hot_keys(rows, on))
+        return known[on]
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Unless a key is hot, shuffle by key once, for several groupings that all include it."""
+        """Unless a key is hot, shuffle by key once, for all later groupings that include it."""
+        if self.is_small:
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.on)
         return rows if self.slices else rows.repartition(*self.on)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
@@ -124,5 +133,15 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def _slices_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = _PROFILED_BYTES / max(estimated_bytes(rows), _PROFILED_BYTES)
+    keys = rows.select(*on).sample(fraction=max(fraction, _LEAST_PROFILED_FRACTION), seed=0)
+    counts = keys.selectExpr("xxhash64(*) AS key").rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").limit(most + 1).collect())
+    share = max(1, largest.pop(None, 0) / most)
+    return {key: ceil(count / share) for key, count in largest.items() if count > share}
+
+
 def _as_tuple(names: str | Sequence[str]) -> tuple[str, ...]:
     return (names,) if isinstance(names, str) else tuple(names)

@@ -1,7 +1,5 @@
 """DuckDB SQL for the jobs in :mod:`reelsync.plans.search` that need no stemmer."""
 
-from reelsync.plans.indexing_sql import TOKENS
-
 LISTINGS = """
 WITH shelved AS (
     SELECT f.id, title, rating, list(g.name) AS genres

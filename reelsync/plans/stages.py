@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsync.catalog import FILM_CONTENT, NAME_FIELDS, PEOPLE_FIELDS, SHOWN_ROLES, Catalog
-from reelsync.functions.lists import null_if_empty, or_empty
-from reelsync.functions.sql import is_in
+from reelsync.catalog import FILM_CONTENT, NAME_FIELDS, PEOPLE_FIELDS, SHOWN_ROLES
+from reelsync.functions.lists import null_if_empty
 from reelsync.mapping import MOVIES
-from reelsync.operators.documents import FIRST_LOAD, GENRE_ROLE, collect_members, film_members
+from reelsync.operators.documents import FIRST_LOAD, build_documents
 from reelsync.plans.documents import film_documents
 from reelsync.sinks.bulk_files import as_json, index_commands
 from reelsync.sources.tables import read_catalog
@@ -28,29 +27,27 @@ def filter_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct genre names of each film that has a genre link."""
-    return _lists(read_catalog(spark, data_dir), {"genre": GENRE_ROLE}, FIRST_LOAD.genres)
+    without_credits = read_catalog(spark, data_dir).in_roles()
+    return build_documents(without_credits, FIRST_LOAD).select("id", "genre")
 
 
 def collect_names_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct names in each role, for films with a shown credit; null for an empty role."""
-    return _lists(read_catalog(spark, data_dir), NAME_FIELDS, FIRST_LOAD.names)
+    names = _lists_of_every_film(spark, data_dir, NAME_FIELDS)
+    return names.dropna("all", subset=list(NAME_FIELDS))
 
 
 def collect_people_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct actors and writers of each film that has either; null for an empty role."""
-    return _lists(
-        read_catalog(spark, data_dir),
-        PEOPLE_FIELDS,
-        lambda members: null_if_empty(FIRST_LOAD.people(members)),
+    people = default_empty_arrays(spark, data_dir).selectExpr(
+        "id", *(f"{null_if_empty(field)} AS {field}" for field in PEOPLE_FIELDS)
     )
+    return people.dropna("all", subset=list(PEOPLE_FIELDS))
 
 
 def default_empty_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every film's actors and writers, with an empty list wherever none were collected."""
-    films = read_catalog(spark, data_dir).films
-    return films.join(collect_people_by_role(spark, data_dir), "id", "left").selectExpr(
-        "id", *(f"{or_empty(field)} AS {field}" for field in PEOPLE_FIELDS)
-    )
+    """Every film's actors and writers, with an empty list wherever there are none."""
+    return _lists_of_every_film(spark, data_dir, PEOPLE_FIELDS)
 
 
 def documents_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +60,6 @@ def bulk_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_commands(film_documents(spark, data_dir), MOVIES.index)
 
 
-def _lists(catalog: Catalog, roles: Mapping[str, str], shape: Callable[[str], str]) -> DataFrame:
-    members = film_members(catalog, keep_dangling=True).where(is_in("role", roles.values()))
-    return collect_members(members).selectExpr(
-        "id", *(f"{shape(role)} AS {field}" for field, role in roles.items())
-    )
+def _lists_of_every_film(spark: SparkSession, data_dir: str, roles: dict[str, str]) -> DataFrame:
+    catalog = read_catalog(spark, data_dir).in_roles(*roles.values())
+    return build_documents(catalog, replace(FIRST_LOAD, needs_genre_link=False)).select("id", *roles)
