@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalog import FILMS, PERSONS, SHOWN_ROLES, Catalog
-from reelsync.operators.links import sound_links
-from reelsync.operators.skew import HotKeys
-from reelsync.workspace import materialize, materialize_measured
+from reelsync.operators.skew import HotKeys, fits_broadcast, skew_join
+from reelsync.workspace import materialize, materialize_measured, side_by_side
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
@@ -24,64 +23,91 @@ BASE_SCORE = 0.15
 
 @dataclass(frozen=True)
 class _CreditGraph:
+    """Edges between numbered ``film`` and ``person`` nodes."""
+
     edges: DataFrame
     hot_films: HotKeys
     hot_persons: HotKeys
+    has_few_nodes: bool
 
     def person_scores(self, shares: DataFrame, base: float) -> DataFrame:
         """Each person's ``degree`` and ``score``, given the ``share`` of every film."""
         return (
-            self.hot_films.join(self.edges, shares.select("film_work_id", "share"))
-            .groupBy("person_id")
+            self._along_edges(shares.select("film", "share"), self.hot_films)
+            .groupBy("person")
             .agg(F.expr("count(*) AS degree"), F.expr(f"{base}d + {DAMPING}d * sum(share) AS score"))
         )
 
     def echo(self, shares: DataFrame, base: float) -> DataFrame:
         """What comes back to each film, as ``echo``, once its persons pass ``shares`` on."""
-        persons = self.person_scores(shares, base).selectExpr("person_id", "score / degree AS share")
+        persons = self.person_scores(shares, base).selectExpr("person", "score / degree AS share")
         return (
-            self.hot_persons.join(self.edges, persons)
-            .groupBy("film_work_id")
+            self._along_edges(persons, self.hot_persons)
+            .groupBy("film")
             .agg(F.expr(f"{DAMPING}d * sum(share) AS echo"))
         )
 
+    def _along_edges(self, shares: DataFrame, hot: HotKeys) -> DataFrame:
+        if self.has_few_nodes:
+            return self.edges.join(F.broadcast(shares), list(hot.on))
+        return hot.join(self.edges, shares)
+
 
 def page_rank(catalog: Catalog, tolerance: float = 0.001) -> DataFrame:
     """``(source, id, degree, score)`` of every film and person, within a relative tolerance."""
-    edges = materialize(sound_links(catalog.in_roles(*SHOWN_ROLES), PERSONS).drop("role").distinct())
-    graph = _CreditGraph(edges, HotKeys.of(edges, "film_work_id"), HotKeys.of(edges, "person_id"))
-    films = _film_shares(graph, tolerance)
-    film_scores = films.selectExpr("film_work_id AS id", "degree", "share * degree AS score")
-    person_scores = graph.person_scores(films, BASE_SCORE).withColumnRenamed("person_id", "id")
-
-    def completed(table: str, scores: DataFrame) -> DataFrame:
-        nodes = catalog[table].join(scores, "id", "left")
-        return nodes.selectExpr(
+    spark = catalog.films.sparkSession
+
+    # Every pass shuffles node keys, so short numbers stand in for the ids.
+    def numbered(ids: DataFrame, node: str) -> DataFrame:
+        return materialize(ids.selectExpr("*", f"monotonically_increasing_id() AS {node}"))
+
+    films, persons = side_by_side(
+        spark,
+        lambda: numbered(catalog.film_keys(), "film"),
+        lambda: numbered(catalog.keys(PERSONS), "person"),
+    )
+    credits = catalog.in_roles(*SHOWN_ROLES).credits
+    for nodes in (persons, films):
+        credits = skew_join(credits, nodes, nodes.columns[0], keys_from=catalog.credits)
+    edges = materialize(credits.select("film", "person").distinct())
+    graph = _CreditGraph(
+        edges,
+        HotKeys.of(edges, "film"),
+        HotKeys.of(edges, "person"),
+        has_few_nodes=fits_broadcast(films) and fits_broadcast(persons),
+    )
+    shares = _film_shares(graph, tolerance)
+
+    def completed(table: str, nodes: DataFrame, scores: DataFrame) -> DataFrame:
+        key, node = nodes.columns
+        return nodes.join(scores, node, "left").selectExpr(
             f"'{table}' AS source",
-            "id",
+            f"{key} AS id",
             "coalesce(degree, 0) AS degree",
             f"coalesce(score, {BASE_SCORE}d) AS score",
         )
 
-    return completed(FILMS, film_scores).unionByName(completed(PERSONS.table, person_scores))
+    film_scores = completed(FILMS, films, shares.selectExpr("*", "share * degree AS score"))
+    person_scores = completed(PERSONS.table, persons, graph.person_scores(shares, BASE_SCORE))
+    return film_scores.unionByName(person_scores)
 
 
 def _film_shares(graph: _CreditGraph, tolerance: float) -> DataFrame:
     """Conjugate gradients, preconditioned by degree, with one stored table for each pass."""
-    degrees = graph.edges.groupBy("film_work_id").agg(F.expr("count(*) AS degree"))
+    degrees = graph.edges.groupBy("film").agg(F.expr("count(*) AS degree"))
     guess = degrees.selectExpr("*", "1 / degree AS share")
     residual = f"{BASE_SCORE}d + echo - degree * share"
     films = materialize(
-        guess.join(graph.echo(guess, BASE_SCORE), "film_work_id").selectExpr(
-            *guess.columns, f"{residual} AS residual", f"({residual}) / degree AS direction"
-        )
+        graph.echo(guess, BASE_SCORE)
+        .join(guess, "film")
+        .selectExpr(*guess.columns, f"{residual} AS residual", f"({residual}) / degree AS direction")
     )
     # Scores grow with the base score of every node, so residuals within a fraction of the base
     # score prove that every score is within that fraction of its true value.
     while not films.where(f"abs(residual) > {tolerance * BASE_SCORE}d").isEmpty():
-        echoes = graph.echo(films.selectExpr("film_work_id", "direction AS share"), base=0)
+        echoes = graph.echo(films.selectExpr("film", "direction AS share"), base=0)
         tried, sums = materialize_measured(
-            films.join(echoes, "film_work_id").selectExpr(
+            echoes.join(films, "film").selectExpr(
                 *films.columns, "degree * direction - echo AS effect"
             ),
             F.expr("sum(residual * residual / degree) AS error"),
@@ -93,7 +119,7 @@ def _film_shares(graph: _CreditGraph, tolerance: float) -> DataFrame:
         remaining = 1 - step * (2 * sums["overlap"] - step * sums["reach"]) / sums["error"]
         residual = f"residual - {step}d * effect"
         films = tried.selectExpr(
-            "film_work_id",
+            "film",
             "degree",
             f"share + {step}d * direction AS share",
             f"{residual} AS residual",

@@ -69,7 +69,20 @@ def build_documents(catalog: Catalog, rules: Rules = CANONICAL) -> DataFrame:
     if hot.slices:
         # A hot key may be a missing film, whose members would be collected for no document.
         members = hot.join(members, catalog.film_keys(), "left_semi")
-    return assemble(catalog.films, hot.cluster(members), rules)
+    # One set for all roles, parted afterwards, is about twice as fast as a set for each.
+    collected = (
+        hot.cluster(members)
+        .groupBy(F.expr("film_work_id AS id"))
+        .agg(
+            F.expr("collect_set(struct(role, struct(id, name) AS member)) AS members"),
+            F.expr(f"bool_or(role = '{GENRE_ROLE}') AS has_genre_link"),
+        )
+        # Both sides are partitioned by film already; a broadcast would only serialise the work.
+        .hint("merge")
+    )
+    if rules.needs_genre_link:
+        return shaped(catalog.films.join(collected.where("has_genre_link"), "id"), rules)
+    return shaped(catalog.films.join(collected, "id", "left"), rules)
 
 
 def film_members(catalog: Catalog, keep_dangling: bool = False) -> DataFrame:
@@ -81,17 +94,8 @@ def film_members(catalog: Catalog, keep_dangling: bool = False) -> DataFrame:
     return members.where("film_work_id IS NOT NULL")
 
 
-def assemble(films: DataFrame, members: DataFrame, rules: Rules) -> DataFrame:
-    """Fold ``members``, as :func:`film_members` gives them, into the documents of ``films``."""
-    # One set for all roles, parted afterwards, is about twice as fast as a set for each.
-    collected = members.groupBy(F.expr("film_work_id AS id")).agg(
-        F.expr("collect_set(struct(role, struct(id, name) AS member)) AS members"),
-        F.expr(f"bool_or(role = '{GENRE_ROLE}') AS has_genre_link"),
-    )
-    if rules.needs_genre_link:
-        joined = films.join(collected.where("has_genre_link"), "id")
-    else:
-        joined = films.join(collected, "id", "left")
+def shaped(films: DataFrame, rules: Rules) -> DataFrame:
+    """Documents from films that have their distinct ``members`` as ``(role, (id, name))``."""
 
     def having(role: str) -> str:
         return lists.or_empty(f"filter(members, held -> held.role = '{role}').member")
@@ -101,4 +105,4 @@ def assemble(films: DataFrame, members: DataFrame, rules: Rules) -> DataFrame:
         **{name: rules.people(having(role)) for name, role in PEOPLE_FIELDS.items()},
         **{name: rules.names(having(role)) for name, role in NAME_FIELDS.items()},
     }
-    return joined.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in MOVIES.names))
+    return films.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in MOVIES.names))

@@ -9,7 +9,8 @@ from reelsync.catalog import FILMS, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, SHOWN_R
 from reelsync.mapping import MOVIES
 from reelsync.operators import logs
 from reelsync.operators.documents import build_documents
-from reelsync.operators.links import fan_out, narrowed, resolved_links, union_all
+from reelsync.operators.links import fan_out, resolved_links, restricted_to, union_all
+from reelsync.operators.skew import HotKeys
 from reelsync.workspace import materialize
 
 
@@ -34,8 +35,8 @@ def effects_of_changes(catalog: Catalog, changes: DataFrame) -> DataFrame:
     touched = materialize(
         fan_out(catalog, winners.select("source", "id")).select("film_work_id").distinct()
     )
-    before = build_documents(narrowed(catalog, touched))
-    after = build_documents(narrowed(logs.apply_changes(catalog, winners), touched))
+    before = build_documents(restricted_to(catalog, touched))
+    after = build_documents(restricted_to(logs.apply_changes(catalog, winners), touched))
     return compare(after, before).selectExpr(
         "id",
         "CASE WHEN fields IS NULL THEN 'new' WHEN size(fields) > 0 THEN 'changed' ELSE 'same' END"
@@ -48,8 +49,8 @@ def drift_from_edits(indexed: Catalog, edits: DataFrame) -> DataFrame:
     """The documents of ``indexed`` that are orphaned or stale once the silent edits count."""
     winners = materialize(logs.latest_edits(logs.edit_states(edits)))
     touched = materialize(logs.films_touched_by_edits(indexed, winners).distinct())
-    believed = build_documents(narrowed(indexed, touched))
-    true = build_documents(narrowed(logs.apply_edits(indexed, winners), touched))
+    believed = build_documents(restricted_to(indexed, touched))
+    true = build_documents(restricted_to(logs.apply_edits(indexed, winners), touched))
     wrong = compare(believed, true).where("coalesce(array_size(fields) > 0, true)")
     return wrong.selectExpr(
         "id",
@@ -64,7 +65,8 @@ def rule_disagreements(catalog: Catalog) -> DataFrame:
     They part in three ways: a film without genre links is dropped or kept, an unfilled role is
     null or empty, and namesakes stay or merge. Counts settle all three, so no document is built.
     """
-    people = resolved_links(catalog.in_roles(*SHOWN_ROLES), PERSONS, keep_dangling=True).distinct()
+    people = resolved_links(catalog.in_roles(*SHOWN_ROLES), PERSONS, keep_dangling=True)
+    people = HotKeys.of(catalog.credits, "film_work_id").cluster(people).distinct()
     per_name = people.groupBy("film_work_id", "role", "name").agg(F.expr("count(*) AS bearers"))
     sizes = per_name.groupBy("film_work_id").agg(
         *(F.expr(f"int(count_if(role = '{role}')) AS {name}") for name, role in NAME_FIELDS.items()),

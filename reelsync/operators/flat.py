@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelsync.catalog import FILM_CONTENT, GENRES, PERSONS, SHOWN_ROLES, Catalog, Relation
 from reelsync.functions.sql import is_in
-from reelsync.operators.documents import GENRE_ROLE, REFRESH, assemble
+from reelsync.operators.documents import GENRE_ROLE, REFRESH, shaped
 from reelsync.operators.links import resolved_links
 from reelsync.operators.skew import HotKeys, fan_out_join
 
@@ -36,14 +37,14 @@ def flatten(catalog: Catalog, needs_genre_link: bool = False) -> DataFrame:
 
 def fold(flat: DataFrame) -> DataFrame:
     """Fold any table of flat rows into documents by the refresh rules."""
-    films = flat.selectExpr("fw_id AS id", *FILM_CONTENT).dropDuplicates(["id"])
-    person = "named_struct('role', role, 'id', id, 'name', full_name)"
-    genre = f"named_struct('role', '{GENRE_ROLE}', 'id', string(NULL), 'name', name)"
-    members = flat.selectExpr(
-        "fw_id AS film_work_id",
-        f"inline(if({is_in('role', SHOWN_ROLES)}, array({genre}, {person}), array({genre})))",
+    person = "struct(role, struct(id, full_name AS name) AS member)"
+    genre = f"struct('{GENRE_ROLE}' AS role, struct(string(NULL) AS id, name) AS member)"
+    people = f"collect_set({person}) FILTER (WHERE {is_in('role', SHOWN_ROLES)})"
+    folded = flat.groupBy("fw_id").agg(
+        F.expr(f"any_value(struct({', '.join(FILM_CONTENT)})) AS film"),
+        F.expr(f"concat({people}, collect_set({genre})) AS members"),
     )
-    return assemble(films, members, REFRESH)
+    return shaped(folded.selectExpr("fw_id AS id", "film.*", "members"), REFRESH)
 
 
 def _padded_links(catalog: Catalog, relation: Relation) -> DataFrame:

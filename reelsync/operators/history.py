@@ -78,7 +78,7 @@ def lost_to_clock_cursors(
         judged.where("behind_micros < 0").groupBy(*_ROW).agg(F.expr("max(change_id) AS last_seen"))
     )
     lost = judged.where("behind_micros IS NULL OR behind_micros >= 0").distinct()
-    return skew_join(lost, last_seen, _ROW, "left").selectExpr(
+    return skew_join(lost, last_seen, _ROW, "left", keys_from=changes).selectExpr(
         *judged.columns, "coalesce(last_seen > change_id, false) AS healed"
     )
 

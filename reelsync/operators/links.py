@@ -64,14 +64,17 @@ def fan_out(catalog: Catalog, changed: DataFrame, sources: Iterable[str] = WATCH
 def narrowed(catalog: Catalog, touched: DataFrame, keep: Materialize = materialize) -> Catalog:
     """The part of the catalogue that describes the films named in ``touched.film_work_id``.
 
-    The films are written down first, so that their size is known: while they are few, the large
+    Their ids are written down first, so that their number is known: while they are few, the large
     tables are filtered where they are scanned and never shuffled.
     """
-    ids = touched.selectExpr("film_work_id AS id").distinct()
-    tables = {FILMS: keep(catalog.films.join(ids, "id", "left_semi"))}
-    chosen = catalog.having(dict(tables))
+    return restricted_to(catalog, keep(touched.select("film_work_id").distinct()), keep)
+
+
+def restricted_to(catalog: Catalog, keys: DataFrame, keep: Materialize = materialize) -> Catalog:
+    """Like :func:`narrowed`, for film keys that are distinct and stored already."""
+    tables = {FILMS: catalog.films.join(keys.toDF("id"), "id", "left_semi")}
     for relation in RELATIONS:
-        links = of_existing_films(chosen, relation, catalog[relation.link_table])
+        links = skew_join(catalog[relation.link_table], keys, "film_work_id", "left_semi")
         if not fits_broadcast(catalog[relation.table]):
             links = keep(links)
             linked = links.selectExpr(f"{relation.link_column} AS id").distinct()
