@@ -34,7 +34,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming, learning):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
+            module = import_module(listed.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == listed.name and not name.startswith("_")
                 if is_own and _parameters(function)[:2] == ["spark", "data_dir"]:
                     found[name] = function
@@ -77,8 +78,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+    print("\n".join(f"{name:26}{purpose}" for name, purpose in purposes.items()))
 
 
 def _run_job(options: argparse.Namespace) -> None:

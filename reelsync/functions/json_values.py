@@ -1,4 +1,4 @@
-"""Looking into JSON of unknown shape, through Spark's variant type. Nothing here can fail a task."""
+"""Looking into JSON of unknown shape, through Spark's variant type. No input is an error."""
 
 from __future__ import annotations
 

@@ -27,14 +27,17 @@ def _rule(suffixes: Collection[str], condition: str, replacement: str = "''") ->
         may_apply = " OR ".join(f"startswith(word, '{suffix[::-1]}')" for suffix in suffixes)
     else:
         shortest = min(map(len, suffixes))
-        may_apply = is_in(f"left(word, {shortest})", (suffix[::-1][:shortest] for suffix in suffixes))
+        last_letters = sorted({suffix[::-1][:shortest] for suffix in suffixes})
+        may_apply = is_in(f"left(word, {shortest})", last_letters)
     replaced = f"regexp_replace(word, {pattern}, {replacement})"
     return f"if(({may_apply}) AND word RLIKE {pattern}, {replaced}, word)"
 
 
 def _rule_table(rules: Mapping[str, str], condition: str = "") -> str:
-    longest_first = sorted(rules, key=len, reverse=True)
-    cases = (f"WHEN startswith(word, '{old[::-1]}') THEN '{rules[old][::-1]}'" for old in longest_first)
+    cases = (
+        f"WHEN startswith(word, '{suffix[::-1]}') THEN '{rules[suffix][::-1]}'"
+        for suffix in sorted(rules, key=len, reverse=True)
+    )
     return _rule(rules, condition, f"CASE {' '.join(cases)} END")
 
 

@@ -79,7 +79,9 @@ def suggest_genres(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
     examples = films.where("split = 'train'").selectExpr("words", "explode(labels) AS label")
     if examples.isEmpty():
-        return films.selectExpr("id", "split", "string(NULL) AS genre_id", "double(NULL) AS confidence")
+        return films.selectExpr(
+            "id", "split", "string(NULL) AS genre_id", "double(NULL) AS confidence"
+        )
     model = GenreModel.train(examples)
     model.save(spark, f"{work_folder(spark, work_dir)}/genre_model")
     return model.suggest(films).select("id", "split", "genre_id", "confidence")

@@ -85,7 +85,8 @@ class RatingModel:
     def estimate(self, films: DataFrame, features: DataFrame) -> DataFrame:
         """Add an ``estimate`` from 0 to 10 to each film."""
         known = skew_join(features, self.effects, "feature")
-        scored = self.regression.transform(_profiles(films, known, f"total / (films + {_SHRINKAGE})"))
+        profiles = _profiles(films, known, f"total / (films + {_SHRINKAGE})")
+        scored = self.regression.transform(profiles)
         return scored.selectExpr(*films.columns, "least(10d, greatest(0d, prediction)) AS estimate")
 
 

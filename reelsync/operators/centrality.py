@@ -2,110 +2,56 @@
 
 Call a node's score divided by its degree its *share*: what it passes to each neighbour. The
 persons' shares follow directly from the films', which leaves a symmetric positive definite
-system in the films' shares alone. Conjugate gradients solve it in about six passes over the
-edges, where power iteration would take twenty or more.
+system in the films' shares alone. Conjugate gradients solve it in about ten passes over the
+edges, a third of what power iteration needs for the same guarantee.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalog import FILMS, PERSONS, SHOWN_ROLES, Catalog
-from reelsync.operators.skew import HotKeys, fits_broadcast, skew_join
-from reelsync.workspace import materialize, materialize_measured, side_by_side
+from reelsync.operators.credit_graph import CreditGraph
+from reelsync.operators.skew import fits_broadcast, skew_join
+from reelsync.workspace import materialize, materialize_measured
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
 
 
-@dataclass(frozen=True)
-class _CreditGraph:
-    """Edges between numbered ``film`` and ``person`` nodes."""
-
-    edges: DataFrame
-    hot_films: HotKeys
-    hot_persons: HotKeys
-    has_few_nodes: bool
-
-    def person_scores(self, shares: DataFrame, base: float) -> DataFrame:
-        """Each person's ``degree`` and ``score``, given the ``share`` of every film."""
-        return (
-            self._along_edges(shares.select("film", "share"), self.hot_films)
-            .groupBy("person")
-            .agg(F.expr("count(*) AS degree"), F.expr(f"{base}d + {DAMPING}d * sum(share) AS score"))
-        )
-
-    def echo(self, shares: DataFrame, base: float) -> DataFrame:
-        """What comes back to each film, as ``echo``, once its persons pass ``shares`` on."""
-        persons = self.person_scores(shares, base).selectExpr("person", "score / degree AS share")
-        return (
-            self._along_edges(persons, self.hot_persons)
-            .groupBy("film")
-            .agg(F.expr(f"{DAMPING}d * sum(share) AS echo"))
-        )
-
-    def _along_edges(self, shares: DataFrame, hot: HotKeys) -> DataFrame:
-        if self.has_few_nodes:
-            return self.edges.join(F.broadcast(shares), list(hot.on))
-        return hot.join(self.edges, shares)
-
-
 def page_rank(catalog: Catalog, tolerance: float = 0.001) -> DataFrame:
     """``(source, id, degree, score)`` of every film and person, within a relative tolerance."""
-    spark = catalog.films.sparkSession
-
-    # Every pass shuffles node keys, so short numbers stand in for the ids.
-    def numbered(ids: DataFrame, node: str) -> DataFrame:
-        return materialize(ids.selectExpr("*", f"monotonically_increasing_id() AS {node}"))
-
-    films, persons = side_by_side(
-        spark,
-        lambda: numbered(catalog.film_keys(), "film"),
-        lambda: numbered(catalog.keys(PERSONS), "person"),
-    )
-    credits = catalog.in_roles(*SHOWN_ROLES).credits
-    for nodes in (persons, films):
-        credits = skew_join(credits, nodes, nodes.columns[0], keys_from=catalog.credits)
-    edges = materialize(credits.select("film", "person").distinct())
-    graph = _CreditGraph(
-        edges,
-        HotKeys.of(edges, "film"),
-        HotKeys.of(edges, "person"),
-        has_few_nodes=fits_broadcast(films) and fits_broadcast(persons),
-    )
+    graph = CreditGraph.of(catalog.in_roles(*SHOWN_ROLES))
     shares = _film_shares(graph, tolerance)
 
     def completed(table: str, nodes: DataFrame, scores: DataFrame) -> DataFrame:
-        key, node = nodes.columns
-        return nodes.join(scores, node, "left").selectExpr(
+        return nodes.join(scores.toDF("node", "degree", "score"), "node", "left").selectExpr(
             f"'{table}' AS source",
-            f"{key} AS id",
+            "id",
             "coalesce(degree, 0) AS degree",
             f"coalesce(score, {BASE_SCORE}d) AS score",
         )
 
-    film_scores = completed(FILMS, films, shares.selectExpr("*", "share * degree AS score"))
-    person_scores = completed(PERSONS.table, persons, graph.person_scores(shares, BASE_SCORE))
-    return film_scores.unionByName(person_scores)
+    films = completed(FILMS, graph.films, shares.selectExpr("film", "degree", "share * degree"))
+    persons = completed(PERSONS.table, graph.persons, _person_scores(graph, shares, BASE_SCORE))
+    return films.unionByName(persons)
 
 
-def _film_shares(graph: _CreditGraph, tolerance: float) -> DataFrame:
+def _film_shares(graph: CreditGraph, tolerance: float) -> DataFrame:
     """Conjugate gradients, preconditioned by degree, with one stored table for each pass."""
     degrees = graph.edges.groupBy("film").agg(F.expr("count(*) AS degree"))
     guess = degrees.selectExpr("*", "1 / degree AS share")
-    residual = f"{BASE_SCORE}d + echo - degree * share"
     films = materialize(
-        graph.echo(guess, BASE_SCORE)
+        _echo(graph, guess, BASE_SCORE)
         .join(guess, "film")
-        .selectExpr(*guess.columns, f"{residual} AS residual", f"({residual}) / degree AS direction")
+        .selectExpr(*guess.columns, f"{BASE_SCORE}d + echo - degree * share AS residual")
+        .selectExpr("*", "residual / degree AS direction")
     )
     # Scores grow with the base score of every node, so residuals within a fraction of the base
     # score prove that every score is within that fraction of its true value.
     while not films.where(f"abs(residual) > {tolerance * BASE_SCORE}d").isEmpty():
-        echoes = graph.echo(films.selectExpr("film", "direction AS share"), base=0)
+        echoes = _echo(graph, films.selectExpr("film", "direction AS share"), base=0)
         tried, sums = materialize_measured(
             echoes.join(films, "film").selectExpr(
                 *films.columns, "degree * direction - echo AS effect"
@@ -126,3 +72,25 @@ def _film_shares(graph: _CreditGraph, tolerance: float) -> DataFrame:
             f"({residual}) / degree + {remaining}d * direction AS direction",
         )
     return films
+
+
+def _echo(graph: CreditGraph, shares: DataFrame, base: float) -> DataFrame:
+    """What comes back to each film, as ``echo``, once its persons pass ``shares`` on."""
+    persons = _person_scores(graph, shares, base).selectExpr("person", "score / degree AS share")
+    returned = _along_edges(graph, persons, "person")
+    return returned.groupBy("film").agg(F.expr(f"{DAMPING}d * sum(share) AS echo"))
+
+
+def _person_scores(graph: CreditGraph, shares: DataFrame, base: float) -> DataFrame:
+    """Each person's ``degree`` and ``score``, given the ``share`` of every film."""
+    received = _along_edges(graph, shares.select("film", "share"), "film")
+    return received.groupBy("person").agg(
+        F.expr("count(*) AS degree"), F.expr(f"{base}d + {DAMPING}d * sum(share) AS score")
+    )
+
+
+def _along_edges(graph: CreditGraph, shares: DataFrame, end: str) -> DataFrame:
+    # Shares are smaller than the stored table of their nodes, whose size is known.
+    if fits_broadcast(graph.films if end == "film" else graph.persons):
+        return graph.edges.join(F.broadcast(shares), end)
+    return skew_join(graph.edges, shares, end)

@@ -39,7 +39,9 @@ def is_after(cursor: datetime | None) -> str:
 def changed_since(catalog: Catalog, cursors: Cursors) -> DataFrame:
     """``(source, id, updated_at)`` of the changed rows. The condition reaches the scans."""
     return union_all(
-        catalog[table].where(is_after(cursor)).selectExpr(f"'{table}' AS source", "id", "updated_at")
+        catalog[table]
+        .where(is_after(cursor))
+        .selectExpr(f"'{table}' AS source", "id", "updated_at")
         for table, cursor in cursors.items()
     )
 
@@ -50,8 +52,9 @@ def backlogs(catalog: Catalog, cursors: Cursors) -> dict[str, Backlog]:
         changed_since(catalog, cursors)
         .groupBy("source")
         .agg(F.expr("count(*)"), F.expr("unix_micros(max(updated_at))"))
+        .collect()
     )
-    return {table: Backlog(rows, from_micros(newest)) for table, rows, newest in per_table.collect()}
+    return {table: Backlog(rows, from_micros(newest)) for table, rows, newest in per_table}
 
 
 def advanced(cursors: Cursors, read: Mapping[str, Backlog]) -> Cursors:
@@ -89,7 +92,9 @@ def next_page(
     )
 
 
-def affected_catalog(catalog: Catalog, cursors: Cursors, keep: Materialize = materialize) -> Catalog:
+def affected_catalog(
+    catalog: Catalog, cursors: Cursors, keep: Materialize = materialize
+) -> Catalog:
     """The part of the catalogue that describes the films touched by changes, casts included."""
     return narrowed(catalog, fan_out(catalog, changed_since(catalog, cursors), cursors), keep)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelsync.catalog import PERSONS, Catalog
 from reelsync.functions.tokens import name_key
 from reelsync.operators.components import connected_components
-from reelsync.operators.links import of_existing_films, sound_links
+from reelsync.operators.credit_graph import CreditGraph
+from reelsync.operators.links import of_existing_films
 from reelsync.operators.skew import skew_join
 from reelsync.workspace import materialize
 
@@ -18,19 +19,16 @@ def film_groups(catalog: Catalog) -> DataFrame:
 
     Persons are nodes too, so that a person on n films costs n edges and not n squared.
     """
-    edges = sound_links(catalog, PERSONS).selectExpr(
-        "concat('f', film_work_id) AS src", "concat('p', person_id) AS dst"
-    )
-    nodes = connected_components(edges).selectExpr(
-        "label", "startswith(node, 'f') AS is_film", "substr(node, 2) AS id"
-    )
+    graph = CreditGraph.of(catalog)
+    labels = connected_components(graph.edges.toDF("src", "dst"))
+    nodes = labels.join(graph.films, "node", "left")
     groups = nodes.groupBy("label").agg(
-        F.expr("min(if(is_film, id, NULL)) AS component"),
-        F.expr("count_if(is_film) AS films"),
-        F.expr("count_if(NOT is_film) AS persons"),
+        F.expr("min(id) AS component"),
+        F.expr("count(id) AS films"),
+        F.expr("count_if(id IS NULL) AS persons"),
     )
-    grouped = skew_join(nodes.where("is_film"), groups, "label")
-    return catalog.films.join(grouped, "id", "left").selectExpr(
+    films = graph.films.join(labels, "node", "left")
+    return skew_join(films, groups, "label", "left").selectExpr(
         "id",
         "coalesce(component, id) AS component",
         "coalesce(films, 1) AS films",
@@ -43,16 +41,21 @@ def person_clusters(catalog: Catalog) -> DataFrame:
     keyed = catalog.persons.selectExpr("id AS person_id", f"{name_key('full_name')} AS name_key")
     shared_names = keyed.groupBy("name_key").count().where("count > 1 AND name_key != ''")
     namesakes = skew_join(keyed, shared_names, "name_key", "left_semi")
-    credits = skew_join(catalog.credits.drop("role"), namesakes, "person_id")
-    credits = materialize(of_existing_films(catalog, PERSONS, credits).distinct())
+    namesakes = materialize(namesakes.selectExpr("*", "monotonically_increasing_id() AS node"))
+    credits = skew_join(catalog.credits, namesakes, "person_id")
+    credits = of_existing_films(catalog, PERSONS, credits)
 
     # The namesakes on a film are each tied to the lowest of them, instead of to one another.
-    meeting = ["name_key", "film_work_id"]
-    lowest = credits.groupBy(*meeting).agg(F.expr("min(person_id) AS dst"))
-    edges = skew_join(credits, lowest, meeting).selectExpr("person_id AS src", "dst")
-    nodes = connected_components(edges.where("src != dst")).toDF("person_id", "label")
-    clusters = nodes.groupBy("label").agg(
+    meeting = ["film_work_id", "name_key"]
+    present = materialize(credits.select(*meeting, "node").distinct())
+    lowest = present.groupBy(*meeting).agg(F.expr("min(node) AS dst"))
+    edges = skew_join(present, lowest, meeting).selectExpr("node AS src", "dst").where("src != dst")
+
+    labels = connected_components(materialize(edges))
+    members = labels.join(namesakes, "node")
+    clusters = members.groupBy("label").agg(
         F.expr("min(person_id) AS cluster_id"), F.expr("count(*) AS members")
     )
-    members = skew_join(nodes, clusters, "label").join(keyed, "person_id")
-    return members.selectExpr("person_id AS id", "name_key", "cluster_id", "members")
+    return skew_join(members, clusters, "label", keys_from=labels).selectExpr(
+        "person_id AS id", "name_key", "cluster_id", "members"
+    )

@@ -1,9 +1,10 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash
+In each pass every node takes the lowest hash among itself and its neighbours as its new number
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks
 by a constant factor whatever its shape, so long chains and huge hubs alike take few passes, and
-each pass is cheaper than the last.
+each pass is cheaper than the last. On 64-bit integers xxHash is one-to-one, so hashing never
+joins nodes that the edges do not.
 """
 
 from __future__ import annotations
@@ -23,36 +24,36 @@ MAX_REMAINDER_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
-    """``(node, label)`` for every node of the undirected edges ``(src, dst)``.
+    """``(node, label)`` for a stored table of undirected edges between bigints ``(src, dst)``.
 
-    Two nodes have the same label exactly if they are connected; it is one of the group's nodes.
+    Two nodes have the same label exactly if they are connected.
     """
-    edges = materialize(edges)
     merges = []
     while True:
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_lowest_neighbours(edges)))
         edges, measured = materialize_measured(
             _contracted(edges, merges[-1]), F.expr("count(*) AS edges")
         )
         if measured["edges"] <= max_remainder:
             break
-    if measured["edges"]:
-        merges.append(edges.coalesce(1).mapInArrow(_label_remainder, merges[-1].schema))
 
     labels = merges.pop()
+    if measured["edges"]:
+        remainder = edges.coalesce(1).mapInArrow(_label_remainder, labels.schema)
+        labels = _relabelled(labels, remainder, "label")
+    # A group that was complete early is hashed on, to share one numbering with the others.
+    finished = "label"
     for earlier in reversed(merges):
-        final = labels.selectExpr("node AS label", "label AS final")
-        relabelled = skew_join(earlier, final, "label", "left")
-        labels = materialize(relabelled.selectExpr("node", "coalesce(final, label) AS label"))
+        finished = f"xxhash64({finished})"
+        labels = _relabelled(earlier, labels, finished)
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, src) <= xxhash64({seed}, dst), src, dst)"
-    offers = edges.selectExpr("explode(array(src, dst)) AS node", f"{lower_end} AS label")
-    return offers.groupBy("node").agg(
-        F.expr(f"min(struct(xxhash64({seed}, label), label)).label AS label")
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    offers = edges.selectExpr(
+        "explode(array(src, dst)) AS node", "least(xxhash64(src), xxhash64(dst)) AS label"
     )
+    return offers.groupBy("node").agg(F.expr("min(label) AS label"))
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
@@ -66,14 +67,19 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return between_groups.distinct()
 
 
+def _relabelled(earlier: DataFrame, later: DataFrame, otherwise: str) -> DataFrame:
+    joined = skew_join(earlier, later.toDF("label", "final"), "label", "left")
+    return materialize(joined.selectExpr("node", f"coalesce(final, {otherwise}) AS label"))
+
+
 def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each root to its lowest neighbouring root until no edge joins two roots."""
     edges = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
-    src, dst = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+    nodes, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    src, dst = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
     while (root[src] != root[dst]).any():
-        roots = np.stack([root[src], root[dst]])
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(root)})
+    yield pa.record_batch({"node": nodes, "label": nodes[root]})

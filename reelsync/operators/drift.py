@@ -68,12 +68,10 @@ def rule_disagreements(catalog: Catalog) -> DataFrame:
     people = resolved_links(catalog.in_roles(*SHOWN_ROLES), PERSONS, keep_dangling=True)
     people = HotKeys.of(catalog.credits, "film_work_id").cluster(people).distinct()
     per_name = people.groupBy("film_work_id", "role", "name").agg(F.expr("count(*) AS bearers"))
+    lengths = {field: f"count_if(role = '{role}')" for field, role in NAME_FIELDS.items()}
+    lengths |= {f: f"sum(if(role = '{role}', bearers, 0))" for f, role in PEOPLE_FIELDS.items()}
     sizes = per_name.groupBy("film_work_id").agg(
-        *(F.expr(f"int(count_if(role = '{role}')) AS {name}") for name, role in NAME_FIELDS.items()),
-        *(
-            F.expr(f"int(sum(if(role = '{role}', bearers, 0))) AS {name}")
-            for name, role in PEOPLE_FIELDS.items()
-        ),
+        *(F.expr(f"int({length}) AS {field}") for field, length in lengths.items())
     )
     loaded = catalog.genre_links.selectExpr("film_work_id", "true AS loaded").distinct()
     films = catalog.film_keys().join(loaded, "film_work_id", "left")

@@ -58,7 +58,9 @@ def unacknowledged(actions: DataFrame, responses: DataFrame) -> DataFrame:
         F.expr("bool_or(NOT failed) AS acknowledged"),
         F.expr("max_by(error_type, struct(response_id, item_no)) AS error_type"),
     )
-    attempts = responses.groupBy("request_id").agg(F.expr("count(DISTINCT response_id) AS attempts"))
+    attempts = responses.groupBy("request_id").agg(
+        F.expr("count(DISTINCT response_id) AS attempts")
+    )
     pending = (
         latest(actions, ["doc_id"], "action_id")
         .join(answers, ["request_id", "doc_id"], "left")

@@ -26,9 +26,10 @@ def field_cardinalities(catalog: Catalog) -> DataFrame:
     id_fields = {role: f"{path}.id" for path, role in PEOPLE_FIELDS.items()}
     field_of_role = ", ".join(f"'{role}', '{field}'" for role, field in id_fields.items())
     credits = sound_links(catalog.in_roles(*id_fields), PERSONS)
+    tokens = analysis.tokens(analysis.film_texts(catalog.films))
     items = union_all(
         [
-            analysis.tokens(analysis.film_texts(catalog.films)).selectExpr("field", "token AS item"),
+            tokens.selectExpr("field", "token AS item"),
             catalog.films.selectExpr("'title.raw' AS field", "title AS item"),
             credits.selectExpr(f"map({field_of_role})[role] AS field", "person_id AS item"),
         ]
@@ -72,9 +73,10 @@ def rebuild_volume(catalog: Catalog, changes: DataFrame) -> DataFrame:
 def commit_lags(changes: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Per source, percentiles of the time from a row's stamp to its commit, in microseconds."""
     lag = micros_between("updated_at", "committed_at")
-    lags = changes.where("updated_at IS NOT NULL").selectExpr("source", "change_id", f"{lag} AS lag")
     sketched = (
-        lags.distinct()
+        changes.where("updated_at IS NOT NULL")
+        .selectExpr("source", "change_id", f"{lag} AS lag")
+        .distinct()
         .groupBy("source")
         .agg(
             F.expr("count(*) AS changes"),

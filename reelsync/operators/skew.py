@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Below this much input per core, a file scan has too few splits to keep every core busy.
 _SPARSE_BYTES_PER_CORE = 16 * 2**20
+# Less compressed input than this is not worth a task, or an output file, of its own.
+_LEAST_BYTES_PER_TASK = 64 * 2**10
 
 # Key frequencies only decide how work is dealt out, never a result, so they are estimated from
 # about a megabyte of rows, and from no less than this fraction.
@@ -38,10 +40,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large one is untouched."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > cores * _SPARSE_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, *keys)
+    tasks = _tasks_if_small(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class HotKeys:
 
     on: tuple[str, ...]
     slices: dict[int, int]
-    is_small: bool = False
+    tasks_if_small: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
@@ -64,7 +64,7 @@ class HotKeys:
         """
         on = _as_tuple(on)
         if fits_broadcast(rows):
-            return cls(on, {}, is_small=True)
+            return cls(on, {}, _tasks_if_small(rows))
         known = _profiles.setdefault(rows, {})
         if on not in known:
             known[on] = cls(on, _slices_of_hot_keys(rows, on))
@@ -72,8 +72,8 @@ class HotKeys:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Unless a key is hot, shuffle by key once, for all later groupings that include it."""
-        if self.is_small:
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.on)
+        if self.tasks_if_small:
+            return rows.repartition(self.tasks_if_small, *self.on)
         return rows if self.slices else rows.repartition(*self.on)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
@@ -133,6 +133,13 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def _tasks_if_small(rows: DataFrame) -> int | None:
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size > cores * _SPARSE_BYTES_PER_CORE:
+        return None
+    return max(2, min(cores, size // _LEAST_BYTES_PER_TASK))
+
+
 def _slices_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = _PROFILED_BYTES / max(estimated_bytes(rows), _PROFILED_BYTES)

@@ -67,8 +67,9 @@ def unknown_fields(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFrame:
 
     def nested_strangers(field: Field) -> str:
         elements = json.as_list(f"members['{field.name}']")
-        keys = f"transform({elements}, child -> {strangers(json.as_object('child'), field.children)})"
-        return f"transform(flatten({keys}), key -> concat('{field.name}.', key))"
+        of_child = strangers(json.as_object("child"), field.children)
+        keys = f"flatten(transform({elements}, child -> {of_child}))"
+        return f"transform({keys}, key -> concat('{field.name}.', key))"
 
     found = [strangers("members", mapping.fields), *map(nested_strangers, mapping.nested)]
     paths = let("members", json.parsed_object("body"), f"concat({', '.join(found)})")
@@ -98,7 +99,8 @@ def with_named_people(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFram
             f"if({json.as_array(value)} IS NULL, array({text}), from_json({text}, 'array<string>'))"
         )
         person = f"if({json.as_object('element')} IS NULL, NULL, from_json(text, '{keys}'))"
-        return f"array_compact(zip_with({json.as_list(value)}, {texts}, (element, text) -> {person}))"
+        persons = f"zip_with({json.as_list(value)}, {texts}, (element, text) -> {person})"
+        return f"array_compact({persons})"
 
     others = [column for column in actions.columns if column != "body"]
     raw_lists = ", ".join(f"{name} string" for name in lists)
@@ -108,7 +110,9 @@ def with_named_people(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFram
         f"from_json(body, '{raw_lists}') AS texts",
     )
     listed = parsed.selectExpr(*others, *(f"{people(name)} AS {name}" for name in lists))
-    named = ", ".join(f"coalesce(p.{old}, p.{new}) AS {new}" for old, new in _POSITIONAL_KEYS.items())
+    named = ", ".join(
+        f"coalesce(p.{old}, p.{new}) AS {new}" for old, new in _POSITIONAL_KEYS.items()
+    )
     positional = " OR ".join(f"p.{old} IS NOT NULL" for old in _POSITIONAL_KEYS)
     return listed.selectExpr(
         *others,
@@ -120,13 +124,15 @@ def with_named_people(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFram
 def _member_faults(members: str, fields: Sequence[Field]) -> str:
     """A map from each key of an object to the fault of its value."""
     cases = " ".join(f"WHEN '{field.name}' THEN {_field_fault(field)}" for field in fields)
-    return f"transform_values({members}, (key, member) -> CASE key {cases} ELSE {_UNKNOWN_FIELD} END)"
+    fault = f"CASE key {cases} ELSE {_UNKNOWN_FIELD} END"
+    return f"transform_values({members}, (key, member) -> {fault})"
 
 
 def _field_fault(field: Field) -> str:
     if not field.repeated:
         return _value_fault("member", field)
-    return _worst(f"transform({json.as_list('member')}, element -> {_value_fault('element', field)})")
+    fault = _value_fault("element", field)
+    return _worst(f"transform({json.as_list('member')}, element -> {fault})")
 
 
 def _value_fault(value: str, field: Field) -> str:

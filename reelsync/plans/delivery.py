@@ -14,10 +14,10 @@ def bulk_item_errors(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Store the failed items as dead letters, and set aside responses that cannot be read."""
     work_dir = work_folder(spark, work_dir)
     log = read_table(spark, data_dir, "bulk_responses")
-    failed = responses.failed_items(log)
+    failed, unreadable = responses.failed_items(log), responses.unreadable(log)
     errors = KeyedTable(spark, f"{work_dir}/item_errors", failed.schema, ["response_id", "item_no"])
     set_aside = KeyedTable(spark, f"{work_dir}/unreadable_responses", log.schema, ["response_id"])
-    side_by_side(spark, lambda: errors.load(failed), lambda: set_aside.load(responses.unreadable(log)))
+    side_by_side(spark, lambda: errors.load(failed), lambda: set_aside.load(unreadable))
     return errors.read()
 
 

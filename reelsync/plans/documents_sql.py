@@ -86,7 +86,8 @@ FROM person_film_work JOIN person p ON p.id = person_id JOIN film_work f ON f.id
 
 NESTED_CHILDREN = f"""
 SELECT film_work_id AS id, role || 's' AS path,
-       (row_number() OVER (PARTITION BY film_work_id, role ORDER BY person_id) - 1)::INT AS child_no,
+       (row_number() OVER (PARTITION BY film_work_id, role ORDER BY person_id) - 1)::INT
+       AS child_no,
        person_id AS child_id, full_name AS child_name
 FROM ({SOUND_CREDITS}) WHERE role IN ('actor', 'writer')
 """

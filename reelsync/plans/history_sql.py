@@ -6,7 +6,7 @@ from reelsync.plans.polling_sql import touches
 
 
 def after_logs(query: str, changes: str = "true", edits: str = "false") -> str:
-    """Run ``query`` on the five tables as they stand after the log rows that meet two conditions."""
+    """``query`` over the five tables after those rows of each log that meet its condition."""
 
     def rows(table: str, content: str, deleted_ids: str) -> str:
         return f"""{table} AS (

@@ -76,4 +76,5 @@ def advance_cursors(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def _affected_through(spark: SparkSession, data_dir: str, relation: Relation) -> DataFrame:
     cursor = {relation.table: read_cursors(spark, data_dir)[relation.table]}
-    return changes.films_to_rebuild(read_catalog(spark, data_dir), cursor).select("id", "updated_at")
+    films = changes.films_to_rebuild(read_catalog(spark, data_dir), cursor)
+    return films.select("id", "updated_at")

@@ -62,4 +62,5 @@ def bulk_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lists_of_every_film(spark: SparkSession, data_dir: str, roles: dict[str, str]) -> DataFrame:
     catalog = read_catalog(spark, data_dir).in_roles(*roles.values())
-    return build_documents(catalog, replace(FIRST_LOAD, needs_genre_link=False)).select("id", *roles)
+    rules = replace(FIRST_LOAD, needs_genre_link=False)
+    return build_documents(catalog, rules).select("id", *roles)

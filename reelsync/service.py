@@ -65,8 +65,8 @@ class SyncService:
         return self.poll()
 
     def load(self) -> None:
-        """Fill the target, unless an earlier load has finished."""
-        if not self.target.is_loaded():
+        """Fill the target, unless an earlier load has finished and saved its cursors."""
+        if not (self.target.is_loaded() and self.cursors.are_saved()):
             self.backoff.call(self._load, self.source.is_transient)
 
     def poll(self, tables: Iterable[str] = WATCHED) -> DataFrame | None:
@@ -79,10 +79,11 @@ class SyncService:
     def _load(self) -> None:
         # The cursors are taken first, so that the next poll sees writes made during the load.
         unread = dict.fromkeys(WATCHED)
-        self.cursors.save(advanced(unread, backlogs(self.source.catalog(), unread)))
+        newest = advanced(unread, backlogs(self.source.catalog(), unread))
         with Scratch(self.spark) as scratch:
             catalog = self.source.snapshot(scratch.materialize)
             self.target.load(build_documents(catalog, self.load_rules))
+        self.cursors.save(newest)
         logger.info("Loaded all documents")
 
     def _poll(self, tables: Iterable[str]) -> DataFrame | None:

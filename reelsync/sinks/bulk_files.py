@@ -22,7 +22,8 @@ def as_json(documents: DataFrame) -> DataFrame:
 
 def index_commands(documents: DataFrame, index: str) -> DataFrame:
     """``(id, command)``. Both lines are one value, so no file or request can part them."""
-    return documents.selectExpr("id", f"concat({_action('index', index)}, '\\n', {_BODY}) AS command")
+    action = _action("index", index)
+    return documents.selectExpr("id", f"concat({action}, '\\n', {_BODY}) AS command")
 
 
 def delete_commands(ids: DataFrame, index: str) -> DataFrame:

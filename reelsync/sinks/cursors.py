@@ -26,8 +26,11 @@ class CursorStore:
         self._table = KeyedTable(spark, path, SCHEMAS["sync_state"], ["source"])
         self._initial = initial
 
+    def are_saved(self) -> bool:
+        return self._table.is_loaded()
+
     def read(self) -> Cursors:
-        if self._initial is None or self._table.is_loaded():
+        if self._initial is None or self.are_saved():
             return cursors_in(self._table.read())
         return cursors_in(self._initial)
 

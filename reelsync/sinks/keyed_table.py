@@ -32,6 +32,7 @@ class Batch:
 @dataclass(frozen=True)
 class _State:
     version: int = 0
+    columns: dict[str, str] | None = None
     snapshot: str | None = None
     changes: list[str] = field(default_factory=list)
     loaded: bool = False
@@ -53,6 +54,7 @@ class KeyedTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self._columns = {column.name: column.dataType.simpleString() for column in self.schema}
         self._max_change_folders = max_change_folders
         self._change_schema = StructType([*self.schema.fields, *_CHANGE_FIELDS])
         self._journal = Journal(spark, path)
@@ -148,9 +150,10 @@ class KeyedTable:
         return replace(state, snapshot=self._write(self._rows(state)), changes=[])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        expected = {column.name: column.dataType.simpleString() for column in self.schema}
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"Rows of {dict(rows.dtypes)} do not fit a table of {expected}")
+        """``rows``, if they have both the declared columns and those the table was created with."""
+        for expected in (self._columns, self._state().columns or self._columns):
+            if dict(rows.dtypes) != expected:
+                raise ValueError(f"Rows of {dict(rows.dtypes)} do not fit a table of {expected}")
         return rows
 
     def _live(self, changes: DataFrame) -> DataFrame:
@@ -179,4 +182,5 @@ class KeyedTable:
         return _State(**(self._journal.current() or {}))
 
     def _publish(self, state: _State) -> None:
-        self._journal.publish(asdict(replace(state, version=state.version + 1)))
+        following = replace(state, version=state.version + 1, columns=self._columns)
+        self._journal.publish(asdict(following))

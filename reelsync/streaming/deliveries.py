@@ -92,7 +92,7 @@ def stream_request_status(
         .selectExpr(
             "*",
             f"{micros_between('sent_at', 'answered_at')} AS waited_micros",
-            "if(answered_at IS NOT NULL, 'answered', if(attempts > 0, 'failing', 'silent')) AS state",
+            "if(answered_at IS NULL, if(attempts > 0, 'failing', 'silent'), 'answered') AS state",
         )
     )
     return keep_updated(requests, ["request_id"], f"{work_dir}/request_status")

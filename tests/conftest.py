@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -12,30 +11,7 @@ from reelsync.session import build_session
 from tests.support import small_catalog
 from tests.support.data import Data
 from tests.support.odd_tables import odd_tables
-
-# With these settings tiny tables take the paths meant for huge ones: nothing is broadcast, hot
-# keys are sliced, and groups span several blocks. The zone shows up any use of local time.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
-
-
-@contextmanager
-def configured_with(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+from tests.support.settings import AS_IF_LARGE, configured_with
 
 
 @pytest.fixture(scope="session")

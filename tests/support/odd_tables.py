@@ -18,7 +18,9 @@ WORDS = (
     "книги книга Звёздные войны и её ее ΟΔΟΣ İzmir café café <b> 🎬 𝒜𝒜 don't und ponies"
 ).split()
 TEXTS = [None, "", " ", "the of a", "?!", 'Say "hi"\\\r\n{"index":1} ', "war war war war"]
-NAMES = [None, "", "Ann Lee", "Ann Lee", "ann  LEE", "Lee Ann", "Bob Ray", "Иван Петров", "?", "😀", "ｚ"]
+NAMES = [None, "", "Ann Lee", "Ann Lee", "ann  LEE", "Lee Ann", "Bob Ray", "Иван Петров", "?"]
+# These two sort one way by code point and the other way in UTF-16.
+NAMES += ["😀", "ｚ"]
 ROLES = ["actor"] * 4 + ["writer", "writer", "director", "producer", "Actor", "genre", "", None]
 RATINGS = [None, float("nan"), -1.0, 0.0, 5.5, 5.5, 7.0, 8.6, 10.0, 73.0]
 STAMPS = [None, at(1, days=-30), at(1, days=-30), CURSOR, at(1, microseconds=1), at(2), at(2)]
@@ -130,10 +132,11 @@ def odd_tables(seed=1):
             for _ in range(rng.randint(0, 5))
         ]
         strays = [None, 5, {"index": None}, {"delete": {"error": {}}}, {"index": {"_id": "f0"}}]
-        return json.dumps({"errors": False, "items": [pick(strays), *({"index": o} for o in outcomes)]})
+        items = [pick(strays), *({"index": outcome} for outcome in outcomes)]
+        return json.dumps({"errors": False, "items": items})
 
     credits = [(link("f", 45), link("p", 25), pick(ROLES)) for _ in range(220)]
-    chain = [(f"f{50 + step}", f"p{29 + step + end}", "actor") for step in range(9) for end in (0, 1)]
+    chain = [(f"f{50 + n}", f"p{29 + n + end}", "actor") for n in range(9) for end in (0, 1)]
     genre_links = [(link("f", 70), link("g", 4)) for _ in range(130)]
     genres = ["Drama", "Drama", "drama ", None, "", "Western"]
     kinds = ["match", "phrase", "person", "fuzzy"]
@@ -155,7 +158,10 @@ def odd_tables(seed=1):
         "silent_edits": redelivered([silent_edit(3 * n) for n in range(70)]),
         "bulk_actions": redelivered(
             [(n, n % 12, moment(), f"only{n}", body) for n, body in enumerate(BODIES)]
-            + [(100 + n, rng.randrange(12), moment(), key("f", 20), pick(BODIES)) for n in range(70)]
+            + [
+                (n, rng.randrange(12), moment(), key("f", 20), pick(BODIES))
+                for n in range(100, 170)
+            ]
         ),
         "bulk_responses": redelivered(
             [

@@ -23,7 +23,7 @@ from reelsync.sinks.bulk_files import BulkExport
 from reelsync.sinks.targets import search_index
 from reelsync.sinks.transports import EndpointSettings, Response
 from tests.support.compare import assert_same_rows, by_key, records
-from tests.support.fixtures import configured_with
+from tests.support.settings import configured_with
 from tests.support.small_catalog import TABLES
 
 ACCEPTED = Response(200, '{"items": [{"index": {"status": 201}}]}')
@@ -171,7 +171,8 @@ def test_a_configured_url_replaces_the_stand_in(spark):
         "spark.reelsync.endpoint.url": "https://search.invalid:9243/team/",
         "spark.reelsync.endpoint.auth_token": "ApiKey made-up",
     }
-    with configured_with(spark, settings), mock.patch.object(transports, "HTTPSConnection") as https:
+    https = mock.Mock()
+    with configured_with(spark, settings), mock.patch.object(transports, "HTTPSConnection", https):
         transport = configured(spark, "endpoint", EndpointSettings).connect()
     assert https.call_args.args == ("search.invalid", 9243)
 

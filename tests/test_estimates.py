@@ -1,6 +1,7 @@
 """The estimates, checked against exact counts."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -60,15 +61,13 @@ def test_rebuild_volume(spark, data):
 
 def test_commit_lag(spark, data):
     lags = defaultdict(list)
-    for row in records(
-        data.sql(
-            """SELECT DISTINCT source, change_id, epoch_us(committed_at) - epoch_us(updated_at) AS lag
-               FROM row_changes WHERE updated_at IS NOT NULL ORDER BY lag"""
-        )
-    ):
+    ascending = """
+        SELECT DISTINCT source, change_id, epoch_us(committed_at) - epoch_us(updated_at) AS lag
+        FROM row_changes WHERE updated_at IS NOT NULL ORDER BY lag"""
+    for row in records(data.sql(ascending)):
         lags[row["source"]].append(row["lag"])
     found = estimates.approx_commit_lag(spark, data.path).collect()
-    assert sorted(row[:2] for row in found) == [(s, p) for s in sorted(lags) for p in (50, 90, 95, 99)]
+    assert sorted(row[:2] for row in found) == sorted(product(lags, (50, 90, 95, 99)))
     for source, percent, count, lag in found:
         places = [place for place, value in enumerate(lags[source], 1) if value == lag]
         assert count == len(lags[source])

@@ -40,7 +40,8 @@ def test_a_film_and_a_person_may_share_an_id(spark, tmp_path):
         person=[(node, None, None) for node in "ab"],
         person_film_work=[("a", "b", None), ("b", "a", None)],
     )
-    assert_same_rows(graph.credit_components(spark, data.path), [("a", "a", 1, 1), ("b", "b", 1, 1)])
+    apart = [("a", "a", 1, 1), ("b", "b", 1, 1)]
+    assert_same_rows(graph.credit_components(spark, data.path), apart)
 
 
 @pytest.mark.parametrize("max_remainder", [0, 100])

@@ -108,7 +108,7 @@ def test_updated_postings_equal_new_ones(spark, data, work_dir):
     old = plain_text.frequencies(data.rows("film_work"), data.stop_words)
     new = plain_text.frequencies(data.final_films(), data.stop_words)
     expected = [
-        (*key, "remove" if key not in new else "update" if key in old else "add", old[key], new[key])
+        (*key, "add" if not old[key] else "update" if new[key] else "remove", old[key], new[key])
         for key in old | new
         if old[key] != new[key]
     ]

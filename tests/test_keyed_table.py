@@ -63,6 +63,12 @@ def test_rows_must_have_exactly_the_declared_columns(spark, table, columns):
         table.upsert(rows(spark, {1: 1}).selectExpr(*columns))
 
 
+def test_a_table_keeps_the_columns_it_was_created_with(spark, table, work_dir):
+    table.load(rows(spark, {1: 1}))
+    with pytest.raises(ValueError, match="do not fit"):
+        KeyedTable(spark, work_dir, "id bigint", ["id"]).upsert(spark.range(1))
+
+
 def test_batches_are_recognised_and_foreign_ones_refused(spark, table):
     table.upsert(rows(spark, {1: 1}), batch=Batch("stream", 4))
     assert table.has_applied(Batch("stream", 4)) and not table.has_applied(Batch("stream", 5))

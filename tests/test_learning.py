@@ -44,10 +44,12 @@ def test_rating_estimates_beat_the_mean(spark, sample, work_dir):
     estimated = estimate_ratings(spark, sample.path, work_dir)
     rows = estimated.collect()
 
-    assert_same_rows(estimated.select("id", "rating"), sample.sql("SELECT id, rating FROM film_work"))
+    ratings = sample.sql("SELECT id, rating FROM film_work")
+    assert_same_rows(estimated.select("id", "rating"), ratings)
     for row in rows:
         rated = "test" if is_held_out(row.id) else "train"
-        assert row.split == (rated if row.rating is not None and 0 <= row.rating <= 10 else "unrated")
+        is_rated = row.rating is not None and 0 <= row.rating <= 10
+        assert row.split == (rated if is_rated else "unrated")
         assert 0 <= row.estimate <= 10
     mean = np.mean([row.rating for row in rows if row.split == "train"])
     rating, estimate = np.array([row[2:] for row in rows if row.split == "test"]).T

@@ -45,11 +45,13 @@ def test_a_complete_target_is_not_loaded_again(spark, small, work_dir):
     assert files_in(work_dir) == before
 
 
-def test_an_interrupted_load_is_completed_without_duplicates(spark, small, work_dir):
-    with crash_in(Journal, "publish", when=journal_of("movies")):
+@pytest.mark.parametrize("interrupted", ["movies", "cursors"])
+def test_an_interrupted_load_is_completed_without_duplicates(spark, small, work_dir, interrupted):
+    with crash_in(Journal, "publish", when=journal_of(interrupted)):
         sync.bootstrap_load(spark, small.path, work_dir)
-    assert not document_table(spark, work_dir).is_loaded()
-    assert_matches_sql(sync.bootstrap_load(spark, small.path, work_dir), small, FIRST_LOAD_DOCUMENTS)
+    target = sync.bootstrap_load(spark, small.path, work_dir)
+    assert_matches_sql(target, small, FIRST_LOAD_DOCUMENTS)
+    assert CursorStore(spark, f"{work_dir}/cursors").are_saved()
 
 
 def test_a_restarted_service_rewrites_only_affected_films(small, work_dir, new_service):
@@ -79,7 +81,8 @@ def test_a_crashed_poll_loses_nothing(small, new_service, interrupted):
 
 def test_a_lookback_catches_a_slow_commit_and_never_moves_a_cursor_back(small, new_service):
     new_service().load()
-    small.write("person", [("p1", "Ann Renamed", NEW - timedelta(minutes=1)), *TABLES["person"][1:4]])
+    slow_commit = ("p1", "Ann Renamed", NEW - timedelta(minutes=1))
+    small.write("person", [slow_commit, *TABLES["person"][1:4]])
     assert new_service().poll() is None
     patient = new_service(lookback=timedelta(minutes=2))
     patient.poll()
@@ -109,7 +112,8 @@ def test_each_refresh_moves_only_its_own_cursor(spark, small, work_dir):
     assert by_key(sync.refresh_by_genre(spark, small.path, work_dir)).keys() == {"f1", "f2"}
     cursors = CursorStore(spark, f"{work_dir}/cursors").read()
     assert cursors == {"genre": NEW, "person": CURSOR, "film_work": CURSOR}
-    assert by_key(sync.incremental_refresh(spark, small.path, work_dir)).keys() == {"f1", "f3", "f5"}
+    remaining = sync.incremental_refresh(spark, small.path, work_dir)
+    assert by_key(remaining).keys() == {"f1", "f3", "f5"}
     assert sync.incremental_refresh(spark, small.path, work_dir).isEmpty()
     assert document_table(spark, work_dir).read().count() == 4
 

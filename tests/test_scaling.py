@@ -11,8 +11,8 @@ from reelsync.operators.skew import HotKeys, fan_out_join, skew_join
 from reelsync.plans import documents, indexing, loading, polling, search
 from reelsync.workspace import Scratch, materialize, shared_folder
 from tests.support.compare import assert_same_rows
-from tests.support.fixtures import configured_with
 from tests.support.plans import physical_plan
+from tests.support.settings import configured_with
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

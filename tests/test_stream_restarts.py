@@ -68,7 +68,8 @@ def test_the_dictionary_survives_a_crash_after_either_of_its_writes(spark, odd,
     undisturbed = dictionary.stream_term_counts(spark, odd.path)
     for table in ("table", "counted_texts"):
         job = dictionary.stream_term_counts
-        assert_same_rows(run_with_a_crash(spark, job, tmp_path / table, crash_after=table), undisturbed)
+        restarted = run_with_a_crash(spark, job, tmp_path / table, crash_after=table)
+        assert_same_rows(restarted, undisturbed)
 
 
 def test_a_restart_repeats_nothing_and_an_older_change_does_not_win(spark, growing, work_dir):
@@ -80,7 +81,7 @@ def test_a_restart_repeats_nothing_and_an_older_change_does_not_win(spark, growi
 
     batches = Journal(spark, f"{work_dir}/movies").current()["changes"]
     written = [by_key(spark.read.parquet(f"{work_dir}/movies/{name}")).keys() for name in batches]
-    assert written == [{"f1", "f3"}] * 2
+    assert written == [{"f1", "f3"}, set()]
 
 
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, odd, work_dir):
