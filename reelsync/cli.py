@@ -8,7 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
     run.add_argument("--work", help="folder in which the job keeps its tables and progress")
+    run.add_argument("--moment", type=_moment, help="ISO time, for the jobs that take one")
     run.add_argument("--output", help="new Parquet folder for the result; without it, a preview")
 
     sync = commands.add_parser("sync", help="load the target if need be, then poll for changes")
@@ -84,8 +85,11 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    folders = {"work_dir": options.work} if "work_dir" in _parameters(job) else {}
-    result = job(_session(options), options.data, **folders)
+    given = {"work_dir": options.work, "moment": options.moment}
+    given = {name: value for name, value in given.items() if value is not None}
+    if unknown := given.keys() - _parameters(job):
+        raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
+    result = job(_session(options), options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -119,5 +123,10 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(dict(setting.split("=", 1) for setting in options.conf))
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)

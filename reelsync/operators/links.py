@@ -75,9 +75,11 @@ def restricted_to(catalog: Catalog, keys: DataFrame, keep: Materialize = materia
     tables = {FILMS: catalog.films.join(keys.toDF("id"), "id", "left_semi")}
     for relation in RELATIONS:
         links = skew_join(catalog[relation.link_table], keys, "film_work_id", "left_semi")
-        if not fits_broadcast(catalog[relation.table]):
+        related = catalog[relation.table]
+        if fits_broadcast(keys) and not fits_broadcast(related):
             links = keep(links)
-            linked = links.selectExpr(f"{relation.link_column} AS id").distinct()
-            tables[relation.table] = catalog[relation.table].join(linked, "id", "left_semi")
+            linked = links.selectExpr(f"{relation.link_column} AS id")
+            if fits_broadcast(linked):
+                tables[relation.table] = related.join(linked, "id", "left_semi")
         tables[relation.link_table] = links
     return catalog.having(tables)

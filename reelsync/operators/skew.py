@@ -7,9 +7,10 @@ enough for Spark to broadcast needs no splitting, and then they cost nothing ext
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, log2
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ _LEAST_BYTES_PER_TASK = 64 * 2**10
 # Key frequencies only decide how work is dealt out, never a result, so they are estimated from
 # about a megabyte of rows, and from no less than this fraction.
 _PROFILED_BYTES, _LEAST_PROFILED_FRACTION = 2**20, 0.01
+# A key seen no more often than this is not known to be frequent.
+_LEAST_SIGHTINGS = 8
 
 _profiles: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -46,14 +49,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that would overload a task, and into how many slices to cut each.
+    """The keys of a table that would overload a task, by the number of slices that they need.
 
     Keys are known by their hash, which covers nulls and compound keys alike. A collision merely
     slices a cold key as well.
     """
 
     on: tuple[str, ...]
-    slices: dict[int, int]
+    slices: dict[int, list[int]]
     tasks_if_small: int | None = None
 
     @classmethod
@@ -91,9 +94,11 @@ class HotKeys:
         if not self.slices:
             return rows, other, []
         key = f"xxhash64({', '.join(self.on)})"
-        keys = ", ".join(f"{hashed}L" for hashed in self.slices)
-        pairs = ", ".join(f"{hashed}L, {count}" for hashed, count in self.slices.items())
-        slices = f"if({key} IN ({keys}), map({pairs})[{key}], 1)"
+        cases = " ".join(
+            f"WHEN {key} IN ({', '.join(f'{hashed}L' for hashed in keys)}) THEN {count}"
+            for count, keys in self.slices.items()
+        )
+        slices = f"CASE {cases} ELSE 1 END"
         # The partition id separates exact copies. Unlike a random salt it does not depend on the
         # order of rows, so a retried task sends each row where the lost task did.
         own_slice = f"int(pmod(xxhash64(spark_partition_id(), *), {slices})) AS {salt}"
@@ -140,14 +145,18 @@ def _tasks_if_small(rows: DataFrame) -> int | None:
     return max(2, min(cores, size // _LEAST_BYTES_PER_TASK))
 
 
-def _slices_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _slices_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
     most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = _PROFILED_BYTES / max(estimated_bytes(rows), _PROFILED_BYTES)
     keys = rows.select(*on).sample(fraction=max(fraction, _LEAST_PROFILED_FRACTION), seed=0)
     counts = keys.selectExpr("xxhash64(*) AS key").rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), "key").limit(most + 1).collect())
-    share = max(1, largest.pop(None, 0) / most)
-    return {key: ceil(count / share) for key, count in largest.items() if count > share}
+    share = max(_LEAST_SIGHTINGS, largest.pop(None, 0) / most)
+    slices = defaultdict(list)
+    for key, count in largest.items():
+        if count > share:
+            slices[2 ** ceil(log2(count / share))].append(key)
+    return dict(slices)
 
 
 def _as_tuple(names: str | Sequence[str]) -> tuple[str, ...]:

@@ -84,17 +84,14 @@ def validated_load(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def upsert_by_key(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    batch_start: datetime = BATCH_START,
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, moment: datetime = BATCH_START
 ) -> DataFrame:
-    """Merge the documents sent from ``batch_start`` on into a table of those sent before it."""
+    """Merge the documents sent from ``moment`` on into a table of those sent before it."""
     actions = read_table(spark, data_dir, "bulk_actions")
     actions = actions.select("doc_id", "action_id", "sent_at", "body")
 
     def winners(comparison: str) -> DataFrame:
-        sent = actions.where(f"sent_at {comparison} {instant(batch_start)}")
+        sent = actions.where(f"sent_at {comparison} {instant(moment)}")
         return latest(sent, ["doc_id"], "action_id")
 
     path = f"{work_folder(spark, work_dir)}/submitted"

@@ -14,10 +14,17 @@ def tokens(text):
     return WORD.findall(text.lower()) if text else []
 
 
-def terms(text, stop_words):
+def standard_tokens(text):
+    """The stretches between Unicode word boundaries that hold a letter, a digit or an emoji."""
+    lowered = "".join(character.lower()[0] for character in text or "")
+    stretches = regex.split(r"\b", lowered, flags=regex.WORD | regex.V1)
+    return [s for s in stretches if regex.search(r"[\p{L}\p{Nd}\p{Extended_Pictographic}]", s)]
+
+
+def terms(text, stop_words, tokenizer=tokens):
     """``(position, term)`` for each token that survives the filters."""
     found = []
-    for position, token in enumerate(tokens(text)):
+    for position, token in enumerate(tokenizer(text)):
         if token not in stop_words.english:
             stem = english(token)
             if stem not in stop_words.russian:

@@ -1,10 +1,13 @@
 from dataclasses import replace
 
+import pytest
+
 from reelsync.cli import jobs, main
 from reelsync.mapping import MOVIES
 from reelsync.plans.documents_sql import FIRST_LOAD_DOCUMENTS, LINK_AUDIT
 from reelsync.sinks.targets import document_table
 from tests.support.compare import assert_matches_sql
+from tests.support.data import at
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -18,6 +21,19 @@ def test_a_job_writes_its_result(spark, small, work_dir):
     assert_matches_sql(spark.read.parquet(work_dir), small, LINK_AUDIT)
 
 
+def test_a_job_gets_its_moment_in_utc(spark, small, work_dir):
+    small.write("silent_edits", [(1, at(5), "delete_film", "f1", None, None, None)])
+    arguments = ["run", "documents_as_of", "--data", small.path]
+    for films, moment in ((5, "2024-06-04T23:59:59"), (4, "2024-06-05")):
+        main([*arguments, "--moment", moment, "--output", f"{work_dir}/{films}"])
+        assert spark.read.parquet(f"{work_dir}/{films}").count() == films
+
+
+def test_an_option_that_a_job_would_ignore_is_refused(small):
+    with pytest.raises(SystemExit, match="link_audit takes no moment"):
+        main(["run", "link_audit", "--data", small.path, "--moment", "2024-06-05"])
+
+
 def test_the_service_fills_the_named_target(spark, small, work_dir):
     folders = ["--data", small.path, "--work", work_dir]
     main(["sync", *folders, "--index", "films", "--load-rules", "first-load"])

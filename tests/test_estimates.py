@@ -11,6 +11,7 @@ from reelsync.plans import estimates
 from reelsync.plans.polling_sql import touches
 from tests.support import plain_text
 from tests.support.compare import assert_same_rows, by_key, records
+from tests.support.data import at
 
 
 def about(count):
@@ -59,6 +60,14 @@ def test_rebuild_volume(spark, data):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_a_day_that_touches_no_film_counts_zero(spark, small):
+    sources = {1: "studio", 2: "person", 3: "studio"}
+    changes = [(day, at(day), source, "p1", *[None] * 5) for day, source in sources.items()]
+    small.write("row_changes", changes)
+    volume = estimates.approx_rebuild_volume(spark, small.path).drop("day")
+    assert_same_rows(volume, [(1, 0, 0), (1, 2, 2), (1, 0, 2)])
+
+
 def test_commit_lag(spark, data):
     lags = defaultdict(list)
     ascending = """

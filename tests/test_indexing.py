@@ -16,16 +16,21 @@ from tests.support.crashes import crash_in
 from tests.support.data import Data
 
 
-def expected_text_postings(data):
-    stop_words, positions = data.stop_words, defaultdict(list)
+def text_fields(data):
+    """``(id, field, texts)`` for the seven analysed fields of every document."""
     for document in records(data.sql(documents_sql.CANONICAL_DOCUMENTS)):
         fields = {name: [document[name]] for name in ("title", "description")}
         fields |= {name: document[name] for name in ("director", "actors_names", "writers_names")}
         fields |= {f"{n}.name": [p["name"] for p in document[n]] for n in ("actors", "writers")}
-        for field, texts in fields.items():
-            for element, text in enumerate(texts):
-                for position, term in plain_text.terms(text, stop_words):
-                    positions[field, term, document["id"]].append((element, position))
+        yield from ((document["id"], field, texts) for field, texts in fields.items())
+
+
+def expected_text_postings(data):
+    stop_words, positions = data.stop_words, defaultdict(list)
+    for film, field, texts in text_fields(data):
+        for element, text in enumerate(texts):
+            for position, term in plain_text.terms(text, stop_words):
+                positions[field, term, film].append((element, position))
     return [(*key, len(found), found) for key, found in positions.items()]
 
 
@@ -125,6 +130,20 @@ def test_streamed_dictionary_counts_only_final_texts(spark, data):
     assert_same_rows(stream_term_counts(spark, data.path), expected)
 
 
+def test_server_postings(spark, data):
+    stop_words, positions = data.stop_words, defaultdict(list)
+    for film, field, texts in text_fields(data):
+        start = 0
+        for element, text in enumerate(texts):
+            child_no = element if field.endswith(".name") else None
+            for position, term in plain_text.terms(text, stop_words, plain_text.standard_tokens):
+                positions[field, term, film, child_no].append(start + position)
+            if child_no is None:
+                start += len(plain_text.standard_tokens(text)) + 100
+    expected = [(*key, len(found), found) for key, found in positions.items()]
+    assert_same_rows(indexing.server_exact_analysis(spark, data.path), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_server_postings_leave_gaps_in_lists_and_restart_in_nested_records(spark, tmp_path):
     data = Data.create(

@@ -84,6 +84,17 @@ def test_a_restart_repeats_nothing_and_an_older_change_does_not_win(spark, growi
     assert written == [{"f1", "f3"}, set()]
 
 
+def test_a_change_that_was_recorded_but_not_yet_written_is_not_lost(spark, growing, work_dir):
+    def is_first_upsert(journal, record):
+        return journal_of("movies")(journal) and record["changes"]
+
+    with crash_in(Journal, "publish", when=is_first_upsert):
+        sync.continuous_sync(spark, growing.path, work_dir)
+    assert Journal(spark, f"{work_dir}/sync/changes").current() is not None
+    documents = by_key(sync.continuous_sync(spark, growing.path, work_dir))
+    assert documents["f3"]["actors_names"] == ["Newer"]
+
+
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, odd, work_dir):
     for _ in range(2):
         changes.stream_change_rates(spark, odd.path, work_dir)
