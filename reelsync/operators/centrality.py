@@ -2,8 +2,8 @@
 
 Call a node's score divided by its degree its *share*: what it passes to each neighbour. The
 persons' shares follow directly from the films', which leaves a symmetric positive definite
-system in the films' shares alone. Conjugate gradients solve it in about ten passes over the
-edges, a third of what power iteration needs for the same guarantee.
+system in the films' shares alone. Conjugate gradients solve it in about nine passes over the
+edges: a pass cuts the error to under a third, where a pass of power iteration leaves up to 72%.
 """
 
 from __future__ import annotations
@@ -48,9 +48,7 @@ def _film_shares(graph: CreditGraph, tolerance: float) -> DataFrame:
         .selectExpr(*guess.columns, f"{BASE_SCORE}d + echo - degree * share AS residual")
         .selectExpr("*", "residual / degree AS direction")
     )
-    # Scores grow with the base score of every node, so residuals within a fraction of the base
-    # score prove that every score is within that fraction of its true value.
-    while not films.where(f"abs(residual) > {tolerance * BASE_SCORE}d").isEmpty():
+    while not _is_accurate(films, tolerance):
         echoes = _echo(graph, films.selectExpr("film", "direction AS share"), base=0)
         tried, sums = materialize_measured(
             echoes.join(films, "film").selectExpr(
@@ -74,6 +72,19 @@ def _film_shares(graph: CreditGraph, tolerance: float) -> DataFrame:
     return films
 
 
+def _is_accurate(films: DataFrame, tolerance: float) -> bool:
+    """Whether the residuals prove every share, and so every score, right within the tolerance.
+
+    An echo averages shares and damps them twice, so no share is off by more than the largest
+    residual per edge, divided by one minus that damping.
+    """
+    residual, least_share = films.selectExpr("max(abs(residual) / degree)", "min(share)").first()
+    if residual is None:
+        return True
+    error = residual / (1 - DAMPING**2)
+    return error <= tolerance * (least_share - error)
+
+
 def _echo(graph: CreditGraph, shares: DataFrame, base: float) -> DataFrame:
     """What comes back to each film, as ``echo``, once its persons pass ``shares`` on."""
     persons = _person_scores(graph, shares, base).selectExpr("person", "score / degree AS share")

@@ -8,6 +8,7 @@ from reelsync.learning.genres import GenreModel, suggest_genres, with_words
 from reelsync.learning.ratings import RatingModel, estimate_ratings, film_features
 from reelsync.learning.related_terms import learn_related_terms
 from reelsync.sources.tables import read_catalog
+from tests.support import plain_text
 from tests.support.compare import assert_same_rows
 from tests.support.data import Data
 from tests.support.odd_tables import odd_tables
@@ -90,6 +91,23 @@ def test_one_training_film_without_text_is_enough(spark, tmp_path, film, suggest
     assert_same_rows(estimate_ratings(spark, data.path).select("estimate"), [(estimate,)] * 2)
 
 
+def test_related_terms_lean_to_the_same_genre(spark, sample):
+    genres, films, leanings = defaultdict(set), defaultdict(set), {}
+    for film, genre in sample.rows("genre_film_work"):
+        genres[film].add(genre)
+    for film, _, _, term in plain_text.film_terms(sample.rows("film_work"), sample.stop_words):
+        films[term].add(film)
+    for term, having in films.items():
+        counts = Counter(genre for film in having for genre in genres[film] or [None])
+        genre, count = counts.most_common(1)[0]
+        leanings[term] = (genre, len(having) >= 15 and count > 0.6 * len(having))
+
+    # The model never sees a genre, so these are held out entirely.
+    related = learn_related_terms(spark, sample.path).collect()
+    marked = [row for row in related if leanings[row.term][1]]
+    assert np.mean([leanings[row.term][0] == leanings[row.related_term][0] for row in marked]) > 0.6
+
+
 def test_words_that_replace_each_other_are_most_related(spark, tmp_path):
     rng = random.Random(0)
     topics = {
