@@ -1,4 +1,4 @@
-"""The command line: run the sync service, or any single job."""
+"""The command line: keep a target in sync, or run any single job."""
 
 from __future__ import annotations
 
@@ -20,11 +20,12 @@ from reelsync.service import SyncService
 from reelsync.session import build_session
 from reelsync.settings import configured
 from reelsync.sinks.cursors import CursorStore
-from reelsync.sinks.targets import document_table, search_index
-from reelsync.sinks.transports import EndpointSettings
+from reelsync.sinks.targets import Target, configured_target
 from reelsync.sources.database import Database, DatabaseSettings
 from reelsync.sources.polled import TableSource
+from reelsync.sources.streams import read_log_stream
 from reelsync.sources.tables import read_catalog
+from reelsync.streaming.sync import StreamingSync
 
 _RULES = {"canonical": CANONICAL, "first-load": FIRST_LOAD, "refresh": REFRESH}
 
@@ -66,11 +67,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--moment", type=_moment, help="ISO time, for the jobs that take one")
     run.add_argument("--output", help="new Parquet folder for the result; without it, a preview")
 
-    sync = commands.add_parser("sync", help="load the target if need be, then poll for changes")
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--work", required=True, help="folder for the target and the progress")
+    target.add_argument("--index", default=MOVIES.index, help="name of the target")
+
+    follow = commands.add_parser("follow", parents=[target], help="load, then stream both logs")
+    follow.set_defaults(command=_follow_logs)
+    follow.add_argument("--data", required=True, help="folder of Parquet tables and logs")
+
+    sync = commands.add_parser("sync", parents=[target], help="load, then poll for changes")
     sync.set_defaults(command=_run_service)
     sync.add_argument("--data", help="folder of Parquet tables; without it, the database")
-    sync.add_argument("--work", required=True, help="folder for the target and the cursors")
-    sync.add_argument("--index", default=MOVIES.index, help="name of the target")
     sync.add_argument("--interval", type=float, help="seconds between polls; without it, one poll")
     sync.add_argument("--lookback", type=float, default=0, help="seconds to read behind a cursor")
     sync.add_argument("--load-rules", choices=_RULES, default="canonical")
@@ -102,12 +109,10 @@ def _run_service(options: argparse.Namespace) -> None:
         source = TableSource(lambda: read_catalog(spark, options.data))
     else:
         source = Database(spark, configured(spark, "database", DatabaseSettings))
-    has_endpoint = configured(spark, "endpoint", EndpointSettings).url is not None
-    open_target = search_index if has_endpoint else document_table
     service = SyncService(
         spark,
         source,
-        open_target(spark, options.work, replace(MOVIES, index=options.index)),
+        _target(spark, options),
         CursorStore(spark, f"{options.work}/cursors"),
         load_rules=_RULES[options.load_rules],
         refresh_rules=_RULES[options.refresh_rules],
@@ -119,6 +124,20 @@ def _run_service(options: argparse.Namespace) -> None:
         service.start(timedelta(seconds=options.interval)).awaitTermination()
 
 
+def _follow_logs(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    catalog = read_catalog(spark, options.data)
+    sync = StreamingSync(spark, catalog, _target(spark, options), f"{options.work}/sync")
+    sync.run(
+        read_log_stream(spark, options.data, "row_changes", options.work),
+        read_log_stream(spark, options.data, "silent_edits", options.work),
+    )
+
+
+def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
+    return configured_target(spark, options.work, replace(MOVIES, index=options.index))
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(dict(setting.split("=", 1) for setting in options.conf))
 

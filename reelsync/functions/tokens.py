@@ -29,7 +29,7 @@ def counted(terms: str) -> str:
 def located(terms: str) -> str:
     """The distinct non-null elements of an array as ``(term, positions)``."""
     placed = f"transform({terms}, (term, at) -> if(term IS NULL, NULL, struct(term, at)))"
-    positions = "slice(sorted, {first} + 1, last - {first} + 1).at"
+    positions = "transform(sequence({first}, last), i -> sorted[i].at)"
     run = f"struct(sorted[last].term AS term, {positions} AS positions)"
     return _runs(f"sort_array(array_compact({placed}))", ".term", run)
 

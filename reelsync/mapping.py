@@ -52,7 +52,7 @@ class Field:
 
 
 @dataclass(frozen=True)
-class Mapping:
+class IndexMapping:
     """An index: its fields, and the filters that every lower-cased token passes in order."""
 
     index: str
@@ -107,7 +107,7 @@ def _strict_object(fields: tuple[Field, ...], analyzer: str) -> dict:
 _PERSON = (Field("id", KEYWORD), Field("name", TEXT))
 
 # The film index: its ten fields and its English and Russian analyser.
-MOVIES = Mapping(
+MOVIES = IndexMapping(
     index="movies",
     fields=(
         Field("id", KEYWORD),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelsync.catalog import GENRES, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, Catalog
 from reelsync.functions.analyzer import Analyzer
 from reelsync.functions.sql import is_in
-from reelsync.mapping import KEYWORD, MOVIES, TEXT, Mapping
+from reelsync.mapping import KEYWORD, MOVIES, TEXT, IndexMapping
 from reelsync.operators import analysis
 from reelsync.operators.links import of_existing_films, resolved_links, union_all
 from reelsync.operators.ordering import OrderedRows, Running
@@ -29,7 +29,7 @@ POSITION_GAP = 100
 _ROLES = PEOPLE_FIELDS | NAME_FIELDS
 
 
-def child_records(catalog: Catalog, mapping: Mapping = MOVIES) -> DataFrame:
+def child_records(catalog: Catalog, mapping: IndexMapping = MOVIES) -> DataFrame:
     """One row per element of each nested field, so that an id stays paired with its name."""
     return _list_entries(catalog, [field.name for field in mapping.nested]).rows.selectExpr(
         "id",
@@ -41,7 +41,7 @@ def child_records(catalog: Catalog, mapping: Mapping = MOVIES) -> DataFrame:
 
 
 def positional_postings(
-    catalog: Catalog, analyzer: Analyzer, mapping: Mapping = MOVIES
+    catalog: Catalog, analyzer: Analyzer, mapping: IndexMapping = MOVIES
 ) -> DataFrame:
     """Per text field, term and film: ``tf`` and the ``positions`` as (element, position).
 
@@ -56,7 +56,9 @@ def positional_postings(
     return _with_tf(single.unionByName(listed))
 
 
-def server_postings(catalog: Catalog, analyzer: Analyzer, mapping: Mapping = MOVIES) -> DataFrame:
+def server_postings(
+    catalog: Catalog, analyzer: Analyzer, mapping: IndexMapping = MOVIES
+) -> DataFrame:
     """Text postings laid out as a search server stores them, with plain ``positions``.
 
     The texts of a list are numbered on from one another, a fixed gap apart. Each nested person
@@ -72,7 +74,7 @@ def server_postings(catalog: Catalog, analyzer: Analyzer, mapping: Mapping = MOV
     return _with_tf(single.unionByName(listed, allowMissingColumns=True))
 
 
-def exact_postings(catalog: Catalog, mapping: Mapping = MOVIES) -> DataFrame:
+def exact_postings(catalog: Catalog, mapping: IndexMapping = MOVIES) -> DataFrame:
     """The distinct ``(field, value, id)`` of the keyword fields. Null is not indexed."""
     of_film, of_person, of_genre = {}, {}, {}
     for path in mapping.paths(KEYWORD):
@@ -100,7 +102,7 @@ def exact_postings(catalog: Catalog, mapping: Mapping = MOVIES) -> DataFrame:
     return postings(catalog.films, "id", of_film).unionByName(linked.distinct())
 
 
-def field_summary(text: DataFrame, keyword: DataFrame, mapping: Mapping = MOVIES) -> DataFrame:
+def field_summary(text: DataFrame, keyword: DataFrame, mapping: IndexMapping = MOVIES) -> DataFrame:
     """The size of every indexed field, from its positional and its exact postings."""
     declared = ", ".join(
         f"('{path}', '{kind}')" for kind in (TEXT, KEYWORD) for path in mapping.paths(kind)
@@ -166,14 +168,14 @@ def _with_tf(postings: DataFrame) -> DataFrame:
     return postings.selectExpr("* EXCEPT (positions)", "size(positions) AS tf", "positions")
 
 
-def _single_text_postings(catalog: Catalog, analyzer: Analyzer, mapping: Mapping) -> DataFrame:
+def _single_text_postings(catalog: Catalog, analyzer: Analyzer, mapping: IndexMapping) -> DataFrame:
     """The postings of the text fields that are columns of the film, made within each row."""
     fields = [path for path in mapping.paths(TEXT) if _root(path) not in _ROLES]
     texts = analysis.film_texts(catalog.films, fields=fields)
     return analysis.term_positions(texts, analyzer).select(*POSTING_KEY, "positions")
 
 
-def _analysed_names(catalog: Catalog, analyzer: Analyzer, mapping: Mapping) -> OrderedRows:
+def _analysed_names(catalog: Catalog, analyzer: Analyzer, mapping: IndexMapping) -> OrderedRows:
     """The entries of the text fields that hold names. A name is analysed once, not per credit."""
     fields = [path for path in mapping.paths(TEXT) if _root(path) in _ROLES]
     return _list_entries(catalog, fields, f"{analyzer.terms('full_name')} AS terms")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions import json_values as json
 from reelsync.operators.ordering import OrderedRows, Running, latest
-from reelsync.operators.skew import skew_join, with_keys
+from reelsync.operators.skew import skew_join
 
 _ITEMS = json.as_array(f"{json.parsed_object('body')}['items']")
 
@@ -47,7 +47,8 @@ def failed_items(responses: DataFrame) -> DataFrame:
 def with_sent_documents(items: DataFrame, actions: DataFrame) -> DataFrame:
     """Add the ``action_id`` and ``body`` last sent for each item's document in its request."""
     key = ["request_id", "doc_id"]
-    sent = with_keys(actions.select(*key, "action_id", "body"), items.select(*key))
+    wanted = items.select(*key).distinct()
+    sent = skew_join(actions.select(*key, "action_id", "body"), wanted, key, "left_semi")
     return skew_join(items, latest(sent, key, "action_id"), key, "left")
 
 

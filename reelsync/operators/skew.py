@@ -133,11 +133,6 @@ def fan_out_join(
     return left.join(right, [*left_hot.on, *salts]).drop(*salts)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match some row of ``keys`` in all its columns. Keys may repeat."""
-    return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
-
-
 def _tasks_if_small(rows: DataFrame) -> int | None:
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if size > cores * _SPARSE_BYTES_PER_CORE:

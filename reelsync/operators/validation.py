@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelsync.functions import json_values as json
 from reelsync.functions.lists import or_empty
 from reelsync.functions.sql import is_in, let, quoted
-from reelsync.mapping import FLOAT, MOVIES, NESTED, Field, Mapping
+from reelsync.mapping import FLOAT, MOVIES, NESTED, Field, IndexMapping
 
 # Verdicts by rising severity. A value's fault is an index into them, and the worst fault wins.
 _VERDICTS = ("ok", "bad_value", "unknown_field")
@@ -24,7 +24,7 @@ _OK, _BAD_VALUE, _UNKNOWN_FIELD = range(len(_VERDICTS))
 _POSITIONAL_KEYS = {"f1": "id", "f2": "name"}
 
 
-def judge(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFrame:
+def judge(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFrame:
     """Add each body's ``verdict``, and the root keys at fault as ``bad_fields``.
 
     The verdict is the first that applies of malformed, unknown_field, bad_value and ok. Missing
@@ -40,7 +40,7 @@ def judge(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFrame:
     )
 
 
-def typed(valid: DataFrame, keep: Sequence[str] = (), mapping: Mapping = MOVIES) -> DataFrame:
+def typed(valid: DataFrame, keep: Sequence[str] = (), mapping: IndexMapping = MOVIES) -> DataFrame:
     """Valid bodies as rows of the mapping's schema, under their ``doc_id``.
 
     A lone value becomes a list of one. Numbers and booleans in text fields keep their spelling.
@@ -58,7 +58,7 @@ def typed(valid: DataFrame, keep: Sequence[str] = (), mapping: Mapping = MOVIES)
     )
 
 
-def unknown_fields(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFrame:
+def unknown_fields(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFrame:
     """Each ``path`` that the mapping refuses, with how often and over what period it was sent."""
 
     def strangers(members: str, fields: Sequence[Field]) -> str:
@@ -82,7 +82,7 @@ def unknown_fields(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFrame:
     )
 
 
-def with_named_people(actions: DataFrame, mapping: Mapping = MOVIES) -> DataFrame:
+def with_named_people(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFrame:
     """Replace each well-formed ``body`` by its lists of people, keyed ``id`` and ``name``.
 
     An absent list becomes empty and elements that are not objects are dropped. ``renamed`` counts

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsync.catalog import FILMS
 from reelsync.functions.analyzer import Analyzer
 from reelsync.functions.word_boundaries import standard_tokens
-from reelsync.mapping import MOVIES, Mapping
+from reelsync.mapping import MOVIES, IndexMapping
 from reelsync.operators import analysis, logs, postings
 from reelsync.operators.documents import build_documents
 from reelsync.sinks.journal import Journal
@@ -64,7 +64,7 @@ def server_exact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_search_index(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, mapping: Mapping = MOVIES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, mapping: IndexMapping = MOVIES
 ) -> DataFrame:
     """Store documents, child records and both kinds of postings; summarise each field.
 

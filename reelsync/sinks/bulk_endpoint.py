@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelsync.mapping import MOVIES, Mapping
+from reelsync.mapping import MOVIES, IndexMapping
 from reelsync.retry import Backoff
 from reelsync.sinks.bulk_files import delete_commands, index_commands
 from reelsync.sinks.journal import Journal
@@ -123,7 +123,7 @@ class SearchIndex:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, sender: BulkSender, mapping: Mapping = MOVIES
+        self, spark: SparkSession, path: str, sender: BulkSender, mapping: IndexMapping = MOVIES
     ):
         self.dead_letters = KeyedTable(spark, f"{path}/dead_letters", _DEAD_LETTER, ["id"])
         self._journal = Journal(spark, f"{path}/deliveries")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.files import Files
 from reelsync.settings import configured
@@ -15,6 +16,8 @@ from reelsync.sinks.keyed_table import Batch, KeyedTable
 from reelsync.sources.streams import StreamSettings
 from reelsync.workspace import Scratch
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -29,7 +32,8 @@ def run_stream(
     After a crash between the two, ``write`` receives the same batch again.
     """
     spark = stream.sparkSession
-    seconds = configured(spark, "stream", StreamSettings).trigger_seconds
+    settings = configured(spark, "stream", StreamSettings)
+    seconds = settings.trigger_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     is_resuming = Files(spark, checkpoint).exists(checkpoint)
 
@@ -40,7 +44,9 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     try:
-        writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+        with _state_partitions(spark, settings):
+            query = writer.option("checkpointLocation", checkpoint).start()
+        query.awaitTermination()
     except (PySparkException, Py4JJavaError) as error:
         if is_resuming:
             raise UnreadableProgress(f"The stream cannot continue from {checkpoint}") from error
@@ -79,3 +85,18 @@ def apply_once(
                 apply(summary, batch)
 
     run_stream(stream, checkpoint, write)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, settings: StreamSettings) -> Iterator[None]:
+    """Set the partitions of a stream that starts, and so copies its settings, within the block."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    partitions = int(usual)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition writes files in every batch, and one machine will not gain cores.
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    spark.conf.set(_SHUFFLE_PARTITIONS, settings.state_partitions or partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

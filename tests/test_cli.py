@@ -5,6 +5,7 @@ import pytest
 from reelsync.cli import jobs, main
 from reelsync.mapping import MOVIES
 from reelsync.plans.documents_sql import FIRST_LOAD_DOCUMENTS, LINK_AUDIT
+from reelsync.plans.history_sql import DOCUMENTS_AFTER_BOTH_LOGS
 from reelsync.sinks.targets import document_table
 from tests.support.compare import assert_matches_sql
 from tests.support.data import at
@@ -39,3 +40,9 @@ def test_the_service_fills_the_named_target(spark, small, work_dir):
     main(["sync", *folders, "--index", "films", "--load-rules", "first-load"])
     target = document_table(spark, work_dir, replace(MOVIES, index="films"))
     assert_matches_sql(target.read(), small, FIRST_LOAD_DOCUMENTS)
+
+
+def test_following_the_logs_applies_deletes(spark, small, work_dir):
+    small.write("silent_edits", [(1, at(5), "delete_film", "f1", None, None, None)])
+    main(["follow", "--data", small.path, "--work", work_dir])
+    assert_matches_sql(document_table(spark, work_dir).read(), small, DOCUMENTS_AFTER_BOTH_LOGS)
