@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.instants import micros, micros_between, round_down
+from reelsync.operators.ordering import OrderedRows, Running
+from reelsync.operators.skew import HotKeys
+from reelsync.workspace import Materialize, materialize
 
 SCHEMA = (
     "source string, id string, started_at timestamp, ended_at timestamp, changes bigint, "
@@ -19,8 +22,7 @@ KEY = ["source", "id", "started_at"]
 def spans(changes: DataFrame, gap: timedelta) -> DataFrame:
     """Distinct changes reduced to one span per row and slot of time, each as long as the gap.
 
-    No burst can end inside a slot. However often a row is edited, it has no more spans than the
-    calendar has slots, which is what makes the window in :func:`join_spans` safe.
+    No burst can end inside a slot, so nothing is lost by reducing this far before any sorting.
     """
     slotted = changes.groupBy("source", "id", F.expr(f"{round_down('committed_at', gap)} AS slot"))
     return slotted.agg(
@@ -31,15 +33,17 @@ def spans(changes: DataFrame, gap: timedelta) -> DataFrame:
     ).drop("slot")
 
 
-def join_spans(parts: DataFrame, gap: timedelta) -> DataFrame:
+def join_spans(parts: DataFrame, gap: timedelta, keep: Materialize = materialize) -> DataFrame:
     """Join a row's spans, or bursts found earlier, wherever at most ``gap`` lies between them."""
-    in_order = "PARTITION BY source, id ORDER BY started_at, last_change_id"
-    reach = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    after_pause = f"{micros_between(reach, 'started_at')} > {micros(gap)} AS after_pause"
+    row = ["source", "id"]
+    is_after_pause = f"{micros_between('reach', 'started_at')} > {micros(gap)}"
+    numbered = (
+        OrderedRows.of(parts, row, ["started_at", "last_change_id"], HotKeys.of(parts, row), keep)
+        .with_running(reach=Running("max", "ended_at"))
+        .with_running(pauses=Running("sum", f"int({is_after_pause})"))
+    )
     return (
-        parts.selectExpr("*", after_pause)
-        .selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS burst")
-        .groupBy("source", "id", "burst")
+        numbered.rows.groupBy(*row, F.expr(f"pauses + if({is_after_pause}, 1, 0) AS burst"))
         .agg(
             F.expr("min(started_at) AS started_at"),
             F.expr("max(ended_at) AS ended_at"),

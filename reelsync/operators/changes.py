@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from reelsync.catalog import FILMS, GENRES, PERSONS, RELATIONS, Catalog
 from reelsync.functions.instants import from_micros, instant
 from reelsync.functions.sql import quoted
-from reelsync.operators.links import Materialize, fan_out, narrowed, union_all
+from reelsync.operators.links import fan_out, narrowed, union_all
 from reelsync.operators.ordering import OrderedRows
 from reelsync.operators.skew import skew_join
-from reelsync.workspace import materialize
+from reelsync.workspace import Materialize, materialize
 
 # The tables to poll, each with the time up to which it has been read; None if it never was.
 Cursors = Mapping[str, datetime | None]

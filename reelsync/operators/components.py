@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.skew import skew_join
-from reelsync.workspace import materialize, materialize_measured
+from reelsync.workspace import Scratch, materialize, materialize_measured
 
 # A contracted graph with no more edges than this is finished in one task.
 MAX_REMAINDER_EDGES = 200_000
@@ -28,25 +28,26 @@ def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_ED
 
     Two nodes have the same label exactly if they are connected.
     """
-    merges = []
-    while True:
-        merges.append(materialize(_lowest_neighbours(edges)))
-        edges, measured = materialize_measured(
-            _contracted(edges, merges[-1]), F.expr("count(*) AS edges")
-        )
-        if measured["edges"] <= max_remainder:
-            break
-
-    labels = merges.pop()
-    if measured["edges"]:
-        remainder = edges.coalesce(1).mapInArrow(_label_remainder, labels.schema)
-        labels = _relabelled(labels, remainder, "label")
-    # A group that was complete early is hashed on, to share one numbering with the others.
-    finished = "label"
-    for earlier in reversed(merges):
-        finished = f"xxhash64({finished})"
-        labels = _relabelled(earlier, labels, finished)
-    return labels
+    with Scratch(edges.sparkSession) as scratch:
+        keep, merges = scratch.materialize, []
+        while True:
+            merges.append(keep(_lowest_neighbours(edges)))
+            edges, measured = materialize_measured(
+                _contracted(edges, merges[-1]), F.expr("count(*) AS edges"), keep=keep
+            )
+            if measured["edges"] <= max_remainder:
+                break
+
+        labels = merges.pop()
+        if measured["edges"]:
+            remainder = edges.coalesce(1).mapInArrow(_label_remainder, labels.schema)
+            labels = _relabelled(labels, remainder, "label")
+        # A group that was complete early is hashed on, to share one numbering with the others.
+        finished = "label"
+        for earlier in reversed(merges):
+            finished = f"xxhash64({finished})"
+            labels = _relabelled(earlier, keep(labels), finished)
+        return materialize(labels)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _relabelled(earlier: DataFrame, later: DataFrame, otherwise: str) -> DataFrame:
     joined = skew_join(earlier, later.toDF("label", "final"), "label", "left")
-    return materialize(joined.selectExpr("node", f"coalesce(final, {otherwise}) AS label"))
+    return joined.selectExpr("node", f"coalesce(final, {otherwise}) AS label")
 
 
 def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

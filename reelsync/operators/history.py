@@ -33,7 +33,7 @@ def versions(catalog: Catalog, changes: DataFrame) -> DataFrame:
 
     content = f"struct({', '.join(CONTENT_TYPES)})"
     starts = (
-        OrderedRows.of_small_groups(entries, _ROW, ["change_id"], HotKeys.of(changes, _ROW))
+        OrderedRows.of(entries, _ROW, ["change_id"], HotKeys.of(changes, _ROW))
         .with_running(
             previous=Running("max", f"struct(change_id, {content} AS content)"),
             later_writes=Running("sum", "1", later=True),

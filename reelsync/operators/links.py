@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from reelsync.catalog import FILMS, RELATIONS, WATCHED, Catalog, Relation
 from reelsync.operators.skew import fits_broadcast, skew_join
-from reelsync.workspace import materialize
-
-Materialize = Callable[[DataFrame], DataFrame]
+from reelsync.workspace import Materialize, materialize
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

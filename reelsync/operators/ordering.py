@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.skew import HotKeys
-from reelsync.workspace import materialize
+from reelsync.workspace import Materialize, materialize
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -69,21 +69,25 @@ class OrderedRows:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedRows:
-        """Order ``rows`` by expressions that ascend, nulls first, and never tie within a group."""
+    def of(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys | None = None,
+        keep: Materialize = materialize,
+    ) -> OrderedRows:
+        """Order ``rows`` by expressions that ascend, nulls first, and never tie within a group.
+
+        If ``hot`` is given and shows that no group is large, the blocks are spared.
+        """
+        if hot is not None and not hot.slices:
+            return cls(rows, group, order)
         ranged = rows.repartitionByRange(*map(F.expr, [*group, *order]))
         if not group:
             ranged, group = ranged.selectExpr("*", "true AS _all"), ["_all"]
         # Range bounds come from a sample, so blocks are written down before they are used twice.
-        blocks = materialize(ranged.selectExpr("*", "spark_partition_id() AS _block"))
-        return cls(blocks, group, order)
-
-    @classmethod
-    def of_small_groups(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], hot: HotKeys
-    ) -> OrderedRows:
-        """Like :meth:`of`, but spares the blocks if ``hot`` shows that no group needs them."""
-        return cls.of(rows, group, order) if hot.slices else cls(rows, group, order)
+        return cls(keep(ranged.selectExpr("*", "spark_partition_id() AS _block")), group, order)
 
     @property
     def rows(self) -> DataFrame:

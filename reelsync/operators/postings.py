@@ -212,6 +212,5 @@ def _list_entries(catalog: Catalog, fields: Sequence[str], *person_columns: str)
         *persons.columns[1:],
     )
     distinct = entries.where("field IS NOT NULL").distinct()
-    order = ["person_id", "full_name"]
-    ordered = OrderedRows.of_small_groups(distinct, ["id", "field"], order, hot)
+    ordered = OrderedRows.of(distinct, ["id", "field"], ["person_id", "full_name"], hot)
     return ordered.with_running(element=Running("sum", "1"))

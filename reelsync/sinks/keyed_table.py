@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from reelsync.operators.ordering import latest
+from reelsync.operators.skew import skew_join
 from reelsync.sinks.journal import Journal, UnreadableProgress
 
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
@@ -168,7 +169,9 @@ class KeyedTable:
         rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
         if keys is None:
             return rows
-        return rows.join(keys, keys.columns, "left_semi").selectExpr(*schema.names)
+        # A whole key has one row, but a part of it may have any number.
+        join = DataFrame.join if set(keys.columns) == set(self.key) else skew_join
+        return join(rows, keys, keys.columns, "left_semi").selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame) -> str:
         name = self._journal.new_folder_name()

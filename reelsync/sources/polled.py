@@ -7,7 +7,7 @@ from typing import Protocol
 
 from reelsync.catalog import Catalog
 from reelsync.operators.changes import Cursors, affected_catalog
-from reelsync.operators.links import Materialize
+from reelsync.workspace import Materialize
 
 
 class PolledSource(Protocol):

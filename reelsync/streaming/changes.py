@@ -74,9 +74,10 @@ def stream_edit_bursts(
     table = KeyedTable(spark, f"{work_dir}/edit_bursts/table", bursts.SCHEMA, bursts.KEY)
 
     def absorb(spans: DataFrame, batch: Batch) -> None:
-        stored = table.read(spans.select("source", "id"))
+        stored = table.read(spans.select("source", "id").distinct())
         with Scratch(spark) as scratch:
-            joined = scratch.materialize(bursts.join_spans(stored.unionByName(spans), gap))
+            keep = scratch.materialize
+            joined = keep(bursts.join_spans(stored.unionByName(spans), gap, keep))
             table.upsert(joined, deleted=stored.join(joined, bursts.KEY, "left_anti"), batch=batch)
 
     changes = _distinct_changes(spark, data_dir, work_dir)

@@ -19,6 +19,9 @@ from reelsync.files import Files
 
 T = TypeVar("T")
 
+# Writes a table down and returns it as stored: ``materialize`` or ``Scratch.materialize``.
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -63,15 +66,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, *aggregates: Column, keep: Materialize = materialize
+) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and evaluate named aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *aggregates))
+    stored = keep(rows.observe(observation, *aggregates))
     return stored, observation.get
 
 
 class Scratch:
-    """Intermediate tables that last for one ``with`` block, for jobs that run indefinitely."""
+    """Intermediate tables that last for one ``with`` block, in a folder made for that block."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark

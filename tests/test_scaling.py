@@ -1,5 +1,6 @@
 """The operators that keep large inputs balanced, and the plans of the main jobs."""
 
+import random
 from pathlib import Path
 from unittest import mock
 
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 from reelsync.operators.ordering import OrderedRows, Running
 from reelsync.operators.skew import HotKeys, fan_out_join, skew_join
 from reelsync.plans import documents, indexing, loading, polling, search
+from reelsync.streaming.changes import stream_edit_bursts
+from reelsync.streaming.changes_sql import EDIT_BURSTS
 from reelsync.workspace import Scratch, materialize, shared_folder
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.data import at
 from tests.support.plans import physical_plan
 from tests.support.settings import configured_with
 
@@ -74,6 +78,13 @@ def test_one_large_group_is_cut_into_even_blocks(spark):
     assert max(row["count"] for row in blocks.collect()) < 1500
 
 
+def test_the_bursts_of_one_hot_row_are_found_across_blocks(spark, small):
+    rng = random.Random(0)
+    edits = [(n, at(1, minutes=rng.randrange(3000)), "person", "p1") for n in range(600)]
+    small.write("row_changes", [(*edit, *[None] * 5) for edit in edits])
+    assert_matches_sql(stream_edit_bursts(spark, small.path), small, EDIT_BURSTS)
+
+
 @pytest.mark.parametrize(
     "job",
     [
