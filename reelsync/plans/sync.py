@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.catalog import FILMS, GENRES, PERSONS, WATCHED
-from reelsync.operators.documents import CANONICAL, FIRST_LOAD, REFRESH, Rules, build_documents
+from reelsync.operators.documents import CANONICAL, FIRST_LOAD, REFRESH, Rules
 from reelsync.operators.logs import apply_logs
 from reelsync.service import SyncService, rebuild
 from reelsync.sinks.cursors import CursorStore, open_cursors
@@ -56,15 +56,13 @@ def rebuild_and_switch(
 ) -> DataFrame:
     """Repair what polling cannot see: apply both logs, rebuild everything, and switch readers.
 
-    A work folder without a live target first gets the extract's documents, to serve meanwhile.
+    The old target stays live until the new one is complete and verified.
     """
     target = document_table(spark, work_folder(spark, work_dir))
-    catalog = read_catalog(spark, data_dir)
-    if not target.is_loaded():
-        target.load(build_documents(catalog))
     changes = read_table(spark, data_dir, "row_changes")
     edits = read_table(spark, data_dir, "silent_edits")
-    return rebuild(target, apply_logs(catalog, changes, edits))
+    rebuild(target, apply_logs(read_catalog(spark, data_dir), changes, edits))
+    return target.read()
 
 
 def _refresh(
