@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsync import learning, plans, streaming
 from reelsync.mapping import MOVIES
 from reelsync.operators.documents import CANONICAL, FIRST_LOAD, REFRESH
+from reelsync.retry import Backoff
 from reelsync.service import SyncService
 from reelsync.session import build_session
 from reelsync.settings import configured
@@ -117,6 +118,7 @@ def _run_service(options: argparse.Namespace) -> None:
         load_rules=_RULES[options.load_rules],
         refresh_rules=_RULES[options.refresh_rules],
         lookback=timedelta(seconds=options.lookback),
+        backoff=configured(spark, "retry", Backoff),
     )
     if options.interval is None:
         service.run_once()

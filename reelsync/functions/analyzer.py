@@ -62,3 +62,7 @@ class Analyzer:
             "russian_stemmer": russian_stem("token"),
         }
         return through(self.tokenizer(text), "token", (steps[name] for name in self.filters))
+
+    def distinct_terms(self, text: str) -> str:
+        """The different terms of a text, without nulls."""
+        return f"array_except({self.terms(text)}, array(NULL))"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
@@ -18,6 +18,18 @@ def is_in(value: str, texts: Iterable[str]) -> str:
     return f"{value} IN ({literals})" if literals else "false"
 
 
+def map_of(values: Mapping[str | int, str]) -> str:
+    """A map from constant keys to the values of expressions."""
+    keys = (quoted(key) if isinstance(key, str) else key for key in values)
+    return f"map({', '.join(f'{key}, {value}' for key, value in zip(keys, values.values()))})"
+
+
+def names_that_apply(conditions: Mapping[str, str]) -> str:
+    """An array of the names whose condition holds, in the given order."""
+    names = (f"if({condition}, {quoted(name)}, NULL)" for name, condition in conditions.items())
+    return f"array_compact(array({', '.join(names)}))"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, however often ``body`` refers to it by ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -29,7 +29,7 @@ from reelsync.workspace import materialize, work_folder
 
 def with_words(films: DataFrame) -> DataFrame:
     """Add the model's input, ``words``: the distinct stems of title and description."""
-    stems = f"array_except({Analyzer(StopWords()).terms(WHOLE_TEXT)}, array(NULL))"
+    stems = Analyzer(StopWords()).distinct_terms(WHOLE_TEXT)
     # Every film has the empty word. It carries the genres' frequencies, for films without text.
     return films.selectExpr("*", f"array_append({stems}, '') AS words")
 

@@ -35,7 +35,7 @@ def film_features(catalog: Catalog) -> DataFrame:
     members = film_members(catalog).selectExpr(
         "film_work_id AS id", "role AS kind", "xxhash64(role, id) AS feature"
     )
-    stems = f"array_except({Analyzer(StopWords()).terms(WHOLE_TEXT)}, array(NULL))"
+    stems = Analyzer(StopWords()).distinct_terms(WHOLE_TEXT)
     words = spread(catalog.films, "id").selectExpr(
         "id", "'word' AS kind", f"explode(transform({stems}, stem -> xxhash64(stem))) AS feature"
     )

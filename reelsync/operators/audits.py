@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalog import FILMS, PERSONS, RELATIONS, SHOWN_ROLES, Catalog, Relation
-from reelsync.functions.sql import is_in, quoted
+from reelsync.functions.sql import is_in, names_that_apply, quoted
 from reelsync.operators.links import of_existing_films, union_all
 from reelsync.operators.skew import skew_join
 
@@ -69,7 +69,5 @@ def _table_gaps(
         free = ids.toDF("id").distinct().selectExpr("id", f"true AS free_of_{gap}")
         rows = rows.join(free, "id", "left")
         conditions[gap] = f"free_of_{gap} IS NULL"
-    applying = ", ".join(f"if({condition}, '{gap}', NULL)" for gap, condition in conditions.items())
-    return rows.selectExpr(
-        f"'{table}' AS source", "id", f"explode(array_compact(array({applying}))) AS gap"
-    )
+    applying = names_that_apply(conditions)
+    return rows.selectExpr(f"'{table}' AS source", "id", f"explode({applying}) AS gap")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalog import FILMS, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, SHOWN_ROLES, Catalog
+from reelsync.functions.sql import names_that_apply
 from reelsync.mapping import MOVIES
 from reelsync.operators import logs
 from reelsync.operators.documents import build_documents
@@ -20,13 +21,11 @@ def compare(documents: DataFrame, others: DataFrame) -> DataFrame:
     def packed(side: DataFrame, name: str) -> DataFrame:
         return side.selectExpr("id", f"struct(*) AS {name}")
 
-    differing = ", ".join(
-        f"if(own.{name} <=> other.{name}, NULL, '{name}')" for name in sorted(MOVIES.names)
+    differing = names_that_apply(
+        {name: f"own.{name} IS DISTINCT FROM other.{name}" for name in sorted(MOVIES.names)}
     )
     pairs = packed(documents, "own").join(packed(others, "other"), "id", "left")
-    return pairs.selectExpr(
-        "id", f"if(other IS NULL, NULL, array_compact(array({differing}))) AS fields"
-    )
+    return pairs.selectExpr("id", f"if(other IS NULL, NULL, {differing}) AS fields")
 
 
 def effects_of_changes(catalog: Catalog, changes: DataFrame) -> DataFrame:

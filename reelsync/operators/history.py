@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelsync.catalog import Catalog
 from reelsync.functions.instants import micros, micros_between, round_up
+from reelsync.functions.sql import map_of
 from reelsync.operators.logs import CONTENT_TYPES, watched_changes, watched_rows
 from reelsync.operators.ordering import OrderedRows, Running
 from reelsync.operators.skew import HotKeys, skew_join
@@ -73,13 +74,13 @@ def lost_to_clock_cursors(
         "change_id", *_ROW, "updated_at", f"{round_up('committed_at', poll_interval)} AS poll_at"
     )
     behind = f"{micros_between('updated_at', 'poll_at')} - {micros(poll_interval)}"
-    judged = polled.selectExpr("change_id", *_ROW, "poll_at", f"{behind} AS behind_micros")
+    timed = polled.selectExpr("change_id", *_ROW, "poll_at", f"{behind} AS behind_micros")
     last_seen = (
-        judged.where("behind_micros < 0").groupBy(*_ROW).agg(F.expr("max(change_id) AS last_seen"))
+        timed.where("behind_micros < 0").groupBy(*_ROW).agg(F.expr("max(change_id) AS last_seen"))
     )
-    lost = judged.where("behind_micros IS NULL OR behind_micros >= 0").distinct()
+    lost = timed.where("behind_micros IS NULL OR behind_micros >= 0").distinct()
     return skew_join(lost, last_seen, _ROW, "left", keys_from=changes).selectExpr(
-        *judged.columns, "coalesce(last_seen > change_id, false) AS healed"
+        *timed.columns, "coalesce(last_seen > change_id, false) AS healed"
     )
 
 
@@ -92,14 +93,14 @@ def missed_by_lookback(
         mark=Running("max", "updated_at")
     )
     behind = micros_between("updated_at", "mark")
-    candidates = ", ".join(
-        f"{seconds}, count_if({behind} >= {micros(timedelta(seconds=seconds))})"
+    misses = {
+        seconds: f"count_if({behind} >= {micros(timedelta(seconds=seconds))})"
         for seconds in lookback_seconds
-    )
+    }
     totals = marked.rows.groupBy("source").agg(
         F.expr("count(*) AS changes"),
         F.expr("count_if(updated_at IS NULL) AS undated"),
-        F.expr(f"map({candidates}) AS misses"),
+        F.expr(f"{map_of(misses)} AS misses"),
     )
     return totals.selectExpr("*", "explode(misses) AS (lookback_seconds, missed)").select(
         "source", "lookback_seconds", "changes", "undated", "missed"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelsync.catalog import GENRES, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, Catalog
 from reelsync.functions.analyzer import Analyzer
-from reelsync.functions.sql import is_in
+from reelsync.functions.sql import is_in, map_of
 from reelsync.mapping import KEYWORD, MOVIES, TEXT, IndexMapping
 from reelsync.operators import analysis
 from reelsync.operators.links import of_existing_films, resolved_links, union_all
@@ -87,9 +87,8 @@ def exact_postings(catalog: Catalog, mapping: IndexMapping = MOVIES) -> DataFram
             of_film[path] = root
 
     def postings(rows: DataFrame, film_id: str, values: dict[str, str]) -> DataFrame:
-        pairs = ", ".join(f"'{path}', {value}" for path, value in values.items())
-        exploded = rows.selectExpr(f"explode(map({pairs})) AS (field, value)", f"{film_id} AS id")
-        return exploded.where("value IS NOT NULL")
+        each_field = f"explode({map_of(values)}) AS (field, value)"
+        return rows.selectExpr(each_field, f"{film_id} AS id").where("value IS NOT NULL")
 
     linked = union_all(
         postings(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelsync.catalog import GENRES, PERSONS, SHOWN_ROLES, Catalog
 from reelsync.functions.lists import or_empty
+from reelsync.functions.sql import names_that_apply
 from reelsync.operators.ordering import top_k
 from reelsync.operators.skew import skew_join
 
@@ -29,13 +30,13 @@ def person_profiles(catalog: Catalog, best: int = 10) -> DataFrame:
         *(F.expr(f"count_if({name}) AS {name}") for name in _ROLE_COUNTS.values()),
     )
     summary = counts.join(_top_films(rated, "person_id", best), "person_id")
-    held = ", ".join(f"if({name} > 0, '{role}', NULL)" for role, name in _ROLE_COUNTS.items())
+    held = names_that_apply({role: f"{name} > 0" for role, name in _ROLE_COUNTS.items()})
     return catalog.persons.join(
         summary.withColumnRenamed("person_id", "id"), "id", "left"
     ).selectExpr(
         "id",
         "full_name",
-        f"array_compact(array({held})) AS roles",
+        f"{held} AS roles",
         *(f"coalesce({name}, 0) AS {name}" for name in ("films", *_ROLE_COUNTS.values())),
         f"{or_empty('top_films')} AS top_films",
     )

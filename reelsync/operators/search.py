@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelsync.catalog import GENRES, PEOPLE_FIELDS, PERSONS, Catalog
 from reelsync.functions.analyzer import Analyzer
 from reelsync.functions.lists import or_empty
+from reelsync.functions.sql import map_of, quoted
 from reelsync.functions.tokens import words
 from reelsync.operators import analysis
 from reelsync.operators.links import of_existing_films, resolved_links
@@ -93,11 +94,11 @@ def nested_people(cases: DataFrame, catalog: Catalog, analyzer: Analyzer) -> Dat
         .where("count = needed")
     )
     credits = skew_join(catalog.in_roles(*PEOPLE_FIELDS.values()).credits, matches, "person_id")
-    paths = ", ".join(f"'{role}', '{path}'" for path, role in PEOPLE_FIELDS.items())
+    paths = map_of({role: quoted(path) for path, role in PEOPLE_FIELDS.items()})
     hits = of_existing_films(catalog, PERSONS, credits).selectExpr(
         "case_id",
         "film_work_id AS id",
-        f"map({paths})[role] AS path",
+        f"{paths}[role] AS path",
         "person_id AS child_id",
         "full_name AS child_name",
     )
@@ -181,7 +182,7 @@ def fuzzy_suggestions(
 
 
 def _each_term(analyzer: Analyzer, text: str) -> str:
-    return f"explode(array_except({analyzer.terms(text)}, array(NULL))) AS term"
+    return f"explode({analyzer.distinct_terms(text)}) AS term"
 
 
 def _query_terms(cases: DataFrame, analyzer: Analyzer) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelsync.catalog import PEOPLE_FIELDS, PERSONS, Catalog
 from reelsync.functions.analyzer import StopWords
 from reelsync.functions.instants import micros_between, utc_date
-from reelsync.functions.sql import is_in
+from reelsync.functions.sql import is_in, map_of, quoted
 from reelsync.operators import analysis
 from reelsync.operators.links import fan_out, sound_links, union_all
 
@@ -24,14 +24,14 @@ _KLL_SIZE = 8192
 def field_cardinalities(catalog: Catalog) -> DataFrame:
     """Per field: its exact number of ``items``, and an estimate of the distinct ones."""
     id_fields = {role: f"{path}.id" for path, role in PEOPLE_FIELDS.items()}
-    field_of_role = ", ".join(f"'{role}', '{field}'" for role, field in id_fields.items())
+    field_of_role = map_of({role: quoted(field) for role, field in id_fields.items()})
     credits = sound_links(catalog.in_roles(*id_fields), PERSONS)
     tokens = analysis.tokens(analysis.film_texts(catalog.films))
     items = union_all(
         [
             tokens.selectExpr("field", "token AS item"),
             catalog.films.selectExpr("'title.raw' AS field", "title AS item"),
-            credits.selectExpr(f"map({field_of_role})[role] AS field", "person_id AS item"),
+            credits.selectExpr(f"{field_of_role}[role] AS field", "person_id AS item"),
         ]
     )
     # Hashing first keeps the empty string, which the sketch would ignore.
@@ -83,8 +83,8 @@ def commit_lags(changes: DataFrame, percents: Sequence[int] = (50, 90, 95, 99))
             F.expr(f"kll_sketch_agg_bigint(lag, {_KLL_SIZE}) AS sketch"),
         )
     )
-    picks = ", ".join(f"{p}, kll_sketch_get_quantile_bigint(sketch, {p / 100}d)" for p in percents)
-    return sketched.selectExpr("*", f"explode(map({picks})) AS (percent, lag_micros)").select(
+    picks = map_of({p: f"kll_sketch_get_quantile_bigint(sketch, {p / 100}d)" for p in percents})
+    return sketched.selectExpr("*", f"explode({picks}) AS (percent, lag_micros)").select(
         "source", "percent", "changes", "lag_micros"
     )
 

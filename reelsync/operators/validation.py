@@ -24,7 +24,7 @@ _OK, _BAD_VALUE, _UNKNOWN_FIELD = range(len(_VERDICTS))
 _POSITIONAL_KEYS = {"f1": "id", "f2": "name"}
 
 
-def judge(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFrame:
+def with_verdicts(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFrame:
     """Add each body's ``verdict``, and the root keys at fault as ``bad_fields``.
 
     The verdict is the first that applies of malformed, unknown_field, bad_value and ok. Missing

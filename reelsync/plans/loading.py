@@ -49,7 +49,7 @@ def bulk_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
 
 def strict_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted document's verdict under the strict mapping, and the fields that break it."""
-    verdicts = validation.judge(_actions(spark, data_dir))
+    verdicts = validation.with_verdicts(_actions(spark, data_dir))
     return verdicts.select("action_id", "doc_id", "verdict", "bad_fields").distinct()
 
 
@@ -68,9 +68,9 @@ def validated_load(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Quarantine invalid documents and keep the last valid version of each in a typed target."""
     work_dir = work_folder(spark, work_dir)
     with Scratch(spark) as scratch:
-        judged = scratch.materialize(validation.judge(_actions(spark, data_dir)))
-        invalid = judged.where("verdict != 'ok'").distinct()
-        newest = latest(judged.where("verdict = 'ok'"), ["doc_id"], "action_id")
+        checked = scratch.materialize(validation.with_verdicts(_actions(spark, data_dir)))
+        invalid = checked.where("verdict != 'ok'").distinct()
+        newest = latest(checked.where("verdict = 'ok'"), ["doc_id"], "action_id")
         # The target remembers each row's action, so that a replayed older one cannot win.
         documents = validation.typed(newest, keep=["action_id"])
         target = KeyedTable(spark, f"{work_dir}/validated", documents.schema, ["id"])

@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backoff:
-    """Delays in seconds. The default number of attempts outlasts an outage of 15 minutes."""
+    """``spark.reelsync.retry.*``, in seconds. The default attempts outlast 15 minutes."""
 
     first_delay: float = 0.1
     factor: float = 2.0

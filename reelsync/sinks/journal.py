@@ -38,9 +38,11 @@ class Journal:
         except (ValueError, Py4JJavaError) as error:
             raise UnreadableProgress(f"Cannot read {self.path}/journal/{name}") from error
 
-    def publish(self, record: dict) -> None:
-        name = self._last_name()
-        number = int(name.removesuffix(".json")) + 1 if name else 0
+    def publish(self, record: dict, number: int | None = None) -> None:
+        """Add a record. Given its ``number``, fail if another writer has taken that meanwhile."""
+        if number is None:
+            name = self._last_name()
+            number = int(name.removesuffix(".json")) + 1 if name else 0
         self.files.create_text(f"{self.path}/journal/{number:012d}.json", json.dumps(record))
 
     @contextmanager

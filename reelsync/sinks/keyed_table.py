@@ -186,4 +186,4 @@ class KeyedTable:
 
     def _publish(self, state: _State) -> None:
         following = replace(state, version=state.version + 1, columns=self._columns)
-        self._journal.publish(asdict(following))
+        self._journal.publish(asdict(following), state.version)

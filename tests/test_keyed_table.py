@@ -1,9 +1,10 @@
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from reelsync.sinks.journal import UnreadableProgress
+from reelsync.sinks.journal import Journal, UnreadableProgress
 from reelsync.sinks.keyed_table import Batch, KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.data import frame
@@ -69,6 +70,20 @@ def test_a_table_keeps_the_columns_it_was_created_with(spark, table, work_dir):
         KeyedTable(spark, work_dir, "id bigint", ["id"]).upsert(spark.range(1))
 
 
+def test_an_overtaken_writer_fails_instead_of_undoing_the_other(spark, table, work_dir):
+    rival = KeyedTable(spark, work_dir, table.schema, table.key)
+    name_folder = Journal.new_folder_name
+
+    def overtake(journal):
+        with mock.patch.object(Journal, "new_folder_name", name_folder):
+            rival.upsert(rows(spark, {1: 1}))
+        return name_folder(journal)
+
+    with mock.patch.object(Journal, "new_folder_name", overtake), pytest.raises(FileExistsError):
+        table.upsert(rows(spark, {2: 2}))
+    assert_same_rows(table.read(), [(1, 1)])
+
+
 def test_batches_are_recognised_and_foreign_ones_refused(spark, table):
     table.upsert(rows(spark, {1: 1}), batch=Batch("stream", 4))
     assert table.has_applied(Batch("stream", 4)) and not table.has_applied(Batch("stream", 5))

@@ -38,7 +38,7 @@ def run_with_a_crash(spark, job, folder, followed=LOGS, crash_after=("movies", "
     for table in tables.keys() - set(followed):
         data.write(table, tables[table])
 
-    def is_batch_write(journal, record):
+    def is_batch_write(journal, record, *number):
         return journal_of(crash_after)(journal) and record["changes"]
 
     with crash_in(Journal, "publish", when=is_batch_write, after=True):
@@ -85,7 +85,7 @@ def test_a_restart_repeats_nothing_and_an_older_change_does_not_win(spark, growi
 
 
 def test_a_change_that_was_recorded_but_not_yet_written_is_not_lost(spark, growing, work_dir):
-    def is_first_upsert(journal, record):
+    def is_first_upsert(journal, record, *number):
         return journal_of("movies")(journal) and record["changes"]
 
     with crash_in(Journal, "publish", when=is_first_upsert):

@@ -1,14 +1,17 @@
 """The jobs over raw JSON bodies, checked against Python's own JSON parser."""
 
 import json
+import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from reelsync.mapping import MOVIES
 from reelsync.plans import loading
 from reelsync.sinks.keyed_table import KeyedTable
 from tests.support.compare import assert_same_rows, by_key
-from tests.support.data import at
+from tests.support.data import Data, at
 
 PEOPLE = ("actors", "writers")
 LISTS = ("genre", "director", "actors_names", "writers_names")
@@ -37,7 +40,7 @@ def is_scalar(value):
 
 def as_text(value):
     is_text = value is None or isinstance(value, str)
-    return value if is_text else json.dumps(value, separators=(",", ":"))
+    return value if is_text else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def unknown_paths(key, value):
@@ -56,7 +59,7 @@ def fits(key, value):
     return all(map(is_scalar, listed(value))) if key in LISTS else is_scalar(value)
 
 
-def judged(body):
+def verdict_of(body):
     document = parsed(body)
     if document is None:
         return "malformed", []
@@ -82,8 +85,39 @@ def actions(data):
     return sorted(set(data.rows("bulk_actions")), key=lambda action: action.action_id)
 
 
+def random_actions(count):
+    rng = random.Random(0)
+
+    def invented(keys, depth):
+        shape = rng.random() if depth else 0
+        if shape < 0.6:
+            return rng.choice([None, True, 7, -0.5, "8.5", "", "ё\n", '{"a": [1]}', "\\"])
+        if shape < 0.8:
+            return [invented(keys, depth - 1) for _ in range(rng.randrange(3))]
+        return {key: invented(keys, depth - 1) for key in rng.sample(keys, rng.randrange(3))}
+
+    def body():
+        keys = rng.sample([*MOVIES.names, "budget"], rng.randrange(4))
+        text = json.dumps({key: invented(["id", "name", "name", "age"], 3) for key in keys})
+        # A third of these made-up bodies have one character changed, added or lost.
+        place, stray = rng.randrange(len(text) + 1), rng.choice(["", *'{}[]",:\\0 \t\0'])
+        damaged = text[:place] + stray + text[place + rng.randrange(2) :]
+        return rng.choice([text, text, damaged])
+
+    return [(n, 1, at(1), f"f{n // 2}", body()) for n in range(count)]
+
+
+@pytest.fixture(params=["sample", "odd", "random"])
+def data(request, tmp_path):
+    if request.param == "random":
+        return Data.create(tmp_path / "data", bulk_actions=random_actions(20_000))
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
 def test_verdicts(spark, data):
-    expected = [(action.action_id, action.doc_id, *judged(action.body)) for action in actions(data)]
+    expected = [(sent.action_id, sent.doc_id, *verdict_of(sent.body)) for sent in actions(data)]
     assert_same_rows(loading.strict_mapping(spark, data.path), expected)
 
 
@@ -120,7 +154,7 @@ def test_positional_keys_are_renamed(spark, data):
 def test_validated_load_can_be_repeated(spark, data, work_dir):
     expected, invalid = {}, []
     for action in actions(data):
-        verdict, _ = judged(action.body)
+        verdict, _ = verdict_of(action.body)
         if verdict == "ok":
             document = parsed(action.body, parse_float=str, parse_int=str) | {"id": action.doc_id}
             expected[action.doc_id] = [typed(name, document.get(name)) for name in MOVIES.names]
