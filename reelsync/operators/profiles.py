@@ -13,7 +13,7 @@ from reelsync.catalog import GENRES, PERSONS, SHOWN_ROLES, Catalog
 from reelsync.functions.lists import or_empty
 from reelsync.functions.sql import names_that_apply
 from reelsync.operators.ordering import top_k
-from reelsync.operators.skew import skew_join
+from reelsync.operators.skew import HotKeys, skew_join
 
 _ROLE_COUNTS = {"actor": "acted", "director": "directed", "writer": "wrote"}
 
@@ -21,10 +21,10 @@ _ROLE_COUNTS = {"actor": "acted", "director": "directed", "writer": "wrote"}
 def person_profiles(catalog: Catalog, best: int = 10) -> DataFrame:
     """Each person with their roles, their distinct films per role, and their best-rated films."""
     credits = catalog.in_roles(*SHOWN_ROLES).credits.where("person_id IS NOT NULL")
-    engagements = credits.groupBy("person_id", "film_work_id").agg(
-        *(F.expr(f"bool_or(role = '{role}') AS {name}") for role, name in _ROLE_COUNTS.items())
-    )
-    rated = skew_join(engagements, _rated_films(catalog), "film_work_id", keys_from=credits)
+    hot = HotKeys.of(catalog.credits, "film_work_id")
+    roles = (F.expr(f"bool_or(role = '{role}') AS {name}") for role, name in _ROLE_COUNTS.items())
+    engagements = hot.cluster(credits).groupBy("film_work_id", "person_id").agg(*roles)
+    rated = hot.join(engagements, _rated_films(catalog))
     counts = rated.groupBy("person_id").agg(
         F.expr("count(*) AS films"),
         *(F.expr(f"count_if({name}) AS {name}") for name in _ROLE_COUNTS.values()),
@@ -44,7 +44,8 @@ def person_profiles(catalog: Catalog, best: int = 10) -> DataFrame:
 
 def genre_profiles(catalog: Catalog, best: int = 10) -> DataFrame:
     """Each genre with its numbers of films and persons, its mean rating and its best films."""
-    links = skew_join(catalog.genre_links, catalog.keys(GENRES), "genre_id", "left_semi").distinct()
+    links = skew_join(catalog.genre_links, catalog.keys(GENRES), "genre_id", "left_semi")
+    links = HotKeys.of(catalog.genre_links, "film_work_id").cluster(links).distinct()
     rated = links.join(_rated_films(catalog), "film_work_id")
     sizes = rated.groupBy("genre_id").agg(
         F.expr("count(*) AS films"), F.expr("avg(rating) AS mean_rating")

@@ -156,6 +156,8 @@ class SearchIndex:
         return self._deliver(self.dead_letters.read().select("id", "command"))
 
     def _deliver(self, commands: DataFrame) -> DataFrame:
+        if connections := self._sender.settings.max_connections:
+            commands = commands.repartition(connections, "id")
         # Storing the receipts is the one action that sends; all else reads what was stored.
         sending = commands.mapInArrow(self._sender, from_arrow_schema(_RECEIPT))
         receipts = store(sending, f"{self._journal.path}/{self._journal.new_folder_name()}")

@@ -30,13 +30,17 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class EndpointSettings:
-    """``spark.reelsync.endpoint.*``. Without a ``url``, documents go to the stand-in."""
+    """``spark.reelsync.endpoint.*``. Without a ``url``, documents go to the stand-in.
+
+    Every running task holds one connection, unless ``max_connections`` allows fewer.
+    """
 
     url: str | None = None
     auth_token: str | None = field(default=None, repr=False)
     timeout_seconds: float = 60.0
     max_documents: int = 200
     max_bytes: int = 10 * 2**20
+    max_connections: int = 0
 
     def connect(self) -> Transport:
         return HttpTransport(self) if self.url else StandInTransport()

@@ -53,7 +53,9 @@ def stream_rebuild_queue(
     def enqueue(changed: DataFrame, batch: Batch) -> None:
         touches = fan_out(catalog, changed).distinct()
         entries = touches.drop("source", "id").withColumnRenamed("film_work_id", "id")
-        queue.merge(entries, per_film, batch)
+        # A merge reads its rows twice, and these cost a scan of the link tables.
+        with Scratch(spark) as scratch:
+            queue.merge(scratch.materialize(per_film(entries)), per_film, batch)
 
     changes = _distinct_changes(spark, data_dir, work_dir)
     apply_once(changes, f"{work_dir}/rebuild_queue/checkpoint", queue, per_row, enqueue)

@@ -107,10 +107,17 @@ def test_delivery_gives_each_document_its_outcome(spark, data, work_dir):
     assert_same_rows(dead_letters.select("id", "status"), rejected)
 
 
-def test_request_size_is_configurable(spark, odd):
-    with configured_with(spark, {"spark.reelsync.endpoint.max_documents": "2"}):
-        sizes = [request.documents for request in loading.bulk_sink(spark, odd.path).collect()]
+def test_request_size_and_connections_are_configurable(spark, odd):
+    limits = {
+        "spark.reelsync.endpoint.max_documents": "2",
+        "spark.reelsync.endpoint.max_connections": "3",
+    }
+    with configured_with(spark, limits):
+        requests = loading.bulk_sink(spark, odd.path).collect()
+    sizes = [request.documents for request in requests]
     assert (max(sizes), sum(sizes)) == (2, odd.sql(FIRST_LOAD_DOCUMENTS).num_rows)
+    # The stand-in loses each connection once.
+    assert sum(request.attempts - 1 for request in requests) == 3
 
 
 def test_a_dead_letter_stays_until_its_document_is_accepted_or_deleted(spark, small, work_dir):
