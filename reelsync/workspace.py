@@ -6,9 +6,11 @@ any executor, and gives the optimiser their true size when it chooses a join.
 
 from __future__ import annotations
 
+import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelsync-"))
     return context.getCheckpointDir()
@@ -52,6 +54,32 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in running]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, an action frees its shuffle files as soon as it ends.
+
+    They otherwise stay until the driver's next garbage collection, and a job of many steps needs
+    disk for all of its shuffles at once.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {setting: "true"})
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return what was written."""
     rows.write.parquet(path)
@@ -78,8 +106,9 @@ def materialize_measured(
 class Scratch:
     """Intermediate tables that last for one ``with`` block, in a folder made for that block."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
         self._spark = spark
+        self._compression = compression
         self._folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
@@ -90,6 +119,6 @@ class Scratch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._compression)
         # A micro-batch belongs to its stream's session, where adaptive execution may be off.
         return self._spark.read.schema(rows.schema).parquet(path)
