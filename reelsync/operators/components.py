@@ -1,86 +1,63 @@
 """Connected components by randomised contraction.
 
-In each pass every node takes the lowest hash among itself and its neighbours as its new number
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks
-by a constant factor whatever its shape, so long chains and huge hubs alike take few passes, and
-each pass is cheaper than the last. On 64-bit integers xxHash is one-to-one, so hashing never
-joins nodes that the edges do not.
+In each pass every node takes the number of the first among itself and its neighbours in some
+order, and edges within a group vanish (after Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020). An order is kept for a few passes, so that a hub, having taken the
+first number around it, absorbs all its neighbours in the next pass. Then a random one replaces it,
+so that no long chain can stay sorted against it. Each pass is cheaper than the last.
+
+All joins are between stored tables, a shape in which adaptive execution splits hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.operators.skew import skew_join
-from reelsync.workspace import Scratch, materialize, materialize_measured
+from reelsync.workspace import Materialize, Scratch, materialize, materialize_measured
 
-# A contracted graph with no more edges than this is finished in one task.
-MAX_REMAINDER_EDGES = 200_000
+_PASSES_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Materialize = materialize) -> DataFrame:
     """``(node, label)`` for a stored table of undirected edges between bigints ``(src, dst)``.
 
-    Two nodes have the same label exactly if they are connected.
+    Two nodes have the same label exactly if they are connected, and it is one of their component.
     """
     with Scratch(edges.sparkSession) as scratch:
-        keep, merges = scratch.materialize, []
-        while True:
-            merges.append(keep(_lowest_neighbours(edges)))
+        merges, edges_left = [], True
+        while edges_left:
+            order_no = len(merges) // _PASSES_PER_ORDER
+            merges.append(scratch.materialize(_first_neighbours(edges, order_no)))
             edges, measured = materialize_measured(
-                _contracted(edges, merges[-1]), F.expr("count(*) AS edges"), keep=keep
+                _contracted(edges, merges[-1]), F.expr("count(*) AS edges"), keep=scratch.materialize
             )
-            if measured["edges"] <= max_remainder:
-                break
-
-        labels = merges.pop()
-        if measured["edges"]:
-            remainder = edges.coalesce(1).mapInArrow(_label_remainder, labels.schema)
-            labels = _relabelled(labels, remainder, "label")
-        # A group that was complete early is hashed on, to share one numbering with the others.
-        finished = "label"
-        for earlier in reversed(merges):
-            finished = f"xxhash64({finished})"
-            labels = _relabelled(earlier, keep(labels), finished)
-        return materialize(labels)
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+            edges_left = measured["edges"] > 0
+        return keep(reduce(lambda later, earlier: relabelled(earlier, later), reversed(merges)))
+
+
+def relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """Replace each ``label`` that is a node of ``merges (node, label)`` by that node's label."""
+    joined = labels.join(merges.toDF("label", "_merged"), "label", "left")
+    return joined.withColumn("label", F.coalesce("_merged", "label")).select(labels.columns)
+
+
+def _first_neighbours(edges: DataFrame, order_no: int) -> DataFrame:
+    # On 64-bit integers xxHash is one-to-one, so its order has no ties.
+    place = f"xxhash64({order_no}, {{}})".format if order_no else str
     offers = edges.selectExpr(
-        "explode(array(src, dst)) AS node", "least(xxhash64(src), xxhash64(dst)) AS label"
+        "explode(array(src, dst)) AS node",
+        f"if({place('src')} < {place('dst')}, src, dst) AS label",
     )
-    return offers.groupBy("node").agg(F.expr("min(label) AS label"))
+    return offers.groupBy("node").agg(F.expr(f"min_by(label, {place('label')}) AS label"))
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = edges
     for end in ("src", "dst"):
-        labels = merges.selectExpr(f"node AS {end}", f"label AS new_{end}")
-        moved = skew_join(moved, labels, end, keys_from=edges)
-    between_groups = moved.where("new_src != new_dst").selectExpr(
+        edges = edges.join(merges.toDF(end, f"new_{end}"), end)
+    between_groups = edges.where("new_src != new_dst").selectExpr(
         "least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst"
     )
     return between_groups.distinct()
-
-
-def _relabelled(earlier: DataFrame, later: DataFrame, otherwise: str) -> DataFrame:
-    joined = skew_join(earlier, later.toDF("label", "final"), "label", "left")
-    return joined.selectExpr("node", f"coalesce(final, {otherwise}) AS label")
-
-
-def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root to its lowest neighbouring root until no edge joins two roots."""
-    edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
-    src, dst = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "label": nodes[root]})

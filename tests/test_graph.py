@@ -44,11 +44,10 @@ def test_a_film_and_a_person_may_share_an_id(spark, tmp_path):
     assert_same_rows(graph.credit_components(spark, data.path), apart)
 
 
-@pytest.mark.parametrize("max_remainder", [0, 100])
-def test_long_chains_and_hubs_are_contracted_to_the_end(spark, max_remainder):
+def test_long_chains_and_hubs_are_contracted_to_the_end(spark):
     chain = spark.range(500).selectExpr("id AS src", "id + 1 AS dst")
-    star = spark.range(1001, 1500).selectExpr("1000L AS src", "id AS dst")
-    labelled = connected_components(chain.union(star), max_remainder)
+    star = spark.range(1000, 1499).selectExpr("1499L AS src", "id AS dst")
+    labelled = connected_components(chain.union(star))
     groups = defaultdict(set)
     for node, label in labelled.collect():
         groups[label].add(node)
