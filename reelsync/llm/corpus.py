@@ -15,7 +15,7 @@ from reelsync.sources.tables import table_path
 KEY = ("doc_id", "text_crc32")
 
 # Where ids are compared, a null id stands for this one and so comes after all others.
-LAST_ID = 2**63 - 1
+_LAST_ID = 2**63 - 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,14 +28,22 @@ def key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.crc32("text").alias("text_crc32")]
 
 
+def ordered_key() -> Column:
+    """The ``KEY`` columns as a struct ``(id, version)`` without nulls, to tell which comes first."""
+    return F.struct(
+        F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"),
+        F.coalesce("text_crc32", F.lit(-1)).alias("version"),
+    )
+
+
 def join_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join a corpus to a table with the ``KEY`` columns, nulls matching nulls.
 
-    The two sides come back as the structs ``doc`` and ``result``, so no column name can clash.
+    The result has the structs ``key``, ``doc`` and ``result``, so no column name can clash.
     """
     left = docs.select(F.struct(*key_columns()).alias("key"), F.struct("*").alias("doc"))
     right = results.select(F.struct(*KEY).alias("key"), F.struct("*").alias("result"))
-    return left.join(right, "key", how).drop("key")
+    return left.join(right, "key", how)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

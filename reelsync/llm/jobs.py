@@ -10,6 +10,9 @@ from reelsync.llm.decontamination import find_leaks
 from reelsync.llm.language_id import train_language_identifier
 from reelsync.llm.licenses import scan_licenses
 from reelsync.llm.mixing import Recipe, mix_sources
+from reelsync.llm.near_duplicates import MinHashJoin, near_duplicate_classes
+from reelsync.llm.nearest import build_graph
+from reelsync.llm.repeats import remove_repeats
 from reelsync.llm.secrets import DETECTORS, find_secrets
 from reelsync.llm.sharding import write_shards
 from reelsync.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
@@ -57,6 +60,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(_documents(spark, data_dir)).select("doc_id", "licensing.*")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors found for every vector whose id is a multiple of 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    found = build_graph(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a mix that meets the recipe's domain and language weights."""
     mixed = mix_sources(_documents(spark, data_dir), RECIPE)
@@ -94,6 +104,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are chained by sharing 80% of their word pairs."""
+    classes = near_duplicate_classes(_documents(spark, data_dir), MinHashJoin(shingle_words=2))
+    return classes.drop("text_crc32")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the documents as shuffled shards of equal row counts, and describe what was stored."""
     folder = f"{work_folder(spark, work_dir)}/shards"
@@ -136,6 +152,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes seen earlier, and a digest of the rest."""
+    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_bytes - length(repeats.kept) AS n_removed",
+        "bigint(size(repeats.spans)) AS n_spans",
+        "sha2(repeats.kept, 256) AS kept_sha256",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

@@ -71,17 +71,14 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     empty texts, are never taken. Null ids need no care. Input columns named like the added ones
     are replaced, and an empty table gives an empty mix.
     """
-    placed = _placed(docs, recipe, tokens)
-    with Scratch(docs.sparkSession) as scratch:
-        sizes = scratch.materialize(placed.drop("doc")).where("n_tokens > 0")
-        plan = _epoch_plan(sizes, recipe, scratch.materialize)
-    planned = skew_join(placed, plan, LEVELS)
-    uses = F.col("whole_epochs") + F.when(_draw(recipe) <= F.col("cut"), 1).otherwise(0)
-    # Exploding stops the optimiser from counting the tokens once more for a filter.
-    epochs = F.when(F.col("n_tokens") > 0, F.sequence(F.lit(0), (uses - 1).cast("int")))
-    return planned.where(uses > 0).select(
-        "doc.*", "domain", "n_tokens", F.explode(epochs).alias("epoch")
-    )
+    added = ("domain", "n_tokens", "epoch")
+    uses = _uses(docs, recipe, tokens)
+    return uses.withColumn("doc", F.col("doc").dropFields(*added)).select("doc.*", *added)
+
+
+def mixed_documents(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+    """The rows of ``mix_sources`` with exactly the columns of ``docs``."""
+    return _uses(docs, recipe, tokens).select("doc.*")
 
 
 def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
@@ -90,11 +87,23 @@ def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | None = None)
     return _budgets(sizes, recipe, materialize)
 
 
+def _uses(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+    placed = _placed(docs, recipe, tokens)
+    with Scratch(docs.sparkSession) as scratch:
+        sizes = scratch.materialize(placed.drop("doc")).where("n_tokens > 0")
+        plan = _epoch_plan(sizes, recipe, scratch.materialize)
+    uses = F.col("whole_epochs") + F.when(_draw(recipe) <= F.col("cut"), 1).otherwise(0)
+    # A filter here would be pushed below the join and count every text's tokens once more.
+    is_used = (uses > 0) & (F.col("n_tokens") > 0)
+    epochs = F.when(is_used, F.sequence(F.lit(0), (uses - 1).cast("int")))
+    return skew_join(placed, plan, LEVELS).withColumn("epoch", F.explode(epochs))
+
+
 def _placed(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     """Each row as the struct ``doc``, with its leaf, its size and a hash of its identity."""
     lang, source = (F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)) for name in LEVELS[1:])
     return docs.select(
-        F.struct("*").dropFields("domain", "n_tokens", "epoch").alias("doc"),
+        F.struct("*").alias("doc"),
         _lookup(recipe.domains, source, UNKNOWN).alias("domain"),
         lang.alias("lang"),
         source.alias("source"),
