@@ -1,0 +1,84 @@
+import re
+from hashlib import sha256
+
+from pyspark.sql import functions as F
+
+from reelsync.llm.jobs import secret_spans
+from reelsync.llm.secrets import find_secrets
+from tests.llm.support import ODD_ROWS, documents, sample_rows, with_clashing_columns
+from tests.support.plans import physical_plan
+
+# Every credential in this file is made up for the test.
+ACCESS_KEY, HEX_KEY = "AKIA" + "Q7W8E9R1T2Y3U4I5", "0123456789abcdef" * 2
+VENDOR_TOKEN = "ghp_" + "m4d3upT0k3nF0rT3st1ng"
+AWKWARD_TEXTS = [
+    f'😀é token = "{HEX_KEY}" and {ACCESS_KEY}{"7" * 30} 😀 PassWd:\'hunter22\'',
+    "token:token: abcdefg secret=short api_key  =  abc.def apikey=a=b=c=d ſecret=abcdefgh",
+    f"AKIA123 {ACCESS_KEY[:-1]} {HEX_KEY[:23]} {HEX_KEY[:24]}\npassword=\nabcdefgh",
+    f"{HEX_KEY} " * 5000,
+    "password" + " " * 50_000 + "=" + "z" * 50_000,
+]
+
+BASE_PATTERNS = {
+    "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "access": ("(AKIA[A-Z0-9]+)", 20),
+    "hex": ("([0-9a-f]+)", 24),
+}
+
+
+def base_spans(text):
+    return sorted(
+        (match.start(1), kind_no, kind, match.end(1))
+        for kind_no, (kind, (pattern, least)) in enumerate(BASE_PATTERNS.items())
+        for match in re.finditer(pattern, text or "", re.ASCII)
+        if len(match[1]) >= least
+    )
+
+
+def scanned(spark, rows):
+    docs = with_clashing_columns(documents(spark, rows))
+    return find_secrets(docs, owner=F.col("source"), repository=F.col("lang"))
+
+
+def test_base_spans_are_those_of_a_plain_search(spark, sample, tmp_path):
+    rows = [(doc["doc_id"] + 100, doc["text"]) for doc in sample_rows(sample, "documents")]
+    rows += [*enumerate(AWKWARD_TEXTS, 20), (20, AWKWARD_TEXTS[0]), (None, AWKWARD_TEXTS[0])]
+    rows += [row[:2] for row in ODD_ROWS]
+    with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    expected = []
+    for doc_id, text in rows:
+        spans = base_spans(text)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
+        counts = [sum(span[2] == kind for span in spans) for kind in BASE_PATTERNS]
+        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
+    report = secret_spans(spark, str(tmp_path))
+    assert sorted((row[:6] for row in report.collect()), key=str) == sorted(expected, key=str)
+    assert "Python" not in physical_plan(report)
+
+
+def test_owners_and_not_copies_make_an_example(spark, as_if_large):
+    copied = [(n, f"key {ACCESS_KEY}", "docs", f"owner {n % 40}") for n in range(400)]
+    private = [(n, f"key {HEX_KEY}", f"repository {n}", None) for n in range(400, 430)]
+    stock = [(500, "password=changeme", "app", "one"), (501, "password=aaaabbbb", "app", "one")]
+    found = scanned(spark, copied + private * 2 + stock)
+    summary = found.groupBy("kind", "n_owners", "n_repositories", "verdict").count()
+    assert sorted(summary.collect()) == [
+        ("access", 40, 40, "example", 400),
+        ("assign", 1, 1, "placeholder", 2),
+        ("hex", 1, 30, "live", 30),
+    ]
+
+
+def test_further_candidates_are_reported_only_if_live(spark):
+    tutorial = [(n, "postgres://me:tr0ub4dor@host/db", "docs", f"owner {n}") for n in range(5)]
+    leak = (9, f"use {VENDOR_TOKEN} or mysql://me:w1ndm1ll5@host", "app", "one")
+    found = scanned(spark, [*tutorial, leak]).collect()
+    assert sorted((row.doc_id, row.kind, leak[1][row.start : row.end]) for row in found) == [
+        (9, "url", "w1ndm1ll5"),
+        (9, "vendor", VENDOR_TOKEN),
+    ]
+
+
+def test_empty_table(spark):
+    assert scanned(spark, []).collect() == []
