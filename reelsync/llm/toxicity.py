@@ -3,8 +3,9 @@
 A document is a bag of sentences and is toxic if any of them is: multiple-instance learning with a
 noisy-or, ``P(document) = 1 - (1 - leak) * product(1 - P(sentence))`` (Viola, Platt and Zhang,
 "Multiple instance boosting for object detection", 2005). A sentence's probability is logistic in
-its words and their prefixes, so inflected forms share evidence. Weights are never negative, so
-clean text cannot dilute an insult, and the leak explains labels for which no sentence accounts.
+its words and their prefixes, so inflected forms share evidence. Weights are never negative, and
+a sentence without evidence has probability 0. So no amount of clean text dilutes an insult or
+adds up to one. The leak explains the labels for which no sentence accounts.
 
 The model is fitted on a bounded sample. Scoring is one pass that shuffles nothing.
 """
@@ -32,21 +33,21 @@ _STOPS = np.array([ord(stop) for stop in ".!?…。！？"], np.uint32)
 # A run-on sentence is judged in stretches of this many words, so faint evidence cannot pile up.
 _SENTENCE_WORDS = 50
 
-# A feature is fitted if this many toxic texts hold it, and clean ones are significantly less
-# likely to (by the G-test, at about 0.1%).
-_LEAST_TOXIC_TEXTS, _LEAST_G_STATISTIC = 2, 10.0
-_STEPS, _STEP_SIZE, _START_LOGIT = 400, 0.15, -6.0
+# A feature is fitted if this many toxic texts hold it, they are this share of all that do, and
+# the G-test finds that significant at about 1%.
+_LEAST_TOXIC_TEXTS, _LEAST_PRECISION, _LEAST_G_STATISTIC = 2, 0.4, 7.0
+_BIAS = -4.0
+_STEPS, _STEP_SIZE, _START_LEAK = 300, 0.15, -6.0
 
 _SENTENCE = "struct<start:long,end:long,score:double>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``features`` that have a weight, and the logits of bias and leak."""
+    """The hashed ``features`` that have a weight, and the logit of the leak."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
     def score(self, docs: DataFrame, sentence_threshold: float = 0.5) -> DataFrame:
@@ -81,11 +82,11 @@ class ToxicityModel:
         suspects = [(*[np.zeros(0, np.int64)] * 3, np.zeros(0))]
         for sentences in map(_Sentences.of, chunks(texts)):
             by_word = table.take(sentences.features).sum(axis=0)
-            logits = self.bias + np.bincount(sentences.of_word, by_word)
-            np.add.at(hazards, sentences.rows, _softplus(logits))
-            np.maximum.at(worst, sentences.rows, scores := _sigmoid(logits))
+            own = _hazard(np.bincount(sentences.of_word, by_word))
+            np.add.at(hazards, sentences.rows, own)
+            np.maximum.at(worst, sentences.rows, scores := -np.expm1(-own))
             columns = (sentences.rows, sentences.starts, sentences.ends, scores)
-            suspects.append([column[logits > self.bias] for column in columns])
+            suspects.append([column[own > 0] for column in columns])
 
         totals = -np.expm1(-hazards)
         rows, starts, ends, scores = map(np.concatenate, zip(*suspects))
@@ -101,22 +102,23 @@ def train_toxicity_model(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_chars: int = 24_000_000,
-    penalty: float = 0.1,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Fit on the documents that ``labels (doc_id, toxic)`` marks 0 or 1.
 
     The sample holds ``max_documents`` whole texts and ``max_chars`` characters at most, half
     for each class. It is drawn by a hash of the text and weighted back to the true class
-    sizes. ``penalty`` is the L1 penalty on each unit of weight.
+    sizes. ``penalty`` is the L1 penalty on a barely significant feature; it falls with the square
+    of the significance, so that chance words cannot explain wrong labels away.
 
     Null ids, null labels and null or empty texts teach nothing. Equal texts count once, as
     toxic if any label says so. Without a toxic example, every text scores about 0.
     """
     texts, is_toxic, importance = _sample(docs, labels, max_documents // 2, max_chars // 2)
-    features = _telling_features(texts, is_toxic)
-    bags = _Bags.of(texts, features)
-    weights, bias, leak = bags.fit(is_toxic, importance, len(features), penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
+    features, statistics = _telling_features(texts, is_toxic, importance)
+    penalties = penalty * (_LEAST_G_STATISTIC / statistics) ** 2
+    weights, leak = _Bags.of(texts, features).fit(is_toxic, importance, penalties)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
 @dataclass(frozen=True)
@@ -191,8 +193,10 @@ def _sample(
     return sample["text"], sample["toxic"].to_numpy(), sample["importance"].to_numpy()
 
 
-def _telling_features(texts: pa.ChunkedArray, is_toxic: np.ndarray) -> np.ndarray:
-    """The features that lean to toxic texts. No other could earn a positive weight for long."""
+def _telling_features(
+    texts: pa.ChunkedArray, is_toxic: np.ndarray, importance: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean to toxic texts, and the G statistic of each."""
     holders = np.zeros((2, _ABSENT + 1), np.int32)
     for sentences in map(_Sentences.of, chunks(texts)):
         pairs = np.sort(sentences.features * len(texts) + sentences.rows[sentences.of_word], None)
@@ -204,18 +208,20 @@ def _telling_features(texts: pa.ChunkedArray, is_toxic: np.ndarray) -> np.ndarra
     observed = np.array([holders[:, frequent], class_sizes - holders[:, frequent]])
     expected = observed.sum(axis=1, keepdims=True) * class_sizes / max(len(texts), 1)
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    statistic = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
-    return frequent[(ratios[0, 1] > 1) & (statistic >= _LEAST_G_STATISTIC)]
+    statistics = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
+    clean, toxic = observed[0] * np.bincount(is_toxic, importance, 2)[:, None] / class_sizes.clip(1)
+    leans = (ratios[0, 1] > 1) & (toxic >= _LEAST_PRECISION * (clean + toxic))
+    is_telling = leans & (statistics >= _LEAST_G_STATISTIC)
+    return frequent[is_telling], statistics[is_telling]
 
 
 @dataclass(frozen=True)
 class _Bags:
-    """The sample as a sparse matrix. Sentences without a fitted feature are merely counted."""
+    """The sample's sentences that hold a fitted feature, as a sparse matrix."""
 
     columns: np.ndarray  # the feature of each entry
     sentences: np.ndarray  # the sentence of each entry
     rows: np.ndarray  # the text of each sentence
-    plain: np.ndarray  # each text's number of other sentences
 
     @classmethod
     def of(cls, texts: pa.ChunkedArray, features: np.ndarray) -> _Bags:
@@ -229,38 +235,41 @@ class _Bags:
             seen += len(sentences.rows)
         columns, numbers, rows = map(np.concatenate, zip(*parts))
         marked, renumbered = np.unique(numbers, return_inverse=True)
-        plain = np.bincount(np.delete(rows, marked), minlength=len(texts))
-        return cls(columns, renumbered, rows[marked], plain)
+        return cls(columns, renumbered, rows[marked])
 
     def fit(
-        self, is_toxic: np.ndarray, importance: np.ndarray, features: int, penalty: float
-    ) -> tuple[np.ndarray, float, float]:
-        """Minimise the penalised log loss of the labels by projected Adam steps."""
-        values = np.concatenate([np.zeros(features), [_START_LOGIT] * 2])
+        self, is_toxic: np.ndarray, importance: np.ndarray, penalties: np.ndarray
+    ) -> tuple[np.ndarray, float]:
+        """The weights and the leak that minimise the penalised log loss, by projected Adam steps.
+
+        Penalties are phased in: at full strength they would hold small weights at 0 for good.
+        """
+        values = np.append(np.zeros(len(penalties)), _START_LEAK)
         mean, square = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, _STEPS + 1):
-            gradient = self._gradient(values, is_toxic, importance)
-            gradient[:-2] += penalty
+            gradient = self._gradient(values[:-1], values[-1], is_toxic, importance)
+            gradient[:-1] += penalties * min(1, 3 * step / _STEPS)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.99**step)) + 1e-6
             values -= _STEP_SIZE * mean / (1 - 0.9**step) / scale
-            values[:-2] = values[:-2].clip(min=0)
-        return values[:-2], *values[-2:].tolist()
+            values[:-1] = values[:-1].clip(min=0)
+        return values[:-1], values[-1].item()
 
     def _gradient(
-        self, values: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray
+        self, weights: np.ndarray, leak: float, is_toxic: np.ndarray, importance: np.ndarray
     ) -> np.ndarray:
-        """A text's hazard, ``-log P(clean)``, is a sum over its sentences and the leak."""
-        weights, (bias, leak) = values[:-2], values[-2:]
-        logits = bias + np.bincount(self.sentences, weights[self.columns])
-        hazards = _softplus(leak) + self.plain * _softplus(bias)
-        hazards += np.bincount(self.rows, _softplus(logits), len(hazards))
+        evidence = np.bincount(self.sentences, weights[self.columns])
+        hazards = _softplus(leak) + np.bincount(self.rows, _hazard(evidence), len(is_toxic))
         by_hazard = importance * np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_logit = by_hazard[self.rows] * _sigmoid(logits)
-        by_weight = np.bincount(self.columns, by_logit[self.sentences], len(weights))
-        by_bias = by_logit.sum() + (by_hazard * self.plain).sum() * _sigmoid(bias)
-        return np.concatenate([by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)]])
+        by_evidence = by_hazard[self.rows] * _sigmoid(_BIAS + evidence)
+        by_weight = np.bincount(self.columns, by_evidence[self.sentences], len(weights))
+        return np.append(by_weight, by_hazard.sum() * _sigmoid(leak))
+
+
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """``-log P(clean)`` of sentences, so that the noisy-or is a sum. Without evidence it is 0."""
+    return _softplus(_BIAS + evidence) - _softplus(_BIAS)
 
 
 def _softplus(logits: np.ndarray | float) -> np.ndarray:
