@@ -20,7 +20,10 @@ LEGAL_CUES = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A licence, and the sentence identifiers that state it, in order. ``?`` marks optional ones."""
+    """A licence, and the identifiers of the sentences that state it, in order.
+
+    ``name?`` is optional, and ``!name`` must not come next.
+    """
 
     license: str
     family: str
@@ -144,7 +147,7 @@ RULES = (
     *(Rule(name, family, f"under_{name} {_NOTICE_ENDINGS}") for name, (family, _) in _NAMES.items()),
     Rule("LicenseRef-Public-Domain", PERMISSIVE, "public_domain"),
     Rule("LicenseRef-No-Copying", RESERVED, "no_copying"),
-    Rule("LicenseRef-All-Rights-Reserved", RESERVED, "rights_reserved"),
+    Rule("LicenseRef-All-Rights-Reserved", RESERVED, "rights_reserved !bsd_grant !mit_grant"),
 )
 
 # Sentences that may head any notice. "All rights reserved" before a grant is part of that grant.

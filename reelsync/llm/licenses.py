@@ -12,7 +12,7 @@ The scan is one pass of Spark expressions and shuffles nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,12 +108,16 @@ def _licensing(ids: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _rule_pattern(rule: Rule) -> str:
+    def step_pattern(step: str) -> str:
+        sentence = f"<{re.escape(step.strip('!?'))}>"
+        if step.startswith("!"):
+            return f"(?!{sentence})"
+        return f"(?:{sentence})?" if step.endswith("?") else sentence
+
     steps = [*(f"{name}?" for name in license_rules.PREAMBLE), *rule.sentences.split()]
-    return "".join(
-        f"(?:<{re.escape(step.removesuffix('?'))}>){'?' * step.endswith('?')}" for step in steps
-    )
+    return "".join(map(step_pattern, steps))
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -24,7 +24,7 @@ def docs(spark):
         pytest.param(400, [100, 100, 100, 100], id="nothing is short"),
         pytest.param(2000, [900, 100, 500, 500], id="a sibling source makes up"),
         pytest.param(4800, [2500, 100, 1000, 1200], id="a sibling language makes up"),
-        pytest.param(8000, [3000, 100, 1000, 4000], id="the other domain makes up"),
+        pytest.param(8000, [3000, 100, 1000, 3900], id="the other domain makes up"),
         pytest.param(99999, [3000, 100, 1000, 5000], id="everything is short"),
     ],
 )
