@@ -2,17 +2,14 @@
 
 The model is complement naive Bayes over stemmed words (Rennie et al., "Tackling the poor
 assumptions of naive Bayes text classifiers", 2003), which trains in one aggregation and does not
-drown rare genres in common ones.
+drown rare genres in common ones. It is a table with a row for every word, so no machine has to
+hold the vocabulary.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,48 +18,77 @@ from reelsync.functions.analyzer import Analyzer, StopWords
 from reelsync.learning.holdout import TEST_OR_TRAIN
 from reelsync.operators.analysis import WHOLE_TEXT
 from reelsync.operators.links import sound_links
-from reelsync.operators.skew import spread
+from reelsync.operators.skew import skew_join, spread
 from reelsync.sinks.journal import Journal
 from reelsync.sources.tables import read_catalog
-from reelsync.workspace import materialize, work_folder
+from reelsync.workspace import materialize, materialize_measured, work_folder
+
+_SMOOTHING = 3
 
 
 def with_words(films: DataFrame) -> DataFrame:
     """Add the model's input, ``words``: the distinct stems of title and description."""
     stems = Analyzer(StopWords()).distinct_terms(WHOLE_TEXT)
     # Every film has the empty word. It carries the genres' frequencies, for films without text.
-    return films.selectExpr("*", f"array_append({stems}, '') AS words")
+    return films.selectExpr("*", f"array_union({stems}, array('')) AS words")
 
 
 @dataclass(frozen=True)
 class GenreModel:
-    pipeline: PipelineModel
+    """How rare each word is outside each genre, as a logarithm and up to a constant for the word.
+
+    That is the genre's ``base``, plus a ``boost`` if the genre has the word.
+    """
+
+    words: DataFrame  # (word, boosts), a list of (label, boost)
+    genres: DataFrame  # (label, base)
 
     @classmethod
     def train(cls, examples: DataFrame) -> GenreModel:
         """Learn from one row of ``words`` for each film and each ``label`` it has."""
-        stages = [
-            StringIndexer(inputCol="label", outputCol="label_no"),
-            CountVectorizer(inputCol="words", outputCol="features", binary=True),
-            NaiveBayes(labelCol="label_no", modelType="complement", smoothing=3.0),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples))
+        sightings = examples.selectExpr("label", "explode(words) AS word")
+        counts = materialize(sightings.groupBy("word", "label").count())
+        by_word = counts.groupBy("word").agg(
+            F.expr("sum(count) AS total"), F.expr("collect_list(struct(label, count)) AS counts")
+        )
+        boost = f"ln((total + {_SMOOTHING}) / (total - own.count + {_SMOOTHING})) AS boost"
+        boosts = f"transform(counts, own -> struct(own.label AS label, {boost})) AS boosts"
+        words, measured = materialize_measured(
+            by_word.selectExpr("word", "total", boosts),
+            F.expr(f"coalesce(sum(total + {_SMOOTHING}), 0) AS mass"),
+        )
+        genres = counts.groupBy("label").agg(F.expr(f"ln({measured['mass']} - sum(count)) AS base"))
+        return cls(words.drop("total"), materialize(genres))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GenreModel:
-        return cls(PipelineModel.load(Journal(spark, path).published_folder()))
+        folder = Journal(spark, path).published_folder()
+        return cls(spark.read.parquet(f"{folder}/words"), spark.read.parquet(f"{folder}/genres"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         with Journal(spark, path).publishing() as folder:
-            self.pipeline.save(folder)
+            self.words.write.parquet(f"{folder}/words")
+            self.genres.write.parquet(f"{folder}/genres")
 
     def suggest(self, films: DataFrame) -> DataFrame:
-        """Add ``genre_id`` and ``confidence`` to films that have their ``words``."""
-        indexer, *scoring = self.pipeline.stages
-        naming = IndexToString(inputCol="prediction", outputCol="genre_id", labels=indexer.labels)
-        scored = PipelineModel([*scoring, naming]).transform(films)
-        confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-        return scored.select(*films.columns, "genre_id", confidence)
+        """Add ``genre_id`` and ``confidence`` to films that have their ``words``.
+
+        Both are null if the model was trained on nothing.
+        """
+        known = skew_join(films.selectExpr("id", "explode(words) AS word"), self.words, "word")
+        # Lists travel whole, and become rows only in the task that adds a film's rows up.
+        counted = known.selectExpr("id", "boosts", "count(*) OVER (PARTITION BY id) AS known")
+        evidence = counted.selectExpr("id", "known", "inline(boosts)")
+        sums = evidence.groupBy("id", "known", "label").agg(F.sum("boost").alias("boost"))
+        scores = skew_join(sums, self.genres, "label").selectExpr(
+            "id", "label", "round(known * base + boost, 9) AS score"
+        )
+        gaps = scores.selectExpr("*", "max(score) OVER (PARTITION BY id) - score AS shortfall")
+        best = gaps.groupBy("id").agg(
+            F.expr("min(if(shortfall = 0, label, NULL)) AS genre_id"),
+            F.expr("1 / sum(exp(-shortfall)) AS confidence"),
+        )
+        return films.join(best, "id", "left")
 
 
 def suggest_genres(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -78,10 +104,6 @@ def suggest_genres(spark: SparkSession, data_dir: str, work_dir: str | None = No
     films = materialize(labelled.selectExpr("id", "words", "labels", split))
 
     examples = films.where("split = 'train'").selectExpr("words", "explode(labels) AS label")
-    if examples.isEmpty():
-        return films.selectExpr(
-            "id", "split", "string(NULL) AS genre_id", "double(NULL) AS confidence"
-        )
     model = GenreModel.train(examples)
     model.save(spark, f"{work_folder(spark, work_dir)}/genre_model")
     return model.suggest(films).select("id", "split", "genre_id", "confidence")

@@ -1,16 +1,17 @@
 import random
 from collections import Counter, defaultdict
+from math import hypot
 
 import numpy as np
 import pytest
 
 from reelsync.learning.genres import GenreModel, suggest_genres, with_words
 from reelsync.learning.ratings import RatingModel, estimate_ratings, film_features
-from reelsync.learning.related_terms import learn_related_terms
+from reelsync.learning.related_terms import context_vectors, learn_related_terms
 from reelsync.sources.tables import read_catalog
 from tests.support import plain_text
 from tests.support.compare import assert_same_rows
-from tests.support.data import Data
+from tests.support.data import Data, frame
 from tests.support.odd_tables import odd_tables
 
 
@@ -41,6 +42,18 @@ def test_genre_suggestions_beat_the_commonest_genre(spark, sample, work_dir):
     assert_same_rows(again.select("id", "genre_id"), suggested.select("id", "genre_id"))
 
 
+def test_a_rare_word_decides_among_hundreds_of_thousands(spark):
+    common = spark.range(6000).selectExpr(
+        "array_append(transform(sequence(0, 99), n -> string(id div 2 * 100 + n)), '') AS words",
+        "if(id % 2 = 0, 'drama', 'western') AS label",
+    )
+    rare = frame(spark, words=[["", "tears"], ["", "lasso"]], label=["drama", "western"])
+    model = GenreModel.train(common.union(rare))
+    assert model.words.count() == 300_003
+    suggested = model.suggest(rare.withColumnRenamed("label", "id")).collect()
+    assert all(row.genre_id == row.id and row.confidence > 0.5 for row in suggested)
+
+
 def test_rating_estimates_beat_the_mean(spark, sample, work_dir):
     estimated = estimate_ratings(spark, sample.path, work_dir)
     rows = estimated.collect()
@@ -124,3 +137,23 @@ def test_words_that_replace_each_other_are_most_related(spark, tmp_path):
     related = learn_related_terms(spark, Data.create(tmp_path, film_work=films).path)
     best = {row.term: row.related_term for row in related.where("rank = 1").collect()}
     assert [(best[other], best[one]) for one, other in topics] == list(topics)
+
+
+def test_rare_terms_get_answers_and_cosines_use_every_context(spark, tmp_path):
+    texts = [f"ship w{n} v{n % 7}" for n in range(120)] + [f"boat w{n}" for n in range(60, 200)]
+    texts += ["yawl harbor tide", "ketch harbor tide"]
+    films = [(f"f{n}", None, text, None, None) for n, text in enumerate(texts)]
+    related = learn_related_terms(spark, Data.create(tmp_path, film_work=films).path).collect()
+    best = {row.term: row.related_term for row in related if row.rank == 1}
+    assert best.keys() == {term for text in texts for term in text.split()}
+    assert best["yawl"] == "ketch"
+
+    vectors = defaultdict(Counter)
+    entries = context_vectors(frame(spark, terms=[*map(str.split, texts)]))
+    for term, context, weight in entries.collect():
+        vectors[term][context] = weight
+    assert len(+vectors["boat"]) == 140
+    for term, other, _, similarity in related:
+        product = sum(weight * vectors[other][context] for context, weight in vectors[term].items())
+        norms = hypot(*vectors[term].values()) * hypot(*vectors[other].values())
+        assert similarity == pytest.approx(product / norms)
