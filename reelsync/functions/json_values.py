@@ -1,7 +1,9 @@
-"""Looking into JSON of unknown shape, through Spark's variant type. No input is an error."""
+"""Looking into JSON of unknown shape, through Spark's variant type."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from reelsync.functions.sql import let, quoted
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -9,14 +11,49 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _QUOTE_SECOND_GROUP = '$1"$2"'
 
 
+# The parser's options: JSON and nothing looser, with strings and numbers of any length.
+_NO_LIMIT = 2**31 - 1
+_STRICT = (
+    "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    f"'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}'"
+)
+_BEYOND_LIMITS = "Well-formed JSON over 128 MiB, or nested about 1,000 deep, cannot be read: "
+
+
+def accept_repeated_keys(rows: DataFrame) -> None:
+    """Let the last of an object's repeated keys count, where Spark would refuse the whole text.
+
+    Spark offers this only as a setting, which it reads when a query runs. So it stays set in the
+    session of ``rows``.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parsed(text: str, schema: str) -> str:
+    """``text`` read as ``schema``, or null."""
+    return f"from_json({text}, '{schema}', map({_STRICT}))"
+
+
 def parsed_object(text: str) -> str:
-    """The members of ``text`` as a map; null unless it is exactly one well-formed JSON object."""
+    """The members of ``text`` as a map; null unless it is exactly one well-formed JSON object.
+
+    An object that no variant can hold fails the query, so that it is never taken for malformed.
+    """
     # The parser ignores whatever follows a complete value. So the text is parsed as the first of
     # two list elements; the second, the text's own hash, is in place only if nothing trailed.
     end_mark = f"string(xxhash64({text}))"
-    pair = as_array(f"try_parse_json(concat('[', {text}, ',', {end_mark}, ']'))")
-    is_whole = f"array_size(pair) = 2 AND string(pair[1]) = {end_mark}"
-    return let("pair", pair, f"if({is_whole}, {as_object('pair[0]')}, NULL)")
+    wrapped = f"""concat('[', {text}, ',{{"end":', {end_mark}, '}}]')"""
+    is_whole = f"array_size(pair) = 2 AND try_variant_get(pair[1], '$.end', 'string') = {end_mark}"
+
+    any_depth = f"map({_STRICT}, 'maxNestingDepth', '{_NO_LIMIT}')"
+    skimmed = f"from_json({wrapped}, 'array<struct<end: string>>', {any_depth})"
+    is_well_formed = let("ends", skimmed, f"array_size(ends) = 2 AND ends[1].end = {end_mark}")
+    failure = f"raise_error(concat({quoted(_BEYOND_LIMITS)}, left({text}, 80)))"
+    members = (
+        f"CASE WHEN {is_whole} THEN {as_object('pair[0]')}"
+        f" WHEN pair IS NULL AND {is_well_formed} THEN {failure} END"
+    )
+    return let("pair", parsed(wrapped, "array<variant>"), members)
 
 
 def with_numbers_quoted(text: str) -> str:

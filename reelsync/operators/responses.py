@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelsync.functions import json_values as json
 from reelsync.operators.ordering import OrderedRows, Running, latest
 from reelsync.operators.skew import skew_join
+from reelsync.operators.validation import with_verdicts
 
 _ITEMS = json.as_array(f"{json.parsed_object('body')}['items']")
 
@@ -21,6 +22,7 @@ def response_items(responses: DataFrame) -> DataFrame:
     def member(path: str, data_type: str) -> str:
         return f"try_variant_get(item, '$.index.{path}', '{data_type}')"
 
+    json.accept_repeated_keys(responses)
     items = responses.selectExpr("*", f"posexplode({_ITEMS}) AS (item_no, item)")
     return items.selectExpr(
         "response_id",
@@ -36,6 +38,7 @@ def response_items(responses: DataFrame) -> DataFrame:
 
 def unreadable(responses: DataFrame) -> DataFrame:
     """The responses from which :func:`response_items` can learn nothing, each once."""
+    json.accept_repeated_keys(responses)
     return responses.where(f"{_ITEMS} IS NULL").distinct()
 
 
@@ -78,6 +81,25 @@ def unacknowledged(actions: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def with_replay_outcomes(letters: DataFrame, actions: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to each dead letter the ``outcome`` that it deserves, the first of these that applies:
+
+    ``no_document``; ``superseded`` by a later action; ``acknowledged`` in another response;
+    ``unfit`` for the mapping; and otherwise ``replayed``.
+    """
+    newest = actions.groupBy("doc_id").agg(F.expr("max(action_id) AS newest_action"))
+    successes = response_items(responses).where("NOT failed")
+    accepted = successes.selectExpr("request_id", "doc_id", "true AS was_accepted").distinct()
+    judged = skew_join(with_verdicts(letters), newest, "doc_id", "left", keys_from=letters)
+    judged = skew_join(judged, accepted, ["request_id", "doc_id"], "left", keys_from=letters)
+    return judged.selectExpr(
+        *letters.columns,
+        "CASE WHEN action_id IS NULL THEN 'no_document' WHEN action_id < newest_action"
+        " THEN 'superseded' WHEN was_accepted THEN 'acknowledged' WHEN verdict != 'ok'"
+        " THEN 'unfit' ELSE 'replayed' END AS outcome",
+    )
+
+
 def outages(responses: DataFrame) -> DataFrame:
     """The maximal runs of failed attempts, across all requests, in the order they ended."""
     attempts = responses.selectExpr(

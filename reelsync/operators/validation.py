@@ -30,6 +30,7 @@ def with_verdicts(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFra
     The verdict is the first that applies of malformed, unknown_field, bad_value and ok. Missing
     keys and nulls pass, and so does a lone value in place of a list.
     """
+    json.accept_repeated_keys(actions)
     faults = _member_faults(json.parsed_object("body"), mapping.fields)
     verdicts = f"array({', '.join(map(quoted, _VERDICTS))})"
     faulty_keys = f"map_keys(map_filter(faults, (key, fault) -> fault != {_OK}))"
@@ -52,7 +53,8 @@ def typed(valid: DataFrame, keep: Sequence[str] = (), mapping: IndexMapping = MO
         cast = f"CAST({shaped} AS {field.data_type.simpleString()})"
         return f"if({json.is_absent(value)}, NULL, {cast}) AS {field.name}"
 
-    members = json.as_object(f"try_parse_json({json.with_numbers_quoted('body')})")
+    json.accept_repeated_keys(valid)
+    members = json.parsed(json.with_numbers_quoted("body"), "map<string, variant>")
     return valid.selectExpr("doc_id", *keep, f"{members} AS members").selectExpr(
         "doc_id AS id", *(column(field) for field in mapping.fields if field.name != "id"), *keep
     )
@@ -71,6 +73,7 @@ def unknown_fields(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFr
         keys = f"flatten(transform({elements}, child -> {of_child}))"
         return f"transform({keys}, key -> concat('{field.name}.', key))"
 
+    json.accept_repeated_keys(actions)
     found = [strangers("members", mapping.fields), *map(nested_strangers, mapping.nested)]
     paths = let("members", json.parsed_object("body"), f"concat({', '.join(found)})")
     sightings = actions.selectExpr("action_id", "doc_id", "sent_at", f"explode({paths}) AS path")
@@ -95,19 +98,19 @@ def with_named_people(actions: DataFrame, mapping: IndexMapping = MOVIES) -> Dat
     # text, which a variant would respell.
     def people(name: str) -> str:
         value, text = f"members['{name}']", f"texts.{name}"
-        texts = (
-            f"if({json.as_array(value)} IS NULL, array({text}), from_json({text}, 'array<string>'))"
-        )
-        person = f"if({json.as_object('element')} IS NULL, NULL, from_json(text, '{keys}'))"
+        listed = json.parsed(text, "array<string>")
+        texts = f"if({json.as_array(value)} IS NULL, array({text}), {listed})"
+        person = f"if({json.as_object('element')} IS NULL, NULL, {json.parsed('text', keys)})"
         persons = f"zip_with({json.as_list(value)}, {texts}, (element, text) -> {person})"
         return f"array_compact({persons})"
 
+    json.accept_repeated_keys(actions)
     others = [column for column in actions.columns if column != "body"]
     raw_lists = ", ".join(f"{name} string" for name in lists)
     parsed = actions.selectExpr(
         *others,
         f"explode(array_compact(array({json.parsed_object('body')}))) AS members",
-        f"from_json(body, '{raw_lists}') AS texts",
+        f"{json.parsed('body', raw_lists)} AS texts",
     )
     listed = parsed.selectExpr(*others, *(f"{people(name)} AS {name}" for name in lists))
     named = ", ".join(

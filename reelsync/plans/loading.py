@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.functions.instants import instant
-from reelsync.functions.json_values import as_object
+from reelsync.functions.json_values import parsed
 from reelsync.mapping import MOVIES
 from reelsync.operators import validation
 from reelsync.operators.ordering import latest
@@ -27,7 +27,8 @@ def bulk_export(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Write the first load's documents as bulk files, and describe the line pairs read back."""
     export = BulkExport(spark, f"{work_folder(spark, work_dir)}/export")
     export.write(film_documents(spark, data_dir), MOVIES.index)
-    nulls = f"map_filter({as_object('parse_json(body_line)')}, (key, v) -> is_variant_null(v))"
+    members = parsed("body_line", "map<string, variant>")
+    nulls = f"map_filter({members}, (key, value) -> value IS NULL OR is_variant_null(value))"
     return export.read().selectExpr(
         "get_json_object(action_line, '$.index._id') AS id",
         "get_json_object(action_line, '$.index._index') AS index_name",

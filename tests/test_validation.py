@@ -175,3 +175,31 @@ def test_an_older_action_loaded_later_does_not_win(spark, small, work_dir):
     loading.validated_load(spark, small.path, work_dir)
     small.write("bulk_actions", [(1, 1, at(1), "f1", '{"title": "older"}')])
     assert by_key(loading.validated_load(spark, small.path, work_dir))["f1"]["title"] == "newer"
+
+
+def test_no_string_or_number_is_too_long(spark, small):
+    title, digits = "x" * 20_100_000, "9" * 1100
+    bodies = [
+        f'{{"title": "{title}", "actors": [{{"name": "Ann"}}]}}',
+        f'{{"rating": 0.{digits}, "description": {digits}}}',
+        f'{{"budget": {digits}, "writers": {{"f1": {digits}}}}}',
+    ]
+    small.write("bulk_actions", [(n, 1, at(1), f"f{n}", body) for n, body in enumerate(bodies)])
+    verdicts = loading.strict_mapping(spark, small.path).select("action_id", "verdict")
+    assert_same_rows(verdicts, enumerate(["ok", "ok", "unknown_field"]))
+    unknown = loading.unknown_field_census(spark, small.path).select("path")
+    assert_same_rows(unknown, [["budget"], ["writers.f1"]])
+    people = loading.rename_nested_fields(spark, small.path).select("actors.name", "writers.id")
+    assert_same_rows(people, [(["Ann"], []), ([], []), ([], [digits])])
+    target = loading.validated_load(spark, small.path)
+    loaded = target.selectExpr("len(title)", "rating", "description")
+    assert_same_rows(loaded, [(len(title), None, None), (None, 1.0, digits)])
+
+
+def test_a_body_beyond_the_parser_fails_loudly_unless_it_is_malformed(spark, small):
+    deep = '{"genre": ' + "[" * 2000 + "]" * 2000
+    small.write("bulk_actions", [(1, 1, at(1), "f1", deep)])
+    assert loading.strict_mapping(spark, small.path).first().verdict == "malformed"
+    small.write("bulk_actions", [(1, 1, at(1), "f1", deep + "}")])
+    with pytest.raises(Exception, match="cannot be read"):
+        loading.strict_mapping(spark, small.path).collect()
