@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +43,14 @@ class Catalog:
     """The five tables, each opened on first use.
 
     Ids are unique and filled. Links may repeat, dangle or hold nulls.
+
+    ``origin`` is the catalogue from which this one was derived by filters and edits. Hot keys are
+    looked for there, so each table and key is profiled once however many catalogues follow.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], origin: Catalog | None = None):
         self._open_table = cache(open_table)
+        self.origin = origin or self
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
@@ -71,9 +75,14 @@ class Catalog:
     def genre_links(self) -> DataFrame:
         return self[GENRES.link_table]
 
+    @cached_property
+    def links(self) -> DataFrame:
+        """Credits and genre links together."""
+        return self.credits.unionByName(self.genre_links, allowMissingColumns=True)
+
     def having(self, tables: Mapping[str, DataFrame]) -> Catalog:
         """This catalogue with some of its tables exchanged."""
-        return Catalog(lambda table: tables[table] if table in tables else self[table])
+        return Catalog(lambda table: tables[table] if table in tables else self[table], self.origin)
 
     def in_roles(self, *roles: str) -> Catalog:
         """This catalogue with only the credits in exactly these roles."""

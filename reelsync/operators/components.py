@@ -31,8 +31,9 @@ def connected_components(edges: DataFrame, keep: Materialize = materialize) -> D
         while edges_left:
             order_no = len(merges) // _PASSES_PER_ORDER
             merges.append(scratch.materialize(_first_neighbours(edges, order_no)))
+            contracted = _contracted(edges, merges[-1])
             edges, measured = materialize_measured(
-                _contracted(edges, merges[-1]), F.expr("count(*) AS edges"), keep=scratch.materialize
+                contracted, F.expr("count(*) AS edges"), keep=scratch.materialize
             )
             edges_left = measured["edges"] > 0
         return keep(reduce(lambda later, earlier: relabelled(earlier, later), reversed(merges)))

@@ -63,14 +63,23 @@ REFRESH = Rules(
 
 def build_documents(catalog: Catalog, rules: Rules = CANONICAL) -> DataFrame:
     """One document per film, with the fields of the index mapping."""
-    members = film_members(catalog, rules.keep_dangling)
-    links = catalog.credits.unionByName(catalog.genre_links, allowMissingColumns=True)
-    hot = HotKeys.of(links, "film_work_id")
+    collected = collect_members(catalog, film_members(catalog, rules.keep_dangling))
+    if rules.needs_genre_link:
+        return shaped(catalog.films.join(collected.where("has_genre_link"), "id"), rules)
+    return shaped(catalog.films.join(collected, "id", "left"), rules)
+
+
+def collect_members(
+    catalog: Catalog, members: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """``(id, members, has_genre_link)`` for the films in rows like :func:`film_members`."""
+    links = catalog.origin.links if keys_from is None else keys_from
+    hot = HotKeys.of(catalog.links, "film_work_id", links)
     if hot.slices:
         # A hot key may be a missing film, whose members would be collected for no document.
         members = hot.join(members, catalog.film_keys(), "left_semi")
     # One set for all roles, parted afterwards, is about twice as fast as a set for each.
-    collected = (
+    return (
         hot.cluster(members)
         .groupBy(F.expr("film_work_id AS id"))
         .agg(
@@ -80,9 +89,6 @@ def build_documents(catalog: Catalog, rules: Rules = CANONICAL) -> DataFrame:
         # Both sides are partitioned by film already; a broadcast would only serialise the work.
         .hint("merge")
     )
-    if rules.needs_genre_link:
-        return shaped(catalog.films.join(collected.where("has_genre_link"), "id"), rules)
-    return shaped(catalog.films.join(collected, "id", "left"), rules)
 
 
 def film_members(catalog: Catalog, keep_dangling: bool = False) -> DataFrame:
@@ -94,15 +100,16 @@ def film_members(catalog: Catalog, keep_dangling: bool = False) -> DataFrame:
     return members.where("film_work_id IS NOT NULL")
 
 
-def shaped(films: DataFrame, rules: Rules) -> DataFrame:
-    """Documents from films that have their distinct ``members`` as ``(role, (id, name))``."""
+def members_in(role: str) -> str:
+    """The ``(id, name)`` of those of a film's ``members`` that have one role."""
+    return lists.or_empty(f"filter(members, held -> held.role = '{role}').member")
 
-    def having(role: str) -> str:
-        return lists.or_empty(f"filter(members, held -> held.role = '{role}').member")
 
+def shaped(films: DataFrame, rules: Rules) -> DataFrame:
+    """Documents from films that have their distinct ``members`` as ``(role, (id, name))``."""
     values = {
-        "genre": rules.genres(having(GENRE_ROLE)),
-        **{name: rules.people(having(role)) for name, role in PEOPLE_FIELDS.items()},
-        **{name: rules.names(having(role)) for name, role in NAME_FIELDS.items()},
+        "genre": rules.genres(members_in(GENRE_ROLE)),
+        **{name: rules.people(members_in(role)) for name, role in PEOPLE_FIELDS.items()},
+        **{name: rules.names(members_in(role)) for name, role in NAME_FIELDS.items()},
     }
     return films.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in MOVIES.names))

@@ -23,12 +23,13 @@ def resolved_links(catalog: Catalog, relation: Relation, keep_dangling: bool = F
         f"id AS {relation.link_column}", "id", f"{relation.name_column} AS name"
     )
     how = "left" if keep_dangling else "inner"
-    return skew_join(links, targets, relation.link_column, how).drop(relation.link_column)
+    joined = skew_join(links, targets, relation.link_column, how, _origin(catalog, relation))
+    return joined.drop(relation.link_column)
 
 
 def of_existing_films(catalog: Catalog, relation: Relation, links: DataFrame) -> DataFrame:
     """Those of ``links``, rows derived from the relation's link table, whose film exists."""
-    source = catalog[relation.link_table]
+    source = _origin(catalog, relation)
     return skew_join(links, catalog.film_keys(), "film_work_id", "left_semi", keys_from=source)
 
 
@@ -55,7 +56,7 @@ def fan_out(catalog: Catalog, changed: DataFrame, sources: Iterable[str] = WATCH
             table, key = catalog[relation.link_table], relation.link_column
             links = table.where("film_work_id IS NOT NULL").select(key, "film_work_id")
             own = changed.where(f"source = '{relation.table}'").selectExpr("*", f"id AS {key}")
-            parts.append(skew_join(links, own, key, keys_from=table).drop(key))
+            parts.append(skew_join(links, own, key, "inner", _origin(catalog, relation)).drop(key))
     return union_all(parts)
 
 
@@ -72,8 +73,8 @@ def restricted_to(catalog: Catalog, keys: DataFrame, keep: Materialize = materia
     """Like :func:`narrowed`, for film keys that are distinct and stored already."""
     tables = {FILMS: catalog.films.join(keys.toDF("id"), "id", "left_semi")}
     for relation in RELATIONS:
-        links = skew_join(catalog[relation.link_table], keys, "film_work_id", "left_semi")
-        related = catalog[relation.table]
+        links, related = catalog[relation.link_table], catalog[relation.table]
+        links = skew_join(links, keys, "film_work_id", "left_semi", _origin(catalog, relation))
         if fits_broadcast(keys) and not fits_broadcast(related):
             links = keep(links)
             linked = links.selectExpr(f"{relation.link_column} AS id")
@@ -81,3 +82,7 @@ def restricted_to(catalog: Catalog, keys: DataFrame, keep: Materialize = materia
                 tables[relation.table] = related.join(linked, "id", "left_semi")
         tables[relation.link_table] = links
     return catalog.having(tables)
+
+
+def _origin(catalog: Catalog, relation: Relation) -> DataFrame:
+    return catalog.origin[relation.link_table]

@@ -60,12 +60,18 @@ class HotKeys:
     tasks_if_small: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
+    def of(
+        cls, rows: DataFrame, on: str | Sequence[str], keys_from: DataFrame | None = None
+    ) -> HotKeys:
         """Find the keys that fill more than half a shuffle partition, once for each DataFrame.
 
-        There cannot be more of them than twice the number of partitions.
+        There cannot be more of them than twice the number of partitions. They are counted in
+        ``keys_from``, if given: a cheaper table with the same key columns and frequencies, usually
+        the one that ``rows`` was derived from.
         """
         on = _as_tuple(on)
+        if keys_from is not None and not fits_broadcast(rows):
+            rows = keys_from
         if fits_broadcast(rows):
             return cls(on, {}, _tasks_if_small(rows))
         known = _profiles.setdefault(rows, {})
@@ -113,14 +119,10 @@ def skew_join(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to ``other``, which has few rows per key.
-
-    Hot keys are counted in ``keys_from``, if given: a cheaper table with the same key columns
-    and frequencies, usually the one that ``rows`` was derived from.
-    """
+    """Join ``rows``, whose keys may be hot, to ``other``, which has few rows per key."""
     if fits_broadcast(other):
         return HotKeys(_as_tuple(on), {}).join(rows, other, how)
-    return HotKeys.of(rows if keys_from is None else keys_from, on).join(rows, other, how)
+    return HotKeys.of(rows, on, keys_from).join(rows, other, how)
 
 
 def fan_out_join(

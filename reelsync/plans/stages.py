@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsync.catalog import FILM_CONTENT, NAME_FIELDS, PEOPLE_FIELDS, SHOWN_ROLES
-from reelsync.functions.lists import null_if_empty
+from reelsync.catalog import FILM_CONTENT, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, SHOWN_ROLES, Catalog
+from reelsync.functions.lists import by_id, null_if_empty
 from reelsync.mapping import MOVIES
-from reelsync.operators.documents import FIRST_LOAD, build_documents
+from reelsync.operators.documents import FIRST_LOAD, build_documents, collect_members, members_in
+from reelsync.operators.links import resolved_links
 from reelsync.plans.documents import film_documents
 from reelsync.sinks.bulk_files import as_json, index_commands
 from reelsync.sources.tables import read_catalog
@@ -33,21 +34,18 @@ def collect_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_names_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct names in each role, for films with a shown credit; null for an empty role."""
-    names = _lists_of_every_film(spark, data_dir, NAME_FIELDS)
-    return names.dropna("all", subset=list(NAME_FIELDS))
+    return _credit_lists(read_catalog(spark, data_dir), NAME_FIELDS, FIRST_LOAD.names, "inner")
 
 
 def collect_people_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct actors and writers of each film that has either; null for an empty role."""
-    people = default_empty_arrays(spark, data_dir).selectExpr(
-        "id", *(f"{null_if_empty(field)} AS {field}" for field in PEOPLE_FIELDS)
-    )
-    return people.dropna("all", subset=list(PEOPLE_FIELDS))
+    catalog = read_catalog(spark, data_dir)
+    return _credit_lists(catalog, PEOPLE_FIELDS, lambda held: null_if_empty(by_id(held)), "inner")
 
 
 def default_empty_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's actors and writers, with an empty list wherever there are none."""
-    return _lists_of_every_film(spark, data_dir, PEOPLE_FIELDS)
+    return _credit_lists(read_catalog(spark, data_dir), PEOPLE_FIELDS, FIRST_LOAD.people, "left")
 
 
 def documents_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,11 @@ def bulk_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_commands(film_documents(spark, data_dir), MOVIES.index)
 
 
-def _lists_of_every_film(spark: SparkSession, data_dir: str, roles: dict[str, str]) -> DataFrame:
-    catalog = read_catalog(spark, data_dir).in_roles(*roles.values())
-    rules = replace(FIRST_LOAD, needs_genre_link=False)
-    return build_documents(catalog, rules).select("id", *roles)
+def _credit_lists(
+    catalog: Catalog, roles: dict[str, str], shape: Callable[[str], str], how: str
+) -> DataFrame:
+    catalog = catalog.in_roles(*roles.values())
+    people = resolved_links(catalog, PERSONS, keep_dangling=True)
+    collected = collect_members(catalog, people, keys_from=catalog.origin.credits)
+    lists = (f"{shape(members_in(role))} AS {field}" for field, role in roles.items())
+    return catalog.films.join(collected, "id", how).selectExpr("id", *lists)
