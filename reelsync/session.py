@@ -13,11 +13,6 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and iterations repeat more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Streams remember every log id, which is more than a heap can hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,32 +1,66 @@
 """Publishing by pointer: data goes to a fresh folder, and a small record then makes it current.
 
-Nothing is overwritten or removed, so readers see the earlier state until the record exists, and
-a write that is cut short is simply never referred to. A folder has one writer at a time.
+Nothing is overwritten, so readers see the earlier state until the record exists, and a write that
+is cut short is simply never referred to. A folder has one writer at a time.
+
+Only what the running process published itself is ever removed. What earlier runs left may still be
+in use elsewhere, so it is merely listed.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from reelsync.files import Files
+from reelsync.settings import configured
+
+_FOLDER_PREFIX = "data-"
 
 
 class UnreadableProgress(RuntimeError):
     """Saved progress exists but cannot be trusted. Guessing would lose or repeat changes."""
 
 
+@dataclass(frozen=True)
+class Retention:
+    """``spark.reelsync.retention.*``: how many of its own ``versions`` of a table a run keeps.
+
+    0 keeps them all. A reader must finish before that many newer versions are written.
+    """
+
+    versions: int = 0
+
+    def __post_init__(self) -> None:
+        if self.versions < 0 or self.versions == 1:
+            raise ValueError("Keep at least 2 versions: jobs read one while they write the next")
+
+
+class _OwnWrites:
+    """The folders that this process made in one journal, and its records with their folders."""
+
+    def __init__(self) -> None:
+        self.folders: set[str] = set()
+        self.records: deque[tuple[str, set[str]]] = deque()
+
+
+_own_writes: dict[str, _OwnWrites] = defaultdict(_OwnWrites)
+
+
 class Journal:
     """Numbered JSON records below ``path``, of which the last one counts."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, kept_versions: int | None = None):
         self.path = path.rstrip("/")
         self.files = Files(spark, path)
+        self._kept_versions = kept_versions or configured(spark, "retention", Retention).versions
 
     def current(self) -> dict | None:
         """The last record, or None if nothing has been published."""
@@ -40,10 +74,15 @@ class Journal:
 
     def publish(self, record: dict, number: int | None = None) -> None:
         """Add a record. Given its ``number``, fail if another writer has taken that meanwhile."""
-        if number is None:
-            name = self._last_name()
-            number = int(name.removesuffix(".json")) + 1 if name else 0
-        self.files.create_text(f"{self.path}/journal/{number:012d}.json", json.dumps(record))
+        name = self._last_name()
+        following = int(name.removesuffix(".json")) + 1 if name else 0
+        if number not in (None, following):
+            raise FileExistsError(f"Another writer has published in {self.path} meanwhile")
+        file = f"{self.path}/journal/{following:012d}.json"
+        self.files.create_text(file, json.dumps(record))
+        if self._kept_versions:
+            _own_writes[self.path].records.append((file, _folders_in(record)))
+            self._expire()
 
     @contextmanager
     def publishing(self) -> Iterator[str]:
@@ -60,11 +99,31 @@ class Journal:
         return f"{self.path}/{record['folder']}"
 
     def new_folder_name(self) -> str:
-        return f"data-{uuid4().hex}"
-
-    def folder_names(self) -> list[str]:
-        """All data folders: current, superseded and unfinished ones."""
-        return self.files.names(f"{self.path}/data-*")
+        name = f"{_FOLDER_PREFIX}{uuid4().hex}"
+        if self._kept_versions:
+            _own_writes[self.path].folders.add(name)
+        return name
+
+    def unused_folders(self) -> list[str]:
+        """The superseded and unfinished data folders, for their owner to expire by age."""
+        present = set(self.files.names(f"{self.path}/{_FOLDER_PREFIX}*"))
+        unused = present - _folders_in(self.current() or {})
+        return [f"{self.path}/{name}" for name in sorted(unused)]
+
+    def _expire(self) -> None:
+        own = _own_writes[self.path]
+        while len(own.records) > self._kept_versions:
+            file, folders = own.records.popleft()
+            self.files.remove(file)
+            for name in folders.difference(*(used for _, used in own.records)) & own.folders:
+                self.files.remove(f"{self.path}/{name}")
+                own.folders.remove(name)
 
     def _last_name(self) -> str | None:
         return self.files.last_name(f"{self.path}/journal/*.json")
+
+
+def _folders_in(record: dict) -> set[str]:
+    """The data folders that a record names, by themselves or in lists."""
+    values = (v for value in record.values() for v in (value if type(value) is list else [value]))
+    return {value for value in values if str(value).startswith(_FOLDER_PREFIX)}

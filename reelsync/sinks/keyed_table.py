@@ -1,13 +1,15 @@
 """Upserts and deletes on plain Parquet.
 
 A table is a snapshot folder plus folders of later changes, so a write costs as much as the rows
-it changes. Reading joins the two; the changes are folded together once they pile up.
+it changes. Reading joins the two; the changes are folded together once they pile up. A table
+that is looked up by key stores its large folders in hash buckets, so a lookup reads few files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -15,11 +17,16 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from reelsync.operators.ordering import latest
 from reelsync.operators.skew import skew_join
 from reelsync.sinks.journal import Journal, UnreadableProgress
+from reelsync.workspace import no_rows
+
+Narrow = Callable[[DataFrame], DataFrame]
 
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 # Changes smaller than this share of the snapshot are not worth rewriting the snapshot for.
 _REWRITE_SHARE = 0.25
+# A smaller folder is read faster than its buckets could be listed.
+_LEAST_BUCKETED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -39,10 +46,20 @@ class _State:
     loaded: bool = False
     stream: str | None = None
     batch: int = -1
+    # The last upsert's own folder. Its rows were returned, so it outlives a compaction.
+    written: str | None = None
+    buckets: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def folders(self) -> list[str]:
+        return [self.snapshot, *self.changes] if self.snapshot else self.changes
 
 
 class KeyedTable:
-    """A stored table with a fixed schema and one row per key. Every write is all or nothing."""
+    """A stored table with a fixed schema and one row per key. Every write is all or nothing.
+
+    ``looked_up_by`` names the key columns that lookups will give, and must not change.
+    """
 
     def __init__(
         self,
@@ -51,12 +68,14 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         max_change_folders: int = 16,
+        looked_up_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self._columns = {column.name: column.dataType.simpleString() for column in self.schema}
         self._max_change_folders = max_change_folders
+        self._lookup = list(looked_up_by)
         self._change_schema = StructType([*self.schema.fields, *_CHANGE_FIELDS])
         self._journal = Journal(spark, path)
 
@@ -81,18 +100,29 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, those that match it in some of the key columns."""
-        return self._rows(self._state(), keys)
+        if keys is None:
+            return self._rows(self._state())
+        # A whole key has one row, but a part of it may have any number.
+        join = DataFrame.join if set(keys.columns) == set(self.key) else skew_join
+        state = self._state()
+        paths = self._paths(state, keys)
+        return self._rows(state, lambda rows: join(rows, keys, keys.columns, "left_semi"), paths)
+
+    def read_narrowed(self, narrow: Narrow) -> DataFrame:
+        """The current rows that ``narrow``, a filter on the key alone, lets through its scans."""
+        return self._rows(self._state(), narrow)
 
     def load(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Exchange the whole content, and return it as stored.
 
         Readers switch only after ``check`` has seen the written rows without raising.
         """
-        folder = self._write(self._conformed(rows))
-        stored = self._scan([folder], self.schema)
+        state = self._state()
+        folder = self._write(self._conformed(rows, state), state)
+        stored = self._scan([self._path(folder)], self.schema)
         if check:
             check(stored)
-        self._publish(replace(self._state(), snapshot=folder, changes=[], loaded=True))
+        self._publish(replace(state, snapshot=folder, changes=[], loaded=True))
         return stored
 
     def upsert(
@@ -102,19 +132,19 @@ class KeyedTable:
 
         A key may occur once in the two together. Returns ``rows`` as they were stored.
         """
-        changes = self._conformed(rows).selectExpr("*", "false AS _deleted")
+        state = self._state()
+        changes = self._conformed(rows, state).selectExpr("*", "false AS _deleted")
         if deleted is not None:
             removals = deleted.selectExpr(*self.key, "true AS _deleted")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        state = self._state()
-        folder = self._write(changes.selectExpr("*", f"{state.version}L AS _version"))
-        state = replace(state, changes=[*state.changes, folder])
+        folder = self._write(changes.selectExpr("*", f"{state.version}L AS _version"), state)
+        state = replace(state, changes=[*state.changes, folder], written=folder)
         if batch:
             state = replace(state, stream=batch.stream, batch=batch.number)
         if len(state.changes) > self._max_change_folders:
             state = self._compacted(state)
         self._publish(state)
-        return self._live(self._scan([folder], self._change_schema))
+        return self._live(self._scan([self._path(folder)], self._change_schema))
 
     def merge(
         self,
@@ -128,31 +158,50 @@ class KeyedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that no current row lives in, for a retention policy to expire by age."""
-        state = self._state()
-        unused = set(self._journal.folder_names()) - {state.snapshot, *state.changes}
-        return [self._path(name) for name in sorted(unused)]
+        return self._journal.unused_folders()
 
-    def _rows(self, state: _State, keys: DataFrame | None = None) -> DataFrame:
-        snapshot = self._scan([state.snapshot] if state.snapshot else [], self.schema, keys)
+    def _rows(
+        self, state: _State, narrow: Narrow | None = None, paths: dict[str, list[str]] | None = None
+    ) -> DataFrame:
+        def scan(folders: list[str], schema: StructType) -> DataFrame:
+            parts = [p for name in folders for p in (paths or {}).get(name, [self._path(name)])]
+            rows = self._scan(parts, schema)
+            return narrow(rows).select(*schema.names) if narrow and parts else rows
+
+        snapshot = scan([state.snapshot] if state.snapshot else [], self.schema)
         if not state.changes:
             return snapshot
-        changes = self._scan(state.changes, self._change_schema, keys)
+        changes = scan(state.changes, self._change_schema)
         winners = latest(changes, self.key, "_version") if len(state.changes) > 1 else changes
         if not state.snapshot:
             return self._live(winners)
-        return self._live(winners).unionByName(snapshot.join(changes, self.key, "left_anti"))
+        unchanged = snapshot.join(changes, self.key, "left_anti")
+        return self._live(winners).unionByName(unchanged)
+
+    def _paths(self, state: _State, keys: DataFrame) -> dict[str, list[str]]:
+        """For each bucketed folder, the buckets in which ``keys`` can lie."""
+        if not (state.buckets and self._lookup and set(self._lookup) <= set(keys.columns)):
+            return {}
+        # Bucket counts are powers of two, so the finest buckets tell all coarser ones.
+        finest = keys.selectExpr(self._bucket(max(state.buckets.values()))).distinct().collect()
+        paths = {}
+        for name, count in state.buckets.items():
+            wanted = {f"{self._path(name)}/_bucket={bucket % count}" for (bucket,) in finest}
+            if len(wanted) < count / 2:
+                paths[name] = list(filter(self._journal.files.exists, wanted))
+        return paths
 
     def _compacted(self, state: _State) -> _State:
-        size = self._journal.files.size
-        changed_bytes = sum(size(self._path(name)) for name in state.changes)
+        size, changes = self._journal.files.size, list(map(self._path, state.changes))
+        changed_bytes = sum(map(size, changes))
         if state.snapshot and changed_bytes < _REWRITE_SHARE * size(self._path(state.snapshot)):
-            winners = latest(self._scan(state.changes, self._change_schema), self.key, "_version")
-            return replace(state, changes=[self._write(winners)])
-        return replace(state, snapshot=self._write(self._rows(state)), changes=[])
+            winners = latest(self._scan(changes, self._change_schema), self.key, "_version")
+            return replace(state, changes=[self._write(winners, state)])
+        return replace(state, snapshot=self._write(self._rows(state), state), changes=[])
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame, state: _State) -> DataFrame:
         """``rows``, if they have both the declared columns and those the table was created with."""
-        for expected in (self._columns, self._state().columns or self._columns):
+        for expected in (self._columns, state.columns or self._columns):
             if dict(rows.dtypes) != expected:
                 raise ValueError(f"Rows of {dict(rows.dtypes)} do not fit a table of {expected}")
         return rows
@@ -160,24 +209,31 @@ class KeyedTable:
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where("NOT _deleted").drop("_version", "_deleted")
 
-    def _scan(
-        self, folders: list[str], schema: StructType, keys: DataFrame | None = None
-    ) -> DataFrame:
-        if not folders:
-            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
-            return self.spark.range(0).selectExpr(*nulls)
-        rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
-        if keys is None:
-            return rows
-        # A whole key has one row, but a part of it may have any number.
-        join = DataFrame.join if set(keys.columns) == set(self.key) else skew_join
-        return join(rows, keys, keys.columns, "left_semi").selectExpr(*schema.names)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = self._journal.new_folder_name()
-        rows.write.parquet(self._path(name))
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, state: _State) -> str:
+        """Write a new folder, and note in ``state`` how many buckets it has, if any."""
+        plain = self._journal.new_folder_name()
+        rows.write.parquet(self._path(plain))
+        size = self._journal.files.size(self._path(plain)) if self._lookup else 0
+        if size < _LEAST_BUCKETED_BYTES:
+            return plain
+        # Both the number and the size of the buckets grow with the root of the folder's size.
+        name, count = self._journal.new_folder_name(), 2 ** isqrt(size // 1024).bit_length()
+        placed = self._scan([self._path(plain)], rows.schema).selectExpr("*", self._bucket(count))
+        in_order = placed.repartition(count, "_bucket").sortWithinPartitions("_bucket", *self.key)
+        in_order.write.parquet(self._path(name), partitionBy="_bucket")
+        self._journal.files.remove(self._path(plain))
+        state.buckets[name] = count
         return name
 
+    def _bucket(self, count: int) -> str:
+        typed = ", ".join(f"CAST({name} AS {self._columns[name]})" for name in self._lookup)
+        return f"pmod(xxhash64({typed}), {count}) AS _bucket"
+
     def _path(self, folder: str) -> str:
         return f"{self._journal.path}/{folder}"
 
@@ -185,5 +241,8 @@ class KeyedTable:
         return _State(**(self._journal.current() or {}))
 
     def _publish(self, state: _State) -> None:
-        following = replace(state, version=state.version + 1, columns=self._columns)
+        buckets = {name: count for name, count in state.buckets.items() if name in state.folders}
+        following = replace(
+            state, version=state.version + 1, columns=self._columns, buckets=buckets
+        )
         self._journal.publish(asdict(following), state.version)

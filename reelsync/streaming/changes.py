@@ -34,7 +34,8 @@ def stream_rebuild_queue(
     """
     work_dir = work_folder(spark, work_dir)
     catalog = read_catalog(spark, data_dir)
-    queue = KeyedTable(spark, f"{work_dir}/rebuild_queue/table", _QUEUE, ["id"])
+    path = f"{work_dir}/rebuild_queue/table"
+    queue = KeyedTable(spark, path, _QUEUE, ["id"], looked_up_by=["id"])
 
     def per_row(changes: DataFrame) -> DataFrame:
         return changes.groupBy("source", "id").agg(
@@ -73,7 +74,8 @@ def stream_edit_bursts(
     A late change may extend a stored burst or join two, however old they are.
     """
     work_dir = work_folder(spark, work_dir)
-    table = KeyedTable(spark, f"{work_dir}/edit_bursts/table", bursts.SCHEMA, bursts.KEY)
+    path = f"{work_dir}/edit_bursts/table"
+    table = KeyedTable(spark, path, bursts.SCHEMA, bursts.KEY, looked_up_by=["source", "id"])
 
     def absorb(spans: DataFrame, batch: Batch) -> None:
         stored = table.read(spans.select("source", "id").distinct())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.instants import micros_between
@@ -18,6 +18,7 @@ _DEAD_LETTER = (
     "response_id bigint, item_no int, doc_id string, status int, error_type string, "
     "action_id bigint, body string"
 )
+_MOST_LISTED_REQUESTS = 100
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -26,7 +27,8 @@ def stream_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     The stream's state holds only action ids; the bodies live in the table.
     """
     work_dir = work_folder(spark, work_dir)
-    table = KeyedTable(spark, f"{work_dir}/latest_versions/table", _LATEST_VERSION, ["doc_id"])
+    path = f"{work_dir}/latest_versions/table"
+    table = KeyedTable(spark, path, _LATEST_VERSION, ["doc_id"], looked_up_by=["doc_id"])
 
     def newest(versions: DataFrame) -> DataFrame:
         per_document = versions.groupBy("doc_id").agg(
@@ -57,7 +59,7 @@ def stream_dead_letters(
 
     # A response delivered twice rewrites its own keys, so this stream needs no state.
     def file(items: DataFrame, batch: Batch) -> None:
-        letters = responses.with_sent_documents(items, actions)
+        letters = responses.with_sent_documents(items, actions.where(_of_requests(items)))
         table.upsert(letters.select(*table.schema.names), batch=batch)
 
     answers = read_log_stream(spark, data_dir, "bulk_responses", work_dir)
@@ -96,3 +98,11 @@ def stream_request_status(
         )
     )
     return keep_updated(requests, ["request_id"], f"{work_dir}/request_status")
+
+
+def _of_requests(items: DataFrame) -> Column:
+    """A condition that the items' requests meet, by which a scan skips other parts of the log."""
+    requests = items.select("request_id").distinct().limit(_MOST_LISTED_REQUESTS + 1).collect()
+    if len(requests) <= _MOST_LISTED_REQUESTS:
+        return F.col("request_id").isin([request for (request,) in requests])
+    return F.col("request_id").between(*items.agg(F.min("request_id"), F.max("request_id")).first())

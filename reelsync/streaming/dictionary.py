@@ -22,7 +22,7 @@ _COUNTED_TEXT = "id string, change_id bigint, title string, description string"
 class TermDictionary:
     """Term frequencies that follow film changes by counting new text in and replaced text out.
 
-    The log has no old values, so the text last counted for each changed film is kept as well.
+    The log has no old values, so the text last counted for each film is kept as well.
     """
 
     def __init__(self, films: DataFrame, analyzer: Analyzer, folder: str):
@@ -30,11 +30,21 @@ class TermDictionary:
         self._films = films
         self._analyzer = analyzer
         self._checkpoint = f"{folder}/checkpoint"
-        self._counted = KeyedTable(self._spark, f"{folder}/counted_texts", _COUNTED_TEXT, ["id"])
-        self.table = KeyedTable(self._spark, f"{folder}/table", _DICTIONARY, ["field", "term"])
+        self._counted, self.table = (
+            KeyedTable(self._spark, f"{folder}/{name}", schema, key, looked_up_by=key)
+            for name, schema, key in (
+                ("counted_texts", _COUNTED_TEXT, ["id"]),
+                ("table", _DICTIONARY, ["field", "term"]),
+            )
+        )
 
     def run(self, changes: DataFrame) -> None:
         """Count the extracted films unless that is done, then work off the stream."""
+        if not self._counted.is_loaded():
+            counted = self._counted.read()
+            extracted = self._films.join(counted, "id", "left_anti")
+            texts = counted.unionByName(extracted, allowMissingColumns=True)
+            self._counted.load(texts.select(*counted.columns))
         if not self.table.is_loaded():
             self.table.load(_summed(self._counts(self._films.selectExpr("*", "1L AS sign"))))
         texts = changes.where(f"source = '{FILMS}'").select(*self._counted.schema.names)
@@ -52,10 +62,7 @@ class TermDictionary:
 
     def _replacements(self, arrived: DataFrame) -> DataFrame:
         """Each text newer than the counted one with ``sign`` 1, and the one it replaces with -1."""
-        ids = arrived.select("id")
-        counted = self._counted.read(ids)
-        extracted = self._films.join(ids, "id", "left_semi").join(counted, "id", "left_anti")
-        earlier = counted.unionByName(extracted, allowMissingColumns=True)
+        earlier = self._counted.read(arrived.select("id"))
 
         def version(rows: DataFrame, name: str, sign: int) -> DataFrame:
             return rows.selectExpr(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,10 +14,21 @@ from reelsync.settings import configured
 from reelsync.sinks.journal import UnreadableProgress
 from reelsync.sinks.keyed_table import Batch, KeyedTable
 from reelsync.sources.streams import StreamSettings
-from reelsync.workspace import Scratch
+from reelsync.workspace import Scratch, session_settings
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Streams remember every log id, which is more than a heap can hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A start borrows the session's settings, so streams start one at a time.
+_starting = Lock()
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -44,7 +55,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     try:
-        with _state_partitions(spark, settings):
+        with _starting, session_settings(spark, _state_settings(spark, settings)):
             query = writer.option("checkpointLocation", checkpoint).start()
         query.awaitTermination()
     except (PySparkException, Py4JJavaError) as error:
@@ -87,16 +98,11 @@ def apply_once(
     run_stream(stream, checkpoint, write)
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, settings: StreamSettings) -> Iterator[None]:
-    """Set the partitions of a stream that starts, and so copies its settings, within the block."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    partitions = int(usual)
+def _state_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
+    """What a stream copies from its session when it starts."""
+    partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     if spark.sparkContext.master.startswith("local"):
         # Each partition writes files in every batch, and one machine will not gain cores.
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
-    spark.conf.set(_SHUFFLE_PARTITIONS, settings.state_partitions or partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    return unset | {_SHUFFLE_PARTITIONS: str(settings.state_partitions or partitions)}

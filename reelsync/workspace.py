@@ -16,6 +16,7 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from reelsync.files import Files
 
@@ -80,6 +81,12 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {setting: "true"})
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return what was written."""
     rows.write.parquet(path)

@@ -6,6 +6,7 @@ import pytest
 
 from reelsync.sinks.journal import Journal, UnreadableProgress
 from reelsync.sinks.keyed_table import Batch, KeyedTable
+from reelsync.workspace import session_settings
 from tests.support.compare import assert_same_rows
 from tests.support.data import frame
 
@@ -36,6 +37,30 @@ def test_writes_act_like_a_dictionary_through_compactions(spark, table, loaded):
     assert_same_rows(table.read(frame(spark, id=written * 2)), values.items())
 
 
+def test_a_lookup_reads_few_files_of_a_large_table_through_compactions(spark, work_dir):
+    table = KeyedTable(spark, work_dir, "id bigint, value bigint", ["id"], 1, looked_up_by=["id"])
+    table.load(spark.range(400_000).selectExpr("id", "xxhash64(id) AS value"))
+    keys = spark.range(0, 400_000, 40_000).selectExpr("int(id) AS id")
+    for seed in range(3):
+        value = f"if(id < 150000, xxhash64({seed}, id), xxhash64(id)) AS value"
+        table.upsert(spark.range(1, 150_000).selectExpr("id", value), deleted=spark.range(1))
+        found = table.read(keys)
+        assert len(found.inputFiles()) < 0.2 * len(table.read().inputFiles())
+        assert_same_rows(found, spark.range(40_000, 400_000, 40_000).selectExpr("id", value))
+
+
+def test_retention_removes_only_the_superseded_versions_that_it_wrote(spark, table, work_dir):
+    inherited = table.load(rows(spark, {0: 0}))
+    with session_settings(spark, {"spark.reelsync.retention.versions": "2"}):
+        tidy = KeyedTable(spark, work_dir, table.schema, table.key, max_change_folders=1)
+    for step in range(1, 9):
+        assert_same_rows(tidy.upsert(rows(spark, {step: step})), [(step, step)])
+    assert_same_rows(tidy.read(), [(step, step) for step in range(9)])
+    assert_same_rows(inherited, [(0, 0)])
+    assert len(list(Path(work_dir).glob("journal/*.json"))) == 3
+    assert len(list(Path(work_dir).glob("data-*"))) <= 5
+
+
 def test_a_table_that_was_never_written_is_empty(table):
     assert table.read().dtypes == [("id", "bigint"), ("value", "bigint")]
     assert table.read().isEmpty() and not table.exists()

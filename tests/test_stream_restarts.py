@@ -1,17 +1,24 @@
 """A stream that crashes and restarts ends where an undisturbed one does."""
 
+import os
+import random
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
+from reelsync.operators import skew
 from reelsync.plans.history_sql import DOCUMENTS_AFTER_BOTH_LOGS
 from reelsync.sinks.journal import Journal, UnreadableProgress
 from reelsync.sinks.keyed_table import KeyedTable
+from reelsync.sinks.targets import document_table
+from reelsync.sources.tables import read_catalog, read_table
 from reelsync.streaming import changes, changes_sql, deliveries, deliveries_sql, dictionary, sync
+from reelsync.workspace import session_settings
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key
 from tests.support.crashes import crash_in, journal_of
 from tests.support.data import Data, at
+from tests.support.metrics import measured
 from tests.support.odd_tables import odd_tables
 from tests.support.small_catalog import TABLES
 
@@ -101,6 +108,52 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, odd,
         assert len(list(Path(work_dir).glob("change_rates/checkpoint/commits/[0-9]"))) == 3
 
 
+def test_a_replaced_log_of_equal_size_and_time_is_read(spark, small, work_dir):
+    file, sizes = small.folder / "bulk_actions.parquet", set()
+    for action_id in (1, 2):
+        small.write("bulk_actions", [(action_id, 1, at(1), "f1", "{}")])
+        os.utime(file, (0, 0))
+        sizes.add(file.stat().st_size)
+        assert deliveries.stream_upsert(spark, small.path, work_dir).first().action_id == action_id
+    assert len(sizes) == 1
+
+
+def test_a_small_batch_costs_little_however_much_state_is_saved(spark, small, work_dir):
+    def batch(changes, edits):
+        small.write("row_changes", changes)
+        small.write("silent_edits", edits)
+        both = (read_table(spark, small.path, log) for log in ("row_changes", "silent_edits"))
+        return next(both).unionByName(next(both), allowMissingColumns=True)
+
+    catalog, target = read_catalog(spark, small.path), document_table(spark, work_dir)
+    follower = sync.StreamingSync(spark, catalog, target, f"{work_dir}/sync")
+    persons, links = [], [(10**6, at(5), "link_person", "f2", "q7", None, "actor")]
+    for n in range(100_000):
+        noise = f"{random.getrandbits(128):x}"
+        persons.append((n, at(5), "person", f"q{n}", None, None, None, noise, None))
+        links.append((n, at(5), "link_person", noise, f"q{n}", None, "actor"))
+    follower.apply(batch(persons, links))
+
+    with measured(spark) as rows:
+        follower.apply(batch([(10**6, at(6), "person", "q7", *[None] * 3, "Renamed", None)], []))
+    assert by_key(target.read())["f2"]["actors_names"] == ["Renamed"]
+    # Only the search for a person's added links scans a whole table.
+    assert rows["shuffled"] < 100 and rows["written"] < 30 and rows["read"] < 150_000
+
+
+def test_each_table_and_key_is_profiled_once_for_all_batches(spark, sample):
+    profile = mock.patch.object(skew, "_slices_of_hot_keys", wraps=skew._slices_of_hot_keys)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), profile as spy:
+        sync.continuous_sync(spark, sample.path)
+    profiled = [(tuple(rows.columns), on) for (rows, on), _ in spy.call_args_list]
+    assert profiled and len(profiled) == len(set(profiled))
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, growing, work_dir):
+    changes.stream_change_rates(spark, growing.path, work_dir)
+    assert "RocksDB" in Path(work_dir, "change_rates/checkpoint/offsets/0").read_text()
+
+
 @pytest.mark.parametrize("damaged", ["metadata", "offsets/0"])
 def test_unreadable_progress_stops_the_stream(spark, growing, work_dir, damaged):
     changes.stream_change_rates(spark, growing.path, work_dir)
