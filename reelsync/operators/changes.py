@@ -48,13 +48,13 @@ def changed_since(catalog: Catalog, cursors: Cursors) -> DataFrame:
 
 def backlogs(catalog: Catalog, cursors: Cursors) -> dict[str, Backlog]:
     """The backlog of each polled table that has one."""
-    per_table = (
-        changed_since(catalog, cursors)
-        .groupBy("source")
-        .agg(F.expr("count(*)"), F.expr("unix_micros(max(updated_at))"))
-        .collect()
-    )
-    return {table: Backlog(rows, from_micros(newest)) for table, rows, newest in per_table}
+    return backlogs_in(changed_since(catalog, cursors))
+
+
+def backlogs_in(changed: DataFrame) -> dict[str, Backlog]:
+    """The backlog of each table that has rows in a result of :func:`changed_since`."""
+    tables = changed.groupBy("source").agg(F.count("*"), F.unix_micros(F.max("updated_at")))
+    return {table: Backlog(rows, from_micros(newest)) for table, rows, newest in tables.collect()}
 
 
 def advanced(cursors: Cursors, read: Mapping[str, Backlog]) -> Cursors:

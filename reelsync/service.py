@@ -7,7 +7,7 @@ never skip one, and a repeated write changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,8 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelsync.catalog import WATCHED, Catalog
-from reelsync.operators.changes import advanced, backlogs
+from reelsync.functions.sql import is_in
+from reelsync.operators.changes import (
+    Cursors,
+    advanced,
+    backlogs,
+    backlogs_in,
+    changed_since,
+    is_after,
+)
 from reelsync.operators.documents import CANONICAL, Rules, build_documents
+from reelsync.operators.links import fan_out, narrowed
 from reelsync.retry import Backoff
 from reelsync.sinks.cursors import CursorStore
 from reelsync.sinks.keyed_table import KeyedTable
@@ -37,7 +46,7 @@ class SyncService:
     """Keeps ``target`` in step with ``source``.
 
     With a ``lookback``, each poll reads that far behind its cursors again, to catch transactions
-    that committed long after they were stamped.
+    that committed long after they were stamped. Changes that it finds a second time are skipped.
     """
 
     spark: SparkSession
@@ -69,7 +78,7 @@ class SyncService:
         if not (self.target.is_loaded() and self.cursors.are_saved()):
             self.backoff.call(self._load, self.source.is_transient)
 
-    def poll(self, tables: Iterable[str] = WATCHED) -> DataFrame | None:
+    def poll(self, tables: Sequence[str] = WATCHED) -> DataFrame | None:
         """Rebuild each film that changes to ``tables`` touch, once.
 
         Returns what the target wrote, or None if no row had changed.
@@ -81,25 +90,51 @@ class SyncService:
         unread = dict.fromkeys(WATCHED)
         newest = advanced(unread, backlogs(self.source.catalog(), unread))
         with Scratch(self.spark) as scratch:
+            window = self._window(newest, scratch) if self.lookback else None
             catalog = self.source.snapshot(scratch.materialize)
             self.target.load(build_documents(catalog, self.load_rules))
-        self.cursors.save(newest)
+            self._save(newest, window)
         logger.info("Loaded all documents")
 
-    def _poll(self, tables: Iterable[str]) -> DataFrame | None:
+    def _poll(self, tables: Sequence[str]) -> DataFrame | None:
         saved = self.cursors.read()
-        since = {table: saved[table] and saved[table] - self.lookback for table in tables}
-        waiting = backlogs(self.source.catalog(), since)
-        if not waiting:
-            return None
+        polled = {table: saved[table] for table in tables}
         with Scratch(self.spark) as scratch:
-            changed = {table: since[table] for table in waiting}
-            catalog = self.source.affected(changed, scratch.materialize)
+            if self.lookback:
+                window = self._window(polled, scratch)
+                changed = window.join(self.cursors.handled.read(), window.columns, "left_anti")
+            else:
+                window, changed = None, changed_since(self.source.catalog(), polled)
+            if not (waiting := backlogs_in(changed)):
+                return None
+            since = self._looking_back({table: saved[table] for table in waiting})
+            catalog = self.source.affected(since, scratch.materialize)
+            if self.lookback:
+                catalog = narrowed(catalog, fan_out(catalog, changed), scratch.materialize)
             written = self.target.upsert(build_documents(catalog, self.refresh_rules))
-        self.cursors.save(advanced(saved, waiting))
+            self._save(advanced(saved, waiting), window, tables)
         logger.info("Synced %s", {table: backlog.rows for table, backlog in waiting.items()})
         return written
 
+    def _looking_back(self, cursors: Cursors) -> Cursors:
+        return {table: cursor and cursor - self.lookback for table, cursor in cursors.items()}
+
+    def _window(self, cursors: Cursors, scratch: Scratch) -> DataFrame:
+        """The changes that a look-back from ``cursors`` sees, fixed before documents are built."""
+        changed = changed_since(self.source.catalog(), self._looking_back(cursors))
+        return scratch.materialize(changed)
+
+    def _save(
+        self, cursors: Cursors, window: DataFrame | None, tables: Sequence[str] = WATCHED
+    ) -> None:
+        """Save the cursors, and the part of the synced window that the next look-back will see."""
+        if window is not None:
+            since = self._looking_back(cursors)
+            seen_again = " OR ".join(f"(source = '{t}' AND {is_after(since[t])})" for t in tables)
+            unpolled = self.cursors.handled.read().where(f"NOT {is_in('source', tables)}")
+            self.cursors.handled.load(window.where(seen_again).unionByName(unpolled))
+        self.cursors.save(cursors)
+
 
 def rebuild(target: KeyedTable, catalog: Catalog) -> DataFrame:
     """Build all documents beside the live ones, verify them, and only then switch readers over."""

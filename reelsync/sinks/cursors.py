@@ -11,6 +11,8 @@ from reelsync.operators.changes import Cursors
 from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sources.tables import SCHEMAS, read_table
 
+_CHANGE = "source string, id string, updated_at timestamp"
+
 
 def cursors_in(state: DataFrame) -> Cursors:
     """The cursors in a table of ``(source, synced_to)`` that has at most one row per source."""
@@ -25,6 +27,8 @@ class CursorStore:
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         self._table = KeyedTable(spark, path, SCHEMAS["sync_state"], ["source"])
         self._initial = initial
+        # The changes that a look-back will find again, although they have been synced.
+        self.handled = KeyedTable(spark, f"{path}_handled", _CHANGE, ["source", "id"])
 
     def are_saved(self) -> bool:
         return self._table.is_loaded()

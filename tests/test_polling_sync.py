@@ -88,6 +88,17 @@ def test_a_lookback_catches_a_slow_commit_and_never_moves_a_cursor_back(small, n
     patient.poll()
     assert_matches_sql(patient.target.read(), small, CANONICAL_DOCUMENTS)
     assert patient.cursors.read()["person"] == NEW
+    assert patient.poll() is None
+
+
+def test_a_lookback_rewrites_only_what_it_has_not_seen(small, work_dir, new_service):
+    patient = new_service(lookback=timedelta(days=9))
+    assert patient.run_once() is None
+    rename_ann(small, at(2))
+    assert by_key(patient.poll(["person"])).keys() == {"f1", "f3"}
+    before = files_in(work_dir)
+    assert new_service(lookback=timedelta(days=9)).poll() is None
+    assert files_in(work_dir) == before
 
 
 def test_a_search_index_can_be_the_target(small, new_service):
