@@ -4,31 +4,41 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync import learning, plans, streaming
+from reelsync.definition import configured_mapping
 from reelsync.mapping import MOVIES
 from reelsync.operators.documents import CANONICAL, FIRST_LOAD, REFRESH
+from reelsync.plans.delivery import replay_dead_letters
 from reelsync.retry import Backoff
 from reelsync.service import SyncService
 from reelsync.session import build_session
 from reelsync.settings import configured
+from reelsync.sinks.bulk_endpoint import EndpointSettings
 from reelsync.sinks.cursors import CursorStore
+from reelsync.sinks.journal import Journal
 from reelsync.sinks.targets import Target, configured_target
 from reelsync.sources.database import Database, DatabaseSettings
 from reelsync.sources.polled import TableSource
 from reelsync.sources.streams import read_log_stream
 from reelsync.sources.tables import read_catalog
 from reelsync.streaming.sync import StreamingSync
+from reelsync.workspace import session_settings
 
 _RULES = {"canonical": CANONICAL, "first-load": FIRST_LOAD, "refresh": REFRESH}
+_INDEX_OPTIONS = {
+    "index": "spark.reelsync.index.name",
+    "definition": "spark.reelsync.index.definition",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,7 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelsync").setLevel(logging.INFO)
-    options.command(options)
+    given = {key: getattr(options, name, None) for name, key in _INDEX_OPTIONS.items()}
+    given = {key: value for key, value in given.items() if value}
+    with session_settings(_session(options), given) if given else nullcontext():
+        options.command(options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -60,6 +73,13 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
+    definition = commands.add_parser("definition", help="print the built-in index definition")
+    definition.set_defaults(command=lambda _: print(json.dumps(MOVIES.definition(), indent=2)))
+
+    unused = commands.add_parser("unused", help="list a table's or export's superseded folders")
+    unused.set_defaults(command=_list_unused)
+    unused.add_argument("table", help="its folder")
+
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=jobs(), metavar="job")
@@ -70,7 +90,12 @@ def _parser() -> argparse.ArgumentParser:
 
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--work", required=True, help="folder for the target and the progress")
-    target.add_argument("--index", default=MOVIES.index, help="name of the target")
+    target.add_argument("--index", help=f"name of the target; by default {MOVIES.index}")
+    target.add_argument("--definition", help="JSON file with the index's settings and mappings")
+
+    replay = commands.add_parser("replay", parents=[target], help="send dead letters again")
+    replay.set_defaults(command=_replay)
+    replay.add_argument("--data", help="folder of delivery logs; without it, the sync's letters")
 
     follow = commands.add_parser("follow", parents=[target], help="load, then stream both logs")
     follow.set_defaults(command=_follow_logs)
@@ -91,6 +116,11 @@ def _list_jobs(options: argparse.Namespace) -> None:
     print("\n".join(f"{name:26}{purpose}" for name, purpose in purposes.items()))
 
 
+def _list_unused(options: argparse.Namespace) -> None:
+    for folder in Journal(_session(options), options.table).unused_folders():
+        print(folder)
+
+
 def _run_job(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     given = {"work_dir": options.work, "moment": options.moment}
@@ -136,8 +166,21 @@ def _follow_logs(options: argparse.Namespace) -> None:
     )
 
 
+def _replay(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    # A stand-in would settle the letters although no server has their documents.
+    if not configured(spark, "endpoint", EndpointSettings).url:
+        raise SystemExit("replay needs spark.reelsync.endpoint.url")
+    if options.data:
+        letters = replay_dead_letters(spark, options.data, options.work)
+        outcomes = letters.groupBy("outcome", "status")
+    else:
+        outcomes = _target(spark, options).replay_dead_letters().groupBy("status")
+    outcomes.count().show()
+
+
 def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
-    return configured_target(spark, options.work, replace(MOVIES, index=options.index))
+    return configured_target(spark, options.work, configured_mapping(spark))
 
 
 def _session(options: argparse.Namespace) -> SparkSession:

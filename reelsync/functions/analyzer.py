@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from reelsync.functions.sql import is_in, through
 from reelsync.functions.stemmers import english_stem, russian_stem, without_possessive
 from reelsync.functions.tokens import words
-from reelsync.mapping import MOVIES
+from reelsync.mapping import BILINGUAL, MOVIES
 
 # Stop lists become constants of the query plan, so their size is checked.
 MAX_STOP_WORDS = 100_000
@@ -49,7 +49,7 @@ class Analyzer:
     """Every token takes every filter in turn; languages are not detected."""
 
     stop_words: StopWords
-    filters: tuple[str, ...] = MOVIES.filters
+    filters: tuple[str, ...] = MOVIES.analyzers[BILINGUAL]
     tokenizer: Callable[[str], str] = words
 
     def terms(self, text: str) -> str:

@@ -1,12 +1,14 @@
 """The index mapping, declared once.
 
 The document schema, strict validation, the indexed fields and the definition sent to a search
-server are all derived from it.
+server are all derived from it. :mod:`reelsync.definition` reads another one from a file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
@@ -24,12 +26,13 @@ FILTER_DEFINITIONS = {
 
 @dataclass(frozen=True)
 class Field:
-    """A document field. With ``raw``, a text is also indexed whole, as ``<name>.raw``."""
+    """A document field. Its ``subfields`` index the same values again, in other ways."""
 
     name: str
     kind: str
+    analyzer: str | None = None
     repeated: bool = False
-    raw: bool = False
+    subfields: tuple[Field, ...] = ()
     children: tuple[Field, ...] = ()
 
     @property
@@ -40,25 +43,36 @@ class Field:
             element = DoubleType() if self.kind == FLOAT else StringType()
         return ArrayType(element) if self.repeated else element
 
-    def definition(self, analyzer: str) -> dict:
+    def definition(self) -> dict:
         definition: dict = {"type": self.kind}
         if self.kind == TEXT:
-            definition["analyzer"] = analyzer
-        if self.raw:
-            definition["fields"] = {"raw": {"type": KEYWORD}}
+            definition["analyzer"] = self.analyzer
+        if self.subfields:
+            definition["fields"] = {field.name: field.definition() for field in self.subfields}
         if self.kind == NESTED:
-            definition |= _strict_object(self.children, analyzer)
+            definition |= _strict_object(self.children)
         return definition
 
 
+class Indexed(NamedTuple):
+    """A dotted name under which ``field`` indexes the values that documents hold at ``source``."""
+
+    path: str
+    source: str
+    field: Field
+
+
 @dataclass(frozen=True)
 class IndexMapping:
-    """An index: its fields, and the filters that every lower-cased token passes in order."""
+    """An index: its fields, and for each analyser the filters that lower-cased tokens pass.
+
+    A mapping that was read from a file keeps that file's content, ``declared``.
+    """
 
     index: str
     fields: tuple[Field, ...]
-    analyzer: str
-    filters: tuple[str, ...]
+    analyzers: Mapping[str, tuple[str, ...]]
+    declared: dict | None = None
 
     @property
     def names(self) -> list[str]:
@@ -72,26 +86,36 @@ class IndexMapping:
     def nested(self) -> list[Field]:
         return [field for field in self.fields if field.kind == NESTED]
 
+    @property
+    def indexed(self) -> list[Indexed]:
+        """Every text and keyword field, nested ones and subfields included."""
+        found = []
+        for root in self.fields:
+            children = {f"{root.name}.{child.name}": child for child in root.children}
+            for source, field in (children or {root.name: root}).items():
+                found.append(Indexed(source, source, field))
+                found += [Indexed(f"{source}.{sub.name}", source, sub) for sub in field.subfields]
+        return [indexed for indexed in found if indexed.field.kind in (TEXT, KEYWORD)]
+
     def paths(self, kind: str) -> list[str]:
         """The dotted names under which values of one kind are indexed."""
-        kinds = {}
-        for field in self.fields:
-            kinds[field.name] = field.kind
-            if field.raw:
-                kinds[f"{field.name}.raw"] = KEYWORD
-            kinds |= {f"{field.name}.{child.name}": child.kind for child in field.children}
-        return [path for path, path_kind in kinds.items() if path_kind == kind]
+        return [path for path, _, field in self.indexed if field.kind == kind]
 
     def definition(self) -> dict:
         """The body of the request that creates this index on a search server."""
-        chain = {"tokenizer": "standard", "filter": ["lowercase", *self.filters]}
+        if self.declared is not None:
+            return self.declared
+        chains = self.analyzers.items()
         analysis = {
-            "filter": {name: FILTER_DEFINITIONS[name] for name in self.filters},
-            "analyzer": {self.analyzer: chain},
+            "filter": {name: FILTER_DEFINITIONS[name] for _, chain in chains for name in chain},
+            "analyzer": {
+                name: {"tokenizer": "standard", "filter": ["lowercase", *chain]}
+                for name, chain in chains
+            },
         }
         return {
             "settings": {"refresh_interval": "1s", "analysis": analysis},
-            "mappings": _strict_object(self.fields, self.analyzer),
+            "mappings": _strict_object(self.fields),
         }
 
 
@@ -99,28 +123,26 @@ def _struct(fields: tuple[Field, ...]) -> StructType:
     return StructType([StructField(field.name, field.data_type) for field in fields])
 
 
-def _strict_object(fields: tuple[Field, ...], analyzer: str) -> dict:
-    properties = {field.name: field.definition(analyzer) for field in fields}
-    return {"dynamic": "strict", "properties": properties}
-
+def _strict_object(fields: tuple[Field, ...]) -> dict:
+    return {"dynamic": "strict", "properties": {field.name: field.definition() for field in fields}}
 
-_PERSON = (Field("id", KEYWORD), Field("name", TEXT))
 
-# The film index: its ten fields and its English and Russian analyser.
+# The film index: its English and Russian analyser, and its ten fields.
+BILINGUAL = "ru_en"
+_PERSON = (Field("id", KEYWORD), Field("name", TEXT, BILINGUAL))
 MOVIES = IndexMapping(
     index="movies",
     fields=(
         Field("id", KEYWORD),
-        Field("title", TEXT, raw=True),
-        Field("description", TEXT),
+        Field("title", TEXT, BILINGUAL, subfields=(Field("raw", KEYWORD),)),
+        Field("description", TEXT, BILINGUAL),
         Field("rating", FLOAT),
         Field("genre", KEYWORD, repeated=True),
         Field("actors", NESTED, repeated=True, children=_PERSON),
-        Field("actors_names", TEXT, repeated=True),
-        Field("director", TEXT, repeated=True),
+        Field("actors_names", TEXT, BILINGUAL, repeated=True),
+        Field("director", TEXT, BILINGUAL, repeated=True),
         Field("writers", NESTED, repeated=True, children=_PERSON),
-        Field("writers_names", TEXT, repeated=True),
+        Field("writers_names", TEXT, BILINGUAL, repeated=True),
     ),
-    analyzer="ru_en",
-    filters=tuple(FILTER_DEFINITIONS),
+    analyzers={BILINGUAL: tuple(FILTER_DEFINITIONS)},
 )

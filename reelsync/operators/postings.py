@@ -6,16 +6,18 @@ over many tasks and never assembled in one.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalog import GENRES, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, Catalog
-from reelsync.functions.analyzer import Analyzer
-from reelsync.functions.sql import is_in, map_of
+from reelsync.functions.analyzer import Analyzer, StopWords
+from reelsync.functions.sql import is_in, map_of, names_that_apply, quoted
 from reelsync.mapping import KEYWORD, MOVIES, TEXT, IndexMapping
 from reelsync.operators import analysis
+from reelsync.operators.documents import GENRE_ROLE, film_members
 from reelsync.operators.links import of_existing_films, resolved_links, union_all
 from reelsync.operators.ordering import OrderedRows, Running
 from reelsync.operators.skew import HotKeys, skew_join, spread
@@ -101,6 +103,30 @@ def exact_postings(catalog: Catalog, mapping: IndexMapping = MOVIES) -> DataFram
     return postings(catalog.films, "id", of_film).unionByName(linked.distinct())
 
 
+def declared_postings(catalog: Catalog, stop_words: StopWords, mapping: IndexMapping) -> DataFrame:
+    """``(field, kind, term, id, tf)`` for any mapping, each text field by its own analyser.
+
+    A keyword's term is its whole value, and counts once however many list elements have it.
+    """
+    uses = defaultdict(list)
+    for path, source, field in mapping.indexed:
+        use = map(quoted, (path, field.kind, field.analyzer or ""))
+        uses[source].append(f"struct({', '.join(use)})")
+    fields = map_of({source: f"array({', '.join(own)})" for source, own in uses.items()})
+    analysed = " ".join(
+        f"WHEN analyzer = {quoted(name)} THEN {Analyzer(stop_words, filters).terms('value')}"
+        for name, filters in mapping.analyzers.items()
+    )
+    terms = f"CASE WHEN kind = '{KEYWORD}' THEN array(value) {analysed} END"
+    occurrences = (
+        _document_values(catalog)
+        .selectExpr("id", "value", f"inline({fields}[source]) AS (field, kind, analyzer)")
+        .selectExpr("field", "kind", f"explode({terms}) AS term", "id")
+    )
+    postings = occurrences.where("term IS NOT NULL").groupBy("field", "kind", "term", "id")
+    return postings.agg(F.expr(f"if(kind = '{KEYWORD}', 1, int(count(*))) AS tf"))
+
+
 def field_summary(text: DataFrame, keyword: DataFrame, mapping: IndexMapping = MOVIES) -> DataFrame:
     """The size of every indexed field, from its positional and its exact postings."""
     declared = ", ".join(
@@ -159,6 +185,23 @@ def frequency_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _document_values(catalog: Catalog) -> DataFrame:
+    """``(id, source, value)`` for each string in a canonical document, by its dotted name."""
+    own = analysis.film_texts(catalog.films, fields=("id", *analysis.TEXT_FIELDS))
+    members = of_existing_films(catalog, PERSONS, film_members(catalog))
+    lists = names_that_apply(
+        {field: f"role = '{role}'" for field, role in (_ROLES | {GENRES.table: GENRE_ROLE}).items()}
+    )
+    # A list of names has no ids, so its namesakes fall together.
+    holds_people = is_in("list", PEOPLE_FIELDS)
+    elements = members.selectExpr("*", f"explode({lists}) AS list").selectExpr(
+        "film_work_id", "list", f"if({holds_people}, id, NULL) AS id", "name"
+    )
+    strings = f"if({holds_people}, map(list || '.id', id, list || '.name', name), map(list, name))"
+    listed = elements.distinct().selectExpr("film_work_id", f"explode({strings})")
+    return own.union(listed).toDF("id", "source", "value")
+
+
 def _root(path: str) -> str:
     return path.partition(".")[0]
 

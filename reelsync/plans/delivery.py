@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelsync.definition import configured_mapping
 from reelsync.operators import responses
+from reelsync.operators.skew import skew_join
+from reelsync.sinks.bulk_endpoint import deliver
+from reelsync.sinks.bulk_files import body_commands
+from reelsync.sinks.journal import Journal
 from reelsync.sinks.keyed_table import KeyedTable
+from reelsync.sinks.stand_ins import HealthyServer
+from reelsync.sinks.targets import configured_sender
 from reelsync.sources.tables import read_table
-from reelsync.workspace import side_by_side, work_folder
+from reelsync.workspace import Scratch, side_by_side, work_folder
+
+_DEAD_LETTER = (
+    "response_id bigint, item_no int, request_id bigint, doc_id string, status int, "
+    "error_type string, reason string, action_id bigint, body string, "
+    "outcome string, replay_status int, settled boolean"
+)
 
 
 def bulk_item_errors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -29,6 +43,53 @@ def resend_queue(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return KeyedTable(spark, path, queue.schema, ["doc_id"]).load(queue)
 
 
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Send rejected documents again where that is still right, and settle their dead letters.
+
+    A letter is settled once its document is superseded or acknowledged. The others stay in the
+    table with their errors and are judged anew next time. No acknowledged action is sent twice.
+    """
+    folder = f"{work_folder(spark, work_dir)}/replay"
+    actions = read_table(spark, data_dir, "bulk_actions")
+    log = read_table(spark, data_dir, "bulk_responses")
+    letters = KeyedTable(spark, f"{folder}/dead_letters", _DEAD_LETTER, ["response_id", "item_no"])
+    with Scratch(spark) as scratch:
+        unfiled = responses.failed_items(log).join(letters.read(), letters.key, "left_anti")
+        filed = responses.with_sent_documents(scratch.materialize(unfiled), actions)
+        unjudged = ("string(NULL) AS outcome", "int(NULL) AS replay_status", "false AS settled")
+        letters.upsert(filed.selectExpr("*", *unjudged))
+
+        stored = letters.read()
+        unsettled = stored.where("NOT settled").select(*filed.columns)
+        judged = scratch.materialize(responses.with_replay_outcomes(unsettled, actions, log))
+        answers = scratch.materialize(_replay(judged, stored.where("settled"), folder))
+        is_settled = "outcome IN ('superseded', 'acknowledged') OR settled IS TRUE"
+        answered = skew_join(judged, answers, ["action_id", "outcome"], "left")
+        letters.upsert(answered.withColumn("settled", F.expr(is_settled)))
+    return letters.read().selectExpr(
+        *letters.key, "doc_id", "action_id", "outcome", "replay_status AS status"
+    )
+
+
 def outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the search server was unreachable, and how many attempts each spell cost."""
     return responses.outages(read_table(spark, data_dir, "bulk_responses"))
+
+
+def _replay(judged: DataFrame, settled: DataFrame, folder: str) -> DataFrame:
+    """Send each action that is due once, and return the answers, those of earlier replays too."""
+    spark, answer = judged.sparkSession, ("action_id", "outcome", "replay_status", "settled")
+    earlier = settled.where("outcome = 'replayed'").select(*answer).distinct()
+    due = judged.where("outcome = 'replayed'").dropDuplicates(["action_id"])
+    due = due.join(earlier, "action_id", "left_anti").withColumnRenamed("doc_id", "id")
+    # In well-formed JSON a raw line break can only be white space.
+    bodies = due.selectExpr("id", "translate(body, '\\r\\n', '  ') AS body")
+    receipts = deliver(
+        body_commands(bodies, configured_mapping(spark).index),
+        configured_sender(spark, HealthyServer),
+        Journal(spark, f"{folder}/receipts"),
+    )
+    answers = receipts.selectExpr("id", "status AS replay_status", "error IS NULL AS settled")
+    return due.join(answers, "id").select(*answer).union(earlier)

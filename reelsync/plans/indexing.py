@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.catalog import FILMS
+from reelsync.definition import configured_mapping
 from reelsync.functions.analyzer import Analyzer
 from reelsync.functions.word_boundaries import standard_tokens
-from reelsync.mapping import MOVIES, IndexMapping
 from reelsync.operators import analysis, logs, postings
 from reelsync.operators.documents import build_documents
 from reelsync.sinks.journal import Journal
 from reelsync.sinks.keyed_table import KeyedTable
+from reelsync.sinks.targets import search_index
 from reelsync.sources.tables import read_analyzer, read_catalog, read_stop_words, read_table
 from reelsync.workspace import materialize, side_by_side, store, work_folder
 
@@ -64,24 +65,43 @@ def server_exact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_search_index(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, mapping: IndexMapping = MOVIES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store documents, child records and both kinds of postings; summarise each field.
 
     The four tables are published together, once all of them are complete.
     """
-    catalog = read_catalog(spark, data_dir)
-    analyzer = Analyzer(read_stop_words(spark, data_dir), mapping.filters)
+    catalog, analyzer = read_catalog(spark, data_dir), read_analyzer(spark, data_dir)
     tables = {
-        "text_postings": postings.positional_postings(catalog, analyzer, mapping),
-        "keyword_postings": postings.exact_postings(catalog, mapping),
+        "text_postings": postings.positional_postings(catalog, analyzer),
+        "keyword_postings": postings.exact_postings(catalog),
         "documents": build_documents(catalog),
-        "children": postings.child_records(catalog, mapping),
+        "children": postings.child_records(catalog),
     }
     with Journal(spark, f"{work_folder(spark, work_dir)}/index").publishing() as folder:
         writes = (partial(store, rows, f"{folder}/{name}") for name, rows in tables.items())
         stored = dict(zip(tables, side_by_side(spark, *writes)))
-    return postings.field_summary(stored["text_postings"], stored["keyword_postings"], mapping)
+    return postings.field_summary(stored["text_postings"], stored["keyword_postings"])
+
+
+def index_from_definition(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Create and fill the index that the configured definition declares; return its postings.
+
+    The documents go to the configured endpoint, and are stored together with their postings.
+    """
+    mapping = configured_mapping(spark)
+    work_dir, catalog = work_folder(spark, work_dir), read_catalog(spark, data_dir)
+    declared = postings.declared_postings(catalog, read_stop_words(spark, data_dir), mapping)
+    with Journal(spark, f"{work_dir}/{mapping.index}_index").publishing() as folder:
+        documents, stored = side_by_side(
+            spark,
+            lambda: store(build_documents(catalog), f"{folder}/documents"),
+            lambda: store(declared, f"{folder}/postings"),
+        )
+        search_index(spark, work_dir, mapping).load(documents)
+    return stored
 
 
 def postings_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

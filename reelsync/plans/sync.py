@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.catalog import FILMS, GENRES, PERSONS, WATCHED
+from reelsync.definition import configured_mapping
 from reelsync.operators.documents import CANONICAL, FIRST_LOAD, REFRESH, Rules
 from reelsync.operators.logs import apply_logs
+from reelsync.retry import Backoff, RehearsedBackoff
 from reelsync.service import SyncService, rebuild
+from reelsync.settings import configured
+from reelsync.sinks.bulk_endpoint import RECEIPT
 from reelsync.sinks.cursors import CursorStore, open_cursors
-from reelsync.sinks.targets import document_table
-from reelsync.sources.polled import TableSource
+from reelsync.sinks.stand_ins import TroubledServer
+from reelsync.sinks.targets import configured_sender, document_table, search_index
+from reelsync.sources.database import Database, DatabaseSettings
+from reelsync.sources.polled import TableSource, TroubledSource
 from reelsync.sources.tables import read_catalog, read_table
-from reelsync.workspace import work_folder
+from reelsync.workspace import no_rows, work_folder
 
 
 def bootstrap_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -51,6 +58,29 @@ def incremental_refresh(
     return _refresh(spark, data_dir, work_dir, WATCHED, CANONICAL)
 
 
+def sync_through_outages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Poll once and deliver the documents through outages, busy answers and oversized requests.
+
+    Returns each document as sent, with its final status and the troubles it met. Unless a database
+    and an endpoint are configured, stand-ins show all of those troubles.
+    """
+    work_dir = work_folder(spark, work_dir)
+    database = configured(spark, "database", DatabaseSettings)
+    if database.url:
+        source, waiting = Database(spark, database), Backoff
+    else:
+        source, waiting = TroubledSource(lambda: read_catalog(spark, data_dir)), RehearsedBackoff
+    sender = replace(configured_sender(spark, TroubledServer), keep_commands=True)
+    target = search_index(spark, work_dir, configured_mapping(spark), sender)
+    cursors, backoff = open_cursors(spark, data_dir, work_dir), configured(spark, "retry", waiting)
+    receipts = SyncService(spark, source, target, cursors, backoff=backoff).poll()
+    return (no_rows(spark, RECEIPT) if receipts is None else receipts).selectExpr(
+        "id", "substring_index(command, '\\n', -1) AS body", "status", "busy_answers", "dropped"
+    )
+
+
 def rebuild_and_switch(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -66,7 +96,7 @@ def rebuild_and_switch(
 
 
 def _refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None, tables: Iterable[str], rules: Rules
+    spark: SparkSession, data_dir: str, work_dir: str | None, tables: Sequence[str], rules: Rules
 ) -> DataFrame:
     work_dir = work_folder(spark, work_dir)
     target = document_table(spark, work_dir)

@@ -4,34 +4,56 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import TypeVar
 
 T = TypeVar("T")
 logger = logging.getLogger(__name__)
 
+# A long outage is reported at its first failure and then at every so many.
+_ATTEMPTS_PER_WARNING = 60
+
 
 @dataclass(frozen=True)
 class Backoff:
-    """``spark.reelsync.retry.*``, in seconds. The default attempts outlast 15 minutes."""
+    """``spark.reelsync.retry.*``, in seconds. With ``max_attempts`` 0, any outage is outlasted."""
 
     first_delay: float = 0.1
     factor: float = 2.0
     longest_delay: float = 10.0
-    max_attempts: int = 100
+    max_attempts: int = 0
+
+    def attempts(self) -> Iterator[int]:
+        """The numbers of the allowed attempts, from 1. Asking for the next one waits first."""
+        delay = self.first_delay
+        for attempt in count(1):
+            yield attempt
+            if attempt == self.max_attempts:
+                return
+            self.wait(delay)
+            delay = min(delay * self.factor, self.longest_delay)
 
     def call(
         self, action: Callable[[], T], is_transient: Callable[[Exception], bool]
     ) -> tuple[T, int]:
         """Run ``action`` until it succeeds; return its result and the attempts it took."""
-        attempt, delay = 1, self.first_delay
-        while True:
+        for attempt in self.attempts():
             try:
                 return action(), attempt
             except Exception as error:
-                if attempt >= self.max_attempts or not is_transient(error):
+                if attempt == self.max_attempts or not is_transient(error):
                     raise
-                logger.warning("Attempt %d failed, retrying in %.1f s: %s", attempt, delay, error)
-            time.sleep(delay)
-            attempt, delay = attempt + 1, min(delay * self.factor, self.longest_delay)
+                if attempt % _ATTEMPTS_PER_WARNING == 1:
+                    logger.warning("Attempt %d failed and will be repeated: %s", attempt, error)
+
+    def wait(self, seconds: float) -> None:
+        time.sleep(seconds)
+
+
+class RehearsedBackoff(Backoff):
+    """For stand-ins, whose outages last a number of attempts and not a length of time."""
+
+    def wait(self, seconds: float) -> None:
+        logger.debug("A real outage would now be waited out for %.1f s", seconds)

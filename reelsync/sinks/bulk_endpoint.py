@@ -7,9 +7,10 @@ each replaces itself by id.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from http import HTTPStatus
 from urllib.parse import quote
 
@@ -24,22 +25,27 @@ from reelsync.retry import Backoff
 from reelsync.sinks.bulk_files import delete_commands, index_commands
 from reelsync.sinks.journal import Journal
 from reelsync.sinks.keyed_table import KeyedTable
-from reelsync.sinks.transports import EndpointSettings, Response, Transport
+from reelsync.sinks.stand_ins import OrdinaryServer
+from reelsync.sinks.transports import HttpTransport, Response, Transport
 from reelsync.workspace import store
 
 # Statuses by which a server, or a gateway before it, asks to be tried again later.
 _BUSY = (429, 502, 503, 504)
+_TOO_LARGE = 413
 
-_RECEIPT = pa.schema(
+_ARROW_RECEIPT = pa.schema(
     {
         "id": pa.string(),
         "status": pa.int32(),
         "request_key": pa.string(),
         "attempts": pa.int32(),
+        "busy_answers": pa.int32(),
+        "dropped": pa.int32(),
         "error": pa.string(),
         "command": pa.string(),
     }
 )
+RECEIPT = from_arrow_schema(_ARROW_RECEIPT)
 _DEAD_LETTER = "id string, status int, error string, command string"
 
 Command = tuple[str, bytes]
@@ -49,12 +55,51 @@ class RequestRefused(RuntimeError):
     """The server answered, and trying again would not change its answer."""
 
 
+@dataclass(frozen=True)
+class EndpointSettings:
+    """``spark.reelsync.endpoint.*``. Without a ``url``, documents go to a stand-in.
+
+    Every running task holds one connection, unless ``max_connections`` allows fewer.
+    """
+
+    url: str | None = None
+    auth_token: str | None = field(default=None, repr=False)
+    timeout_seconds: float = 60.0
+    max_documents: int = 200
+    max_bytes: int = 10 * 2**20
+    max_connections: int = 0
+
+    def connect(self, stand_in: type[Transport] = OrdinaryServer) -> Transport:
+        if not self.url:
+            return stand_in()
+        return HttpTransport(self.url, self.auth_token, self.timeout_seconds)
+
+
+@dataclass
+class _Delivery:
+    """One command on its way, with the last answer to it and a tally of its troubles."""
+
+    id: str
+    lines: bytes
+    status: int | None = None
+    error: object = None
+    tally: Counter = field(default_factory=Counter)
+
+
 @dataclass(frozen=True)
 class BulkSender:
-    """Sends one partition's commands in bounded requests over one connection."""
+    """Sends one partition's commands in bounded requests over one connection.
+
+    Receipts hold the command only if it was rejected, unless ``keep_commands`` is set.
+    """
 
     settings: EndpointSettings
     backoff: Backoff = Backoff()
+    stand_in: type[Transport] = OrdinaryServer
+    keep_commands: bool = False
+
+    def connect(self) -> closing[Transport]:
+        return closing(self.settings.connect(self.stand_in))
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
@@ -63,10 +108,10 @@ class BulkSender:
             for batch in batches
             for row in batch.to_pylist()
         )
-        with closing(self.settings.connect()) as transport:
+        with self.connect() as transport:
             for number, request in enumerate(self.requests(commands)):
                 receipts = self.send(transport, request, f"{partition}-{number}")
-                yield pa.RecordBatch.from_pylist(receipts, _RECEIPT)
+                yield pa.RecordBatch.from_pylist(receipts, _ARROW_RECEIPT)
 
     def requests(self, commands: Iterable[Command]) -> Iterator[list[Command]]:
         """Group commands within both limits. One that is too large by itself travels alone."""
@@ -82,17 +127,14 @@ class BulkSender:
             yield request
 
     def send(self, transport: Transport, request: list[Command], request_key: str) -> list[dict]:
-        """Send one request and pair each command with its answer, which comes in the same order."""
-        payload = b"".join(lines for _, lines in request)
-        response, attempts = self.call(transport, "POST", "_bulk", payload)
-        receipts = []
-        for (doc_id, lines), item in zip(request, json.loads(response.body)["items"], strict=True):
-            (outcome,) = item.values()
-            receipt = {"id": doc_id, "status": outcome["status"]}
-            if outcome.get("error") is not None:
-                receipt |= {"error": json.dumps(outcome["error"]), "command": lines.decode()[:-1]}
-            receipts.append(receipt | {"request_key": request_key, "attempts": attempts})
-        return receipts
+        """Get a final answer for each command. Those that find the server busy are sent again."""
+        deliveries = waiting = [_Delivery(*command) for command in request]
+        for _ in self.backoff.attempts():
+            self._post(transport, waiting)
+            waiting = [delivery for delivery in waiting if delivery.status in _BUSY]
+            if not waiting:
+                return [self._receipt(delivery, request_key) for delivery in deliveries]
+        raise ConnectionError(f"The server stayed too busy for {len(waiting)} documents")
 
     def call(
         self,
@@ -101,18 +143,61 @@ class BulkSender:
         path: str,
         payload: bytes | None = None,
         expected: tuple[int, ...] = (HTTPStatus.OK,),
-    ) -> tuple[Response, int]:
-        """Make a request, waiting out lost connections and a busy server."""
+    ) -> tuple[Response, Counter]:
+        """Make a request, waiting out lost connections and a busy server, and tally both."""
+        tally = Counter()
 
         def attempt() -> Response:
             response = transport.request(method, path, payload)
             if response.status in _BUSY:
+                tally["busy_answers"] += 1
                 raise ConnectionError(f"The server is busy (status {response.status})")
             if response.status not in expected:
                 raise RequestRefused(f"{method} {path} gave {response.status}: {response.body}")
             return response
 
-        return self.backoff.call(attempt, lambda error: isinstance(error, ConnectionError))
+        response, attempts = self.backoff.call(attempt, lambda e: isinstance(e, ConnectionError))
+        tally.update(attempts=attempts, dropped=attempts - 1 - tally["busy_answers"])
+        return response, tally
+
+    def _post(self, transport: Transport, deliveries: list[_Delivery]) -> None:
+        """Record each command's answer. A request that is too large is halved until it is not."""
+        payload = b"".join(delivery.lines for delivery in deliveries)
+        expected = (HTTPStatus.OK, _TOO_LARGE)
+        response, tally = self.call(transport, "POST", "_bulk", payload, expected)
+        for delivery in deliveries:
+            delivery.tally.update(tally)
+        if response.status != _TOO_LARGE:
+            for delivery, item in zip(deliveries, json.loads(response.body)["items"], strict=True):
+                (outcome,) = item.values()
+                delivery.status, delivery.error = outcome["status"], outcome.get("error")
+                delivery.tally["busy_answers"] += delivery.status in _BUSY
+        elif half := len(deliveries) // 2:
+            self._post(transport, deliveries[:half])
+            self._post(transport, deliveries[half:])
+        else:
+            deliveries[0].status = _TOO_LARGE
+            deliveries[0].error = {"type": "request_too_large", "reason": response.body}
+
+    def _receipt(self, delivery: _Delivery, request_key: str) -> dict:
+        is_rejected = delivery.error is not None
+        return {
+            "id": delivery.id,
+            "status": delivery.status,
+            "request_key": request_key,
+            **{name: delivery.tally[name] for name in ("attempts", "busy_answers", "dropped")},
+            "error": json.dumps(delivery.error) if is_rejected else None,
+            "command": delivery.lines.decode()[:-1] if is_rejected or self.keep_commands else None,
+        }
+
+
+def deliver(commands: DataFrame, sender: BulkSender, receipts: Journal) -> DataFrame:
+    """Send ``(id, command)`` rows, and return one receipt for each as stored in ``receipts``."""
+    if connections := sender.settings.max_connections:
+        commands = commands.repartition(connections, "id")
+    # Storing the receipts is the one action that sends; all else reads what was stored.
+    with receipts.publishing() as folder:
+        return store(commands.mapInArrow(sender, RECEIPT), folder)
 
 
 class SearchIndex:
@@ -127,6 +212,7 @@ class SearchIndex:
     ):
         self.dead_letters = KeyedTable(spark, f"{path}/dead_letters", _DEAD_LETTER, ["id"])
         self._journal = Journal(spark, f"{path}/deliveries")
+        self._receipts = Journal(spark, f"{path}/receipts")
         self._sender = sender
         self._mapping = mapping
 
@@ -138,8 +224,7 @@ class SearchIndex:
     def load(self, documents: DataFrame) -> DataFrame:
         """Create the index if it is missing and send all documents. Returns their receipts."""
         self._journal.publish({"loaded": False})
-        if not self._exists():
-            self._administer("PUT", json.dumps(self._mapping.definition()).encode())
+        self._create()
         receipts = self.upsert(documents)
         self._journal.publish({"loaded": True})
         return receipts
@@ -156,16 +241,19 @@ class SearchIndex:
         return self._deliver(self.dead_letters.read().select("id", "command"))
 
     def _deliver(self, commands: DataFrame) -> DataFrame:
-        if connections := self._sender.settings.max_connections:
-            commands = commands.repartition(connections, "id")
-        # Storing the receipts is the one action that sends; all else reads what was stored.
-        sending = commands.mapInArrow(self._sender, from_arrow_schema(_RECEIPT))
-        receipts = store(sending, f"{self._journal.path}/{self._journal.new_folder_name()}")
+        receipts = deliver(commands, self._sender, self._receipts)
         rejected = receipts.where("error IS NOT NULL").select(*self.dead_letters.schema.names)
         recovered = self.dead_letters.read(receipts.where("error IS NULL").select("id"))
         self.dead_letters.upsert(rejected, deleted=recovered)
         return receipts
 
+    def _create(self) -> None:
+        # Asking first would not do: a request whose answer was lost may have created the index.
+        definition = json.dumps(self._mapping.definition()).encode()
+        response = self._administer("PUT", definition, (HTTPStatus.OK, HTTPStatus.BAD_REQUEST))
+        if response.status != HTTPStatus.OK and not self._exists():
+            raise RequestRefused(f"The server refused the index definition: {response.body}")
+
     def _exists(self) -> bool:
         expected = (HTTPStatus.OK, HTTPStatus.NOT_FOUND)
         return self._administer("HEAD", expected=expected).status == HTTPStatus.OK
@@ -177,7 +265,7 @@ class SearchIndex:
         expected: tuple[int, ...] = (HTTPStatus.OK,),
     ) -> Response:
         path = quote(self._mapping.index, safe="")
-        with closing(self._sender.settings.connect()) as transport:
+        with self._sender.connect() as transport:
             return self._sender.call(transport, method, path, payload, expected)[0]
 
 

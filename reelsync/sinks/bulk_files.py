@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.functions.sql import quoted
@@ -12,18 +14,30 @@ from reelsync.sinks.journal import Journal
 _ACTION_START = '{"index":'
 _PAIR_BOUNDARY = "\n" + _ACTION_START
 
-_BODY = "to_json(struct(*), map('ignoreNullFields', 'false'))"
+logger = logging.getLogger(__name__)
 
 
 def as_json(documents: DataFrame) -> DataFrame:
-    """``(id, body)``, where the body is the whole document with its nulls written out."""
-    return documents.selectExpr("id", f"{_BODY} AS body")
+    """``(id, body)``, where the body is the whole document with its nulls written out.
+
+    JSON has no spelling for NaN or infinity, so such a number is written as null.
+    """
+    fields = ", ".join(
+        f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" if kind == "double" else name
+        for name, kind in documents.dtypes
+    )
+    body = f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
+    return documents.selectExpr("id", f"{body} AS body")
 
 
 def index_commands(documents: DataFrame, index: str) -> DataFrame:
     """``(id, command)``. Both lines are one value, so no file or request can part them."""
-    action = _action("index", index)
-    return documents.selectExpr("id", f"concat({action}, '\\n', {_BODY}) AS command")
+    return body_commands(as_json(documents), index)
+
+
+def body_commands(bodies: DataFrame, index: str) -> DataFrame:
+    """Like :func:`index_commands`, for ``(id, body)`` whose bodies are one line of JSON each."""
+    return bodies.selectExpr("id", f"concat({_action('index', index)}, '\\n', body) AS command")
 
 
 def delete_commands(ids: DataFrame, index: str) -> DataFrame:
@@ -37,17 +51,22 @@ def _action(operation: str, index: str) -> str:
 
 
 class BulkExport:
-    """A folder of bulk files. Each finished export takes the place of the one before."""
+    """A folder of bulk files. Each finished export takes the place of the one before.
+
+    If this process wrote that one, it is removed. One from an earlier run is named in a warning.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._journal = Journal(spark, path)
+        self._journal = Journal(spark, path, kept_versions=1)
 
     def write(self, documents: DataFrame, index: str, documents_per_file: int = 20_000) -> None:
         """Write files that are each small enough to be sent as one request."""
         commands = index_commands(documents, index).select("command")
         with self._journal.publishing() as folder:
             commands.write.option("maxRecordsPerFile", documents_per_file).text(folder)
+        if stale := self._journal.unused_folders():
+            logger.warning("Send only %s. These can be removed: %s", folder, ", ".join(stale))
 
     def folder(self) -> str:
         """Where the files of the current export lie."""

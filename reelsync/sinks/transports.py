@@ -1,17 +1,11 @@
-"""Connections to a search server: the real one over HTTP, and a stand-in for dry runs."""
+"""Connections to a search server."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
-from http import HTTPStatus
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
 
-# The longest value, in UTF-8 bytes, that a search server indexes as a keyword.
-MAX_KEYWORD_BYTES = 32_766
-
 
 class Response(NamedTuple):
     status: int
@@ -28,39 +22,19 @@ class Transport(Protocol):
         """Release the connection."""
 
 
-@dataclass(frozen=True)
-class EndpointSettings:
-    """``spark.reelsync.endpoint.*``. Without a ``url``, documents go to the stand-in.
-
-    Every running task holds one connection, unless ``max_connections`` allows fewer.
-    """
-
-    url: str | None = None
-    auth_token: str | None = field(default=None, repr=False)
-    timeout_seconds: float = 60.0
-    max_documents: int = 200
-    max_bytes: int = 10 * 2**20
-    max_connections: int = 0
-
-    def connect(self) -> Transport:
-        return HttpTransport(self) if self.url else StandInTransport()
-
-
 class HttpTransport:
     """A kept-alive HTTP connection that reopens itself after a failure."""
 
-    def __init__(self, settings: EndpointSettings):
-        address = urlsplit(settings.url)
+    def __init__(self, url: str, auth_token: str | None, timeout_seconds: float):
+        address = urlsplit(url)
         if address.scheme not in ("http", "https"):
             raise ValueError("The endpoint's url must start with http:// or https://")
         connection_type = HTTPSConnection if address.scheme == "https" else HTTPConnection
-        self._connection = connection_type(
-            address.hostname, address.port, timeout=settings.timeout_seconds
-        )
+        self._connection = connection_type(address.hostname, address.port, timeout=timeout_seconds)
         self._prefix = address.path.rstrip("/")
         self._headers = {"Content-Type": "application/json"}
-        if settings.auth_token:
-            self._headers["Authorization"] = settings.auth_token
+        if auth_token:
+            self._headers["Authorization"] = auth_token
 
     def request(self, method: str, path: str, payload: bytes | None = None) -> Response:
         try:
@@ -73,41 +47,3 @@ class HttpTransport:
 
     def close(self) -> None:
         self._connection.close()
-
-
-class StandInTransport:
-    """Answers like a server but keeps nothing, to rehearse a load without one.
-
-    It shows the two failures that a load must live with: each connection is lost once, and a
-    title too long to be indexed as a keyword is rejected.
-    """
-
-    def __init__(self) -> None:
-        self._was_lost = False
-
-    def request(self, method: str, path: str, payload: bytes | None = None) -> Response:
-        if path != "_bulk":
-            return Response(HTTPStatus.OK, "{}")
-        if not self._was_lost:
-            self._was_lost = True
-            raise ConnectionError("The stand-in dropped the connection")
-        if not payload.endswith(b"\n"):
-            return Response(HTTPStatus.BAD_REQUEST, "A bulk request must end in a newline")
-        lines = map(json.loads, payload.splitlines())
-        items = []
-        for action in lines:
-            ((operation, address),) = action.items()
-            verdict = self._verdict(next(lines)) if operation == "index" else {"status": 200}
-            items.append({operation: address | verdict})
-        has_errors = any("error" in outcome for item in items for outcome in item.values())
-        return Response(HTTPStatus.OK, json.dumps({"errors": has_errors, "items": items}))
-
-    def close(self) -> None:
-        self._was_lost = False
-
-    @staticmethod
-    def _verdict(document: dict) -> dict:
-        if len((document.get("title") or "").encode()) <= MAX_KEYWORD_BYTES:
-            return {"status": 201, "result": "created"}
-        reason = f"title.raw is longer than {MAX_KEYWORD_BYTES} bytes"
-        return {"status": 400, "error": {"type": "illegal_argument_exception", "reason": reason}}

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import cycle, islice
 from typing import Protocol
 
 from reelsync.catalog import Catalog
 from reelsync.operators.changes import Cursors, affected_catalog
+from reelsync.sources.database import is_outage
 from reelsync.workspace import Materialize
 
 
@@ -40,3 +42,20 @@ class TableSource:
 
     def is_transient(self, error: Exception) -> bool:
         return False
+
+
+class TroubledSource(TableSource):
+    """Tables that refuse their first connections as a database might, to rehearse an outage."""
+
+    def __init__(self, open_catalog: Callable[[], Catalog], refusals: int = 150):
+        reasons = islice(cycle(["Connection refused", "Sorry, too many clients already"]), refusals)
+
+        def connect() -> Catalog:
+            if reason := next(reasons, None):
+                raise OSError(reason)
+            return open_catalog()
+
+        super().__init__(connect)
+
+    def is_transient(self, error: Exception) -> bool:
+        return is_outage(error)

@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 
 from reelsync.session import build_session
+from reelsync.workspace import session_settings
 from tests.support import small_catalog
 from tests.support.data import Data
 from tests.support.odd_tables import odd_tables
-from tests.support.settings import AS_IF_LARGE, configured_with
+from tests.support.settings import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +31,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    with configured_with(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

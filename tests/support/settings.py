@@ -1,6 +1,4 @@
-"""Changing session settings for the length of a test."""
-
-from contextlib import contextmanager
+"""Session settings that tests share."""
 
 # With these settings tiny tables take the paths meant for huge ones: nothing is broadcast, hot
 # keys are sliced, and groups span several blocks. The zone shows up any use of local time.
@@ -10,18 +8,3 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
-
-
-@contextmanager
-def configured_with(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

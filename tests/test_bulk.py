@@ -1,7 +1,9 @@
 """Bulk files and bulk delivery. No test opens a connection: all servers here are made up."""
 
 import json
+import shutil
 from collections import defaultdict
+from contextlib import nullcontext
 from dataclasses import dataclass
 from pathlib import Path
 from unittest import mock
@@ -11,20 +13,22 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from reelsync import retry
+from reelsync.cli import main
 from reelsync.mapping import MOVIES
-from reelsync.plans import loading, stages
+from reelsync.plans import loading, stages, sync
 from reelsync.plans.documents import canonical_documents
 from reelsync.plans.documents_sql import FIRST_LOAD_DOCUMENTS
+from reelsync.plans.sync_sql import DOCUMENTS_OF_ALL_CHANGES
 from reelsync.retry import Backoff
 from reelsync.settings import configured
 from reelsync.sinks import transports
-from reelsync.sinks.bulk_endpoint import BulkSender, RequestRefused, SearchIndex
+from reelsync.sinks.bulk_endpoint import BulkSender, EndpointSettings, RequestRefused, SearchIndex
 from reelsync.sinks.bulk_files import BulkExport
 from reelsync.sinks.targets import search_index
-from reelsync.sinks.transports import EndpointSettings, Response
+from reelsync.sinks.transports import Response
+from reelsync.workspace import session_settings
 from tests.support.compare import assert_same_rows, by_key, records
-from tests.support.settings import configured_with
-from tests.support.small_catalog import TABLES
+from tests.support.small_catalog import NEW, TABLES
 
 ACCEPTED = Response(200, '{"items": [{"index": {"status": 201}}]}')
 
@@ -50,15 +54,19 @@ def sleeps(monkeypatch):
 
 
 def parse(body):
-    """JSON has no NaN, so such a rating travels as a string."""
-    document = json.loads(body, parse_constant=pytest.fail)
-    return document | {"rating": document["rating"] and float(document["rating"])}
+    return json.loads(body, parse_constant=pytest.fail)
+
+
+def as_sent(documents):
+    """JSON has no NaN or infinity, so such a rating travels as null."""
+    return f"SELECT * REPLACE (if(isfinite(rating), rating, NULL) AS rating) FROM ({documents})"
 
 
 def test_exported_pairs_parse_back_to_the_documents(spark, data):
-    with configured_with(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         pairs = loading.bulk_export(spark, data.path).collect()
-    assert_same_rows([parse(pair.body_line) for pair in pairs], data.sql(FIRST_LOAD_DOCUMENTS))
+    expected = data.sql(as_sent(FIRST_LOAD_DOCUMENTS))
+    assert_same_rows([parse(pair.body_line) for pair in pairs], expected)
     for pair in pairs:
         body = parse(pair.body_line)
         assert list(body) == MOVIES.names and "\r" not in pair.body_line
@@ -71,6 +79,16 @@ def test_a_new_export_replaces_the_old_one(spark, small, work_dir):
     loading.bulk_export(spark, small.path, work_dir)
     small.write("film_work", TABLES["film_work"][:2])
     assert by_key(loading.bulk_export(spark, small.path, work_dir)).keys() == {"f1", "f2"}
+    assert sum(file.read_text().count("\n") for file in Path(work_dir).rglob("part-*")) == 4
+
+
+def test_an_export_of_another_run_is_only_reported(spark, small, tmp_path, caplog, capsys):
+    loading.bulk_export(spark, small.path, f"{tmp_path}/first")
+    (inherited,) = shutil.copytree(tmp_path / "first", tmp_path / "second").glob("export/data-*")
+    loading.bulk_export(spark, small.path, f"{tmp_path}/second")
+    assert inherited.exists() and str(inherited) in caplog.text
+    main(["unused", f"{tmp_path}/second/export"])
+    assert capsys.readouterr().out == f"{inherited}\n"
 
 
 def test_every_file_holds_whole_pairs_and_ends_in_a_newline(spark, small, work_dir):
@@ -82,7 +100,7 @@ def test_every_file_holds_whole_pairs_and_ends_in_a_newline(spark, small, work_d
 
 
 def test_serialised_stages_hold_the_documents(spark, odd):
-    expected = odd.sql(FIRST_LOAD_DOCUMENTS)
+    expected = odd.sql(as_sent(FIRST_LOAD_DOCUMENTS))
     bodies = [row.body for row in stages.documents_to_json(spark, odd.path).collect()]
     commands = [row.command.split("\n") for row in stages.bulk_ndjson(spark, odd.path).collect()]
     assert_same_rows(map(parse, bodies), expected)
@@ -112,7 +130,7 @@ def test_request_size_and_connections_are_configurable(spark, odd):
         "spark.reelsync.endpoint.max_documents": "2",
         "spark.reelsync.endpoint.max_connections": "3",
     }
-    with configured_with(spark, limits):
+    with session_settings(spark, limits):
         requests = loading.bulk_sink(spark, odd.path).collect()
     sizes = [request.documents for request in requests]
     assert (max(sizes), sum(sizes)) == (2, odd.sql(FIRST_LOAD_DOCUMENTS).num_rows)
@@ -134,14 +152,24 @@ def test_a_dead_letter_stays_until_its_document_is_accepted_or_deleted(spark, sm
 
 
 def test_a_missing_index_is_created_with_the_mapping(spark, work_dir):
-    transport = mock.Mock(**{"request.side_effect": [Response(404, ""), Response(200, "{}")]})
-    index = SearchIndex(spark, work_dir, BulkSender(mock.Mock(connect=lambda: transport)))
+    transport = mock.Mock(**{"request.side_effect": [Response(200, "{}")]})
+    index = SearchIndex(spark, work_dir, BulkSender(mock.Mock(connect=lambda _: transport)))
     with mock.patch.object(index, "upsert"):
         index.load(mock.sentinel.documents)
     method, path, payload = transport.request.call_args.args
     assert (method, path, json.loads(payload)) == ("PUT", "movies", MOVIES.definition())
 
 
+@pytest.mark.parametrize("exists", [True, False])
+def test_a_refused_creation_is_an_error_unless_the_index_exists(spark, work_dir, sleeps, exists):
+    answers = [ConnectionError(), Response(400, "no"), Response(200 if exists else 404, "")]
+    transport = mock.Mock(**{"request.side_effect": answers})
+    index = SearchIndex(spark, work_dir, BulkSender(mock.Mock(connect=lambda _: transport)))
+    outcome = nullcontext() if exists else pytest.raises(RequestRefused)
+    with mock.patch.object(index, "upsert"), outcome:
+        index.load(mock.sentinel.documents)
+
+
 @given(st.lists(st.integers(1, 30)))
 def test_requests_keep_every_command_and_both_limits(sizes):
     commands = [(str(number), b"x" * size) for number, size in enumerate(sizes)]
@@ -159,7 +187,55 @@ def test_delays_double_from_a_tenth_of_a_second_up_to_ten(sleeps):
     assert sleeps == pytest.approx([0.1, 0.2, 0.4, 0.8, 1.6, 3.2, 6.4, 10, 10])
 
 
-def test_retries_end(sleeps):
+def test_by_default_no_outage_is_too_long(sleeps):
+    transport = Scripted([ConnectionError()] * 5000 + [ACCEPTED])
+    (receipt,) = BulkSender(EndpointSettings()).send(transport, [("f1", b"{}\n{}\n")], "request")
+    assert (receipt["status"], receipt["dropped"]) == (201, 5000)
+
+
+def test_only_busy_items_are_resent_and_a_refused_request_is_halved(sleeps):
+    def items(*statuses):
+        return Response(200, json.dumps({"items": [{"index": {"status": s}} for s in statuses]}))
+
+    too_large = Response(413, "too large")
+    answers = [too_large, too_large, items(201, 429), items(429), items(201)]
+    transport = mock.Mock(**{"request.side_effect": answers})
+    commands = [(name, f"{name}\n".encode()) for name in "abc"]
+    receipts = BulkSender(EndpointSettings()).send(transport, commands, "request")
+    payloads = [call.args[2].replace(b"\n", b"") for call in transport.request.call_args_list]
+    assert payloads == [b"abc", b"a", b"bc", b"c", b"c"] and sleeps == [0.1, 0.2]
+    outcomes = [(r["status"], r["busy_answers"], r["command"]) for r in receipts]
+    assert outcomes == [(413, 0, "a"), (201, 0, None), (201, 2, None)]
+
+
+def test_a_poll_gets_through_every_kind_of_trouble(spark, data, work_dir):
+    receipts = sync.sync_through_outages(spark, data.path, work_dir)
+    documents = as_sent(DOCUMENTS_OF_ALL_CHANGES)
+    outcomes = data.sql(
+        "SELECT id, if(len(actors) > 100, 413, 201) AS status,"
+        f" if(status = 201 AND id LIKE '%0', 2, 0) FROM ({documents})"
+    )
+    assert_same_rows(receipts.select("id", "status", "busy_answers"), outcomes)
+    assert_same_rows([parse(row.body) for row in receipts.collect()], data.sql(documents))
+    assert max(row.dropped for row in receipts.collect()) >= 150
+    again = sync.sync_through_outages(spark, data.path, work_dir)
+    assert again.isEmpty() and again.dtypes == receipts.dtypes
+
+
+def test_cursors_wait_for_every_answer_and_an_oversized_document_is_kept(spark, small, work_dir):
+    small.write("person", [(f"p{n}", "Extra", NEW) for n in range(101)])
+    small.write("person_film_work", [("f3", f"p{n}", "actor") for n in range(101)])
+    with mock.patch.object(sync.TroubledServer, "lost_connections", 999):
+        impatient = session_settings(spark, {"spark.reelsync.retry.max_attempts": "200"})
+        with impatient, pytest.raises(Exception, match="dropped the connection"):
+            sync.sync_through_outages(spark, small.path, work_dir)
+    receipts = sync.sync_through_outages(spark, small.path, work_dir)
+    assert by_key(receipts).keys() == {"f1", "f2", "f3", "f5"}
+    letters = search_index(spark, work_dir).dead_letters.read()
+    assert_same_rows(letters.select("id", "status"), [("f3", 413)])
+
+
+def test_retries_can_be_limited(sleeps):
     sender = BulkSender(EndpointSettings(), Backoff(max_attempts=3))
     with pytest.raises(ConnectionError):
         sender.call(Scripted([ConnectionError()] * 3), "POST", "_bulk")
@@ -179,7 +255,7 @@ def test_a_configured_url_replaces_the_stand_in(spark):
         "spark.reelsync.endpoint.auth_token": "ApiKey made-up",
     }
     https = mock.Mock()
-    with configured_with(spark, settings), mock.patch.object(transports, "HTTPSConnection", https):
+    with session_settings(spark, settings), mock.patch.object(transports, "HTTPSConnection", https):
         transport = configured(spark, "endpoint", EndpointSettings).connect()
     assert https.call_args.args == ("search.invalid", 9243)
 

@@ -12,11 +12,10 @@ from reelsync.operators.skew import HotKeys, fan_out_join, skew_join
 from reelsync.plans import documents, indexing, loading, polling, search
 from reelsync.streaming.changes import stream_edit_bursts
 from reelsync.streaming.changes_sql import EDIT_BURSTS
-from reelsync.workspace import Scratch, materialize, shared_folder
+from reelsync.workspace import Scratch, materialize, session_settings, shared_folder
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.data import at
 from tests.support.plans import physical_plan
-from tests.support.settings import configured_with
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -42,14 +41,14 @@ def test_a_skew_join_equals_the_plain_join(spark, skewed, how):
 
 def test_hot_keys_are_spread_even_if_null_or_exact_copies(spark, skewed):
     other = spark.range(1000).selectExpr("id AS key", "id AS partner")
-    with configured_with(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_share(skewed.join(other, "key", "left")) > 0.33
         assert largest_share(skew_join(skewed, other, "key", "left")) < 0.12
 
 
 def test_a_key_that_is_hot_on_both_sides_is_spread(spark, skewed):
     other = spark.range(90).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS partner")
-    with configured_with(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = fan_out_join(skewed, other, HotKeys.of(skewed, "key"), HotKeys.of(other, "key"))
         assert largest_share(joined) < 0.25
     assert_same_rows(joined, skewed.join(other, "key"))
