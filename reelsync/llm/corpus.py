@@ -17,6 +17,8 @@ KEY = ("doc_id", "text_crc32")
 # Where ids are compared, a null id stands for this one and so comes after all others.
 _LAST_ID = 2**63 - 1
 
+_MOST_FILTER_WORDS, _KEYS_PER_WORD = 2**20, 4
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``embeddings`` with all its columns."""
@@ -46,6 +48,23 @@ def join_results(docs: DataFrame, results: DataFrame, how: str = "left") -> Data
     return left.join(right, "key", how)
 
 
+def sift(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part a corpus, where it lies, into rows whose ``KEY`` may be in ``keys`` and all others.
+
+    Only the first part then needs a join, which would otherwise shuffle every text. The test is a
+    Bloom filter of at most ``_MOST_FILTER_WORDS`` words; with too many keys it just passes more.
+    """
+    words = min(_MOST_FILTER_WORDS, keys.count() // _KEYS_PER_WORD + 1)
+    word = F.pmod(F.xxhash64(*KEY), words).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, {', '.join(KEY)}))" for n in range(4)))
+    bloom = keys.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    packed = docs.select(*key_columns(), F.struct("*").alias("doc")).withColumn("word", word)
+    probed = packed.join(F.broadcast(bloom), "word", "left")
+    passes = F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select("doc.*"), probed.where(~passes).select("doc.*")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of a corpus, unchanged, whose ``KEY`` is not in ``unwanted``."""
-    return join_results(docs, unwanted.select(*KEY), "left_anti").select("doc.*")
+    suspects, others = sift(docs, unwanted)
+    return others.union(join_results(suspects, unwanted.select(*KEY), "left_anti").select("doc.*"))

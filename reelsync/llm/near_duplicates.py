@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.buckets import slices
-from reelsync.llm.corpus import KEY, join_results, key_columns, ordered_key
+from reelsync.llm.corpus import KEY, join_results, key_columns, ordered_key, sift
 from reelsync.llm.linking import linked_classes
 from reelsync.llm.texts import GOLDEN, mixed, ranges, run_offsets, run_starts
 from reelsync.workspace import Materialize, Scratch, materialize, releasing_shuffles
@@ -82,22 +82,31 @@ def near_duplicate_classes(docs: DataFrame, join: MinHashJoin = MinHashJoin()) -
     spark = docs.sparkSession
     with Scratch(spark, "zstd") as scratch, releasing_shuffles(spark):
         keep = scratch.materialize
-        signed = keep(_signed(docs, join))
-        sets = keep(_distinct_sets(signed))
+        # Signatures are the bulk of what is stored, so each copy goes as soon as it has served.
+        with Scratch(spark, "zstd") as of_sets:
+            with Scratch(spark, "zstd") as of_rows:
+                signed_rows = of_rows.materialize(_signed(docs, join))
+                signed_sets = of_sets.materialize(_distinct_sets(signed_rows))
+                rows = keep(signed_rows.drop("signature", "sketch"))
+            sets = keep(signed_sets.drop("signature"))
+            postings = keep(_prefix_postings(signed_sets, join, of_sets.materialize))
         candidates = linked_classes(
-            keep(_prefix_postings(sets, join, keep)),
+            postings,
             sets.selectExpr("node", "sketch AS payload"),
             partial(_collision_test, join.min_collisions),
             keep,
         )
         labels = _confirmed(candidates.join(sets, "node"), docs, join, keep)
-        return materialize(_per_document(signed, sets, labels, keep))
+        return materialize(_per_document(rows, sets, labels, keep))
 
 
 def drop_near_duplicates(docs: DataFrame, join: MinHashJoin = MinHashJoin()) -> DataFrame:
     """One row, unchanged, for each document that ``near_duplicate_classes`` keeps."""
-    unwanted = near_duplicate_classes(docs, join).where("NOT kept").select(*KEY)
-    return join_results(docs, unwanted, "left_anti").dropDuplicates(["key"]).select("doc.*")
+    classes = near_duplicate_classes(docs, join)
+    surplus = materialize(classes.groupBy(*KEY, "kept").count().where("count > 1 OR NOT kept"))
+    suspects, others = sift(docs, surplus)
+    remaining = join_results(suspects, surplus.where("NOT kept"), "left_anti")
+    return others.union(remaining.dropDuplicates(["key"]).select("doc.*"))
 
 
 def _signed(docs: DataFrame, join: MinHashJoin) -> DataFrame:
@@ -133,9 +142,9 @@ def _prefix_postings(sets: DataFrame, join: MinHashJoin, keep: Materialize) -> D
 def _confirmed(
     candidates: DataFrame, docs: DataFrame, join: MinHashJoin, keep: Materialize
 ) -> DataFrame:
-    fetched = join_results(
-        docs.select("doc_id", "text"), keep(candidates.select(*KEY, "node", "label")), "inner"
-    )
+    wanted = keep(candidates.select(*KEY, "node", "label"))
+    texts, _ = sift(docs.select("doc_id", "text"), wanted)
+    fetched = join_results(texts, wanted, "inner")
     # Repeated words take memory too, so the load follows the length and not the size of the set.
     most_shingles = F.octet_length("doc.text") / 4
     load = F.greatest(most_shingles / join.chunk_shingles, F.lit(1 / join.chunk_sets))
@@ -152,7 +161,7 @@ def _confirmed(
 
 
 def _per_document(
-    signed: DataFrame, sets: DataFrame, labels: DataFrame, keep: Materialize
+    rows: DataFrame, sets: DataFrame, labels: DataFrame, keep: Materialize
 ) -> DataFrame:
     labelled = sets.join(labels, "node", "left").select(
         "digest", *KEY, F.coalesce("label", "node").alias("label")
@@ -161,7 +170,7 @@ def _per_document(
     firsts = labelled.groupBy("label").agg(F.min_by(F.struct(*KEY), ordered_key()).alias("first"))
     first_of_set = labelled.join(keep(firsts), "label").select("digest", "first")
     first = F.coalesce("first", F.struct(*KEY))
-    return signed.join(first_of_set, "digest", "left").select(
+    return rows.join(first_of_set, "digest", "left").select(
         *KEY,
         "n_shingles",
         first["doc_id"].alias("component_id"),
