@@ -28,7 +28,7 @@ def map_buckets(
 
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the ``sizes`` of a slice's rows, but for its last, stay below ``limit``."""
+    """Cut a batch into slices whose rows' ``sizes``, but for the last, sum to under ``limit``."""
     starts = run_starts((np.cumsum(sizes) - sizes) // limit)
     return map(batch.slice, starts, np.diff(starts, append=len(batch)))
 

@@ -31,7 +31,7 @@ def key_columns() -> list[Column]:
 
 
 def ordered_key() -> Column:
-    """The ``KEY`` columns as a struct ``(id, version)`` without nulls, to tell which comes first."""
+    """The ``KEY`` columns as a struct ``(id, version)`` without nulls, by which to order."""
     return F.struct(
         F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"),
         F.coalesce("text_crc32", F.lit(-1)).alias("version"),

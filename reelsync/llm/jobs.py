@@ -13,7 +13,7 @@ from reelsync.llm.mixing import Recipe, mix_sources
 from reelsync.llm.near_duplicates import MinHashJoin, near_duplicate_classes
 from reelsync.llm.nearest import build_graph
 from reelsync.llm.repeats import remove_repeats
-from reelsync.llm.secrets import DETECTORS, find_secrets
+from reelsync.llm.secret_scan import DETECTORS, find_secrets
 from reelsync.llm.sharding import write_shards
 from reelsync.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
 from reelsync.workspace import work_folder

@@ -77,7 +77,7 @@ class CharacterModels:
         """For each language and each row of code points, the probability of its last one."""
         if not grams.shape[1]:
             return np.full((len(self.languages), len(grams)), 1 / _ALPHABET)
-        hashes, first, inverse = np.unique(row_hashes(grams), return_index=True, return_inverse=True)
+        hashes, first, inverse, _ = np.unique_all(row_hashes(grams))
         contexts = row_hashes(grams[first, :-1])
         result = self.probabilities(grams[first, 1:])
         for own, weights, spent in zip(result, self.weights, self.spent):
@@ -262,20 +262,20 @@ def _calibrate(
             truth = pc.index_in(batch["lang"], pa.array(models.languages)).to_numpy()
             own = entropies[np.arange(len(batch)), truth]
             log_odds = (own[:, None] - entropies) * sizes[:, None] * log(2)
-            losses = {f"loss_{t}": np.logaddexp.reduce(log_odds / t, axis=1) for t in _TEMPERATURES}
-            yield pa.record_batch({"lang": batch["lang"], "size": sizes, "bits": own, **losses})
+            loss = {f"loss_{t}": np.logaddexp.reduce(log_odds / t, axis=1) for t in _TEMPERATURES}
+            yield pa.record_batch({"lang": batch["lang"], "size": sizes, "bits": own, **loss})
 
-    loss_columns = [f"loss_{temperature}" for temperature in _TEMPERATURES]
-    schema = ", ".join(["lang string, size long", *(f"{c} double" for c in ["bits", *loss_columns])])
+    losses = [f"loss_{temperature}" for temperature in _TEMPERATURES]
+    schema = ", ".join(["lang string, size long, bits double", *(f"{c} double" for c in losses)])
     known = unseen.where(F.col("lang").isin(models.languages))
     measured = keep(known.mapInArrow(measure, schema)).where("size > 0")
     by_language = measured.groupBy("lang").agg(
-        F.percentile_approx("bits", 0.5), F.array(*map(F.sum, loss_columns)), F.count("*")
+        F.percentile_approx("bits", 0.5), F.array(*map(F.sum, losses)), F.count("*")
     )
     if not (summary := by_language.collect()):
         return Calibration()
-    languages, medians, losses, counts = map(list, zip(*summary))
-    temperature = _TEMPERATURES[np.sum(losses, axis=0).argmin()]
+    languages, medians, loss_sums, counts = map(list, zip(*summary))
+    temperature = _TEMPERATURES[np.sum(loss_sums, axis=0).argmin()]
     # The conformal quantile. Too few texts cannot vouch for the rate, and then none is rejected.
     level = (1 - false_rejections) * (sum(counts) + 1) / sum(counts)
     if level > 1:

@@ -132,7 +132,7 @@ SENTENCES = {
 
 _BSD = "bsd_grant bsd_source bsd_binary"
 _DISCLAIMER = "no_warranty? no_liability?"
-_NOTICE_ENDINGS = "apache_copy? apache_as_is? apache_see? gnu_as_is? gnu_see? gnu_copy?"
+_ENDINGS = "apache_copy? apache_as_is? apache_see? gnu_as_is? gnu_see? gnu_copy?"
 
 # Rules are tried in this order, and each takes its sentences away from the later ones.
 RULES = (
@@ -144,7 +144,7 @@ RULES = (
     Rule("ISC", PERMISSIVE, f"isc_grant {_DISCLAIMER}"),
     Rule("Zlib", PERMISSIVE, f"{_DISCLAIMER} zlib_grant zlib_origin zlib_altered"),
     Rule("Unlicense", PERMISSIVE, "unencumbered"),
-    *(Rule(name, family, f"under_{name} {_NOTICE_ENDINGS}") for name, (family, _) in _NAMES.items()),
+    *(Rule(name, family, f"under_{name} {_ENDINGS}") for name, (family, _) in _NAMES.items()),
     Rule("LicenseRef-Public-Domain", PERMISSIVE, "public_domain"),
     Rule("LicenseRef-No-Copying", RESERVED, "no_copying"),
     Rule("LicenseRef-All-Rights-Reserved", RESERVED, "rights_reserved !bsd_grant !mit_grant"),

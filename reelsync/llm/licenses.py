@@ -83,7 +83,7 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _licensing(ids: Column, rules: Sequence[Rule]) -> Column:
-    """Write the sequence as ``<id><id>``, and let each rule rewrite its matches to ``[licence]``."""
+    """Write the sequence as ``<id><id>``; each rule rewrites its matches to ``[licence]``."""
     sequence = F.array_join(F.transform(ids, lambda name: F.format_string("<%s>", name)), "")
     rewritten = sequence
     for rule in rules:

@@ -45,11 +45,13 @@ def linked_classes(
 
     def components(tiled: DataFrame) -> DataFrame:
         rows = tiled.join(payloads, "node").selectExpr("label", "payload", "inline(tiles)")
-        forests = map_buckets(rows, "tile", partial(_spanning_forest, comparer), "src long, dst long")
-        return connected_components(keep(forests.distinct()), keep)
+        links = map_buckets(rows, "tile", partial(_spanning_forest, comparer), "src long, dst long")
+        return connected_components(keep(links.distinct()), keep)
 
     sizes = members.groupBy("group").agg(
-        F.expr("count(*) AS size"), F.expr("ceil(sum(load)) AS chunks"), F.expr("min(node) AS first")
+        F.expr("count(*) AS size"),
+        F.expr("ceil(sum(load)) AS chunks"),
+        F.expr("min(node) AS first"),
     )
     groups, measured = materialize_measured(
         sizes.where("size > 1"), F.expr("count_if(chunks > 1) AS large"), keep=keep
@@ -69,11 +71,11 @@ def linked_classes(
 
 def _anchored_tiles(members: DataFrame) -> DataFrame:
     draw = f"pmod(xxhash64(group, node), chunks * {_ANCHOR_RARITY})"
-    visited = (
-        f"if(node = first OR {draw} = 0, sequence(0, chunks - 1), array({draw} div {_ANCHOR_RARITY}))"
-    )
+    is_anchor = f"node = first OR {draw} = 0"
+    visited = f"if({is_anchor}, sequence(0, chunks - 1), array({draw} div {_ANCHOR_RARITY}))"
     tile = f"named_struct('tile', xxhash64(group, chunk), 'side', {_ANY_SIDE})"
-    return members.selectExpr("node", "node AS label", f"transform({visited}, chunk -> {tile}) tiles")
+    tiles = f"transform({visited}, chunk -> {tile}) AS tiles"
+    return members.selectExpr("node", "node AS label", tiles)
 
 
 def _split_groups(members: DataFrame) -> DataFrame:

@@ -166,10 +166,8 @@ def _divided(nodes: DataFrame, path: tuple[str, ...], recipe: Recipe) -> DataFra
 
 def _epoch_plan(sizes: DataFrame, recipe: Recipe, keep: Materialize) -> DataFrame:
     """For each leaf, its ``whole_epochs`` and the last draw, ``cut``, that the next one takes."""
-    budgets = _budgets(sizes, recipe, keep)
-    plan = keep(
-        budgets.selectExpr(*LEVELS, "budget div supply AS whole_epochs", "budget % supply AS wanted")
-    )
+    in_epochs = ("budget div supply AS whole_epochs", "budget % supply AS wanted")
+    plan = keep(_budgets(sizes, recipe, keep).selectExpr(*LEVELS, *in_epochs))
     cuts, still_open = plan.where("wanted > 0"), F.lit(True)
     for shift in _NARROWING_SHIFTS:
         prefix = F.shiftright(_draw(recipe), shift)

@@ -218,7 +218,8 @@ def _signatures(texts: pa.Array, join: MinHashJoin) -> dict[str, pa.Array]:
     coordinates = np.arange(join.coordinates, dtype=np.uint64)
     permutations = mixed((coordinates + 1) * GOLDEN) | 1
     minima = np.zeros((len(texts), join.coordinates), np.uint64)
-    minima[has_words] = np.transpose([np.minimum.reduceat(hashes * p, starts) for p in permutations])
+    for column, permutation in zip(minima.T, permutations):
+        column[has_words] = np.minimum.reduceat(hashes * permutation, starts)
     digests = np.zeros((len(texts), 2), np.uint64)
     digests[has_words] = np.add.reduceat([hashes, mixed(hashes)], starts, axis=1).T
     keys = (coordinates << _VALUE_BITS | minima % 2**_VALUE_BITS).astype(np.int64)

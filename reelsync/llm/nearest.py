@@ -14,6 +14,7 @@ incoming links, so neither makes a hot key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelsync.llm.texts import run_offsets, run_starts
 from reelsync.operators.ordering import OrderedRows, top_k
@@ -37,6 +39,8 @@ _BLOCK_VALUES, _STEP_VALUES = 2**24, 2**18
 # Among the neighbours of one vector, each is introduced to this many of the others.
 _INTRODUCTIONS = 2
 
+_MEASURED = pa.schema({"query": pa.int64(), "node": pa.int64(), "distance": pa.float64()})
+
 
 @dataclass(frozen=True)
 class NeighbourGraph:
@@ -78,27 +82,26 @@ class NeighbourGraph:
         # Queries travel in as many lanes as it takes to bound those that visit one block.
         visitors = queries.count() * min(1, 2 * self.degree * beam / blocks)
         lanes = max(1, ceil(visitors * (self.dimension + beam) / _BLOCK_VALUES))
-        points = self.points.selectExpr(
-            f"explode(sequence(0L, {lanes - 1})) AS lane", f"node % {blocks} AS block", "*"
-        )
-        best = queries.selectExpr("query", "0L AS node", "0D AS distance", "true AS tried").limit(0)
-        entries = _random_nodes("query", self.degree, self.nodes)
-        visits, untried = queries.selectExpr("query", f"explode({entries}) AS node"), self.nodes
+        lane = F.pmod(F.xxhash64("query"), lanes).alias("lane")
+        block = (F.col("node") % blocks).alias("block")
+        every_lane = F.expr(f"explode(sequence(0L, {lanes - 1})) AS lane")
+        points = self.points.select(every_lane, block, "node", "embedding")
 
-        def measure(requests: pa.Table, block: pa.Table) -> pa.Table:
-            return _measure(requests, block, beam)
+        def measure(requests: pa.Table, vectors: pa.Table) -> pa.Table:
+            return _measure(requests, vectors, beam)
 
-        while untried:
-            routed = visits.repartition("query").groupBy(
-                "query", F.expr(f"pmod(xxhash64(query), {lanes}) lane"), F.expr(f"node % {blocks} block")
-            )
+        entries = _random_nodes("query", self.degree, self.nodes)
+        best, visits = None, queries.selectExpr("query", f"explode({entries}) AS node")
+        while True:
+            routed = visits.repartition("query").groupBy("query", lane, block)
             requests = routed.agg(F.collect_set("node").alias("nodes")).join(queries, "query")
             met = requests.groupBy("lane", "block").cogroup(points.groupBy("lane", "block"))
-            found = met.applyInArrow(measure, "query long, node long, distance double")
+            found = met.applyInArrow(measure, from_arrow_schema(_MEASURED))
             best, untried = _improved(best, found, beam, keep)
+            if not untried:
+                return best.drop("tried")
             frontier = best.where("NOT tried").join(self.links, "node")
             visits = frontier.selectExpr("query", "explode(links) AS node")
-        return best.select("query", "node", "distance")
 
 
 def build_graph(
@@ -124,14 +127,15 @@ def build_graph(
         nodes = points.count()
         blocks = _blocks(vectors, nodes * dimension * (2 * degree + 1))
         links = points.selectExpr("node", f"{_random_nodes('node', 2 * degree, nodes)} AS links")
-        edges = points.selectExpr("node", "node AS other", "0D AS distance", "true AS tried").limit(0)
+        edges = None
         for _ in range(max_rounds if nodes > 1 else 0):
             proposals = _neighbours_of_neighbours(links, points, blocks, degree)
             edges, changed = _improved(edges, proposals, degree, keep)
             links = keep(_both_ways(edges, degree))
             if changed <= (1 - settled) * nodes * min(degree, nodes - 1):
                 break
-        return NeighbourGraph(points, materialize(copies), materialize(links), nodes, dimension, degree)
+        copies, links = materialize(copies), materialize(links)
+    return NeighbourGraph(points, copies, links, nodes, dimension, degree)
 
 
 def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, probes: int = 200) -> float:
@@ -143,15 +147,20 @@ def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, probes:
     k = found.agg(F.max("rank")).first()[0]
     if k is None:
         return 1.0
-    drawn = _usable(queries, graph.dimension).distinct().orderBy(F.xxhash64("vec_id")).limit(probes)
-    asked = F.lit(drawn.toDF("query_id", "asked").toPandas().to_json(orient="records", double_precision=15))
-    element = drawn.schema["embedding"].dataType.simpleString()
-    vectors = graph.copies.join(graph.points.selectExpr("vec_id AS first_id", "embedding"), "first_id")
-    pairs = vectors.select("*", F.inline(F.from_json(asked, f"array<struct<query_id:long,asked:{element}>>")))
-    squares = "zip_with(asked, embedding, (a, b) -> pow(double(a) - b, 2))"
-    measured = pairs.where("query_id != vec_id").selectExpr(
-        "query_id", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    )
+    usable = _usable(queries, graph.dimension).distinct()
+    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(probes).toArrow()
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, matrix = batch["vec_id"].to_numpy(), _matrix(pa.table(batch))
+            for query_id, asked in zip(drawn["vec_id"].to_pylist(), _matrix(drawn)):
+                nearest = np.sort(_distances(matrix[ids != query_id], asked))[:k]
+                owner = np.full(len(nearest), query_id)
+                yield pa.record_batch({"query_id": owner, "distance": nearest})
+
+    firsts = graph.points.selectExpr("vec_id AS first_id", "embedding")
+    vectors = graph.copies.join(firsts, "first_id")
+    measured = vectors.mapInArrow(compare, "query_id long, distance double")
     true = top_k(measured, ["query_id"], "distance", k).groupBy("query_id")
     limits = materialize(true.agg(F.expr("max(distance) AS limit"), F.expr("count(*) AS wanted")))
     hits = found.join(limits, "query_id").where("distance <= limit * (1 + 1e-12)").count()
@@ -187,18 +196,18 @@ def _random_nodes(seed: str, count: int, nodes: int) -> str:
 
 
 def _improved(
-    best: DataFrame, found: DataFrame, size: int, keep: Materialize
+    best: DataFrame | None, found: DataFrame, size: int, keep: Materialize
 ) -> tuple[DataFrame, int]:
-    """Merge finds into each owner's ``size`` nearest, and count the newcomers, not yet ``tried``."""
+    """Merge finds into each owner's ``size`` nearest. Newcomers, not yet ``tried``, are counted."""
     owner, other, _ = found.columns
-    both = best.selectExpr(owner, other, "distance", "true AS tried").union(
-        found.selectExpr("*", "false")
-    )
-    pairs = both.repartition(owner).groupBy(owner, other)
+    known = found.withColumn("tried", F.lit(False))
+    if best is not None:
+        known = known.union(best.withColumn("tried", F.lit(True)))
+    pairs = known.repartition(owner).groupBy(owner, other)
     merged = pairs.agg(F.expr("min(distance) AS distance"), F.expr("max(tried) AS tried"))
     nearest = top_k(merged, [owner], f"distance, {other}", size).drop("rank")
-    stored, measured = materialize_measured(nearest, F.expr("count_if(NOT tried) AS new"), keep=keep)
-    return stored, measured["new"]
+    stored, counts = materialize_measured(nearest, F.expr("count_if(NOT tried) AS new"), keep=keep)
+    return stored, counts["new"]
 
 
 def _both_ways(edges: DataFrame, degree: int) -> DataFrame:
@@ -255,14 +264,14 @@ def _introduce(circles: pa.ListArray, vectors: pa.Table, degree: int) -> pa.Tabl
     ones, others, squares = map(np.concatenate, zip(*pairs))
     once = np.unique(ones << 32 | others, return_index=True)[1]
     kept = once[_smallest(ones[once], squares[once], degree)]
-    distances = np.sqrt(squares[kept].clip(min=0))
-    return pa.table({"node": nodes[ones[kept]], "other": nodes[others[kept]], "distance": distances})
+    columns = [nodes[ones[kept]], nodes[others[kept]], np.sqrt(squares[kept].clip(min=0))]
+    return pa.table(columns, ["node", "other", "distance"])
 
 
 def _measure(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
     """The distances from each query to the nodes that it asks for; the ``beam`` smallest."""
     if not len(requests):
-        return pa.schema({"query": pa.int64(), "node": pa.int64(), "distance": "double"}).empty_table()
+        return _MEASURED.empty_table()
     (nodes, matrix), asked = _by_node(block), _matrix(requests)
     wanted = requests["nodes"].combine_chunks()
     askers = wanted.value_parent_indices().to_numpy()
@@ -270,13 +279,16 @@ def _measure(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
     distances, step = np.empty(len(targets)), max(1, _STEP_VALUES // matrix.shape[1])
     for start in range(0, len(targets), step):
         part = slice(start, start + step)
-        differences = matrix[targets[part]].astype(np.float64) - asked[askers[part]]
-        distances[part] = np.sqrt(np.square(differences).sum(axis=1))
+        distances[part] = _distances(matrix[targets[part]], asked[askers[part]])
     kept = _smallest(askers, distances, beam)
     queries = requests["query"].take(askers[kept])
     return pa.table({"query": queries, "node": nodes[targets[kept]], "distance": distances[kept]})
 
 
+def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(ones.astype(np.float64) - others).sum(axis=1))
+
+
 def _smallest(owners: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The indexes of each owner's ``count`` smallest values, and of any that tie with them."""
     order = np.lexsort((values, owners))

@@ -106,7 +106,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0) -> Da
     spark = docs.sparkSession
     with Scratch(spark, "zstd") as scratch, releasing_shuffles(spark):
         assigned = assign_shards(docs, shards, seed, scratch.materialize)
-        in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        place = ("shard", "slot")
+        in_order = assigned.repartitionByRange(*place).sortWithinPartitions(*place)
         in_order.write.parquet(folder, partitionBy="shard", compression="zstd")
     return spark.read.schema(assigned.schema).parquet(folder).to(assigned.schema.toNullable())
 

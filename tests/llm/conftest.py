@@ -7,7 +7,7 @@ from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
-    """Nulls in every column, empty and very long texts, repeated rows and ids, and extra columns."""
+    """Nulls in every column, empty and very long texts, repeated rows and ids, extra columns."""
     return with_clashing_columns(documents(spark, ODD_ROWS))
 
 

@@ -20,7 +20,8 @@ def plain_best_match(pattern, text):
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            substituting = before[row] + (wanted != symbol)
+            column.append(min(substituting, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -36,10 +37,10 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
 
 def test_leaks_are_exactly_those_of_an_exhaustive_search(spark):
     items = [" ".join(words(f"item {n}", 3 + 4 * n)) for n in range(10)]
-    texts = [
-        " ".join([*words(n, n % 7 * 3), edited(items[n % 10], n, n // 10 % (2 + n % 10)), *words(-n, n % 5)])
-        for n in range(200)
-    ]
+    texts = []
+    for n in range(200):
+        passage = edited(items[n % 10], seed=n, edits=n // 10 % (2 + n % 10))
+        texts.append(" ".join([*words(n, n % 7 * 3), passage, *words(-n, n % 5)]))
     expected = [
         (doc_id, item_id, *match)
         for doc_id, text in enumerate(texts)
@@ -54,7 +55,7 @@ def test_leaks_are_exactly_those_of_an_exhaustive_search(spark):
 
 
 def test_case_punctuation_and_spacing_are_ignored(spark):
-    docs = documents(spark, [(1, "Intro.\nWHICH  river — flows\tthrough KÖLN?!"), (2, "Which river?")])
+    docs = documents(spark, [(1, "So.\nWHICH  river — flows\tthrough KÖLN?!"), (2, "Which river?")])
     kept = decontaminate(docs, benchmark(spark, [(1, "Which river flows through Köln")]))
     assert [row.doc_id for row in kept.collect()] == [2]
 

@@ -8,9 +8,16 @@ import pytest
 
 import corpus_pipeline
 from reelsync.llm import jobs
+from reelsync.llm.__main__ import main
 from reelsync.llm.corpus import read_corpus_table
 from reelsync.workspace import materialize
-from tests.llm.support import ODD_ROWS, documents, extras_are_intact, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    documents,
+    extras_are_intact,
+    sample_rows,
+    with_clashing_columns,
+)
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +34,8 @@ def leaking(sample, docs):
 def test_held_out_languages_are_right(spark, sample, docs):
     rows = jobs.document_languages(spark, sample.path).collect()
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
-    assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]) > 0.98
+    right = [row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]
+    assert np.mean(right) > 0.98
 
 
 def test_held_out_toxic_documents_are_caught(spark, sample):
@@ -64,11 +72,17 @@ def test_shards_hold_every_text_unchanged(spark, sample, docs):
 
 
 def test_every_query_vector_gets_ten_neighbours(spark, sample):
-    queries = [row["vec_id"] for row in sample_rows(sample, "embeddings") if row["vec_id"] % 100 == 0]
+    ids = [row["vec_id"] for row in sample_rows(sample, "embeddings")]
+    queries = [vec_id for vec_id in ids if vec_id % 100 == 0]
     found = jobs.nearest_embeddings(spark, sample.path).select("query_id", "rank").collect()
     assert sorted(found) == [(query, rank) for query in sorted(queries) for rank in range(1, 11)]
 
 
+def test_the_command_line_writes_a_result(spark, sample, docs, work_dir):
+    main(["benchmark_leaks", "--data", sample.path, "--output", work_dir])
+    assert spark.read.parquet(work_dir).count() == len(docs)
+
+
 def test_every_stage_takes_effect(spark, sample, docs, leaking):
     rows, ids = read_corpus_table(spark, sample.path, "documents"), {}
     columns = rows.columns
@@ -79,7 +93,8 @@ def test_every_stage_takes_effect(spark, sample, docs, leaking):
 
     assert Counter(docs.keys()) > ids["toxicity"] > ids["near_duplicates"] > ids["decontamination"]
     assert len({docs[n]["text"] for n in ids["near_duplicates"]}) == ids["near_duplicates"].total()
-    assert len(ids["decontamination"]) > 0.65 * len(docs) and not leaking & set(ids["decontamination"])
+    assert len(ids["decontamination"]) > 0.65 * len(docs)
+    assert not leaking & set(ids["decontamination"])
     assert set(ids["mixing"]) < set(ids["decontamination"]) and ids["sharding"] == ids["mixing"]
     assert rows.columns == [*columns, "shard", "slot"]
 

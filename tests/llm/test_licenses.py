@@ -14,7 +14,8 @@ BSD_START = """/* Copyright (c) 2020 Some Author. All rights reserved.
 ENDORSEMENT = """ * 3. The name of the author may not be used to endorse or promote products
  *    derived from this software without specific prior written permission.
 """
-DISCLAIMER = ' * THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS WARRANTIES ARE DISCLAIMED.'
+DISCLAIMER = """ * THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY
+ * EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
 MIT = """# Permission is hereby granted, free of charge, to any person obtaining a copy:
 #
 # The above copyright notice and this permission notice shall be included in all copies.
@@ -35,7 +36,7 @@ CASES = [
     (GNU, ["LGPL-2.1-or-later"], "copyleft"),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("RELEASED | UNDER | THE | MIT | LICENCE", ["MIT"], "permissive"),
-    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("Distributed under GPLv2 or later", ["GPL-2.0-or-later"], "copyleft"),
     ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("// SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"], "permissive"),

@@ -22,19 +22,22 @@ def exhaustive_classes(texts, width):
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     component = {doc_id: doc_id for doc_id in sets}
     for (one, a), (other, b) in combinations(sets.items(), 2):
-        if 0 < 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and 5 * len(a & b) >= 4 * len(a | b):
+        sizes_agree = 0 < 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b))
+        if sizes_agree and 5 * len(a & b) >= 4 * len(a | b):
             low, high = sorted((component[one], component[other]))
             component = {doc_id: low if own == high else own for doc_id, own in component.items()}
     return sorted((n, len(sets[n]), component[n], component[n] == n) for n in sets)
 
 
 def classes(spark, texts, join):
-    return sorted(near_duplicate_classes(documents(spark, texts.items()), join).select(*COLUMNS).collect())
+    found = near_duplicate_classes(documents(spark, texts.items()), join)
+    return sorted(found.select(*COLUMNS).collect())
 
 
 def test_sample_matches_an_exhaustive_comparison(spark, sample):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(sample, "documents")}
-    assert sorted(near_duplicate_groups(spark, sample.path).collect()) == exhaustive_classes(texts, 2)
+    found = near_duplicate_groups(spark, sample.path).collect()
+    assert sorted(found) == exhaustive_classes(texts, 2)
 
 
 @pytest.mark.parametrize("width", [2, 5])
@@ -71,8 +74,9 @@ def test_a_group_of_near_copies_costs_few_comparisons_for_each_member(spark):
 
         return are_similar
 
-    members = materialize(spark.range(30_000).selectExpr("0L AS group", "id AS node", "0.004D load"))
-    labels = linked_classes(members, members.selectExpr("node", "0 AS payload"), comparer, materialize)
+    members = spark.range(30_000).selectExpr("0L AS group", "id AS node", "0.004D AS load")
+    payloads = members.selectExpr("node", "0 AS payload")
+    labels = linked_classes(materialize(members), payloads, comparer, materialize)
     assert [count for _, count in labels.groupBy("label").count().collect()] == [30_000]
     assert comparisons.value < 2 * 30_000
 

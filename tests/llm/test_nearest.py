@@ -33,8 +33,8 @@ def test_recall_on_unstructured_vectors_with_a_tight_cluster(spark):
     share = len(true & {(row.query_id, row.vec_id) for row in results}) / len(true)
     assert len(results) == len(true) and share >= 0.95
     assert recall(graph, queries, found) == pytest.approx(share)
-    for row in results:
-        assert row.distance == pytest.approx(dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
+    for query_id, _, vec_id, distance in results:
+        assert distance == pytest.approx(dist(vectors[query_id], vectors[vec_id]), 1e-12)
     assert recall(graph, queries, graph.search(queries, beam=1)) < share
 
 
@@ -42,7 +42,8 @@ def test_copies_ties_and_unusable_vectors(spark, as_if_large):
     usable = {n: [1.0, 1.0] for n in range(40, 10, -1)}
     usable |= {1: [2.0, 1.0], 2: [1.0, 2.0], 3: [2.0, 2.0], 50: [3.0, 2.0], -4: [2.0**100, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 1.0, 1.0]]
-    rows = table(spark, [*usable.items(), (3, usable[3]), (None, [1.0, 1.5]), *enumerate(unusable, 60)])
+    others = [(3, usable[3]), (None, [1.0, 1.5]), *enumerate(unusable, 60)]
+    rows = table(spark, [*usable.items(), *others])
     found = sorted(build_graph(rows).search(rows, k=4).collect())
     assert found == [(*row[:3], pytest.approx(row[3])) for row in exhaustive(usable, usable, 4)]
 

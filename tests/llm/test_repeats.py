@@ -12,9 +12,12 @@ from tests.llm.support import ODD_ROWS, documents, edited, extras_are_intact, pr
 
 def plain_removal(rows, length):
     """``(doc_id, text) -> (spans, kept)``, remembering every string in a set."""
+
+    def order(row):
+        return row[0] is None, row[0] or 0, crc32((row[1] or "").encode())
+
     seen, results = set(), {}
-    in_order = sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0, crc32((r[1] or "").encode())))
-    for doc_id, text in in_order:
+    for doc_id, text in sorted(set(rows), key=order):
         data = (text or "").encode()
         is_removed = bytearray(len(data))
         for start in range(len(data) - length + 1):
@@ -62,7 +65,9 @@ def test_random_strings_over_few_letters(spark, parsing):
 
 def test_shared_passages_overlaps_and_document_ends(spark, as_if_large):
     passage, line = prose("passage", 70), prose("line", 12)
-    texts = [f"{prose(n, n % 9)} {edited(passage, n, n % 3)} {line} {prose(-n, 9)}" for n in range(150)]
+    texts = [
+        f"{prose(n, n % 9)} {edited(passage, n, n % 3)} {line} {prose(-n, 9)}" for n in range(150)
+    ]
     unique = prose("unique", 60)
     texts += [unique[:60], unique[60:120], unique[:120], unique[:99], unique[20:120], "xyz" * 70]
     rows = assert_matches_plain_removal(documents(spark, enumerate(texts)), Parsing(max_bucket=50))

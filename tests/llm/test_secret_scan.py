@@ -4,7 +4,7 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from reelsync.llm.jobs import secret_spans
-from reelsync.llm.secrets import find_secrets
+from reelsync.llm.secret_scan import find_secrets
 from tests.llm.support import ODD_ROWS, documents, sample_rows, with_clashing_columns
 from tests.support.plans import physical_plan
 

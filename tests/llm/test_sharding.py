@@ -40,7 +40,8 @@ def test_shuffle_mixes_rows_and_depends_on_the_seed_alone(spark, as_if_large):
     rows = [(3 * n, f"text {n}") for n in range(1000)]
 
     def places(docs, seed):
-        return {row.doc_id: row.slot * 7 + row.shard for row in assign_shards(docs, 7, seed).collect()}
+        assigned = assign_shards(docs, 7, seed).collect()
+        return {row.doc_id: row.slot * 7 + row.shard for row in assigned}
 
     first = places(documents(spark, rows), 0)
     assert first == places(documents(spark, rows[::-1]).repartition(5), 0)
