@@ -31,16 +31,23 @@ Comparer = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 _ANCHOR_RARITY = 16
 # In a tile, sides 0 and 1 meet only each other, and this side meets everything.
 _ANY_SIDE = 2
+# So few loose chunks are compared with their group faster than they could be ruled out.
+_FEW_LOOSE_CHUNKS = 2
 
 
 def linked_classes(
-    members: DataFrame, payloads: DataFrame, comparer: Comparer, keep: Materialize
+    members: DataFrame,
+    payloads: DataFrame,
+    comparer: Comparer,
+    keep: Materialize,
+    contenders: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``(node, label)`` for the nodes that are similar to a fellow member of some group.
 
     Labels are equal exactly where a chain of such links joins the nodes. ``members`` is a stored
     table ``(group, node, load)``, where ``load`` is the share of a chunk that the node takes up.
-    ``payloads (node, payload)`` holds what is compared.
+    ``payloads (node, payload)`` holds what is compared. Before the second step, ``contenders`` may
+    take away members that it can prove to have no link.
     """
 
     def components(tiled: DataFrame) -> DataFrame:
@@ -63,6 +70,11 @@ def linked_classes(
     in_large = members.join(groups.where("chunks > 1"), "group", "left_semi")
     in_large = keep(relabelled(in_large.withColumn("label", F.col("node")), labels))
     split = keep(_split_groups(in_large))
+    costly = split.where(f"loose_chunks > {_FEW_LOOSE_CHUNKS}")
+    if contenders and not costly.isEmpty():
+        left_in = contenders(in_large.join(costly, "group", "left_semi"))
+        in_large = keep(in_large.join(costly, "group", "left_anti").unionByName(left_in))
+        split = keep(_split_groups(in_large))
     if split.isEmpty():
         return labels
     merges = components(_remaining_tiles(in_large.join(split, "group")))

@@ -137,7 +137,7 @@ def _divided(nodes: DataFrame, path: tuple[str, ...], recipe: Recipe) -> DataFra
 
     This is water-filling. Taken in the order in which they run dry, the first siblings give all
     they have, and the others share the rest by weight. Rounding the running total makes the
-    parts add up exactly.
+    parts add up exactly. The windows hold one row for each sibling, never documents.
     """
     siblings = Window.partitionBy(*path[:-1], "budget")
     dry_first = siblings.orderBy(F.col("capacity") / F.col("weight"), path[-1])

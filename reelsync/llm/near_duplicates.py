@@ -111,10 +111,9 @@ def drop_near_duplicates(docs: DataFrame, join: MinHashJoin = MinHashJoin()) ->
 
 def _signed(docs: DataFrame, join: MinHashJoin) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
-                keys = {name: part[name] for name in KEY}
-                yield pa.record_batch(keys | _signatures(part["text"], join))
+        for part in _small_batches(batches, "text"):
+            keys = {name: part[name] for name in KEY}
+            yield pa.record_batch(keys | _signatures(part["text"], join))
 
     return docs.select(*key_columns(), F.expr("coalesce(text, '') AS text")).mapInArrow(
         sign,
@@ -157,7 +156,44 @@ def _confirmed(
         ).dropDuplicates(["node"])
     )
     payloads = members.select("node", "payload")
-    return linked_classes(members.drop("payload"), payloads, partial(_jaccard_test, join), keep)
+    contenders = partial(_within_reach, payloads, join, keep)
+    return linked_classes(
+        members.drop("payload"), payloads, partial(_jaccard_test, join), keep, contenders
+    )
+
+
+def _within_reach(
+    texts: DataFrame, join: MinHashJoin, keep: Materialize, members: DataFrame
+) -> DataFrame:
+    """The members whose shingles, counting only those that their group shares, allow a link.
+
+    That overlap limits how large a partner can be: the member's ``reach``. A link needs each of
+    two sets to be within the other's reach. Pages that fill one template differently end here.
+    """
+
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _small_batches(batches, "payload"):
+            sets = _ShingleSets.of(part["payload"], join.shingle_words)
+            owners = part.select(["group", "node"]).take(np.repeat(range(len(part)), sets.sizes))
+            yield owners.append_column("shingle", sets.hashes[sets.numbers].view(np.int64))
+
+    with_texts = members.join(texts, "node")
+    held = keep(with_texts.mapInArrow(shingles, "group long, node long, shingle long"))
+    by_shingle = held.groupBy("group", "shingle")
+    holders = by_shingle.agg(F.expr("count(*) AS holders"), F.expr("min(node) AS node"))
+    private = holders.where("holders = 1").groupBy("node").agg(F.expr("count(*) AS private"))
+    sizes = held.groupBy("group", "node").agg(F.expr("count(*) AS size"))
+    reach = f"(size - coalesce(private, 0)) * {100 + join.percent} div {join.percent} - size"
+    bounds = keep(sizes.join(private, "node", "left").withColumn("reach", F.expr(reach)))
+
+    # For each limit: the furthest reach among the members that are no larger.
+    limits = bounds.selectExpr("group", "stack(2, size, reach, reach, NULL) AS (limit, offered)")
+    offers = limits.groupBy("group", "limit").agg(F.expr("max(offered) AS offered"))
+    furthest = offers.selectExpr(
+        "group", "limit AS reach", "max(offered) OVER (PARTITION BY group ORDER BY limit) furthest"
+    )
+    reached = bounds.join(keep(furthest), ["group", "reach"]).where("furthest >= size")
+    return members.join(reached, "node", "left_semi")
 
 
 def _per_document(
@@ -178,6 +214,11 @@ def _per_document(
     )
 
 
+def _small_batches(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from slices(batch, pc.binary_length(batch[text]).to_numpy(), _SLICE_BYTES)
+
+
 @dataclass(frozen=True)
 class _ShingleSets:
     """The sets of a few texts, laid end to end. Equal shingles, and no others, share a number."""
@@ -238,15 +279,22 @@ def _collision_test(min_collisions: int, sketches: pa.Array) -> Callable:
 
 
 def _jaccard_test(join: MinHashJoin, texts: pa.Array) -> Callable:
+    """Sets are merged only on shingles that several texts have, and only if those could suffice."""
     sets = _ShingleSets.of(texts, join.shingle_words)
-    offsets = run_offsets(sets.sizes)
+    is_shared = (np.bincount(sets.numbers) > 1)[sets.numbers]
+    shared = sets.numbers[is_shared]
+    counts = np.add.reduceat(is_shared, run_offsets(sets.sizes), dtype=np.int64)
+    offsets = run_offsets(counts)
 
     def are_similar(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        both = np.column_stack([ones, others]).ravel()
-        totals = sets.sizes[ones] + sets.sizes[others]
-        numbers = sets.numbers[ranges(offsets[both], sets.sizes[both])]
-        entries = np.sort(np.repeat(np.arange(len(ones)), totals) << 32 | numbers)
-        common = np.bincount(entries[1:][entries[1:] == entries[:-1]] >> 32, minlength=len(ones))
-        return 100 * common >= join.percent * (totals - common)
+        def suffices(common: np.ndarray) -> np.ndarray:
+            return 100 * common >= join.percent * (sets.sizes[ones] + sets.sizes[others] - common)
+
+        hopeful = np.flatnonzero(suffices(np.minimum(counts[ones], counts[others])))
+        both = np.column_stack([ones, others])[hopeful].ravel()
+        pairs = np.repeat(np.repeat(hopeful, 2), counts[both])
+        entries = np.sort(pairs << 32 | shared[ranges(offsets[both], counts[both])])
+        twice = entries[1:][entries[1:] == entries[:-1]]
+        return suffices(np.bincount(twice >> 32, minlength=len(ones)))
 
     return are_similar

@@ -10,6 +10,7 @@ from reelsync.llm.linking import linked_classes
 from reelsync.llm.near_duplicates import MinHashJoin, drop_near_duplicates, near_duplicate_classes
 from reelsync.workspace import materialize
 from tests.llm.support import ODD_ROWS, documents, edited, extras_are_intact, prose, sample_rows
+from tests.support.metrics import measured
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -81,6 +82,19 @@ def test_a_group_of_near_copies_costs_few_comparisons_for_each_member(spark):
     assert comparisons.value < 2 * 30_000
 
 
+def test_pages_of_one_template_are_ruled_out_without_comparing_them_all(spark):
+    def shuffled_rows(pages):
+        own_words = ([f"{n}.{word}" for word in range(20)] for n in range(pages))
+        texts = dict(enumerate(" ".join([prose("template", 100), *own]) for own in own_words))
+        texts[pages] = f"{texts[7]} again"
+        with measured(spark) as rows:
+            found = classes(spark, texts, MinHashJoin(2, chunk_shingles=2000))
+        assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(pages, 7)]
+        return rows["shuffled"]
+
+    assert shuffled_rows(4000) < 4.4 * shuffled_rows(1000)
+
+
 def test_odd_rows(odd_docs):
     found = near_duplicate_classes(odd_docs).collect()
     assert len(found) == len(ODD_ROWS)
