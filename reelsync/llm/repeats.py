@@ -109,7 +109,7 @@ def remove_repeats(docs: DataFrame, parsing: Parsing = Parsing()) -> DataFrame:
     with Scratch(spark, "zstd") as scratch, releasing_shuffles(spark):
         keep = scratch.materialize
         lone = keep(_by_document(_lone_phrases(texts, parsing)))
-        entries = _distinct_entries(texts.join(lone, _DOC, "left"), parsing)
+        entries = _distinct_entries(texts.join(lone, _DOC, "left"), parsing, keep)
         first_seen = _by_document(_first_occurrences(entries, parsing, keep))
         all_runs = F.flatten(F.collect_list("runs")).alias("runs")
         new_runs = materialize(lone.union(first_seen).groupBy(_DOC).agg(all_runs))
@@ -140,7 +140,7 @@ def _lone_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
     return triggers.where("count = 1").select(*_DOC, "run")
 
 
-def _distinct_entries(texts: DataFrame, parsing: Parsing) -> DataFrame:
+def _distinct_entries(texts: DataFrame, parsing: Parsing, keep: Materialize) -> DataFrame:
     """The other phrases, each with the ``bytes`` that its strings cover, where it first occurs."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,8 @@ def _distinct_entries(texts: DataFrame, parsing: Parsing) -> DataFrame:
                 yield shared.drop_columns(["row", "at"]).append_column("bytes", covered)
 
     schema = "id long, version long, run long, trigger long, lead long, bytes binary"
-    same = texts.mapInArrow(gather, schema).groupBy("trigger", "lead", "bytes")
+    # Stored in text order the overlapping entries compress well, and the texts' shuffle can go.
+    same = keep(texts.mapInArrow(gather, schema)).groupBy("trigger", "lead", "bytes")
     earliest = same.agg(F.min(F.struct(*_DOC, "run")).alias("place"))
     return earliest.select("trigger", "lead", "bytes", "place.*")
 
