@@ -28,19 +28,20 @@ K1, B = 1.2, 0.75
 def ranked(cases: DataFrame, films: DataFrame, analyzer: Analyzer, size: int = 10) -> DataFrame:
     """The best films for each search, by BM25 summed over title and description."""
     texts = analysis.term_counts(analysis.film_texts(films), analyzer)
-    index = materialize(texts.selectExpr("*", "reduce(counts.tf, 0, (a, b) -> a + b) AS length"))
+    asked = _query_terms(cases, analyzer)
+    # Only the asked terms are stored, and the empty term, which stands for a text as a whole.
+    wanted = asked.select("term").union(films.sparkSession.sql("SELECT ''"))
+    entries = texts.selectExpr("*", "reduce(counts.tf, 0, (a, b) -> a + b) AS length").selectExpr(
+        "id", "field", "length", "inline(array_append(counts, struct('' AS term, 0 AS tf)))"
+    )
+    postings = materialize(entries.join(wanted, "term", "left_semi"))
     fields = (
-        index.where("length > 0")
+        postings.where("term = '' AND length > 0")
         .groupBy("field")
         .agg(F.expr("count(*) AS documents"), F.expr("avg(length) AS mean_length"))
     )
-    postings = index.selectExpr("id", "field", "length", "inline(counts)")
-    asked = _query_terms(cases, analyzer)
-    frequencies = (
-        skew_join(postings, asked, "term", "left_semi")
-        .groupBy("field", "term")
-        .agg(F.expr("count(*) AS doc_freq"))
-    )
+    postings = postings.where("term != ''")
+    frequencies = postings.groupBy("field", "term").agg(F.expr("count(*) AS doc_freq"))
     weights = materialize(
         asked.join(frequencies, "term")
         .join(fields, "field")

@@ -1,26 +1,34 @@
-"""Measuring the work that Spark does, from the session's own records of its stages."""
+"""Measuring the work that Spark does, from an event log kept for the length of a block."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 
 @contextmanager
 def measured(spark):
     """Yields a counter that holds the rows ``read``, ``shuffled`` and ``written`` in the block."""
-    context, rows = spark.sparkContext._jsc.sc(), Counter()
-
-    def last_stage():
-        spark.range(1).collect()
-        context.listenerBus().waitUntilEmpty()
-        jobs = context.statusStore().jobsList(None)
-        return jobs.head().stageIds().head()
-
-    before = last_stage()
-    yield rows
-    for stage_id in range(before + 1, last_stage()):
-        stage = context.statusStore().lastStageAttempt(stage_id)
-        rows.update(
-            read=stage.inputRecords(),
-            shuffled=stage.shuffleWriteRecords(),
-            written=stage.outputRecords(),
+    jvm, context, rows = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), conf
         )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield rows
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "events").read_text().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                rows["read"] += task["Input Metrics"]["Records Read"]
+                rows["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                rows["written"] += task["Output Metrics"]["Records Written"]
+    assert rows["read"], "The event log recorded no work"
