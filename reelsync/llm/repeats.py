@@ -51,7 +51,7 @@ _SMALL_BUCKET = 1000
 
 @dataclass(frozen=True)
 class Parsing:
-    """A repeat has ``length`` bytes. A trigger has ``window``, and one window in ``modulus`` is one.
+    """A repeat has ``length`` bytes. A trigger has ``window``; one window in ``modulus`` is one.
 
     Where a string holds no trigger, its window of lowest hash stands in, so no phrase outgrows a
     repeat. A bucket of over ``max_bucket`` distinct entries is split by its strings. Only
@@ -73,14 +73,15 @@ class Parsing:
         return self.length - self.window
 
     def phrases(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Parse segments that lie end to end. A phrase owns the strings that reach its trigger first.
+        """Parse segments laid end to end. A phrase owns the strings that reach its trigger first.
 
         Returns each phrase's start, its number of strings, its bytes before the trigger, and the
         trigger's hash.
         """
         hashes = _rolling_hashes(data, self.window)
         is_trigger = hashes < 2**64 // self.modulus
-        ranked = np.where(is_trigger, 0, hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
+        places = np.arange(len(hashes), dtype=np.uint64)
+        ranked = np.where(is_trigger, 0, hashes >> 32) << 32 | places
         starts = ranges(run_offsets(sizes), sizes - self.length + 1)
         triggers = _sliding_minima(ranked, self.max_lead + 1).astype(np.uint32)[starts]
         first = run_starts(triggers)
@@ -123,7 +124,8 @@ def remove_repeats(docs: DataFrame, parsing: Parsing = Parsing()) -> DataFrame:
 
 
 def _by_document(runs: DataFrame) -> DataFrame:
-    return runs.repartition(*_DOC).groupBy(_DOC).agg(F.expr("sort_array(collect_list(run)) AS runs"))
+    in_order = F.expr("sort_array(collect_list(run)) AS runs")
+    return runs.repartition(*_DOC).groupBy(_DOC).agg(in_order)
 
 
 def _lone_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
@@ -282,7 +284,8 @@ def _cut(texts: pa.Array, new_runs: pa.Array, length: int) -> pa.StructArray:
     for value, runs in zip(texts, new_runs):
         text = value.as_py()
         firsts, sizes = np.divmod(np.sort(runs.values.to_numpy()), _RUN_BASE)
-        gap_starts, gap_ends = np.append(0, firsts + sizes), np.append(firsts, len(text) - length + 1)
+        gap_starts = np.append(0, firsts + sizes)
+        gap_ends = np.append(firsts, len(text) - length + 1)
         cuts = []
         for gap in np.flatnonzero(gap_starts < gap_ends):
             start, end = int(gap_starts[gap]), int(gap_ends[gap]) + length - 1
