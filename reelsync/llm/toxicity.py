@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.corpus import KEY, key_columns
@@ -25,6 +25,8 @@ from reelsync.workspace import Scratch
 
 THRESHOLD = 0.7
 
+# Text is read in chunks whose hashes fit a processor's cache.
+_CHUNK_CHARS = 2**17
 _FEATURE_BITS = 22
 # A feature that a word lacks. Its weight is always 0.
 _ABSENT = 2**_FEATURE_BITS
@@ -61,18 +63,18 @@ class ToxicityModel:
         ``text`` is read, all of it, so repeated rows get equal results. An empty table gives an
         empty result.
         """
-        return docs.withColumn("toxicity", self._judge(sentence_threshold)("text"))
+        return docs.withColumn("toxicity", self._judge(sentence_threshold))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, unchanged, that score below ``threshold``."""
-        return docs.where(self._judge(threshold)("text")["score"] < threshold)
+        return docs.where(self._judge(threshold)["score"] < threshold)
 
-    def _judge(self, sentence_threshold: float):
+    def _judge(self, sentence_threshold: float) -> Column:
         @F.arrow_udf(f"struct<score:double,sentences:array<{_SENTENCE}>>")
         def toxicity(texts: pa.Array) -> pa.Array:
             return self._score(texts, sentence_threshold)
 
-        return toxicity
+        return toxicity("text")
 
     def _score(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         table = np.zeros(_ABSENT + 1, np.float32)
@@ -80,7 +82,7 @@ class ToxicityModel:
         hazards = np.full(len(texts), _softplus(self.leak))
         worst = np.zeros(len(texts))
         suspects = [(*[np.zeros(0, np.int64)] * 3, np.zeros(0))]
-        for sentences in map(_Sentences.of, chunks(texts)):
+        for sentences in map(_Sentences.of, chunks(texts, _CHUNK_CHARS)):
             by_word = table.take(sentences.features).sum(axis=0)
             own = _hazard(np.bincount(sentences.of_word, by_word))
             np.add.at(hazards, sentences.rows, own)
@@ -198,7 +200,7 @@ def _telling_features(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that lean to toxic texts, and the G statistic of each."""
     holders = np.zeros((2, _ABSENT + 1), np.int32)
-    for sentences in map(_Sentences.of, chunks(texts)):
+    for sentences in map(_Sentences.of, chunks(texts, _CHUNK_CHARS)):
         pairs = np.sort(sentences.features * len(texts) + sentences.rows[sentences.of_word], None)
         features, rows = np.divmod(pairs[run_starts(pairs)], len(texts))
         np.add.at(holders.ravel(), is_toxic[rows] * (_ABSENT + 1) + features, np.int32(1))
@@ -228,7 +230,7 @@ class _Bags:
         column_of = np.full(_ABSENT + 1, -1, np.int32)
         column_of[features] = np.arange(len(features))
         parts, seen = [[np.zeros(0, np.int64)] * 3], 0
-        for sentences in map(_Sentences.of, chunks(texts)):
+        for sentences in map(_Sentences.of, chunks(texts, _CHUNK_CHARS)):
             columns = column_of.take(sentences.features)
             kinds, words = np.nonzero(columns >= 0)
             parts.append([columns[kinds, words], seen + sentences.of_word[words], sentences.rows])
