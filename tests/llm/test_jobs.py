@@ -109,5 +109,5 @@ def test_pipeline_on_awkward_tables(spark, tmp_path, rows):
     for name, table in tables.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {row.doc_id for row in result} == ({5, 6, None, -8, 9, 10} if rows else set())
+    assert {row.doc_id for row in result} == ({4, 5, 6, None, -8, 9, 10} if rows else set())
     assert extras_are_intact(result, "shard", "slot")
