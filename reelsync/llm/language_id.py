@@ -78,10 +78,11 @@ class CharacterModels:
         if not grams.shape[1]:
             return np.full((len(self.languages), len(grams)), 1 / _ALPHABET)
         hashes, first, inverse, _ = np.unique_all(row_hashes(grams))
-        contexts = row_hashes(grams[first, :-1])
+        # Bisection is several times faster for hashes that come in order.
+        contexts, context_no = np.unique_inverse(row_hashes(grams[first, :-1]))
         result = self.probabilities(grams[first, 1:])
         for own, weights, spent in zip(result, self.weights, self.spent):
-            own *= 1 - spent.get(contexts)
+            own *= 1 - spent.get(contexts)[context_no]
             own += weights.get(hashes)
         return result.take(inverse, axis=1)
 
@@ -233,11 +234,21 @@ def _estimate(counts: DataFrame, order: int, max_ngrams: int, keep: Materialize)
     )
     context = Window.partitionBy("lang", F.expr("left(gram, size - 1)"))
     weight = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    weighted = skew_join(grams, keep(orders), ["lang", "size"]).withColumn("weight", weight)
-    largest = weighted.orderBy(F.expr("-count / total"), "lang", "gram").limit(max_ngrams)
+    rated = skew_join(grams, keep(orders), ["lang", "size"]).selectExpr("*", "count / total share")
+    likely = rated.withColumn("weight", weight).where(_is_among_largest(rated, max_ngrams))
+    largest = likely.orderBy(F.desc("share"), "lang", "gram").limit(max_ngrams)
     return _as_arrays(largest.select("lang", "gram", "weight").toArrow(), order)
 
 
+def _is_among_largest(rated: DataFrame, count: int) -> Column:
+    """A cut that the ``count`` largest shares pass, so that little else meets in the final sort."""
+    level = F.floor(16 * F.log2("share"))
+    for lowest, grams in sorted(rated.groupBy(level).count().collect(), reverse=True):
+        if (count := count - grams) <= 0:
+            return level >= lowest
+    return F.lit(True)
+
+
 def _as_arrays(table: pa.Table, order: int) -> CharacterModels:
     languages, weights, spent = sorted(table["lang"].unique().to_pylist()), [], []
     for lang in languages:
