@@ -49,7 +49,7 @@ def find_leaks(
     ``end_word`` counts the document's words up to the end of the first such passage. Documents
     are given as ``doc_id`` and ``text_crc32``.
 
-    The driver and each task hold ``block_chars`` characters of the benchmark, plus one item, at a
+    No process holds more than ``block_chars`` characters of the benchmark, plus one item, at a
     time. Items and documents without words, null ones too, match nothing. Null ids are reported
     as null, repeated rows of either table count once, and other columns are ignored. If either
     table is empty, so is the result.

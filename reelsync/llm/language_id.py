@@ -7,7 +7,7 @@ surprised than it was by nearly all texts of its own language that it had not se
 
 Models see letters and marks in lower case; every run of other characters is one space. Spark
 counts the n-grams of all training texts and derives the smoothed weights from all counts. Only the
-finished models, whose size is bounded, reach the driver and the tasks, as sorted arrays of hashes.
+finished models, whose size is bounded, are collected and sent to tasks, as sorted arrays of hashes.
 """
 
 from __future__ import annotations

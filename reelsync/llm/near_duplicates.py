@@ -9,7 +9,8 @@
    in data cleaning", 2006). Common phrases and boilerplate fall away here.
 3. Each list is merged, counting the collisions of its entries and skipping those that are already
    connected. Pairs that reach the threshold join into candidate groups.
-4. Within each candidate group, links are confirmed on the full sets.
+4. Within each candidate group, links are confirmed on the full sets. Only the candidates' texts
+   are fetched for that.
 
 No list or group is capped, and none is expanded into pairs; see ``linking``.
 """

@@ -115,7 +115,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0) -> Da
 def _numbered(docs: DataFrame, keep: Materialize) -> tuple[DataFrame, int]:
     """``(doc, number)`` with gapless numbers from 0, and the number of rows.
 
-    Rows are sorted in range blocks, and only each block's row count reaches the driver. The input
+    Rows are sorted in range blocks, and only each block's row count is collected. The input
     partition is the last sort key, so that a flood of identical rows still spans many blocks.
     """
     order = ("doc_id", "content", "origin")

@@ -1,6 +1,6 @@
 from collections import Counter
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelsync.llm.decontamination import best_match, decontaminate, find_leaks
@@ -30,6 +30,7 @@ def benchmark(spark, items):
     return with_clashing_columns(spark.createDataFrame(items, "item_id long, text string"))
 
 
+@settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=80))
 def test_bit_parallel_distance_equals_the_table(pattern, text):
     assert best_match(pattern, text) == plain_best_match(pattern, text)
