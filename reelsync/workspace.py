@@ -74,7 +74,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, an action frees its shuffle files as soon as it ends.
 
-    They otherwise stay until the driver's next garbage collection, and a job of many steps needs
+    They otherwise stay until the session's next garbage collection, and a job of many steps needs
     disk for all of its shuffles at once.
     """
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
