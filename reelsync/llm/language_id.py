@@ -6,8 +6,10 @@ whose model needs the fewest bits per character. The answer is rejected if even
 surprised than it was by nearly all texts of its own language that it had not seen.
 
 Models see letters and marks in lower case; every run of other characters is one space. Spark
-counts the n-grams of all training texts and derives the smoothed weights from all counts. Only the
-finished models, whose size is bounded, are collected and sent to tasks, as sorted arrays of hashes.
+counts the n-grams of all training texts and derives the smoothed weights from all counts. Nothing
+is pruned. The most frequent contexts, up to a bounded size, go to every task as sorted arrays of
+hashes and settle nearly all characters where they are read. The other characters are joined to the
+stored weights, so that bound changes no result.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.texts import SPACE, Chunk, chunks, row_hashes, run_offsets, single_spaced
-from reelsync.operators.skew import skew_join
-from reelsync.workspace import Materialize, Scratch
+from reelsync.operators.skew import HotKeys, skew_join
+from reelsync.workspace import Materialize, Scratch, materialize, releasing_shuffles
 
 UNDETERMINED = "und"
 
@@ -40,6 +42,9 @@ _TEMPERATURES = (1, 2, 4, 8, 16, 32, 64, 128, 256, 1024, 4096)
 # Beyond about this length, texts differ in cross-entropy by topic more than by chance.
 _SETTLED_CHARS = 200
 
+_COSTS = "digest binary, gram string, count long, bits array<double>"
+_LANGUAGE = "struct<lang:string,confidence:double,cross_entropy:double,accepted:boolean>"
+
 
 @dataclass(frozen=True)
 class HashArray:
@@ -55,13 +60,15 @@ class HashArray:
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The value of each hash, or 0."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes))
         places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], 0.0)
 
 
 @dataclass(frozen=True)
-class CharacterModels:
-    """The models of all languages.
+class HeldModels:
+    """The part of each language's model that tasks hold. A context is held whole or not at all.
 
     ``weights`` holds each n-gram's discounted share of its context, and ``spent`` the sum of
     those shares for each context. The rest is passed down to the shorter context:
@@ -69,33 +76,109 @@ class CharacterModels:
     """
 
     order: int
-    languages: list[str]
     weights: list[HashArray]
     spent: list[HashArray]
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each language and each row of code points, the probability of its last one."""
+        """For each language and each row of code points, the probability of its last one.
+
+        It is NaN where the row's context is not held.
+        """
         if not grams.shape[1]:
-            return np.full((len(self.languages), len(grams)), 1 / _ALPHABET)
+            return np.full((len(self.weights), len(grams)), 1 / _ALPHABET)
         hashes, first, inverse, _ = np.unique_all(row_hashes(grams))
         # Bisection is several times faster for hashes that come in order.
         contexts, context_no = np.unique_inverse(row_hashes(grams[first, :-1]))
-        result = self.probabilities(grams[first, 1:])
-        for own, weights, spent in zip(result, self.weights, self.spent):
-            own *= 1 - spent.get(contexts)[context_no]
+        spent = np.array([own.get(contexts) for own in self.spent])
+        passed_down = np.where(spent.any(axis=0), 1 - spent, np.nan)
+        result = self.probabilities(grams[first, 1:]) * passed_down.take(context_no, axis=1)
+        for own, weights in zip(result, self.weights):
             own += weights.get(hashes)
         return result.take(inverse, axis=1)
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's bits per character under each language, and its number of characters."""
-        bits, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
-        for chunk in chunks(texts):
-            grams, occurrences, lengths = _grams(chunk, self.order)
-            rows, starts = chunk.rows[lengths > 0], run_offsets(lengths)[lengths > 0]
-            np.add.at(sizes, chunk.rows, lengths)
-            for own, costs in zip(bits.T, -np.log2(self.probabilities(grams))):
-                np.add.at(own, rows, np.add.reduceat(costs.take(occurrences), starts))
-        return bits / np.maximum(sizes, 1)[:, None], sizes
+    def costs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn ``(digest, text)`` into rows of ``_COSTS``.
+
+        Each text has one row without a gram: its ``count`` of characters, and the ``bits`` of
+        those whose context is held. Further rows count the n-grams of its other characters.
+        """
+        for batch in batches:
+            bits, sizes = np.zeros((len(batch), len(self.weights))), np.zeros(len(batch), np.int64)
+            for chunk in chunks(batch["text"]):
+                grams, occurrences, lengths = _grams(chunk, self.order)
+                prices = -np.log2(self.probabilities(grams))
+                rows, starts = chunk.rows[lengths > 0], run_offsets(lengths)[lengths > 0]
+                np.add.at(sizes, chunk.rows, lengths)
+                for own, known in zip(bits.T, np.nan_to_num(prices)):
+                    np.add.at(own, rows, np.add.reduceat(known.take(occurrences), starts))
+
+                places = np.flatnonzero(np.isnan(prices[0]).take(occurrences))
+                owners = rows[np.searchsorted(starts, places, "right") - 1]
+                pairs, counts = np.unique_counts(owners << 32 | occurrences[places])
+                unpriced = _as_strings(grams[pairs & 0xFFFFFFFF])
+                yield _cost_rows(batch["digest"].take(pairs >> 32), counts, grams=unpriced)
+            yield _cost_rows(batch["digest"], sizes, bits=pa.array(list(bits)))
+
+
+@dataclass(frozen=True)
+class CharacterModels:
+    """The models of all languages: a stored table ``(lang, gram, weight)`` and its held part."""
+
+    languages: list[str]
+    weights: DataFrame
+    held: HeldModels
+
+    def measure(self, rows: DataFrame, keep: Materialize = materialize) -> DataFrame:
+        """Each ``row`` as a struct, with the ``size`` of its text in characters and its
+        ``entropies``: the bits per character under each language. Without a letter the size is 0.
+        """
+        spark, text = rows.sparkSession, F.col("text")
+        digest = F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("digest")
+        texts = rows.select(digest, F.when(text.rlike(_HAS_LETTER), text).alias("text"))
+        with Scratch(spark, "zstd") as scratch, releasing_shuffles(spark):
+            costs = scratch.materialize(texts.mapInArrow(self.held.costs, _COSTS))
+            settled = costs.where("gram IS NULL").selectExpr("digest", "count AS size", "bits")
+            rest = self._priced(costs.where("gram IS NOT NULL").drop("bits"), scratch.materialize)
+            # Copies of a text add alike to both sums.
+            entropies = (
+                F.try_divide(F.sum(F.col("bits")[lang_no]), F.sum("size"))
+                for lang_no in range(len(self.languages))
+            )
+            by_text = settled.unionByName(rest, allowMissingColumns=True).groupBy("digest")
+            sums = by_text.agg(F.max("size").alias("size"), F.array(*entropies).alias("entropies"))
+            keyed = rows.select(digest, F.struct("*").alias("row"))
+            return skew_join(keyed, keep(sums), "digest", "left", keys_from=settled).drop("digest")
+
+    def _priced(self, counts: DataFrame, keep: Materialize) -> DataFrame:
+        """``(digest, bits)`` for each row ``(digest, gram, count)``, from the stored weights.
+
+        The formula of ``HeldModels`` is applied in steps: step ``2n`` passes on what the context
+        of an n-gram has not spent, and step ``2n + 1`` adds the n-gram's weight.
+        """
+        terms = self.weights.selectExpr(
+            "lang",
+            "stack(2, 2 * length(gram), left(gram, length(gram) - 1), 2 * length(gram) + 1, gram)"
+            " AS (step, part)",
+            "weight",
+        )
+        terms = terms.groupBy("step", "part", "lang").agg(F.sum("weight").alias("weight"))
+        steps = f"explode(sequence(2, {2 * self.held.order + 1})) AS step"
+        asked = keep(counts.select("gram").distinct()).selectExpr("gram", steps)
+        asked = asked.selectExpr("*", "left(right(gram, step div 2), (step - 1) div 2) AS part")
+        in_order = F.expr("sort_array(collect_list(struct(step, lang, weight))) AS terms")
+        found = _merge_join(asked, terms, ["step", "part"]).groupBy("gram").agg(in_order)
+
+        def advance(probability: Column, term: Column) -> Column:
+            passed_down = (1 - term.weight) * probability
+            return F.when(term.step % 2 == 0, passed_down).otherwise(probability + term.weight)
+
+        def price(lang: Column) -> Column:
+            own = F.filter("terms", lambda term: term.lang == lang)
+            return -F.log2(F.aggregate(own, F.lit(1 / _ALPHABET), advance))
+
+        prices = found.select("gram", F.transform(F.lit(self.languages), price).alias("prices"))
+        priced = _merge_join(counts, keep(prices), ["gram"])
+        return priced.selectExpr("digest", "transform(prices, price -> price * count) AS bits")
 
 
 @dataclass(frozen=True)
@@ -131,46 +214,32 @@ class LanguageIdentifier:
         not accepted; so is every text if no language was learned. Only ``text`` is read, all of
         it, so repeated rows get equal results. An empty table gives an empty result.
         """
-        schema = "struct<lang:string,confidence:double,cross_entropy:double,accepted:boolean>"
-        if not self.models.languages:
-            nothing = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, False)))
-            return docs.withColumn("language", nothing.cast(schema))
-
-        @F.arrow_udf(schema)
-        def language(texts: pa.Array) -> pa.Array:
-            return self._identify(texts)
-
-        text = F.col("text")
-        return docs.withColumn("language", language(F.when(text.rlike(_HAS_LETTER), text)))
-
-    def _identify(self, texts: pa.Array) -> pa.StructArray:
         languages, calibration = self.models.languages, self.calibration
-        entropies, sizes = self.models.cross_entropies(texts)
-        best, lowest, is_blank = entropies.argmin(axis=1), entropies.min(axis=1), sizes == 0
-        odds = np.exp2((lowest[:, None] - entropies) * sizes[:, None] / calibration.temperature)
-        usual = np.array([calibration.usual_bits.get(lang, inf) for lang in languages])
-        excess = _excess(lowest, usual[best], np.maximum(sizes, 1))
-        columns = {
-            "lang": np.where(is_blank, UNDETERMINED, np.array(languages, object)[best]),
-            "confidence": np.where(is_blank, 0.0, 1 / odds.sum(axis=1)),
-            "cross_entropy": pa.array(lowest, mask=is_blank),
-            "accepted": ~is_blank & (excess <= calibration.max_excess),
-        }
-        return pa.record_batch(columns).to_struct_array()
+        undetermined = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, False))).cast(_LANGUAGE)
+        if not languages:
+            return docs.withColumn("language", undetermined)
+
+        lowest, size = F.array_min("entropies"), F.col("size")
+        best = F.array_position("entropies", lowest).cast("int") - 1
+        usual = F.lit([calibration.usual_bits.get(lang, inf) for lang in languages])
+        is_accepted = _excess(lowest, usual[best], size) <= calibration.max_excess
+        confidence = 1 / _total_odds(calibration.temperature)
+        found = F.struct(F.lit(languages)[best], confidence, lowest, is_accepted).cast(_LANGUAGE)
+        row = F.col("row").withField("language", F.when(size > 0, found).otherwise(undetermined))
+        return self.models.measure(docs).select(row.alias("row")).select("row.*")
 
 
 def train_language_identifier(
     labelled: DataFrame,
     order: int = 5,
     false_rejections: float = 0.01,
-    max_ngrams: int = 1_000_000,
+    held_ngrams: int = 1_000_000,
 ) -> LanguageIdentifier:
     """Learn from all of ``text`` in every row that has a ``lang`` and a letter.
 
-    About ``false_rejections`` of the texts in a learned language will be rejected. The models
-    hold ``max_ngrams`` n-grams between them at most: those with the largest share of their
-    language's counts. The weight of any others goes to shorter contexts. A repeated row
-    counts each time. Without any usable row, the identifier knows no language.
+    About ``false_rejections`` of the texts in a learned language will be rejected. No process
+    holds more than ``held_ngrams`` n-grams in memory, which affects speed and no result. A repeated
+    row counts each time. Without any usable row, the identifier knows no language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     is_held_back = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
@@ -181,15 +250,15 @@ def train_language_identifier(
     totals = partial_counts.groupBy("lang", "gram").agg(
         F.expr("sum(count) AS count"), F.expr("sum(if(held_back, 0, count)) AS count_in_trial")
     )
-    with Scratch(labelled.sparkSession) as scratch:
+    spark = labelled.sparkSession
+    with Scratch(spark) as scratch, releasing_shuffles(spark):
         keep = scratch.materialize
         counts = keep(totals)
-        in_trial = counts.selectExpr("lang", "gram", "count_in_trial AS count")
-        trial = _estimate(in_trial.where("count > 0"), order, max_ngrams, keep)
-        return LanguageIdentifier(
-            _estimate(counts.drop("count_in_trial"), order, max_ngrams, keep),
-            _calibrate(trial, texts.where("held_back"), false_rejections, keep),
-        )
+        in_trial = counts.selectExpr("lang", "gram", "count_in_trial AS count").where("count > 0")
+        trial = _models(keep(_smoothed(in_trial, order, keep)), order, held_ngrams)
+        calibration = _calibrate(trial, texts.where("held_back"), false_rejections, keep)
+        weights = materialize(_smoothed(counts.drop("count_in_trial"), order, keep))
+    return LanguageIdentifier(_models(weights, order, held_ngrams), calibration)
 
 
 def _grams(chunk: Chunk, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -213,52 +282,75 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         for rows in labels.to_pandas().groupby(labels.column_names).indices.values():
             for chunk in chunks(batch["text"].take(rows)):
                 grams, occurrences, _ = _grams(chunk, order)
-                strings = pa.array(grams.view(f"U{order}").ravel(), pa.string())
                 own = labels.take(np.full(len(grams), rows[0]))
                 counts = pa.array(np.bincount(occurrences))
-                yield own.append_column("gram", strings).append_column("count", counts)
+                yield own.append_column("gram", _as_strings(grams)).append_column("count", counts)
+
+
+def _as_strings(grams: np.ndarray) -> pa.Array:
+    return pa.array(grams.view(f"U{grams.shape[1]}").ravel(), pa.string())
+
+
+def _cost_rows(
+    digests: pa.Array,
+    counts: np.ndarray,
+    grams: pa.Array | None = None,
+    bits: pa.Array | None = None,
+) -> pa.RecordBatch:
+    grams = grams or pa.nulls(len(counts), pa.string())
+    bits = bits or pa.nulls(len(counts), pa.list_(pa.float64()))
+    return pa.record_batch({"digest": digests, "gram": grams, "count": counts, "bits": bits})
 
 
-def _estimate(counts: DataFrame, order: int, max_ngrams: int, keep: Materialize) -> CharacterModels:
-    """Smooth ``(lang, gram, count)`` of the highest order into models of all orders."""
+def _merge_join(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """A join that splits hot keys. N-grams take far more memory than disk, so none is broadcast."""
+    return HotKeys.of(rows, on).join(rows, other.hint("merge"))
+
+
+def _smoothed(counts: DataFrame, order: int, keep: Materialize) -> DataFrame:
+    """Smooth ``(lang, gram, count)`` of the highest order into ``(lang, gram, weight, level)`` of
+    all orders. The level is a logarithm of how often all languages together saw the context.
+    """
     # A shorter n-gram counts once for each distinct character that precedes it.
     endings = f"explode(transform(sequence(1, {order}), size -> right(gram, size))) AS gram"
-    extended = counts.selectExpr("lang", endings).where("length(gram) > 1").distinct()
-    continuations = extended.groupBy("lang", F.expr("substring(gram, 2) AS gram")).count()
-    grams = keep(counts.unionByName(continuations).withColumn("size", F.length("gram")))
+    extended = counts.selectExpr("lang", endings, "count").where("length(gram) > 1")
+    extended = extended.groupBy("lang", "gram").agg(F.expr("sum(count) AS seen"))
+    continuations = extended.groupBy("lang", F.expr("substring(gram, 2) AS gram")).agg(
+        F.expr("count(*) AS count"), F.expr("sum(seen) AS seen")
+    )
+    grams = counts.withColumn("seen", F.col("count")).unionByName(continuations)
+    grams = keep(grams.withColumn("size", F.length("gram")))
 
     once, twice = "count_if(count = 1)", "count_if(count = 2)"
-    orders = grams.groupBy("lang", "size").agg(
-        F.expr(f"({once} + 1) / ({once} + 2 * {twice} + 2) AS discount"),
-        F.expr("sum(count) AS total"),
+    discount = F.expr(f"({once} + 1) / ({once} + 2 * {twice} + 2) AS discount")
+    orders = keep(grams.groupBy("lang", "size").agg(discount))
+    rated = skew_join(grams, orders, ["lang", "size"])
+    by_context = rated.selectExpr("*", "left(gram, size - 1) AS context").repartition("context")
+    return by_context.selectExpr(
+        "lang",
+        "gram",
+        "(count - discount) / sum(count) OVER (PARTITION BY context, lang) AS weight",
+        "floor(16 * log2(sum(seen) OVER (PARTITION BY context))) AS level",
     )
-    context = Window.partitionBy("lang", F.expr("left(gram, size - 1)"))
-    weight = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    rated = skew_join(grams, keep(orders), ["lang", "size"]).selectExpr("*", "count / total share")
-    likely = rated.withColumn("weight", weight).where(_is_among_largest(rated, max_ngrams))
-    largest = likely.orderBy(F.desc("share"), "lang", "gram").limit(max_ngrams)
-    return _as_arrays(largest.select("lang", "gram", "weight").toArrow(), order)
-
 
-def _is_among_largest(rated: DataFrame, count: int) -> Column:
-    """A cut that the ``count`` largest shares pass, so that little else meets in the final sort."""
-    level = F.floor(16 * F.log2("share"))
-    for lowest, grams in sorted(rated.groupBy(level).count().collect(), reverse=True):
-        if (count := count - grams) <= 0:
-            return level >= lowest
-    return F.lit(True)
 
-
-def _as_arrays(table: pa.Table, order: int) -> CharacterModels:
-    languages, weights, spent = sorted(table["lang"].unique().to_pylist()), [], []
+def _models(weights: DataFrame, order: int, held_ngrams: int) -> CharacterModels:
+    """Put as many of the highest levels of the stored ``weights`` into arrays as fit."""
+    levels = weights.groupBy("level").agg(F.count("*"), F.collect_set("lang")).collect()
+    languages = sorted({lang for _, _, own in levels for lang in own})
+    is_held, room = F.lit(False), held_ngrams
+    for level, size, _ in sorted(levels, reverse=True):
+        if (room := room - size) >= 0:
+            is_held = F.col("level") >= level
+    table, held = weights.where(is_held).drop("level").toArrow(), HeldModels(order, [], [])
     for lang in languages:
         own = table.filter(pc.field("lang") == lang)
         # Leading zeros leave a hash unchanged, so n-grams of all orders share one matrix.
         aligned = pc.utf8_lpad(own["gram"], order, "\0").to_numpy().astype(f"U{order}")
         grams, shares = aligned.view(np.uint32).reshape(-1, order), own["weight"].to_numpy()
-        weights.append(HashArray.summing(row_hashes(grams), shares))
-        spent.append(HashArray.summing(row_hashes(grams[:, :-1]), shares))
-    return CharacterModels(order, languages, weights, spent)
+        held.weights.append(HashArray.summing(row_hashes(grams), shares))
+        held.spent.append(HashArray.summing(row_hashes(grams[:, :-1]), shares))
+    return CharacterModels(languages, weights, held)
 
 
 def _calibrate(
@@ -266,20 +358,12 @@ def _calibrate(
 ) -> Calibration:
     if not models.languages:
         return Calibration()
-
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entropies, sizes = models.cross_entropies(batch["text"])
-            truth = pc.index_in(batch["lang"], pa.array(models.languages)).to_numpy()
-            own = entropies[np.arange(len(batch)), truth]
-            log_odds = (own[:, None] - entropies) * sizes[:, None] * log(2)
-            loss = {f"loss_{t}": np.logaddexp.reduce(log_odds / t, axis=1) for t in _TEMPERATURES}
-            yield pa.record_batch({"lang": batch["lang"], "size": sizes, "bits": own, **loss})
-
-    losses = [f"loss_{temperature}" for temperature in _TEMPERATURES]
-    schema = ", ".join(["lang string, size long, bits double", *(f"{c} double" for c in losses)])
-    known = unseen.where(F.col("lang").isin(models.languages))
-    measured = keep(known.mapInArrow(measure, schema)).where("size > 0")
+    measured = models.measure(unseen.where(F.col("lang").isin(models.languages)), keep)
+    truth = F.array_position(F.lit(models.languages), F.col("row.lang")).cast("int") - 1
+    bits = F.col("entropies")[truth].alias("bits")
+    measured = keep(measured.select("row.lang", "size", "entropies", bits)).where("size > 0")
+    shortfall = (F.col("bits") - F.array_min("entropies")) * F.col("size") * log(2)
+    losses = (shortfall / t + F.log(_total_odds(t)) for t in _TEMPERATURES)
     by_language = measured.groupBy("lang").agg(
         F.percentile_approx("bits", 0.5), F.array(*map(F.sum, losses)), F.count("*")
     )
@@ -296,6 +380,13 @@ def _calibrate(
     return Calibration(temperature, dict(zip(languages, medians)), limit.first()[0])
 
 
-def _excess[T: (np.ndarray, Column)](bits: T, usual_bits: T, size: T) -> T:
+def _total_odds(temperature: float) -> Column:
+    """The softened likelihoods of a measured text in all languages, in units of the highest."""
+    lowest, sharpness = F.array_min("entropies"), F.col("size") / temperature
+    odds = F.transform("entropies", lambda bits: F.pow(2.0, (lowest - bits) * sharpness))
+    return F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)
+
+
+def _excess(bits: Column, usual_bits: Column, size: Column) -> Column:
     """How unusual a cross-entropy is, given that short texts scatter more."""
     return (bits - usual_bits) / (1 / size + 1 / _SETTLED_CHARS) ** 0.5

@@ -4,7 +4,6 @@ from collections import Counter
 from math import log2
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from reelsync.llm.language_id import train_language_identifier
@@ -47,22 +46,25 @@ def identifier(spark):
     return train_language_identifier(documents(spark, labelled("train", 1500)), 4, 0.02)
 
 
-def test_cross_entropy_is_that_of_the_textbook_model(spark, as_if_large):
-    rows, probes = labelled("train", 8), ["Thereon, KAKI: 42 рост!", "zzz", prose(9, 30)]
-    models = train_language_identifier(documents(spark, rows), order=3).models
-    found, _ = models.cross_entropies(pa.array(probes))
-    for lang, entropies in zip(models.languages, found.T):
+@pytest.mark.parametrize("held_ngrams", [0, 150, 10_000])
+def test_cross_entropy_is_the_textbook_one_however_much_is_held(spark, as_if_large, held_ngrams):
+    rows = labelled("train", 8)
+    probes = ["Thereon, KAKI: 42 рост!", "zzz", prose(9, 30), prose(9, 30)]
+    docs = documents(spark, rows)
+    models = train_language_identifier(docs, order=3, held_ngrams=held_ngrams).models
+    assert sum(len(weights.hashes) for weights in models.held.weights) <= held_ngrams
+
+    found = models.measure(documents(spark, enumerate(probes))).orderBy("row.doc_id").collect()
+    assert [row.size for row in found] == [len(trigrams(text)) for text in probes]
+    for lang, entropies in zip(SYLLABLES, zip(*(row.entropies for row in found)), strict=True):
         probability = textbook_model([text for _, text, label in rows if label == lang])
         expected = [np.mean([-log2(probability(g)) for g in trigrams(text)]) for text in probes]
         assert entropies == pytest.approx(expected)
 
 
-def test_pruned_models_are_bounded_and_still_sum_to_one(spark):
-    docs = documents(spark, labelled("train", 20))
-    models = train_language_identifier(docs, order=3, max_ngrams=150).models
-    assert sum(len(weights.hashes) for weights in models.weights) == 150
-    after_th = np.array([(ord("t"), ord("h"), last) for last in range(1, 2**16 + 1)], np.uint32)
-    assert models.probabilities(after_th).sum(axis=1) == pytest.approx([1, 1, 1])
+def test_probabilities_after_a_context_sum_to_one(identifier):
+    grams = np.array([(*b" th", last) for last in range(1, 2**16 + 1)], np.uint32)
+    assert identifier.models.held.probabilities(grams).sum(axis=1) == pytest.approx([1, 1, 1])
 
 
 def test_unseen_texts_are_identified_and_rejected_at_about_the_asked_rate(spark, identifier):
