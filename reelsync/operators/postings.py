@@ -253,6 +253,8 @@ def _list_entries(catalog: Catalog, fields: Sequence[str], *person_columns: str)
         f"stack({len(fields)}, {', '.join(map(entry, fields))}) AS (field, person_id)",
         *persons.columns[1:],
     )
-    distinct = entries.where("field IS NOT NULL").distinct()
-    ordered = OrderedRows.of(distinct, ["id", "field"], ["person_id", "full_name"], hot)
+    group, order = ["id", "field"], ["person_id", "full_name"]
+    # The other columns follow from the name, so they need not be compared.
+    distinct = entries.where("field IS NOT NULL").dropDuplicates([*group, *order])
+    ordered = OrderedRows.of(distinct, group, order, hot)
     return ordered.with_running(element=Running("sum", "1"))
