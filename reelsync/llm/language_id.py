@@ -155,16 +155,19 @@ class CharacterModels:
         The formula of ``HeldModels`` is applied in steps: step ``2n`` passes on what the context
         of an n-gram has not spent, and step ``2n + 1`` adds the n-gram's weight.
         """
+        steps = f"explode(sequence(2, {2 * self.held.order + 1})) AS step"
+        asked = keep(counts.select("gram").distinct()).selectExpr("gram", steps)
+        asked = asked.selectExpr("*", "left(right(gram, step div 2), (step - 1) div 2) AS part")
+        # While these hashes are few, the weights are sifted where they are read.
+        wanted = keep(asked.selectExpr("xxhash64(step, part) AS wanted").distinct())
         terms = self.weights.selectExpr(
             "lang",
             "stack(2, 2 * length(gram), left(gram, length(gram) - 1), 2 * length(gram) + 1, gram)"
             " AS (step, part)",
             "weight",
         )
+        terms = terms.join(wanted, F.expr("xxhash64(step, part) = wanted"), "left_semi")
         terms = terms.groupBy("step", "part", "lang").agg(F.sum("weight").alias("weight"))
-        steps = f"explode(sequence(2, {2 * self.held.order + 1})) AS step"
-        asked = keep(counts.select("gram").distinct()).selectExpr("gram", steps)
-        asked = asked.selectExpr("*", "left(right(gram, step div 2), (step - 1) div 2) AS part")
         in_order = F.expr("sort_array(collect_list(struct(step, lang, weight))) AS terms")
         found = _merge_join(asked, terms, ["step", "part"]).groupBy("gram").agg(in_order)
 
