@@ -7,12 +7,16 @@ or under none, are different documents.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.sources.tables import table_path
+from reelsync.workspace import session_settings
 
 KEY = ("doc_id", "text_crc32")
+TEXT_BATCH_BYTES = 8 * 2**20
 
 # Where ids are compared, a null id stands for this one and so comes after all others.
 _LAST_ID = 2**63 - 1
@@ -25,6 +29,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def small_text_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Python gets at most ``TEXT_BATCH_BYTES``, plus one row, at a time.
+
+    A batch is held several times over outside the heap, where Spark neither counts nor spills it.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    return session_settings(spark, {setting: str(TEXT_BATCH_BYTES)})
+
+
 def key_columns() -> list[Column]:
     """The ``KEY`` of each row of a corpus."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.crc32("text").alias("text_crc32")]

@@ -27,6 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.llm.corpus import small_text_batches
 from reelsync.llm.texts import SPACE, Chunk, chunks, row_hashes, run_offsets, single_spaced
 from reelsync.operators.skew import HotKeys, skew_join
 from reelsync.workspace import Materialize, Scratch, materialize, releasing_shuffles
@@ -136,7 +137,8 @@ class CharacterModels:
         digest = F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("digest")
         texts = rows.select(digest, F.when(text.rlike(_HAS_LETTER), text).alias("text"))
         with Scratch(spark, "zstd") as scratch, releasing_shuffles(spark):
-            costs = scratch.materialize(texts.mapInArrow(self.held.costs, _COSTS))
+            with small_text_batches(spark):
+                costs = scratch.materialize(texts.mapInArrow(self.held.costs, _COSTS))
             settled = costs.where("gram IS NULL").selectExpr("digest", "count AS size", "bits")
             rest = self._priced(costs.where("gram IS NOT NULL").drop("bits"), scratch.materialize)
             # Copies of a text add alike to both sums.
@@ -256,7 +258,8 @@ def train_language_identifier(
     spark = labelled.sparkSession
     with Scratch(spark) as scratch, releasing_shuffles(spark):
         keep = scratch.materialize
-        counts = keep(totals)
+        with small_text_batches(spark):
+            counts = keep(totals)
         in_trial = counts.selectExpr("lang", "gram", "count_in_trial AS count").where("count > 0")
         trial = _models(keep(_smoothed(in_trial, order, keep)), order, held_ngrams)
         calibration = _calibrate(trial, texts.where("held_back"), false_rejections, keep)
