@@ -65,7 +65,7 @@ def _creative_commons_names() -> dict[str, tuple[str, str]]:
     names = {}
     for variant, family in families.items():
         conditions = "".join(f" (?:{terms[term]})" for term in variant.split("-")[1:])
-        for number in ("3.0", "4.0"):
+        for number in ("4.0", "3.0", "2.5", "2.0"):
             named = f"(?:cc by|creative commons attribution){conditions}(?: license)?"
             names[f"CC-{variant}-{number}"] = (family, named + _version(number))
     return names
@@ -87,11 +87,13 @@ _NAMES = {
     "Unlicense": (PERMISSIVE, "unlicense"),
 }
 
+# Straight after a known sentence, "and" or "or" carries its grant over to a further licence.
+_ALSO = r"\G(?: only)?(?: license)? (?:and or|and|or)(?: under)?(?: the)?"
 _GRANT = (
     "(?:(?<!not |not be |never |no longer )"
     "(?:(?:licensed|released|distributed|published|provided|available|modify it|file to you) under"
     "|(?:governed|covered) by|subject to)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
-    "|spdx license identifier|^license)"
+    f"|spdx license identifier|^license|{_ALSO})"
 )
 _AS_IS = "software is provided (?:by .{1,120}? )?as is"
 

@@ -27,6 +27,7 @@ STRICTEST_FIRST = (RESERVED, RESTRICTED, COPYLEFT, PERMISSIVE)
 # single line break does not end it, because notices are wrapped and set in comments.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[^\p{L}\p{N}\n]*\n"
 _NORMALISATION = (
+    (r"(?<=\d)\+", " or later"),
     (r"[^\p{L}\p{N}]+", " "),
     (r"licence", "license"),
     (r"(?:\b|(?<=gpl))v(?:er)? ?(?=\d)", " version "),
@@ -42,7 +43,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row with a struct ``licensing``, which replaces any column of that name. It holds:
 
-    - ``licenses``: the distinct licences found, in the order of the text.
+    - ``licenses``: the distinct licences found, in the order of the text. Where a notice combines
+      several or offers a choice, all of them count.
     - ``family``: the strictest of their families. Without a licence it is ``unrecognised`` if
       there are legal sentences, and otherwise ``none``.
     - ``sentence_ids``: the identifier of every legal sentence, in order.

@@ -40,6 +40,13 @@ CASES = [
     ("Distributed under GPLv2 or later", ["GPL-2.0-or-later"], "copyleft"),
     ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("// SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
+    ("// SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"], "copyleft"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0-only"], "copyleft"),
+    ("License: (GPL-2.0-only OR MIT) AND ISC", ["GPL-2.0-only", "MIT", "ISC"], "copyleft"),
+    ("Dual-licensed under the MIT License and/or the MPL 2.0.", ["MIT", "MPL-2.0"], "copyleft"),
+    ("This is not licensed under MIT or ISC.", [], "unrecognised"),
+    ("Copyright 2020 Some College and MIT", [], "unrecognised"),
+    ("Photo licensed under CC BY-SA 2.5.", ["CC-BY-SA-2.5"], "copyleft"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("All rights reserved.", ["LicenseRef-All-Rights-Reserved"], "reserved"),
     ("Copyright 2021 Someone\nAll rights reserved\nLicensed under MIT", ["MIT"], "permissive"),
