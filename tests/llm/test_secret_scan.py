@@ -80,5 +80,12 @@ def test_further_candidates_are_reported_only_if_live(spark):
     ]
 
 
+def test_prose_after_a_private_key_is_not_another_key(spark):
+    body, after = "\n".join(["bWFkZSB1cCBmb3IgdGVzdHM"] * 3), "and then the page goes on " * 3
+    text = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----\n{after}"
+    found = scanned(spark, [(1, text, "app", "one")]).collect()
+    assert [(row.kind, text[row.start : row.end]) for row in found] == [("private_key", body)]
+
+
 def test_empty_table(spark):
     assert scanned(spark, []).collect() == []
