@@ -63,7 +63,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors found for every vector whose id is a multiple of 100."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    found = build_graph(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+    found = build_graph(vectors).checked_search(vectors.where("vec_id % 100 = 0"), k=10)
     return found.withColumnRenamed("distance", "score")
 
 

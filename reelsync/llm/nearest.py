@@ -5,7 +5,8 @@ with one another, since a neighbour's neighbour is likely to be near, and every
 nearest that it has met (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction
 for generic similarity measures", 2011). A round costs the same for each vector however many there
 are. A search starts at random vectors and follows the links of the best found so far, until none
-of those has links left to try.
+of those has links left to try. A beam of one width finds less as the table grows, so a checked
+search measures its recall, widens the beam while that falls short, and at last scans all vectors.
 
 Graph and vectors stay distributed: each round and each step of the search is a join, and distances
 are computed in blocks of bounded size. Equal vectors are one node, and a hub keeps only its nearest
@@ -14,7 +15,8 @@ incoming links, so neither makes a hot key.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import logging
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -34,10 +36,14 @@ from reelsync.workspace import (
     releasing_shuffles,
 )
 
+logger = logging.getLogger(__name__)
+
 # A task holds about this many vector components at once, and works on this many at a time.
 _BLOCK_VALUES, _STEP_VALUES = 2**24, 2**18
 # Among the neighbours of one vector, each is introduced to this many of the others.
 _INTRODUCTIONS = 2
+# Each search starts afresh, so a beam that falls short is widened in few, large steps.
+_WIDENING = 4
 
 _MEASURED = pa.schema({"query": pa.int64(), "node": pa.int64(), "distance": pa.float64()})
 
@@ -61,11 +67,46 @@ class NeighbourGraph:
         finds more of the true neighbours, which ``recall`` measures. Queries that could not be
         indexed have no rows, and with fewer than ``k`` candidates all are returned.
         """
-        spark, beam = queries.sparkSession, max(beam, k + 1)
+        return self._answers(queries, k, self._walk, max(beam, k + 1))
+
+    def scan(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """As :meth:`search`, but exact: each query is compared with every vector, in blocks."""
+        return self._answers(queries, k, self._sweep, k + 1)
+
+    def checked_search(
+        self, queries: DataFrame, k: int = 10, beam: int = 128, min_recall: float = 0.95
+    ) -> DataFrame:
+        """As :meth:`search`, with the ``beam`` widened until ``recall`` reaches ``min_recall``.
+
+        Once a wider beam would have as many links as there are vectors, :meth:`scan` answers
+        instead. Recall is measured on a sample, so ask for somewhat more than is needed: the
+        default leaves that margin above 0.9.
+        """
+        beam = max(beam, k + 1)
+        while True:
+            found = self.search(queries, k, beam)
+            reached = recall(self, queries, found, k=k)
+            logger.info("A beam of %d has a recall of %.3f", beam, reached)
+            if reached >= min_recall:
+                return found
+            beam *= _WIDENING
+            if 2 * self.degree * beam >= self.nodes:
+                logger.info("Scanning all %d vectors", self.nodes)
+                return self.scan(queries, k)
+
+    def _answers(
+        self,
+        queries: DataFrame,
+        k: int,
+        find: Callable[[DataFrame, int, Materialize], DataFrame],
+        count: int,
+    ) -> DataFrame:
+        """Have ``find`` get ``count`` nodes for each distinct query, and rank their vectors."""
+        spark = queries.sparkSession
         with Scratch(spark) as scratch, releasing_shuffles(spark):
             keep = scratch.materialize
             asked, askers = _distinct(_usable(queries, self.dimension), keep)
-            found = self._walk(asked.toDF("embedding", "query"), beam, keep)
+            found = find(asked.toDF("embedding", "query"), count, keep)
             # One more than k are kept throughout, since one may be the query itself.
             nearest = top_k(found, ["query"], "distance, node", k + 1).drop("rank")
             first_copies = top_k(self.copies, ["first_id"], "vec_id", k + 1).drop("rank")
@@ -103,6 +144,26 @@ class NeighbourGraph:
             frontier = best.where("NOT tried").join(self.links, "node")
             visits = frontier.selectExpr("query", "explode(links) AS node")
 
+    def _sweep(self, queries: DataFrame, count: int, keep: Materialize) -> DataFrame:
+        """``(query, node, distance)`` of each query's ``count`` nearest nodes of all."""
+        blocks = _blocks(queries, self.nodes * self.dimension)
+        lanes = max(1, ceil(queries.count() * (self.dimension + count) / _BLOCK_VALUES))
+        asked = queries.selectExpr(
+            f"pmod(xxhash64(query), {lanes}) AS lane",
+            f"explode(sequence(0L, {blocks - 1})) AS block",
+            "query",
+            "embedding",
+        )
+        every_lane = f"explode(sequence(0L, {lanes - 1})) AS lane"
+        points = self.points.selectExpr(every_lane, f"node % {blocks} block", "node", "embedding")
+
+        def measure(requests: pa.Table, vectors: pa.Table) -> pa.Table:
+            return _measure_all(requests, vectors, count)
+
+        met = asked.groupBy("lane", "block").cogroup(points.groupBy("lane", "block"))
+        found = met.applyInArrow(measure, from_arrow_schema(_MEASURED))
+        return keep(top_k(found, ["query"], "distance, node", count).drop("rank"))
+
 
 def build_graph(
     vectors: DataFrame, degree: int = 32, settled: float = 0.85, max_rounds: int = 30
@@ -138,17 +199,24 @@ def build_graph(
     return NeighbourGraph(points, copies, links, nodes, dimension, degree)
 
 
-def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, probes: int = 200) -> float:
+def recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    found: DataFrame,
+    probes: int = 200,
+    k: int | None = None,
+) -> float:
     """The share of the true neighbours among those ``found`` for ``probes`` of the queries.
 
     It is measured by brute force: the probes, drawn by a hash of their ids, are compared with
-    every indexed vector. A neighbour that ties with a true one counts as true.
+    every indexed vector. A neighbour that ties with a true one counts as true. ``k`` is the number
+    of neighbours that were asked for; by default, the most that any query got.
     """
-    k = found.agg(F.max("rank")).first()[0]
-    if k is None:
-        return 1.0
+    k = k or found.agg(F.max("rank")).first()[0]
     usable = _usable(queries, graph.dimension).distinct()
     drawn = usable.orderBy(F.xxhash64("vec_id")).limit(probes).toArrow()
+    if k is None or not len(drawn):
+        return 1.0
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +232,8 @@ def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, probes:
     true = top_k(measured, ["query_id"], "distance", k).groupBy("query_id")
     limits = materialize(true.agg(F.expr("max(distance) AS limit"), F.expr("count(*) AS wanted")))
     hits = found.join(limits, "query_id").where("distance <= limit * (1 + 1e-12)").count()
-    return hits / limits.agg(F.sum("wanted")).first()[0]
+    wanted = limits.agg(F.sum("wanted")).first()[0]
+    return hits / wanted if wanted else 1.0
 
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
@@ -285,6 +354,30 @@ def _measure(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
     return pa.table({"query": queries, "node": nodes[targets[kept]], "distance": distances[kept]})
 
 
+def _measure_all(requests: pa.Table, block: pa.Table, count: int) -> pa.Table:
+    """The ``count`` smallest distances from each query to the nodes of a block."""
+    if not len(requests) or not len(block):
+        return _MEASURED.empty_table()
+    nodes, matrix = block["node"].to_numpy(), _matrix(block).astype(np.float64)
+    norms, last = np.einsum("ij,ij->i", matrix, matrix), min(count, len(nodes)) - 1
+    rounding = 4 * (matrix.shape[1] + 2) * np.finfo(np.float64).eps
+    step, found = max(1, _STEP_VALUES // len(nodes)), []
+    for start in range(0, len(requests), step):
+        part = requests.slice(start, step)
+        asked = _matrix(part).astype(np.float64)
+        # Products are fast but rounded, so they only rule out the nodes that are surely too far.
+        lengths = np.square(asked).sum(axis=1)[:, None] + norms
+        squares, errors = lengths - 2 * asked @ matrix.T, rounding * lengths
+        limits = np.partition(squares + errors, last, axis=1)[:, [last]]
+        near = ~(squares - errors > limits)
+        askers, targets = np.nonzero(near)
+        distances = np.concatenate([_distances(matrix[own], one) for own, one in zip(near, asked)])
+        kept = _smallest(askers, distances, count)
+        queries = part["query"].to_numpy()[askers[kept]]
+        found.append((queries, nodes[targets[kept]], distances[kept]))
+    return pa.table([*map(np.concatenate, zip(*found))], schema=_MEASURED)
+
+
 def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(ones.astype(np.float64) - others).sum(axis=1))
 

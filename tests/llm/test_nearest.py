@@ -3,9 +3,12 @@ from math import dist, inf, nan
 import numpy as np
 import pytest
 
-from reelsync.llm.nearest import build_graph, recall
+from reelsync.llm import jobs, nearest
+from reelsync.llm.nearest import NeighbourGraph, build_graph, recall
 from tests.llm.support import with_clashing_columns
 
+METHODS = ["search", "checked_search", "scan"]
+
 
 def table(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
@@ -38,13 +41,51 @@ def test_recall_on_unstructured_vectors_with_a_tight_cluster(spark):
     assert recall(graph, queries, graph.search(queries, beam=1)) < share
 
 
-def test_copies_ties_and_unusable_vectors(spark, as_if_large):
+def random_vectors(size, dimension):
+    matrix = np.random.default_rng(0).normal(size=(size, dimension))
+    return dict(enumerate(matrix.astype(np.float32).tolist()))
+
+
+def share_of_true(found, vectors):
+    true = {(query, n) for query, _, n, _ in exhaustive(vectors, range(0, len(vectors), 100))}
+    return len(true & {(row.query_id, row.vec_id) for row in found.collect()}) / len(true)
+
+
+def test_the_job_finds_the_neighbours_that_a_poor_graph_hides(spark, tmp_path, monkeypatch):
+    vectors = random_vectors(2000, 32)
+    rows = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<float>")
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    # A few random links make a small table as hard to search as a huge one.
+    monkeypatch.setattr(jobs, "build_graph", lambda rows: build_graph(rows, 2, max_rounds=0))
+    assert share_of_true(jobs.nearest_embeddings(spark, str(tmp_path)), vectors) == 1
+
+
+def test_a_beam_that_falls_short_is_widened(spark, monkeypatch):
+    vectors = random_vectors(4000, 64)
+    rows = table(spark, [*vectors.items()])
+    graph, queries = build_graph(rows), rows.where("vec_id % 100 = 0")
+    monkeypatch.delattr(NeighbourGraph, "scan")
+    assert share_of_true(graph.search(queries, beam=12), vectors) < 0.99
+    assert share_of_true(graph.checked_search(queries, beam=12, min_recall=0.99), vectors) >= 0.99
+
+
+def test_a_scan_is_exact_over_many_blocks_and_far_from_the_origin(spark, monkeypatch):
+    vectors = {n: [2.0**30, *own] for n, own in random_vectors(400, 7).items()}
+    rows = table(spark, [*vectors.items()])
+    graph = build_graph(rows, max_rounds=0)
+    monkeypatch.setattr(nearest, "_BLOCK_VALUES", 1000)
+    expected = [(*row[:3], pytest.approx(row[3])) for row in exhaustive(vectors, vectors, 3)]
+    assert sorted(graph.scan(rows, k=3).collect()) == expected
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_copies_ties_and_unusable_vectors(spark, as_if_large, method):
     usable = {n: [1.0, 1.0] for n in range(40, 10, -1)}
     usable |= {1: [2.0, 1.0], 2: [1.0, 2.0], 3: [2.0, 2.0], 50: [3.0, 2.0], -4: [2.0**100, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 1.0, 1.0]]
     others = [(3, usable[3]), (None, [1.0, 1.5]), *enumerate(unusable, 60)]
     rows = table(spark, [*usable.items(), *others])
-    found = sorted(build_graph(rows).search(rows, k=4).collect())
+    found = sorted(getattr(build_graph(rows), method)(rows, k=4).collect())
     assert found == [(*row[:3], pytest.approx(row[3])) for row in exhaustive(usable, usable, 4)]
 
 
@@ -52,4 +93,6 @@ def test_copies_ties_and_unusable_vectors(spark, as_if_large):
 def test_fewer_vectors_than_neighbours(spark, size):
     vectors = {n: [n + 1.0] for n in range(size)}
     rows = table(spark, [*vectors.items()])
-    assert sorted(build_graph(rows).search(rows).collect()) == exhaustive(vectors, vectors)
+    graph = build_graph(rows)
+    for method in METHODS:
+        assert sorted(getattr(graph, method)(rows).collect()) == exhaustive(vectors, vectors)
