@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 PERMISSIVE, COPYLEFT, RESTRICTED, RESERVED = "permissive", "copyleft", "restricted", "reserved"
 
-# Words that mark a sentence as legal text. Every known sentence holds one.
+# Words that mark a sentence as legal text although it is not known. A known one needs none.
 LEGAL_CUES = (
     r"licen[cs]|copyright|redistribut|warrant[yi]|permission|advertising\W+materials|misrepresented"
     r"|rights\W+reserved|public\W+domain|creative\W+commons|gpl|cc\W+by|cc0"
@@ -89,7 +89,7 @@ _NAMES = {
 
 # Straight after a known sentence, "and" or "or" carries its grant over to a further licence.
 _ALSO = r"\G(?: only)?(?: license)? (?:and or|and|or)(?: under)?(?: the)?"
-_GRANT = (
+GRANT = (
     "(?:(?<!not |not be |never |no longer )"
     "(?:(?:licensed|released|distributed|published|provided|available|modify it|file to you) under"
     "|(?:governed|covered) by|subject to)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
@@ -99,7 +99,7 @@ _AS_IS = "software is provided (?:by .{1,120}? )?as is"
 
 # Identifier and pattern of each known sentence. Of two that begin together, the earlier counts.
 SENTENCES = {
-    **{f"under_{name}": f"{_GRANT} (?:{named})" for name, (_, named) in _NAMES.items()},
+    **{f"under_{name}": f"{GRANT} (?:{named})" for name, (_, named) in _NAMES.items()},
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}?shall be included",
     "isc_grant": (

@@ -1,10 +1,10 @@
 """Recognise licences by their sentences.
 
-A text is cut into sentences. Those with a legal word are normalised and mapped to the identifiers
-of known licence sentences, and ordered rules then match the sequence of identifiers (German,
-Manabe and Inoue, "A sentence-matching method for automatic license identification of source code
-files", 2010). A legal sentence that is not known breaks the sequence, so an altered licence is
-reported as unrecognised instead of being taken for the original.
+A text is cut into sentences. All of them are normalised and mapped to the identifiers of known
+licence sentences, and ordered rules then match the sequence of identifiers (German, Manabe and
+Inoue, "A sentence-matching method for automatic license identification of source code files",
+2010). A legal sentence that is not known breaks the sequence, so an altered licence is reported as
+unrecognised instead of being taken for the original.
 
 The scan is one pass of Spark expressions and shuffles nothing.
 """
@@ -12,7 +12,8 @@ The scan is one pass of Spark expressions and shuffles nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def scan_licenses(
 
 
 def _sentence_ids(text: Column, sentences: Mapping[str, str], cues: str) -> Column:
-    any_known = "|".join(f"(?:{pattern})" for pattern in sentences.values())
+    any_known, nothing = _any_of(sentences.values()), F.array().cast("array<string>")
 
     def identifier(known: Column) -> Column:
         tests = (F.when(known.rlike(f"^(?:{form})$"), name) for name, form in sentences.items())
@@ -67,14 +68,26 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], cues: str) -> Colu
     def identifiers(sentence: Column) -> Column:
         # Headings and list items lack a stop, so one piece may hold several known sentences.
         known = F.regexp_extract_all(_normalised(sentence), F.lit(rf"\b(?:{any_known})\b"), 0)
+        unknown = F.when(sentence.rlike(cues), F.lit([UNKNOWN_SENTENCE])).otherwise(nothing)
         return _let(
             F.transform(known, identifier),
-            lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN_SENTENCE])),
+            lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown),
         )
 
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(cues))
-    found = F.flatten(F.transform(legal, identifiers))
-    return F.when(text.rlike(cues), found).otherwise(F.array().cast("array<string>"))
+    return F.coalesce(F.flatten(F.transform(F.split(text, _SENTENCE_END), identifiers)), nothing)
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    """The patterns as alternatives, in order. The grant that many begin with is tried only once."""
+
+    def start(pattern: str) -> str:
+        return license_rules.GRANT if pattern.startswith(license_rules.GRANT) else ""
+
+    alternatives = []
+    for shared, run in groupby(patterns, start):
+        endings = "|".join(f"(?:{pattern.removeprefix(shared)})" for pattern in run)
+        alternatives.append(f"{shared}(?:{endings})")
+    return "|".join(alternatives)
 
 
 def _normalised(sentence: Column) -> Column:

@@ -52,6 +52,12 @@ CASES = [
     ("Copyright 2021 Someone\nAll rights reserved\nLicensed under MIT", ["MIT"], "permissive"),
     ("License: MIT. Text is available under CC BY-SA 3.0.", ["MIT", "CC-BY-SA-3.0"], "copyleft"),
     ("This is not licensed under the MIT License.", [], "unrecognised"),
+    ("Released under MIT.", ["MIT"], "permissive"),
+    ("Distributed under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Available under MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("License: MIT. The fonts are available under MPL 2.0.", ["MIT", "MPL-2.0"], "copyleft"),
+    ("In no event shall the authors be liable.", [], "unrecognised"),
+    ("This is not released under MIT. And MIT knows it.", [], "none"),
     ("Er ging mit ihr. She studied at MIT.", [], "none"),
     (f"{prose(1, 100_000)}\nReleased under the ISC License.", ["ISC"], "permissive"),
 ]
@@ -74,6 +80,11 @@ def test_sentences_are_reported_and_rules_consume_them(scanned):
     assert scanned[2].unmatched_ids == [*clauses, "unknown", "no_warranty"]
 
 
+def test_a_sentence_of_ones_own_needs_no_legal_word(spark):
+    scanned = scan_licenses(documents(spark, [(0, "Share it freely!")]), {"share": "share it"})
+    assert scanned.first().licensing.sentence_ids == ["share"]
+
+
 def test_odd_rows(odd_docs):
     rows = scan_licenses(odd_docs).collect()
     assert [row.licensing for row in rows] == [([], "none", [], [])] * len(ODD_ROWS)
