@@ -157,3 +157,20 @@ def test_rare_terms_get_answers_and_cosines_use_every_context(spark, tmp_path):
         product = sum(weight * vectors[other][context] for context, weight in vectors[term].items())
         norms = hypot(*vectors[term].values()) * hypot(*vectors[other].values())
         assert similarity == pytest.approx(product / norms)
+
+
+def test_related_terms_are_found_although_they_lead_no_list(spark, tmp_path):
+    rng = random.Random(0)
+    texts = [[f"w{n}" for n in rng.sample(range(600), 9)] for _ in range(2000)]
+    films = [(f"f{n}", None, " ".join(text), None, None) for n, text in enumerate(texts)]
+    related = learn_related_terms(spark, Data.create(tmp_path, film_work=films).path).collect()
+
+    matrix = np.zeros((600, 600))
+    for term, context, weight in context_vectors(frame(spark, terms=texts)).collect():
+        matrix[int(term[1:]), int(context[1:])] = weight
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = matrix @ matrix.T
+    assert len(related) == 5 * 600
+    for term, other, _, similarity in related:
+        assert term != other and similarity == pytest.approx(cosines[int(term[1:]), int(other[1:])])
+    assert sum(row.similarity for row in related) >= 0.95 * np.sort(cosines)[:, -6:-1].sum()
