@@ -107,9 +107,10 @@ class HotKeys:
         slices = f"CASE {cases} ELSE 1 END"
         # The partition id separates exact copies. Unlike a random salt it does not depend on the
         # order of rows, so a retried task sends each row where the lost task did.
-        own_slice = f"int(pmod(xxhash64(spark_partition_id(), *), {slices})) AS {salt}"
+        draw = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))
+        own_slice = F.pmod(draw, F.expr(slices)).cast("int").alias(salt)
         every_slice = f"explode(sequence(0, {slices} - 1)) AS {salt}"
-        return rows.selectExpr("*", own_slice), other.selectExpr("*", every_slice), [salt]
+        return rows.select("*", own_slice), other.selectExpr("*", every_slice), [salt]
 
 
 def skew_join(
@@ -135,6 +136,14 @@ def fan_out_join(
     return left.join(right, [*left_hot.on, *salts]).drop(*salts)
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """The columns that hold no map and no variant, which Spark refuses to hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    if len(names) == len(rows.columns):
+        return ["*"]
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def _tasks_if_small(rows: DataFrame) -> int | None:
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if size > cores * _SPARSE_BYTES_PER_CORE:
