@@ -19,6 +19,9 @@ _JOBS = (
     jobs.nearest_embeddings,
     jobs.training_mix,
     jobs.shuffled_shards,
+    jobs.spelling_variants,
+    jobs.repaired_conversations,
+    jobs.document_token_counts,
 )
 
 

@@ -25,7 +25,7 @@ _MOST_FILTER_WORDS, _KEYS_PER_WORD = 2**20, 4
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``embeddings`` with all its columns."""
+    """Read a table of the corpus, such as ``documents`` or ``labels``, with all its columns."""
     return spark.read.parquet(table_path(data_dir, table))
 
 

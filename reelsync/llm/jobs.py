@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsync.llm.conversations import repair_conversations
 from reelsync.llm.corpus import KEY, key_columns, read_corpus_table
 from reelsync.llm.decontamination import find_leaks
 from reelsync.llm.language_id import train_language_identifier
@@ -15,10 +16,14 @@ from reelsync.llm.nearest import build_graph
 from reelsync.llm.repeats import remove_repeats
 from reelsync.llm.secret_scan import DETECTORS, find_secrets
 from reelsync.llm.sharding import write_shards
+from reelsync.llm.spelling import group_variants, letter_runs
+from reelsync.llm.token_counts import PieceModel, count_tokens
 from reelsync.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
 from reelsync.workspace import work_folder
 
 SHARDS = 24
+TOKENIZER, CONTEXT_TOKENS = "piece_bpe_32k.model", 4096
+LEAST_VARIANT_LENGTH = 6
 
 _DOMAIN_SOURCES = {"web": range(10), "books": range(10, 16), "reference": range(16, 20)}
 _DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.3, "reference": 0.2}
@@ -163,6 +168,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the much more common spelling that it resembles."""
+    runs = letter_runs(_documents(spark, data_dir), LEAST_VARIANT_LENGTH)
+    return group_variants(runs, LEAST_VARIANT_LENGTH)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations after the cheapest edits that make their turns alternate."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations")).turns()
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it overflows a context."""
+    counts = count_tokens(_documents(spark, data_dir), PieceModel(TOKENIZER, tokenizer_dir))
+    return counts.selectExpr(
+        "doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
