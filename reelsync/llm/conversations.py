@@ -61,7 +61,7 @@ _REPORT = pa.schema(
 
 @dataclass(frozen=True)
 class Repairs:
-    """Edited segments: those that are a ``whole`` conversation, and any ``parts`` of longer ones."""
+    """Edited segments: ``whole`` conversations, and any ``parts`` of longer ones."""
 
     whole: DataFrame
     parts: DataFrame | None
@@ -115,9 +115,9 @@ def repair_conversations(
 
     A row's fault is the first that applies of ``blank``, ``duplicate`` (its role and text came
     earlier) and ``truncated`` (it does not end in ``.``, ``!`` or ``?``). Keeping a row costs 0,
-    giving it to the user or the assistant 1, deleting it 2, and inserting an empty turn 5. Blank and
-    duplicate rows must go, and a truncated one that stays adds 5. Of equally cheap repairs, the one
-    whose edits' initials come first in the alphabet wins.
+    giving it to the user or the assistant 1, deleting it 2, and inserting an empty turn 5. Blank
+    and duplicate rows must go, and a truncated one that stays adds 5. Of equally cheap repairs, the
+    one whose edits' initials come first in the alphabet wins.
 
     A null role or text counts as one space. Rows are taken by turn, nulls first, and rows of one
     turn by role and text, so a repeated row is a duplicate. Rows without a ``conv_id`` are one

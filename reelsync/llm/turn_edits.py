@@ -38,7 +38,7 @@ _MOST_INSERTS = 2
 
 
 class Edit(NamedTuple):
-    """``new_role`` is set by inserts and reroles. ``row`` is the turn edited; None for an insert."""
+    """``new_role`` is set by inserts and reroles. ``row`` is the turn edited, if any."""
 
     edit: str
     cost: int

@@ -14,8 +14,9 @@ from reelsync.workspace import materialize
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
 from tests.support.compare import assert_same_rows
 
-AWKWARD = [" ", "  ", " " * 17, "▁", "\n", "\r\n", ";\r", "\t", "\0", "<s>", "</s>", "<unk>", "<0x41>"]
-AWKWARD += ["the", "ing", "'s", "...", "----", "12", "é", "é", "ﬁ", "при", "数据", "😀", "﻿"]
+AWKWARD = [" ", "  ", " " * 17, "▁", "\n", "\r\n", ";\r", "\t", "\0", "\N{BYTE ORDER MARK}"]
+AWKWARD += ["<s>", "</s>", "<unk>", "<0x41>", "the", "ing", "'s", "...", "----", "12"]
+AWKWARD += ["é", "e\N{COMBINING ACUTE ACCENT}", "ﬁ", "при", "数据", "😀"]
 
 
 @pytest.fixture(scope="module")
