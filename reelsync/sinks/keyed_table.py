@@ -2,25 +2,26 @@
 
 A table is a snapshot folder plus folders of later changes, so a write costs as much as the rows
 it changes. Reading joins the two; the changes are folded together once they pile up. A table
-that is looked up by key stores its large folders in hash buckets, so a lookup reads few files.
+that is looked up by key partitions its large folders by a hash, ``_bucket``. A lookup joins on that
+column too, and Spark's dynamic partition pruning skips the other buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from reelsync.operators.ordering import latest
-from reelsync.operators.skew import skew_join
+from reelsync.operators.skew import fits_broadcast, skew_join
 from reelsync.sinks.journal import Journal, UnreadableProgress
 from reelsync.workspace import no_rows
 
-Narrow = Callable[[DataFrame], DataFrame]
-
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 # Changes smaller than this share of the snapshot are not worth rewriting the snapshot for.
@@ -58,7 +59,8 @@ class _State:
 class KeyedTable:
     """A stored table with a fixed schema and one row per key. Every write is all or nothing.
 
-    ``looked_up_by`` names the key columns that lookups will give, and must not change.
+    ``looked_up_by`` names the key columns that lookups will give, and must not change. The other
+    key columns may hold nulls, which match each other.
     """
 
     def __init__(
@@ -78,6 +80,7 @@ class KeyedTable:
         self._lookup = list(looked_up_by)
         self._change_schema = StructType([*self.schema.fields, *_CHANGE_FIELDS])
         self._journal = Journal(spark, path)
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -100,26 +103,22 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, those that match it in some of the key columns."""
-        if keys is None:
-            return self._rows(self._state())
-        # A whole key has one row, but a part of it may have any number.
-        join = DataFrame.join if set(keys.columns) == set(self.key) else skew_join
-        state = self._state()
-        paths = self._paths(state, keys)
-        return self._rows(state, lambda rows: join(rows, keys, keys.columns, "left_semi"), paths)
-
-    def read_narrowed(self, narrow: Narrow) -> DataFrame:
-        """The current rows that ``narrow``, a filter on the key alone, lets through its scans."""
-        return self._rows(self._state(), narrow)
+        return self._rows(self._state(), keys)
 
-    def load(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def load(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        expected_bytes: int | None = None,
+    ) -> DataFrame:
         """Exchange the whole content, and return it as stored.
 
-        Readers switch only after ``check`` has seen the written rows without raising.
+        Readers switch only after ``check`` has seen the written rows without raising. A rough
+        ``expected_bytes`` spares a table with buckets the trial write that would measure it.
         """
         state = self._state()
-        folder = self._write(self._conformed(rows, state), state)
-        stored = self._scan([self._path(folder)], self.schema)
+        folder = self._write(self._conformed(rows, state), state, expected_bytes)
+        stored = self._scan([folder], self.schema, state)
         if check:
             check(stored)
         self._publish(replace(state, snapshot=folder, changes=[], loaded=True))
@@ -144,7 +143,7 @@ class KeyedTable:
         if len(state.changes) > self._max_change_folders:
             state = self._compacted(state)
         self._publish(state)
-        return self._live(self._scan([self._path(folder)], self._change_schema))
+        return self._live(self._scan([folder], self._change_schema, state))
 
     def merge(
         self,
@@ -160,43 +159,58 @@ class KeyedTable:
         """Folders that no current row lives in, for a retention policy to expire by age."""
         return self._journal.unused_folders()
 
-    def _rows(
-        self, state: _State, narrow: Narrow | None = None, paths: dict[str, list[str]] | None = None
-    ) -> DataFrame:
-        def scan(folders: list[str], schema: StructType) -> DataFrame:
-            parts = [p for name in folders for p in (paths or {}).get(name, [self._path(name)])]
-            rows = self._scan(parts, schema)
-            return narrow(rows).select(*schema.names) if narrow and parts else rows
-
-        snapshot = scan([state.snapshot] if state.snapshot else [], self.schema)
+    def _rows(self, state: _State, keys: DataFrame | None = None) -> DataFrame:
+        snapshot = self._scan([state.snapshot] if state.snapshot else [], self.schema, state, keys)
         if not state.changes:
             return snapshot
-        changes = scan(state.changes, self._change_schema)
+        changes = self._scan(state.changes, self._change_schema, state, keys)
         winners = latest(changes, self.key, "_version") if len(state.changes) > 1 else changes
         if not state.snapshot:
             return self._live(winners)
-        unchanged = snapshot.join(changes, self.key, "left_anti")
-        return self._live(winners).unionByName(unchanged)
-
-    def _paths(self, state: _State, keys: DataFrame) -> dict[str, list[str]]:
-        """For each bucketed folder, the buckets in which ``keys`` can lie."""
-        if not (state.buckets and self._lookup and set(self._lookup) <= set(keys.columns)):
-            return {}
-        # Bucket counts are powers of two, so the finest buckets tell all coarser ones.
-        finest = keys.selectExpr(self._bucket(max(state.buckets.values()))).distinct().collect()
-        paths = {}
-        for name, count in state.buckets.items():
-            wanted = {f"{self._path(name)}/_bucket={bucket % count}" for (bucket,) in finest}
-            if len(wanted) < count / 2:
-                paths[name] = list(filter(self._journal.files.exists, wanted))
-        return paths
+        changed = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in self.key))
+        is_changed = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self.key))
+        return self._live(winners).unionByName(snapshot.join(changed, is_changed, "left_anti"))
+
+    def _scan(
+        self, folders: list[str], schema: StructType, state: _State, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some folders. Each one with buckets is a partitioned table by itself."""
+        plain = tuple(name for name in folders if name not in state.buckets)
+        groups = [(name,) for name in folders if name in state.buckets] + [plain] * bool(plain)
+        parts = []
+        for group in groups:
+            rows, buckets = self._open(group, schema), state.buckets.get(group[0])
+            rows = rows if keys is None else self._matching(rows, keys, buckets)
+            parts.append(rows.selectExpr(*schema.names))
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema)
+
+    def _open(self, folders: tuple[str, ...], schema: StructType) -> DataFrame:
+        """Folders never change, so their files are listed, and their hot keys sought, only once."""
+        if (rows := self._opened.get(folders)) is None:
+            rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
+            self._opened[folders] = rows
+        return rows
+
+    def _matching(self, stored: DataFrame, keys: DataFrame, buckets: int | None) -> DataFrame:
+        rows, on = stored, keys.columns
+        if buckets and self._lookup and set(self._lookup) <= set(on) and "_bucket" in rows.columns:
+            # Spark prunes partitions by a broadcast side, if that side has a filter of its own.
+            placed = keys.selectExpr("*", self._bucket(buckets)).where("_bucket >= 0")
+            if fits_broadcast(keys):
+                return rows.join(F.broadcast(placed), placed.columns, "left_semi")
+            rows = rows.join(F.broadcast(placed.select("_bucket").distinct()), "_bucket", "semi")
+        # A whole key has one row, but a part of it may have any number.
+        if set(on) == set(self.key):
+            return rows.join(keys, on, "left_semi")
+        return skew_join(rows, keys, on, "left_semi", keys_from=stored)
 
     def _compacted(self, state: _State) -> _State:
-        size, changes = self._journal.files.size, list(map(self._path, state.changes))
-        changed_bytes = sum(map(size, changes))
+        size = self._journal.files.size
+        changed_bytes = sum(size(self._path(name)) for name in state.changes)
         if state.snapshot and changed_bytes < _REWRITE_SHARE * size(self._path(state.snapshot)):
-            winners = latest(self._scan(changes, self._change_schema), self.key, "_version")
-            return replace(state, changes=[self._write(winners, state)])
+            changes = self._scan(state.changes, self._change_schema, state)
+            folded = self._write(latest(changes, self.key, "_version"), state)
+            return replace(state, changes=[folded])
         return replace(state, snapshot=self._write(self._rows(state), state), changes=[])
 
     def _conformed(self, rows: DataFrame, state: _State) -> DataFrame:
@@ -209,30 +223,27 @@ class KeyedTable:
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where("NOT _deleted").drop("_version", "_deleted")
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, state: _State) -> str:
+    def _write(self, rows: DataFrame, state: _State, size: int | None = None) -> str:
         """Write a new folder, and note in ``state`` how many buckets it has, if any."""
-        plain = self._journal.new_folder_name()
-        rows.write.parquet(self._path(plain))
-        size = self._journal.files.size(self._path(plain)) if self._lookup else 0
-        if size < _LEAST_BUCKETED_BYTES:
-            return plain
-        # Both the number and the size of the buckets grow with the root of the folder's size.
-        name, count = self._journal.new_folder_name(), 2 ** isqrt(size // 1024).bit_length()
-        placed = self._scan([self._path(plain)], rows.schema).selectExpr("*", self._bucket(count))
-        in_order = placed.repartition(count, "_bucket").sortWithinPartitions("_bucket", *self.key)
-        in_order.write.parquet(self._path(name), partitionBy="_bucket")
-        self._journal.files.remove(self._path(plain))
-        state.buckets[name] = count
+        name, files = self._journal.new_folder_name(), self._journal.files
+        path = self._path(name)
+        if self._lookup and (size or 0) >= _LEAST_BUCKETED_BYTES:
+            # Both the number and the size of the buckets grow with the root of the folder's size.
+            state.buckets[name] = count = 2 ** isqrt(size // 1024).bit_length()
+            # Rebalancing lets several tasks write the bucket of a hot key.
+            placed = rows.selectExpr("*", self._bucket(count)).hint("rebalance", "_bucket")
+            in_order = placed.sortWithinPartitions("_bucket", *self.key)
+            in_order.write.parquet(path, partitionBy="_bucket")
+            return name
+        rows.write.parquet(path)
+        if self._lookup and (size := files.size(path)) >= _LEAST_BUCKETED_BYTES:
+            name = self._write(self.spark.read.schema(rows.schema).parquet(path), state, size)
+            files.remove(path)
         return name
 
     def _bucket(self, count: int) -> str:
         typed = ", ".join(f"CAST({name} AS {self._columns[name]})" for name in self._lookup)
-        return f"pmod(xxhash64({typed}), {count}) AS _bucket"
+        return f"int(pmod(xxhash64({typed}), {count})) AS _bucket"
 
     def _path(self, folder: str) -> str:
         return f"{self._journal.path}/{folder}"
@@ -246,3 +257,8 @@ class KeyedTable:
             state, version=state.version + 1, columns=self._columns, buckets=buckets
         )
         self._journal.publish(asdict(following), state.version)
+        self._opened = {
+            folders: rows
+            for folders, rows in self._opened.items()
+            if set(folders) <= set(state.folders)
+        }

@@ -9,7 +9,7 @@ from tempfile import TemporaryDirectory
 
 @contextmanager
 def measured(spark):
-    """Yields a counter that holds the rows ``read``, ``shuffled`` and ``written`` in the block."""
+    """Counts the rows ``read``, ``shuffled`` and ``written``, and the ``failed_tasks``."""
     jvm, context, rows = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false")
     conf.set("spark.eventLog.rolling.enabled", "false")
@@ -27,7 +27,9 @@ def measured(spark):
             context.removeSparkListener(log)
             log.stop()
         for line in Path(folder, "events").read_text().splitlines():
-            if task := json.loads(line).get("Task Metrics"):
+            event = json.loads(line)
+            rows["failed_tasks"] += event.get("Task Info", {}).get("Failed", False)
+            if task := event.get("Task Metrics"):
                 rows["read"] += task["Input Metrics"]["Records Read"]
                 rows["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 rows["written"] += task["Output Metrics"]["Records Written"]

@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -9,6 +10,8 @@ from reelsync.sinks.keyed_table import Batch, KeyedTable
 from reelsync.workspace import session_settings
 from tests.support.compare import assert_same_rows
 from tests.support.data import frame
+from tests.support.metrics import measured
+from tests.support.plans import physical_plan
 
 
 @pytest.fixture
@@ -37,7 +40,7 @@ def test_writes_act_like_a_dictionary_through_compactions(spark, table, loaded):
     assert_same_rows(table.read(frame(spark, id=written * 2)), values.items())
 
 
-def test_a_lookup_reads_few_files_of_a_large_table_through_compactions(spark, work_dir):
+def test_a_lookup_reads_little_of_a_large_table_through_compactions(spark, work_dir):
     table = KeyedTable(spark, work_dir, "id bigint, value bigint", ["id"], 1, looked_up_by=["id"])
     table.load(spark.range(400_000).selectExpr("id", "xxhash64(id) AS value"))
     keys = spark.range(0, 400_000, 40_000).selectExpr("int(id) AS id")
@@ -45,10 +48,35 @@ def test_a_lookup_reads_few_files_of_a_large_table_through_compactions(spark, wo
         value = f"if(id < 150000, xxhash64({seed}, id), xxhash64(id)) AS value"
         table.upsert(spark.range(1, 150_000).selectExpr("id", value), deleted=spark.range(1))
         found = table.read(keys)
-        assert len(found.inputFiles()) < 0.2 * len(table.read().inputFiles())
+        assert re.search(r"PartitionFilters: .*\(_bucket#\d+ IN dynamic", physical_plan(found))
+        with measured(spark) as work:
+            found = found.collect()
+        assert work["read"] < 0.2 * 400_000
         assert_same_rows(found, spark.range(40_000, 400_000, 40_000).selectExpr("id", value))
 
 
+def test_a_hot_key_is_written_by_several_tasks_and_unbroadcast_keys_prune(
+    spark, as_if_large, work_dir
+):
+    table = KeyedTable(spark, work_dir, "id bigint, n bigint", ["id", "n"], looked_up_by=["id"])
+    skewed = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "xxhash64(id) AS n")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        table.load(skewed, expected_bytes=2**20)
+    hot = spark.read.parquet(*map(str, Path(work_dir).glob("data-*"))).where("id = 0")
+    assert hot.select("_metadata.file_name").distinct().count() > 1
+    found = table.read(spark.range(7, 9))
+    with measured(spark) as work:
+        assert sorted(row.id for row in found.collect()) == [7, 8]
+    assert work["read"] < 0.05 * 300_000
+
+
+def test_null_in_a_key_matches_null(spark, work_dir):
+    table = KeyedTable(spark, work_dir, "id bigint, value bigint", ["id"])
+    table.load(rows(spark, {None: 1, 1: 1}))
+    table.upsert(rows(spark, {None: 2, 2: 2}))
+    assert_same_rows(table.read(), [(None, 2), (1, 1), (2, 2)])
+
+
 def test_retention_removes_only_the_superseded_versions_that_it_wrote(spark, table, work_dir):
     inherited = table.load(rows(spark, {0: 0}))
     with session_settings(spark, {"spark.reelsync.retention.versions": "2"}):

@@ -46,6 +46,13 @@ def test_hot_keys_are_spread_even_if_null_or_exact_copies(spark, skewed):
         assert largest_share(skew_join(skewed, other, "key", "left")) < 0.12
 
 
+def test_rows_with_maps_are_spread_too(spark, as_if_large):
+    columns = ("if(id % 2 = 0, 0, id) AS key", "id AS `a.b`", "struct(map(1, 2)) AS meta")
+    rows = materialize(spark.range(2000).selectExpr(*columns))
+    assert HotKeys.of(rows, "key").slices
+    assert skew_join(rows, spark.range(1).toDF("key"), "key").count() == 1000
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread(spark, skewed):
     other = spark.range(90).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS partner")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
