@@ -61,9 +61,16 @@ REFRESH = Rules(
 )
 
 
-def build_documents(catalog: Catalog, rules: Rules = CANONICAL) -> DataFrame:
-    """One document per film, with the fields of the index mapping."""
-    collected = collect_members(catalog, film_members(catalog, rules.keep_dangling))
+def build_documents(
+    catalog: Catalog, rules: Rules = CANONICAL, members: DataFrame | None = None
+) -> DataFrame:
+    """One document per film, with the fields of the index mapping.
+
+    A caller that has the catalogue's :func:`film_members` already may pass them.
+    """
+    if members is None:
+        members = film_members(catalog, rules.keep_dangling)
+    collected = collect_members(catalog, members)
     if rules.needs_genre_link:
         return shaped(catalog.films.join(collected.where("has_genre_link"), "id"), rules)
     return shaped(catalog.films.join(collected, "id", "left"), rules)

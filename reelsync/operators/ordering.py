@@ -21,6 +21,19 @@ def latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     )
 
 
+def last_words(
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str], *versions: str
+) -> DataFrame:
+    """The latest of the stored and the arrived rows on each key, and whether it ``is_new``.
+
+    A null version is the oldest. A replayed row ties with its stored copy, and is new again.
+    """
+    both = stored.selectExpr("*", "false AS is_new").unionByName(
+        arrived.selectExpr("*", "true AS is_new")
+    )
+    return latest(both, key, f"struct({', '.join(versions)}, is_new)")
+
+
 def top_k(rows: DataFrame, group: Sequence[str], order: str, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelsync.catalog import FILMS, GENRES, PERSONS
 from reelsync.functions.instants import micros_between, round_down
 from reelsync.operators import bursts
-from reelsync.operators.links import fan_out
 from reelsync.sinks.keyed_table import Batch, KeyedTable
+from reelsync.sinks.link_index import LinkIndex
 from reelsync.sources.streams import read_log_stream
 from reelsync.sources.tables import read_catalog
 from reelsync.streaming.runner import apply_once, keep_updated
@@ -30,10 +30,12 @@ def stream_rebuild_queue(
     """Keep a queue with one entry for each film that needs rebuilding, and its causes.
 
     A batch is reduced to one row per changed person or genre before it meets their links, so a
-    much-edited person with many films costs the sum of the two and not their product.
+    much-edited person with many films costs the sum of the two and not their product. The links
+    are looked up in a stored index.
     """
     work_dir = work_folder(spark, work_dir)
-    catalog = read_catalog(spark, data_dir)
+    index = LinkIndex(spark, f"{work_dir}/rebuild_queue/links")
+    index.load(read_catalog(spark, data_dir))
     path = f"{work_dir}/rebuild_queue/table"
     queue = KeyedTable(spark, path, _QUEUE, ["id"], looked_up_by=["id"])
 
@@ -52,9 +54,9 @@ def stream_rebuild_queue(
         )
 
     def enqueue(changed: DataFrame, batch: Batch) -> None:
-        touches = fan_out(catalog, changed).distinct()
+        touches = index.fan_out(changed).distinct()
         entries = touches.drop("source", "id").withColumnRenamed("film_work_id", "id")
-        # A merge reads its rows twice, and these cost a scan of the link tables.
+        # A merge reads its rows twice, and these cost a lookup and two shuffles.
         with Scratch(spark) as scratch:
             queue.merge(scratch.materialize(per_film(entries)), per_film, batch)
 

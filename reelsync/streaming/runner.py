@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
+from dataclasses import replace
 from threading import Lock
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.files import Files
+from reelsync.retry import Backoff
 from reelsync.settings import configured
 from reelsync.sinks.journal import UnreadableProgress
 from reelsync.sinks.keyed_table import Batch, KeyedTable
@@ -40,28 +43,44 @@ def run_stream(
 ) -> None:
     """Pass each batch to ``write`` and then save the progress.
 
-    After a crash between the two, ``write`` receives the same batch again.
+    After a crash between the two, ``write`` receives the same batch again. A stream that fails is
+    started again from its checkpoint, after growing delays, as often as ``max_restarts`` allows.
     """
     spark = stream.sparkSession
     settings = configured(spark, "stream", StreamSettings)
     seconds = settings.trigger_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     is_resuming = Files(spark, checkpoint).exists(checkpoint)
+    last_begun, failures = None, Counter()
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        nonlocal is_resuming
-        is_resuming = False
+        nonlocal last_begun
+        last_begun = number
         write(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
+    def run() -> None:
+        try:
+            with _starting, session_settings(spark, _state_settings(spark, settings)):
+                query = writer.option("checkpointLocation", checkpoint).start()
+            query.awaitTermination()
+        except (PySparkException, Py4JJavaError) as error:
+            if is_resuming and last_begun is None:
+                raise UnreadableProgress(f"The stream cannot continue from {checkpoint}") from error
+            raise
+
+    def may_restart(error: Exception) -> bool:
+        failures[last_begun] += 1
+        is_allowed = failures[last_begun] <= settings.max_restarts
+        return is_allowed and isinstance(error, StreamingQueryException)
+
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    try:
-        with _starting, session_settings(spark, _state_settings(spark, settings)):
-            query = writer.option("checkpointLocation", checkpoint).start()
-        query.awaitTermination()
-    except (PySparkException, Py4JJavaError) as error:
-        if is_resuming:
-            raise UnreadableProgress(f"The stream cannot continue from {checkpoint}") from error
-        raise
+    replace(configured(spark, "retry", Backoff), max_attempts=0).call(run, may_restart)
+
+
+def require_first_start(spark: SparkSession, checkpoint: str) -> None:
+    """Refuse to build a stream's state afresh if its checkpoint would skip what was in the old."""
+    if Files(spark, checkpoint).exists(f"{checkpoint}/offsets"):
+        raise UnreadableProgress(f"{checkpoint} is saved, but the state that goes with it is not")
 
 
 def keep_updated(aggregates: DataFrame, key: list[str], folder: str) -> DataFrame:

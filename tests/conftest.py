@@ -19,7 +19,8 @@ from tests.support.settings import AS_IF_LARGE
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",

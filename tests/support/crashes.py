@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 MESSAGE = "Crash planned by the test"
 
@@ -26,6 +28,30 @@ def crash_in(owner, method, when=lambda *arguments, **options: True, after=False
         yield
 
 
+@contextmanager
+def failing_tasks(attempts_for):
+    """Make the tasks of Parquet writes die after their first rows have gone to the file.
+
+    ``attempts_for(path)`` says how many attempts of each task fail.
+    """
+    original = DataFrameWriter.parquet
+
+    def write(writer, path, **options):
+        if not (attempts := attempts_for(path)):
+            return original(writer, path, **options)
+
+        def dying(batches):
+            for batch in batches:
+                yield batch
+                if TaskContext.get().attemptNumber() < attempts:
+                    raise RuntimeError(MESSAGE)
+
+        return original(writer._df.mapInArrow(dying, writer._df.schema).write, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write):
+        yield
+
+
 def journal_of(name):
     """A ``when`` that picks the journal of one folder."""
     return lambda journal, *arguments: journal.path.endswith(name)

@@ -2,6 +2,8 @@
 
 import os
 import random
+import shutil
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
@@ -13,20 +15,31 @@ from reelsync.sinks.journal import Journal, UnreadableProgress
 from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sinks.targets import document_table
 from reelsync.sources.tables import read_catalog, read_table
-from reelsync.streaming import changes, changes_sql, deliveries, deliveries_sql, dictionary, sync
+from reelsync.streaming import (
+    changes,
+    changes_sql,
+    deliveries,
+    deliveries_sql,
+    dictionary,
+    links,
+    links_sql,
+    sync,
+)
 from reelsync.workspace import session_settings
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key
-from tests.support.crashes import crash_in, journal_of
+from tests.support.crashes import MESSAGE, crash_in, failing_tasks, journal_of
 from tests.support.data import Data, at
 from tests.support.metrics import measured
 from tests.support.odd_tables import odd_tables
 from tests.support.small_catalog import TABLES
 
 LOGS = ("row_changes", "silent_edits", "bulk_actions", "bulk_responses")
+RESULTS = ("movies", "table", "link_index/by_member")
 
 # Each job, with the SQL for its final table and the logs that it follows.
 STREAMS = {
     sync.stream_sync_with_deletes: (DOCUMENTS_AFTER_BOTH_LOGS, LOGS),
+    links.stream_link_index: (links_sql.LINK_INDEX, LOGS),
     changes.stream_rebuild_queue: (changes_sql.REBUILD_QUEUE, LOGS),
     changes.stream_edit_bursts: (changes_sql.EDIT_BURSTS, LOGS),
     changes.stream_change_rates: (changes_sql.HOURLY_CHANGE_RATES, LOGS),
@@ -36,7 +49,7 @@ STREAMS = {
 }
 
 
-def run_with_a_crash(spark, job, folder, followed=LOGS, crash_after=("movies", "table")):
+def run_with_a_crash(spark, job, folder, followed=LOGS, crash_after=RESULTS):
     """Stream half of each log, die after the write, add an overlapping rest, and run again."""
     tables = odd_tables()
     data = Data(folder / "data")
@@ -97,11 +110,50 @@ def test_a_change_that_was_recorded_but_not_yet_written_is_not_lost(spark, growi
 
     with crash_in(Journal, "publish", when=is_first_upsert):
         sync.continuous_sync(spark, growing.path, work_dir)
-    assert Journal(spark, f"{work_dir}/sync/changes").current() is not None
+    assert Journal(spark, f"{work_dir}/sync/rows").current() is not None
     documents = by_key(sync.continuous_sync(spark, growing.path, work_dir))
     assert documents["f3"]["actors_names"] == ["Newer"]
 
 
+def test_tasks_that_fail_once_in_every_write_leave_the_same_target(spark, odd):
+    two_batches = session_settings(spark, {"spark.reelsync.stream.backlog_batches": "2"})
+    with two_batches, measured(spark) as work, failing_tasks(lambda path: "/inbox/" not in path):
+        target = sync.stream_sync_with_deletes(spark, odd.path)
+    assert work["failed_tasks"] >= 18
+    assert_matches_sql(target, odd, DOCUMENTS_AFTER_BOTH_LOGS)
+
+
+def test_a_stream_restarts_itself_after_spark_gave_up_on_a_task(spark, growing, work_dir):
+    writes = Counter()
+
+    def in_the_first_upsert(path):
+        writes[table := Path(path).parent.name] += 1
+        return 99 * (table in ("rows", "movies") and writes[table] == 2)
+
+    restarts = session_settings(spark, {"spark.reelsync.stream.max_restarts": "2"})
+    with restarts, failing_tasks(in_the_first_upsert):
+        documents = by_key(sync.continuous_sync(spark, growing.path, work_dir))
+    assert (writes["rows"], writes["movies"]) == (4, 3)
+    assert documents["f3"]["actors_names"] == ["Newer"]
+
+
+def test_a_batch_that_keeps_failing_stops_the_stream(spark, growing, work_dir):
+    broken = mock.patch.object(KeyedTable, "upsert", side_effect=RuntimeError(MESSAGE))
+    restarts = session_settings(spark, {"spark.reelsync.stream.max_restarts": "2"})
+    with restarts, broken as upsert, pytest.raises(Exception, match=MESSAGE):
+        changes.stream_change_rates(spark, growing.path, work_dir)
+    assert upsert.call_count == 3
+
+
+def test_a_lost_target_is_filled_from_the_state_but_lost_state_is_refused(spark, growing, tmp_path):
+    documents = sync.continuous_sync(spark, growing.path, f"{tmp_path}/work")
+    for lost in ("movies", "rows"):
+        shutil.copytree(tmp_path / "work", tmp_path / lost, ignore=shutil.ignore_patterns(lost))
+    assert_same_rows(sync.continuous_sync(spark, growing.path, f"{tmp_path}/movies"), documents)
+    with pytest.raises(UnreadableProgress, match="the state that goes with it"):
+        sync.continuous_sync(spark, growing.path, f"{tmp_path}/rows")
+
+
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, odd, work_dir):
     for _ in range(2):
         changes.stream_change_rates(spark, odd.path, work_dir)
@@ -127,18 +179,18 @@ def test_a_small_batch_costs_little_however_much_state_is_saved(spark, small, wo
 
     catalog, target = read_catalog(spark, small.path), document_table(spark, work_dir)
     follower = sync.StreamingSync(spark, catalog, target, f"{work_dir}/sync")
-    persons, links = [], [(10**6, at(5), "link_person", "f2", "q7", None, "actor")]
+    persons, credits = [], [(10**6, at(5), "link_person", "f2", "q7", None, "actor")]
     for n in range(100_000):
         noise = f"{random.getrandbits(128):x}"
         persons.append((n, at(5), "person", f"q{n}", None, None, None, noise, None))
-        links.append((n, at(5), "link_person", noise, f"q{n}", None, "actor"))
-    follower.apply(batch(persons, links))
+        credits.append((n, at(5), "link_person", noise, f"q{n}", None, "actor"))
+    follower.load()
+    follower.apply(batch(persons, credits))
 
     with measured(spark) as rows:
         follower.apply(batch([(10**6, at(6), "person", "q7", *[None] * 3, "Renamed", None)], []))
     assert by_key(target.read())["f2"]["actors_names"] == ["Renamed"]
-    # Only the search for a person's added links scans a whole table.
-    assert rows["shuffled"] < 100 and rows["written"] < 30 and rows["read"] < 150_000
+    assert rows["shuffled"] < 100 and rows["written"] < 30 and rows["read"] < 25_000
 
 
 def test_each_table_and_key_is_profiled_once_for_all_batches(spark, sample):
