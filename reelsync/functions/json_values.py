@@ -1,4 +1,9 @@
-"""Looking into JSON of unknown shape, through Spark's variant type."""
+"""Looking into JSON of unknown shape, through Spark's variant type.
+
+Spark's parser refuses keys of over 50,000 characters and nesting of over 1,000 levels. A text that
+it refuses gets a second reading, with short stand-ins in place of such keys and values. Each
+stand-in holds a digest of the whole text, so nothing in the text can be mistaken for one.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +13,7 @@ from reelsync.functions.sql import let, quoted
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OBJECT_START = r"\A\s*+\{"
 _QUOTE_SECOND_GROUP = '$1"$2"'
 
 
@@ -17,7 +23,12 @@ _STRICT = (
     "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     f"'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}'"
 )
-_BEYOND_LIMITS = "Well-formed JSON over 128 MiB, or nested about 1,000 deep, cannot be read: "
+_TOO_LARGE = "Well-formed JSON over 128 MiB cannot be read: "
+
+_LONGEST_KEY = 50_000
+# A value that begins just below the kept levels is replaced if it reaches the deepest one.
+_KEPT_LEVELS, _DEEPEST_LEVEL = 100, 500
+_NO_STAND_INS = "CAST(array() AS array<struct<stand_in: string, original: string>>)"
 
 
 def accept_repeated_keys(rows: DataFrame) -> None:
@@ -34,26 +45,49 @@ def parsed(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', map({_STRICT}))"
 
 
-def parsed_object(text: str) -> str:
-    """The members of ``text`` as a map; null unless it is exactly one well-formed JSON object.
+def read_object(text: str) -> str:
+    """A reading of ``text``: the struct ``(members, text, stand_ins, is_too_large)``, or null.
 
-    An object that no variant can hold fails the query, so that it is never taken for malformed.
+    ``members`` is a map, and null unless the text is exactly one well-formed JSON object that a
+    variant can hold. ``text`` is what was parsed, with ``stand_ins`` if it needed any.
     """
-    # The parser ignores whatever follows a complete value. So the text is parsed as the first of
-    # two list elements; the second, the text's own hash, is in place only if nothing trailed.
-    end_mark = f"string(xxhash64({text}))"
-    wrapped = f"""concat('[', {text}, ',{{"end":', {end_mark}, '}}]')"""
-    is_whole = f"array_size(pair) = 2 AND try_variant_get(pair[1], '$.end', 'string') = {end_mark}"
 
-    any_depth = f"map({_STRICT}, 'maxNestingDepth', '{_NO_LIMIT}')"
-    skimmed = f"from_json({wrapped}, 'array<struct<end: string>>', {any_depth})"
-    is_well_formed = let("ends", skimmed, f"array_size(ends) = 2 AND ends[1].end = {end_mark}")
-    failure = f"raise_error(concat({quoted(_BEYOND_LIMITS)}, left({text}, 80)))"
-    members = (
-        f"CASE WHEN {is_whole} THEN {as_object('pair[0]')}"
-        f" WHEN pair IS NULL AND {is_well_formed} THEN {failure} END"
-    )
-    return let("pair", parsed(wrapped, "array<variant>"), members)
+    def reading(parsed_text: str, stand_ins: str, is_too_large: str) -> str:
+        end = "try_variant_get(pair[1], '$.end', 'string')"
+        is_whole = f"array_size(pair) = 2 AND {end} = {_end_mark(parsed_text)}"
+        return (
+            f"struct(if({is_whole}, {as_object('pair[0]')}, NULL) AS members, {parsed_text} AS"
+            f" text, {stand_ins} AS stand_ins, {is_too_large} AS is_too_large)"
+        )
+
+    def with_pair(parsed_text: str, body: str) -> str:
+        return let("pair", parsed(_paired(parsed_text, parsed_text), "array<variant>"), body)
+
+    is_refused_object = f"pair IS NULL AND flat.text RLIKE {quoted(_OBJECT_START)}"
+    second = reading("flat.text", "concat(flat.stand_ins, keyed.stand_ins)", is_refused_object)
+    flattened = let("flat", _without_deep_values("keyed.text"), with_pair("flat.text", second))
+    if_sound = f"if({_has_sound_syntax('keyed.text')}, {flattened}, NULL)"
+    again = let("keyed", _without_long_keys(text), if_sound)
+    return with_pair(text, f"if(pair IS NULL, {again}, {reading(text, _NO_STAND_INS, 'false')})")
+
+
+def members_of(reading: str) -> str:
+    """A reading's members. One that is too large fails the query, lest it seem malformed."""
+    failure = f"raise_error(concat({quoted(_TOO_LARGE)}, left({reading}.text, 80)))"
+    return f"if({reading}.is_too_large, {failure}, {reading}.members)"
+
+
+def original_text(fragment: str, stand_ins: str) -> str:
+    """A part of a reading's text, with the originals back in place of their stand-ins."""
+    swap = "(restored, swapped) -> replace(restored, swapped.stand_in, swapped.original)"
+    return f"aggregate({stand_ins}, {fragment}, {swap})"
+
+
+def original_keys(keys: str, stand_ins: str) -> str:
+    """A list of keys from a reading, as they were sent."""
+    own = f"""filter({stand_ins}, swapped -> swapped.stand_in = concat('"', read_key, '"'))"""
+    original = _decoded(f"get({own}, 0).original")
+    return f"transform({keys}, read_key -> coalesce({original}, read_key))"
 
 
 def with_numbers_quoted(text: str) -> str:
@@ -90,3 +124,75 @@ def is_numeric(value: str) -> str:
     """Whether a value is a number, or a string that spells a JSON number."""
     spelling = quoted(rf"\A{_NUMBER}\z")
     return f"(string({value}) RLIKE {spelling} OR schema_of_variant({value}) = 'DOUBLE')"
+
+
+def _paired(value: str, text: str) -> str:
+    """A list of ``value`` and a mark that is made from ``text``.
+
+    The parser ignores whatever follows a complete value. The mark is in place only if nothing did.
+    """
+    return f"""concat('[', {value}, ',{{"end":', {_end_mark(text)}, '}}]')"""
+
+
+def _end_mark(text: str) -> str:
+    return f"string(xxhash64({text}))"
+
+
+def _has_sound_syntax(text: str) -> str:
+    """Whether the parser can skip ``text`` as the start of a list, as it can at any depth."""
+    skipped = _paired(f"""concat('{{"skipped":[', {text}, ',0]}}')""", text)
+    any_depth = f"map({_STRICT}, 'maxNestingDepth', '{_NO_LIMIT}')"
+    ends = f"from_json({skipped}, 'array<struct<end: string>>', {any_depth}).end"
+    return f"{ends} = array(NULL, {_end_mark(text)})"
+
+
+def _decoded(literal: str) -> str:
+    """The string that a JSON literal spells, or null if it spells none."""
+    return f"get({parsed(f"concat('[', {literal}, ']')", 'array<string>')}, 0)"
+
+
+def _without_long_keys(text: str) -> str:
+    """``(text, stand_ins)``. A long key with a fault stays, so that the text stays malformed."""
+    pattern = quoted(rf'(?s){_STRING}(?:[ \t\r\n]*+:)?|[^"]++|".*+')
+    literal = "left(piece, length(piece) - 1)"
+    is_long_key = f"""octet_length(piece) > {_LONGEST_KEY} AND piece LIKE '"%:'"""
+    digest = f"sha2(concat(sha2({text}, 256), {_decoded(literal)}), 256)"
+    stand_in = f"""if({is_long_key}, concat('"', {digest}, '"'), NULL) AS stand_in"""
+    pieces = (
+        f"transform(regexp_extract_all({text}, {pattern}, 0),"
+        f" piece -> struct(piece, struct({stand_in}, {literal} AS original) AS swap))"
+    )
+    joined = "array_join(transform(pieces, p -> coalesce(p.swap.stand_in || ':', p.piece)), '')"
+    stand_ins = "filter(pieces.swap, swap -> swap.stand_in IS NOT NULL)"
+    shortened = let("pieces", pieces, f"struct({joined} AS text, {stand_ins} AS stand_ins)")
+    unchanged = f"struct({text} AS text, {_NO_STAND_INS} AS stand_ins)"
+    return f"if(octet_length({text}) > {_LONGEST_KEY}, {shortened}, {unchanged})"
+
+
+def _without_deep_values(text: str) -> str:
+    """``(text, stand_ins)`` for a text whose brackets match."""
+    # Each stretch ends in a bracket that is in no string. A walk along them finds the byte offsets.
+    pattern = quoted(rf'\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]')
+    opens, end = "right(stretch, 1) IN ('[', '{')", "walk.at + octet_length(stretch)"
+    is_cut = f"walk.is_deep AND walk.level = {_KEPT_LEVELS + 1} AND NOT {opens}"
+    step = (
+        f"struct({end} AS at, walk.level + if({opens}, 1, -1) AS level,"
+        f" if(walk.level = {_KEPT_LEVELS}, {end} - 1, walk.opened) AS opened,"
+        f" walk.level > if(walk.is_deep, {_KEPT_LEVELS}, {_DEEPEST_LEVEL}) AS is_deep,"
+        f" if({is_cut}, concat(walk.cuts, array(walk.opened, {end})), walk.cuts) AS cuts)"
+    )
+    start = "struct(0 AS at, 0 AS level, 0 AS opened, false AS is_deep, array(0) AS cuts)"
+    stretches = f"regexp_extract_all({text}, {pattern}, 0)"
+    cuts = f"aggregate({stretches}, {start}, (walk, stretch) -> {step}).cuts"
+
+    size = f"coalesce(get(found.cuts, n + 1), octet_length({text})) - cut"
+    stand_in = """if(n % 2 = 1, concat('"', found.digest, ':', n, '"'), NULL) AS stand_in"""
+    original = f"string(substring(found.bytes, cut + 1, {size})) AS original"
+    parts = let(
+        "found",
+        f"struct({cuts} AS cuts, sha2({text}, 256) AS digest, binary({text}) AS bytes)",
+        f"transform(found.cuts, (cut, n) -> struct({stand_in}, {original}))",
+    )
+    joined = "array_join(transform(parts, part -> coalesce(part.stand_in, part.original)), '')"
+    stand_ins = "filter(parts, part -> part.stand_in IS NOT NULL)"
+    return let("parts", parts, f"struct({joined} AS text, {stand_ins} AS stand_ins)")

@@ -6,25 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions import json_values as json
+from reelsync.functions.sql import let
 from reelsync.operators.ordering import OrderedRows, Running, latest
 from reelsync.operators.skew import skew_join
 from reelsync.operators.validation import with_verdicts
 
-_ITEMS = json.as_array(f"{json.parsed_object('body')}['items']")
+_ITEMS = json.as_array("read.members['items']")
 
 
 def response_items(responses: DataFrame) -> DataFrame:
     """One row per item of each response, numbered from 0.
 
-    A body that is not a whole JSON object with a list of items gives no rows at all.
+    A body that is not a whole JSON object with a list of items gives no rows at all. Nor does one
+    of over 128 MiB; :func:`unreadable` lists both kinds.
     """
 
     def member(path: str, data_type: str) -> str:
-        return f"try_variant_get(item, '$.index.{path}', '{data_type}')"
+        value = f"try_variant_get(item, '$.index.{path}', '{data_type}')"
+        return json.original_text(value, "stand_ins") if data_type == "string" else value
 
     json.accept_repeated_keys(responses)
-    items = responses.selectExpr("*", f"posexplode({_ITEMS}) AS (item_no, item)")
-    return items.selectExpr(
+    parts = f"array(struct({_ITEMS} AS items, read.stand_ins AS stand_ins))"
+    parsed = responses.selectExpr("*", f"inline({let('read', json.read_object('body'), parts)})")
+    return parsed.selectExpr("*", "posexplode(items) AS (item_no, item)").selectExpr(
         "response_id",
         "item_no",
         "request_id",
@@ -37,9 +41,18 @@ def response_items(responses: DataFrame) -> DataFrame:
 
 
 def unreadable(responses: DataFrame) -> DataFrame:
-    """The responses from which :func:`response_items` can learn nothing, each once."""
+    """The responses from which :func:`response_items` can learn nothing, each once.
+
+    Their ``problem`` is ``no_body``, ``too_large``, ``malformed`` (not one JSON object) or
+    ``no_items``.
+    """
     json.accept_repeated_keys(responses)
-    return responses.where(f"{_ITEMS} IS NULL").distinct()
+    problem = (
+        "CASE WHEN body IS NULL THEN 'no_body' WHEN read.is_too_large THEN 'too_large'"
+        f" WHEN read.members IS NULL THEN 'malformed' WHEN {_ITEMS} IS NULL THEN 'no_items' END"
+    )
+    problems = f"array_compact(array({let('read', json.read_object('body'), problem)}))"
+    return responses.selectExpr("*", f"explode({problems}) AS problem").distinct()
 
 
 def failed_items(responses: DataFrame) -> DataFrame:

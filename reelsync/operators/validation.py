@@ -31,14 +31,13 @@ def with_verdicts(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFra
     keys and nulls pass, and so does a lone value in place of a list.
     """
     json.accept_repeated_keys(actions)
-    faults = _member_faults(json.parsed_object("body"), mapping.fields)
     verdicts = f"array({', '.join(map(quoted, _VERDICTS))})"
+    verdict = f"if(faults IS NULL, 'malformed', {verdicts}[{_worst('map_values(faults)')}])"
     faulty_keys = f"map_keys(map_filter(faults, (key, fault) -> fault != {_OK}))"
-    return actions.selectExpr("*", f"{faults} AS faults").selectExpr(
-        *actions.columns,
-        f"if(faults IS NULL, 'malformed', {verdicts}[{_worst('map_values(faults)')}]) AS verdict",
-        f"sort_array({or_empty(faulty_keys)}) AS bad_fields",
-    )
+    bad_fields = f"sort_array({or_empty(json.original_keys(faulty_keys, 'read.stand_ins'))})"
+    faults = _member_faults(json.members_of("read"), mapping.fields)
+    judged = let("faults", faults, f"struct({verdict} AS verdict, {bad_fields} AS bad_fields)")
+    return actions.selectExpr("*", f"inline_outer(array({_from_reading(judged)}))")
 
 
 def typed(valid: DataFrame, keep: Sequence[str] = (), mapping: IndexMapping = MOVIES) -> DataFrame:
@@ -54,7 +53,8 @@ def typed(valid: DataFrame, keep: Sequence[str] = (), mapping: IndexMapping = MO
         return f"if({json.is_absent(value)}, NULL, {cast}) AS {field.name}"
 
     json.accept_repeated_keys(valid)
-    members = json.parsed(json.with_numbers_quoted("body"), "map<string, variant>")
+    respelled = json.with_numbers_quoted("body")
+    members = let("respelled", respelled, f"{json.read_object('respelled')}.members")
     return valid.selectExpr("doc_id", *keep, f"{members} AS members").selectExpr(
         "doc_id AS id", *(column(field) for field in mapping.fields if field.name != "id"), *keep
     )
@@ -65,7 +65,8 @@ def unknown_fields(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFr
 
     def strangers(members: str, fields: Sequence[Field]) -> str:
         known = is_in("key", [field.name for field in fields])
-        return or_empty(f"filter(map_keys({members}), key -> NOT {known})")
+        unknown = f"filter(map_keys({members}), key -> NOT {known})"
+        return or_empty(json.original_keys(unknown, "read.stand_ins"))
 
     def nested_strangers(field: Field) -> str:
         elements = json.as_list(f"members['{field.name}']")
@@ -75,7 +76,7 @@ def unknown_fields(actions: DataFrame, mapping: IndexMapping = MOVIES) -> DataFr
 
     json.accept_repeated_keys(actions)
     found = [strangers("members", mapping.fields), *map(nested_strangers, mapping.nested)]
-    paths = let("members", json.parsed_object("body"), f"concat({', '.join(found)})")
+    paths = _from_reading(let("members", json.members_of("read"), f"concat({', '.join(found)})"))
     sightings = actions.selectExpr("action_id", "doc_id", "sent_at", f"explode({paths}) AS path")
     return sightings.groupBy("path").agg(
         F.expr("count(DISTINCT action_id) AS actions"),
@@ -107,14 +108,17 @@ def with_named_people(actions: DataFrame, mapping: IndexMapping = MOVIES) -> Dat
     json.accept_repeated_keys(actions)
     others = [column for column in actions.columns if column != "body"]
     raw_lists = ", ".join(f"{name} string" for name in lists)
-    parsed = actions.selectExpr(
-        *others,
-        f"explode(array_compact(array({json.parsed_object('body')}))) AS members",
-        f"{json.parsed('body', raw_lists)} AS texts",
+    parts = (
+        f"struct({json.members_of('read')} AS members,"
+        f" {json.parsed('read.text', raw_lists)} AS texts, read.stand_ins AS stand_ins)"
+    )
+    objects = f"filter(array({_from_reading(parts)}), parts -> parts.members IS NOT NULL)"
+    listed = actions.selectExpr(*others, f"inline({objects})").selectExpr(
+        *others, "stand_ins", *(f"{people(name)} AS {name}" for name in lists)
     )
-    listed = parsed.selectExpr(*others, *(f"{people(name)} AS {name}" for name in lists))
     named = ", ".join(
-        f"coalesce(p.{old}, p.{new}) AS {new}" for old, new in _POSITIONAL_KEYS.items()
+        f"{json.original_text(f'coalesce(p.{old}, p.{new})', 'stand_ins')} AS {new}"
+        for old, new in _POSITIONAL_KEYS.items()
     )
     positional = " OR ".join(f"p.{old} IS NOT NULL" for old in _POSITIONAL_KEYS)
     return listed.selectExpr(
@@ -124,6 +128,11 @@ def with_named_people(actions: DataFrame, mapping: IndexMapping = MOVIES) -> Dat
     )
 
 
+def _from_reading(expression: str) -> str:
+    """An expression over ``read``, the reading of the row's body, which is parsed once for it."""
+    return let("read", json.read_object("body"), expression)
+
+
 def _member_faults(members: str, fields: Sequence[Field]) -> str:
     """A map from each key of an object to the fault of its value."""
     cases = " ".join(f"WHEN '{field.name}' THEN {_field_fault(field)}" for field in fields)

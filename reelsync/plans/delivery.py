@@ -30,11 +30,18 @@ def bulk_item_errors(spark: SparkSession, data_dir: str, work_dir: str | None =
     log = read_table(spark, data_dir, "bulk_responses")
     failed, unreadable = responses.failed_items(log), responses.unreadable(log)
     errors = KeyedTable(spark, f"{work_dir}/item_errors", failed.schema, ["response_id", "item_no"])
-    set_aside = KeyedTable(spark, f"{work_dir}/unreadable_responses", log.schema, ["response_id"])
+    set_aside = KeyedTable(spark, f"{work_dir}/set_aside", unreadable.schema, ["response_id"])
     side_by_side(spark, lambda: errors.load(failed), lambda: set_aside.load(unreadable))
     return errors.read()
 
 
+def unreadable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that tell nothing about their items, each with its problem and its size."""
+    unreadable = responses.unreadable(read_table(spark, data_dir, "bulk_responses"))
+    size = "bigint(octet_length(body)) AS body_bytes"
+    return unreadable.selectExpr("response_id", "request_id", "http_status", "problem", size)
+
+
 def resend_queue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the queue of documents whose latest version the server never acknowledged."""
     actions = read_table(spark, data_dir, "bulk_actions")

@@ -12,6 +12,16 @@ FROM (SELECT *, unnest(items) AS item, unnest(range(len(items))) AS item_no
 
 FAILED_ITEMS = f"SELECT * EXCLUDE (failed) FROM ({_ITEMS}) WHERE failed"
 
+UNREADABLE_RESPONSES = """
+SELECT DISTINCT response_id, request_id, http_status,
+       CASE WHEN body IS NULL THEN 'no_body'
+            WHEN json_type(parsed) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+            ELSE 'no_items' END AS problem,
+       strlen(body) AS body_bytes
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS parsed FROM bulk_responses)
+WHERE json_type(parsed, '$.items') IS DISTINCT FROM 'ARRAY'
+"""
+
 RESEND_QUEUE = f"""
 WITH newest AS (
     SELECT * FROM bulk_actions

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from reelsync.cli import main
+from reelsync.operators.responses import unreadable
 from reelsync.plans import delivery
 from reelsync.sinks.bulk_endpoint import SearchIndex
 from reelsync.sinks.stand_ins import OrdinaryServer
@@ -45,6 +46,25 @@ def test_a_response_that_repeats_a_key_is_still_read(spark, small):
         assert_same_rows(job(spark.newSession(), small.path), [row])
 
 
+def test_extreme_bodies_give_their_items_or_are_set_aside(spark, small, work_dir):
+    *head, body = answer(1, 7, a=None, b="t")
+    deep = "[" * 1100 + "]" * 1100
+    extreme = body.replace('"type": "t"', f'"type": "t", "{"k" * 51_000}": 1, "reason": {deep}')
+    others = [f'{{"error": {deep}}}', extreme[:-1], None]
+    log = [(*head, extreme), *((n, 7, n, at(1), 200, text) for n, text in enumerate(others, 2))]
+    small.write("bulk_responses", log)
+    errors = delivery.bulk_item_errors(spark, small.path, work_dir)
+    assert_same_rows(errors, [(1, 1, 7, "b", 400, "t", deep)])
+    set_aside = spark.read.parquet(f"{work_dir}/set_aside/data-*").select("response_id", "problem")
+    assert_same_rows(set_aside, [(2, "no_items"), (3, "malformed"), (4, "no_body")])
+
+
+def test_a_body_that_no_variant_can_hold_is_set_aside(spark):
+    body = """'{"items": ["' || repeat('x', int(id)) || '"]}' AS body"""
+    huge = spark.range(2**27, 2**27 + 1, numPartitions=1).selectExpr(body)
+    assert unreadable(huge).select("problem").collect() == [("too_large",)]
+
+
 def test_only_unconfirmed_latest_versions_are_queued(spark, small):
     requests = {1: "abc", 2: "ab", 3: "d"}
     sent = [(request, doc_id) for request, ids in requests.items() for doc_id in ids]

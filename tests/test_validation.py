@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from reelsync.mapping import MOVIES
+from reelsync.operators.validation import with_verdicts
 from reelsync.plans import loading
 from reelsync.sinks.keyed_table import KeyedTable
 from tests.support.compare import assert_same_rows, by_key
@@ -107,10 +108,32 @@ def random_actions(count):
     return [(n, 1, at(1), f"f{n // 2}", body()) for n in range(count)]
 
 
+def extreme_actions():
+    """Made-up bodies with keys and nesting beyond Spark's parser, whole and with one fault."""
+    key, deep = "k" * 51_000, "[" * 1100 + "]" * 1100
+    mixed = '{"ё]\\"":[1,' * 600 + f'{{"{key}":"{{"}}' + "]}" * 600
+    escaped = "\\u044f\\n" * 30_000
+    whole = [
+        f'{{"{key}": 1}}',
+        f'{{"{key}" \n: null, "{key}x": 1, "title": "{key}", "a": 1, "{escaped}": 1}}',
+        f'{{"actors": [{{"f1": "p", "{key}": 1}}], "writers": {{"id": {{"{key}":1}}}}}}',
+        f'{{"title": {{"{key}": 1}}, "description": "\\"{key}\\": [[["}}',
+        f'{{"genre": {deep}, "title": "Я"}}',
+        f'{{"end": {deep}, "skipped": {mixed}, "rating": "7"}}',
+        f'{{"actors": [{{"id": {deep}, "name": {mixed}}}, {deep}, {{"f2": "Ann"}}]}}',
+        f'{{"director": {"[" * 100}[], {deep}, [], {deep}{"]" * 100}}}',
+    ]
+    faulty = [f'{{"{key}\\q": 1}}', f'{{"{key}\t": 1}}', f'{{"{key}:', f'["{key}":1]', deep]
+    faulty += [f'{{"genre": {deep.replace("[]", inner)}}}' for inner in ("[,]", "[}", "[NaX]")]
+    faulty += [f"{body[:-1]}{end}" for body in whole for end in ("", "}}", '},"x":1', "},{}")]
+    return [(-n, 1, at(1), f"x{n}", body) for n, body in enumerate(whole + faulty, 1)]
+
+
 @pytest.fixture(params=["sample", "odd", "random"])
 def data(request, tmp_path):
     if request.param == "random":
-        return Data.create(tmp_path / "data", bulk_actions=random_actions(20_000))
+        made_up = random_actions(20_000) + extreme_actions()
+        return Data.create(tmp_path / "data", bulk_actions=made_up)
     if request.param == "odd":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
@@ -196,10 +219,18 @@ def test_no_string_or_number_is_too_long(spark, small):
     assert_same_rows(loaded, [(len(title), None, None), (None, 1.0, digits)])
 
 
-def test_a_body_beyond_the_parser_fails_loudly_unless_it_is_malformed(spark, small):
-    deep = '{"genre": ' + "[" * 2000 + "]" * 2000
-    small.write("bulk_actions", [(1, 1, at(1), "f1", deep)])
-    assert loading.strict_mapping(spark, small.path).first().verdict == "malformed"
-    small.write("bulk_actions", [(1, 1, at(1), "f1", deep + "}")])
-    with pytest.raises(Exception, match="cannot be read"):
-        loading.strict_mapping(spark, small.path).collect()
+def test_no_key_is_too_long_and_no_nesting_too_deep(spark, small):
+    key, deep = "k" * 51_000, '{"genre": ' + "[" * 100_000 + "]" * 100_000
+    bodies = [f'{{"{key}": 1}}', deep + "}", deep]
+    small.write("bulk_actions", [(n, 1, at(1), "f1", body) for n, body in enumerate(bodies)])
+    assert_same_rows(
+        loading.strict_mapping(spark, small.path).drop("doc_id"),
+        [(0, "unknown_field", [key]), (1, "bad_value", ["genre"]), (2, "malformed", [])],
+    )
+
+
+def test_a_body_that_no_variant_can_hold_fails_loudly(spark):
+    body = """'{"title": "' || repeat('x', int(id)) || '"}' AS body"""
+    huge = spark.range(2**27, 2**27 + 1, numPartitions=1).selectExpr(body)
+    with pytest.raises(Exception, match="over 128 MiB cannot be read"):
+        with_verdicts(huge).select("verdict").collect()
