@@ -13,7 +13,8 @@ from reelsync.operators import validation
 from reelsync.operators.ordering import latest
 from reelsync.operators.skew import spread
 from reelsync.plans.documents import film_documents
-from reelsync.sinks.bulk_endpoint import request_log
+from reelsync.settings import configured
+from reelsync.sinks.bulk_endpoint import EndpointSettings, request_log
 from reelsync.sinks.bulk_files import BulkExport
 from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sinks.targets import search_index
@@ -25,11 +26,9 @@ BATCH_START = datetime(2024, 6, 8, tzinfo=timezone.utc)
 
 def bulk_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the first load's documents as bulk files, and describe the line pairs read back."""
-    export = BulkExport(spark, f"{work_folder(spark, work_dir)}/export")
-    export.write(film_documents(spark, data_dir), MOVIES.index)
     members = parsed("body_line", "map<string, variant>")
     nulls = f"map_filter({members}, (key, value) -> value IS NULL OR is_variant_null(value))"
-    return export.read().selectExpr(
+    return _exported(spark, data_dir, work_dir).read().selectExpr(
         "get_json_object(action_line, '$.index._id') AS id",
         "get_json_object(action_line, '$.index._index') AS index_name",
         "action_line",
@@ -38,6 +37,15 @@ def bulk_export(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     )
 
 
+def bulk_export_manifest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write the same bulk files, and list each with its size and whether a request can carry it."""
+    max_bytes = configured(spark, "endpoint", EndpointSettings).max_bytes
+    manifest = _exported(spark, data_dir, work_dir).manifest()
+    return manifest.selectExpr("*", f"bytes <= {max_bytes} AS fits_request")
+
+
 def bulk_delivery(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Send the first load's documents to the configured endpoint; return each one's outcome."""
     return _deliver(spark, data_dir, work_dir).select("id", "status", "request_key", "attempts")
@@ -113,5 +121,12 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "bulk_actions"), "action_id")
 
 
+def _exported(spark: SparkSession, data_dir: str, work_dir: str | None) -> BulkExport:
+    export = BulkExport(spark, f"{work_folder(spark, work_dir)}/export")
+    max_bytes = configured(spark, "endpoint", EndpointSettings).max_bytes
+    export.write(film_documents(spark, data_dir), MOVIES.index, max_bytes=max_bytes)
+    return export
+
+
 def _deliver(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
     return search_index(spark, work_folder(spark, work_dir)).load(film_documents(spark, data_dir))

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelsync.mapping import MOVIES, IndexMapping
 from reelsync.retry import Backoff
-from reelsync.sinks.bulk_files import delete_commands, index_commands
+from reelsync.sinks.bulk_files import REQUEST_BYTES, delete_commands, index_commands, within_limits
 from reelsync.sinks.journal import Journal
 from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sinks.stand_ins import OrdinaryServer
@@ -66,7 +66,7 @@ class EndpointSettings:
     auth_token: str | None = field(default=None, repr=False)
     timeout_seconds: float = 60.0
     max_documents: int = 200
-    max_bytes: int = 10 * 2**20
+    max_bytes: int = REQUEST_BYTES
     max_connections: int = 0
 
     def connect(self, stand_in: type[Transport] = OrdinaryServer) -> Transport:
@@ -115,16 +115,8 @@ class BulkSender:
 
     def requests(self, commands: Iterable[Command]) -> Iterator[list[Command]]:
         """Group commands within both limits. One that is too large by itself travels alone."""
-        request, size = [], 0
-        for command in commands:
-            is_full = len(request) == self.settings.max_documents
-            if request and (is_full or size + len(command[1]) > self.settings.max_bytes):
-                yield request
-                request, size = [], 0
-            request.append(command)
-            size += len(command[1])
-        if request:
-            yield request
+        limits = self.settings.max_documents, self.settings.max_bytes
+        return within_limits(commands, lambda command: len(command[1]), *limits)
 
     def send(self, transport: Transport, request: list[Command], request_key: str) -> list[dict]:
         """Get a final answer for each command. Those that find the server busy are sent again."""

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.functions.sql import quoted
 from reelsync.sinks.journal import Journal
 
+T = TypeVar("T")
+
+REQUEST_BYTES = 10 * 2**20
+
 # JSON escapes every line break inside a value, and no document has a field named "index", so
 # this text occurs only where one pair ends and the next begins.
 _ACTION_START = '{"index":'
@@ -45,6 +52,22 @@ def delete_commands(ids: DataFrame, index: str) -> DataFrame:
     return ids.selectExpr("id", f"{_action('delete', index)} AS command")
 
 
+def within_limits(
+    commands: Iterable[T], size_of: Callable[[T], int], max_documents: int, max_bytes: int
+) -> Iterator[list[T]]:
+    """Fill one request after another. A command that is too large by itself travels alone."""
+    request, size = [], 0
+    for command in commands:
+        own = size_of(command)
+        if request and (len(request) == max_documents or size + own > max_bytes):
+            yield request
+            request, size = [], 0
+        request.append(command)
+        size += own
+    if request:
+        yield request
+
+
 def _action(operation: str, index: str) -> str:
     address = f"named_struct('_index', {quoted(index)}, '_id', id)"
     return f"to_json(named_struct('{operation}', {address}))"
@@ -60,11 +83,29 @@ class BulkExport:
         self._spark = spark
         self._journal = Journal(spark, path, kept_versions=1)
 
-    def write(self, documents: DataFrame, index: str, documents_per_file: int = 20_000) -> None:
-        """Write files that are each small enough to be sent as one request."""
-        commands = index_commands(documents, index).select("command")
+    def write(
+        self,
+        documents: DataFrame,
+        index: str,
+        documents_per_file: int = 20_000,
+        max_bytes: int = REQUEST_BYTES,
+    ) -> None:
+        """Write files that can each be sent as one request.
+
+        Only a file of a single document can exceed ``max_bytes``. Each task packs its own
+        documents, so the bound costs no shuffle.
+        """
+
+        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = (pair for batch in batches for pair in batch["pair"].to_pylist())
+            for file in within_limits(pairs, len, documents_per_file, max_bytes):
+                # The writer adds the last line break.
+                yield pa.record_batch({"value": pa.array([b"".join(file)[:-1]], pa.string())})
+
+        pairs = index_commands(documents, index).selectExpr("binary(command || '\\n') AS pair")
         with self._journal.publishing() as folder:
-            commands.write.option("maxRecordsPerFile", documents_per_file).text(folder)
+            files = pairs.mapInArrow(packed, "value string")
+            files.write.option("maxRecordsPerFile", 1).text(folder)
         if stale := self._journal.unused_folders():
             logger.warning("Send only %s. These can be removed: %s", folder, ", ".join(stale))
 
@@ -72,6 +113,13 @@ class BulkExport:
         """Where the files of the current export lie."""
         return self._journal.published_folder()
 
+    def manifest(self) -> DataFrame:
+        """``(file, documents, bytes)`` for each file that holds any, as read back from storage."""
+        records = self._spark.read.text(self.folder(), lineSep=_PAIR_BOUNDARY)
+        files = records.selectExpr("_metadata.file_name AS file", "_metadata.file_size AS bytes")
+        counted = files.groupBy("file", "bytes").count()
+        return counted.selectExpr("file", "count AS documents", "bytes")
+
     def read(self) -> DataFrame:
         """``(action_line, body_line)`` for each document. Files split between pairs only."""
         records = self._spark.read.text(self.folder(), lineSep=_PAIR_BOUNDARY)

@@ -99,6 +99,17 @@ def test_every_file_holds_whole_pairs_and_ends_in_a_newline(spark, small, work_d
     assert all(text.startswith('{"index":') and text.endswith("}\n") for text in texts)
 
 
+def test_no_file_of_several_documents_exceeds_a_request(spark, sample, work_dir):
+    with session_settings(spark, {"spark.reelsync.endpoint.max_bytes": "20000"}):
+        manifest = loading.bulk_export_manifest(spark, sample.path, work_dir)
+    files = {file.name: file.read_bytes() for file in Path(work_dir).rglob("part-*")}
+    sizes = [(name, text.count(b"\n") // 2, len(text)) for name, text in files.items() if text]
+    assert_same_rows(manifest, [(*size, size[2] <= 20_000) for size in sizes])
+    assert {documents for _, documents, size in sizes if size > 20_000} == {1}
+    assert sum(documents for _, documents, _ in sizes) == len(sample.sql(FIRST_LOAD_DOCUMENTS))
+    assert sum(min(size, 20_000) for *_, size in sizes) > 0.8 * 20_000 * len(sizes)
+
+
 def test_serialised_stages_hold_the_documents(spark, odd):
     expected = odd.sql(as_sent(FIRST_LOAD_DOCUMENTS))
     bodies = [row.body for row in stages.documents_to_json(spark, odd.path).collect()]
