@@ -1,8 +1,8 @@
 """The licence sentences that a scan knows, and the rules that turn them into licences.
 
 Sentence patterns are Java regular expressions over normalised sentences: lower-case words and
-numbers with single spaces between them. They quote the licences' own standard notices. Licences
-are named by their SPDX identifiers.
+numbers with single spaces between them. They quote the licences' own standard notices, to the end
+of each sentence. Licences are named by their SPDX identifiers.
 """
 
 from __future__ import annotations
@@ -17,6 +17,22 @@ LEGAL_CUES = (
     r"|rights\W+reserved|public\W+domain|creative\W+commons|gpl|cc\W+by|cc0"
 )
 
+# Words that are everyday ones elsewhere, but add a condition to a notice that they stand beside.
+RESTRICTING_CUES = (
+    r"commercial|for\W+profit|forbid|prohibit|restrict|exclu[ds]|except|unless|provided\W+that"
+    r"|\bonly\b|\bsolely|\bmust\b|\bshall\b|\b(?:may|can|do)\W*not\b|\bnot\W+(?:allowed|permitted)"
+)
+
+# A slot holds a subject or a name: a few words, of which none denies or limits anything.
+_LIMITING = (
+    "t|no|not|nor|none|nothing|neither|never|cannot|non|only|solely|but|except|unless|if|until"
+    "|whether|was|were|would|formerly|previously|(?:non)?commercial\\w*"
+)
+SLOT = rf"(?: (?!(?:{_LIMITING})\b)[\p{{L}}\p{{N}}]++){{0,12}}"
+# The identifiers of the sentences that a slot may precede, and of the one that a slot may end.
+WITH_SUBJECT = "under_.*|copyright|public_domain|gnu_as_is|no_copying|rights_reserved"
+WITH_NAME = "copyright"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -35,6 +51,11 @@ def _version(number: str) -> str:
     return f" (?:version )?{major}" + ("(?: 0)?" if minor == "0" else f" {minor}")
 
 
+def _going_on(start: str, *clauses: str) -> str:
+    """A sentence that may leave out any of its later clauses, but may not reword them."""
+    return start + "".join(f"(?: {clause})?" for clause in clauses)
+
+
 def _gnu_names() -> dict[str, tuple[str, str]]:
     titles = {
         "AGPL": ("affero general public license|agpl", ["3.0"]),
@@ -79,78 +100,184 @@ _NAMES = {
     "MPL-2.0": (COPYLEFT, f"(?:mozilla public license|mpl){_version('2.0')}"),
     "EPL-2.0": (COPYLEFT, f"(?:eclipse public license|epl){_version('2.0')}"),
     "BSL-1.0": (PERMISSIVE, f"(?:boost software license|bsl){_version('1.0')}"),
+    "BSD-4-Clause": (PERMISSIVE, "bsd 4 clause|(?:4 clause|original) bsd"),
     "BSD-3-Clause": (PERMISSIVE, "bsd 3 clause|(?:3 clause|new|modified) bsd"),
     "BSD-2-Clause": (PERMISSIVE, "bsd 2 clause|(?:2 clause|simplified) bsd"),
+    "MIT-0": (PERMISSIVE, "mit 0|mit no attribution"),
     "MIT": (PERMISSIVE, "mit"),
+    "Zlib": (PERMISSIVE, "zlib"),
     "ISC": (PERMISSIVE, "isc"),
-    "CC0-1.0": (PERMISSIVE, "cc0|creative commons zero"),
+    "CC0-1.0": (PERMISSIVE, "(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?"),
     "Unlicense": (PERMISSIVE, "unlicense"),
 }
 
 # Straight after a known sentence, "and" or "or" carries its grant over to a further licence.
 _ALSO = r"\G(?: only)?(?: license)? (?:and or|and|or)(?: under)?(?: the)?"
 GRANT = (
-    "(?:(?<!not |not be |never |no longer )"
+    "(?:(?<!not |n t |not be |never |no longer )"
     "(?:(?:licensed|released|distributed|published|provided|available|modify it|file to you) under"
-    "|(?:governed|covered) by|subject to)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+    r"|(?:(?:governed|covered) by|subject to)(?!(?: the)? (?:mit|isc)\b(?! license)))"
+    "(?: the terms(?: and conditions)? of)?(?: the| an?)?"
     f"|spdx license identifier|^license|{_ALSO})"
 )
-_AS_IS = "software is provided (?:by .{1,120}? )?as is"
+_AFTER_NAME = (
+    "only",
+    "version",
+    "international",
+    "(?:public )?licenses?",
+    "at your option",
+    "the license",
+    "you may not use this file except in compliance with the license",
+    "(?:that can be found in|see) (?:the )?license(?: txt| md)?(?: file)?(?: for details)?",
+)
+_AS_IS = f"(?:the|this) software is provided(?: by{SLOT})? as is"
+_CONDITIONS = "this list of conditions and the following disclaimer"
+_GNU_LICENSE = r"the gnu (?:\w+ )?general public license"
+
+# Disclaimers vary in their wording, but draw on these words only.
+_DISCLAIMING_WORDS = """
+    a action advised all an and any are arising author authors business but caused claim connection
+    consequential contract damage damages data dealings direct disclaimed even exemplary express
+    fitness for from goods however if implied in incidental including indirect infringement
+    interruption kind liability limited loss merchantability negligence non noninfringement not of
+    on or other otherwise out particular performance possibility procurement profits purpose regard
+    resulting services software special strict substitute such the theory this to tort tortious use
+    warranties warranty way whatsoever whether with
+""".split()
+_DISCLAIMED = rf"(?: (?:{'|'.join(_DISCLAIMING_WORDS)})\b){{0,80}}+"
+
+# The whole text of a GNU licence begins with its name and its date.
+_TITLES = {name: own for name, own in _gnu_names().items() if name.endswith("-only")}
 
 # Identifier and pattern of each known sentence. Of two that begin together, the earlier counts.
 SENTENCES = {
-    **{f"under_{name}": f"{GRANT} (?:{named})" for name, (_, named) in _NAMES.items()},
-    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit_notice": "the above copyright notice and this permission notice .{0,40}?shall be included",
-    "isc_grant": (
+    **{
+        f"under_{name}": _going_on(f"{GRANT} (?:{named})", *_AFTER_NAME)
+        for name, (_, named) in _NAMES.items()
+    },
+    **{
+        f"title_{name}": rf"^{named}(?: \d\d)? (?:february|june|november) \d{{4}}"
+        for name, (_, named) in _TITLES.items()
+    },
+    "heading": "^(?:the )?(?:mit|isc|zlib|bsd [234] clause) license(?: mit)?",
+    "mit_grant": _going_on(
+        "permission is hereby granted free of charge to any person obtaining a copy",
+        "of this software and associated documentation files the software to deal in the software"
+        " without restriction including without limitation the rights to use copy modify merge"
+        " publish distribute sublicense and or sell copies of the software and to permit persons"
+        " to whom the software is furnished to do so",
+        "subject to the following conditions",
+    ),
+    "mit_notice": _going_on(
+        "the above copyright notice and this permission notice(?: including the next paragraph)?"
+        " shall be included in all copies",
+        "or substantial portions of the software",
+    ),
+    "isc_grant": _going_on(
         "permission to use copy modify and(?: or)? distribute this software for any purpose"
-        " with or without fee is hereby granted"
-    ),
-    "bsd_grant": "redistribution and use in source and binary forms with or without modification",
-    "bsd_source": "redistributions of source code must retain the above copyright notice",
-    "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
-    "bsd_advertising": "all advertising materials mentioning features or use of this software",
-    "bsd_endorsement": "be used to endorse or promote products derived from this software",
-    "zlib_grant": "permission is granted to anyone to use this software for any purpose",
-    "zlib_origin": "the origin of this software must not be misrepresented",
-    "zlib_altered": "altered source versions must be plainly marked as such",
+        " with or without fee is hereby granted",
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "bsd_grant": _going_on(
+        "redistribution and use in source and binary forms with or without modification",
+        "are permitted provided that the following conditions are met",
+    ),
+    "bsd_source": _going_on(
+        "redistributions of source code must retain the above copyright notice", _CONDITIONS
+    ),
+    "bsd_binary": _going_on(
+        "redistributions in binary form must reproduce the above copyright notice",
+        _CONDITIONS,
+        "in the documentation and or other materials provided with the distribution",
+    ),
+    "bsd_advertising": _going_on(
+        "all advertising materials mentioning features or use of this software",
+        "must display the following acknowledge?ment",
+    ),
+    "bsd_credit": f"this product includes software developed by{SLOT}",
+    "bsd_endorsement": _going_on(
+        f"(?:neither the name of{SLOT} nor the names of{SLOT} may|the names? of{SLOT} may not)"
+        " be used to endorse or promote products derived from this software",
+        "without specific prior written permission",
+    ),
+    "zlib_grant": _going_on(
+        "permission is granted to anyone to use this software for any purpose",
+        "including commercial applications and to alter it and redistribute it freely",
+        "subject to the following restrictions",
+    ),
+    "zlib_origin": _going_on(
+        "the origin of this software must not be misrepresented",
+        "you must not claim that you wrote the original software",
+    ),
+    "zlib_altered": _going_on(
+        "altered source versions must be plainly marked as such",
+        "and must not be misrepresented as being the original software",
+    ),
+    "zlib_notice": "this notice may not be removed or altered from any source distribution",
     "apache_copy": "you may obtain a copy of the license at",
-    "apache_as_is": "distributed under the license is distributed on an as is basis",
-    "apache_see": "see the license for the specific language governing permissions",
-    "gnu_as_is": "distributed in the hope that it will be useful but without any warranty",
-    "gnu_see": "see the gnu (?:\\w+ )?general public license for more details",
-    "gnu_copy": "you should have received a copy of the gnu (?:\\w+ )?general public license",
+    "apache_address": "https? www apache org licenses license 2 0",
+    "apache_as_is": _going_on(
+        "unless required by applicable law or agreed to in writing software distributed under the"
+        " license is distributed on an as is basis",
+        "without warranties or conditions of any kind either express or implied",
+    ),
+    "apache_see": _going_on(
+        "see the license for the specific language governing permissions",
+        "and limitations under the license",
+    ),
+    "gnu_as_is": _going_on(
+        "distributed in the hope that it will be useful but without any warranty",
+        f"without{_DISCLAIMED}",
+    ),
+    "gnu_see": f"see {_GNU_LICENSE} for more details",
+    "gnu_copy": _going_on(f"you should have received a copy of {_GNU_LICENSE}", f"along{SLOT}"),
     "unencumbered": "this is free and unencumbered software released into the public domain",
+    "free_to_all": (
+        "anyone is free to copy modify publish use compile sell or distribute this software either"
+        " in source code form or as a compiled binary for any purpose commercial or non commercial"
+        " and by any means"
+    ),
+    "dedication": (
+        "in jurisdictions that recognize copyright laws the author or authors of this software"
+        " dedicate any and all copyright interest in the software to the public domain"
+    ),
+    "relinquishment": (
+        "we intend this dedication to be an overt act of relinquishment in perpetuity of all"
+        " present and future rights to this software under copyright law"
+    ),
     "public_domain": "(?<!not )(?:released|placed|dedicated) (?:in|into|to) the public domain",
-    "no_warranty": f"{_AS_IS} (?:without|and any express|and the authors? disclaims?)",
-    "no_liability": "in no event (?:shall|will) .{1,120}? be (?:held )?liable",
+    "no_warranty": f"{_AS_IS} (?:without|and any express|and the authors? disclaims?){_DISCLAIMED}",
+    "no_liability": f"in no event (?:shall|will){SLOT} be (?:held )?liable{_DISCLAIMED}",
     "no_copying": (
         "(?:may not be|no part of .{1,60}? may be) (?:reproduced|copied|redistributed)"
         " .{0,200}?without .{0,40}?permission"
     ),
     "rights_reserved": "all rights reserved",
-    "copyright": "copyright (?:c )?\\d{4}",
+    "copyright": r"copyright (?:c )?(?:\d{4}|yyyy|year)",
 }
 
 _BSD = "bsd_grant bsd_source bsd_binary"
+_ADVERTISING = "bsd_advertising bsd_credit?"
+_DEDICATION = "free_to_all? dedication? relinquishment?"
 _DISCLAIMER = "no_warranty? no_liability?"
-_ENDINGS = "apache_copy? apache_as_is? apache_see? gnu_as_is? gnu_see? gnu_copy?"
+_ENDINGS = "apache_copy? apache_address? apache_as_is? apache_see? gnu_as_is? gnu_see? gnu_copy?"
 
 # Rules are tried in this order, and each takes its sentences away from the later ones.
 RULES = (
-    Rule("BSD-4-Clause", PERMISSIVE, f"{_BSD} bsd_advertising bsd_endorsement {_DISCLAIMER}"),
+    Rule("BSD-4-Clause", PERMISSIVE, f"{_BSD} {_ADVERTISING} bsd_endorsement {_DISCLAIMER}"),
     Rule("BSD-3-Clause", PERMISSIVE, f"{_BSD} bsd_endorsement {_DISCLAIMER}"),
     Rule("BSD-2-Clause", PERMISSIVE, f"{_BSD} no_warranty no_liability?"),
     Rule("MIT", PERMISSIVE, f"mit_grant mit_notice {_DISCLAIMER}"),
     Rule("MIT-0", PERMISSIVE, "mit_grant no_warranty no_liability?"),
     Rule("ISC", PERMISSIVE, f"isc_grant {_DISCLAIMER}"),
-    Rule("Zlib", PERMISSIVE, f"{_DISCLAIMER} zlib_grant zlib_origin zlib_altered"),
-    Rule("Unlicense", PERMISSIVE, "unencumbered"),
+    Rule("Zlib", PERMISSIVE, f"{_DISCLAIMER} zlib_grant zlib_origin zlib_altered zlib_notice?"),
+    Rule("Unlicense", PERMISSIVE, f"unencumbered {_DEDICATION} {_DISCLAIMER}"),
     *(Rule(name, family, f"under_{name} {_ENDINGS}") for name, (family, _) in _NAMES.items()),
+    *(Rule(name, family, f"title_{name}") for name, (family, _) in _TITLES.items()),
     Rule("LicenseRef-Public-Domain", PERMISSIVE, "public_domain"),
     Rule("LicenseRef-No-Copying", RESERVED, "no_copying"),
     Rule("LicenseRef-All-Rights-Reserved", RESERVED, "rights_reserved !bsd_grant !mit_grant"),
 )
 
 # Sentences that may head any notice. "All rights reserved" before a grant is part of that grant.
-PREAMBLE = ("copyright", "rights_reserved")
+PREAMBLE = ("heading", "copyright", "rights_reserved")

@@ -3,8 +3,10 @@
 A text is cut into sentences. All of them are normalised and mapped to the identifiers of known
 licence sentences, and ordered rules then match the sequence of identifiers (German, Manabe and
 Inoue, "A sentence-matching method for automatic license identification of source code files",
-2010). A legal sentence that is not known breaks the sequence, so an altered licence is reported as
-unrecognised instead of being taken for the original.
+2010). A sentence is known only as a whole: words that neither its pattern nor one of its bounded
+slots accounts for make an unknown legal sentence. That breaks a sequence, and voids a permissive
+licence that it stands beside. So an altered licence is reported as unrecognised instead of being
+taken for the original.
 
 The scan is one pass of Spark expressions and shuffles nothing.
 """
@@ -27,6 +29,8 @@ STRICTEST_FIRST = (RESERVED, RESTRICTED, COPYLEFT, PERMISSIVE)
 # A sentence ends at a stop, unless that abbreviates "version", or at a line without words. A
 # single line break does not end it, because notices are wrapped and set in comments.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[^\p{L}\p{N}\n]*\n"
+# A restriction belongs to a notice if it is no further than this many sentences from it.
+_NOTICE_REACH = 2
 _NORMALISATION = (
     (r"(?<=\d)\+", " or later"),
     (r"[^\p{L}\p{N}]+", " "),
@@ -52,14 +56,16 @@ def scan_licenses(
     - ``unmatched_ids``: those that no rule took, for a person to review.
 
     A null or empty text has empty lists and the family ``none``. Only ``text`` is read, all of
-    it, so repeated rows get equal results. An empty table gives an empty result.
+    it, so repeated rows get equal results. A very long text takes time and memory in proportion.
+    An empty table gives an empty result.
     """
     identifiers = _sentence_ids(F.col("text"), sentences, f"(?i){cues}")
     return docs.withColumn("licensing", _let(identifiers, lambda ids: _licensing(ids, rules)))
 
 
 def _sentence_ids(text: Column, sentences: Mapping[str, str], cues: str) -> Column:
-    any_known, nothing = _any_of(sentences.values()), F.array().cast("array<string>")
+    any_known, nothing = rf"\b(?:{_any_of(sentences.values())})\b", F.array().cast("array<string>")
+    unknown = F.lit([UNKNOWN_SENTENCE])
 
     def identifier(known: Column) -> Column:
         tests = (F.when(known.rlike(f"^(?:{form})$"), name) for name, form in sentences.items())
@@ -67,14 +73,40 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], cues: str) -> Colu
 
     def identifiers(sentence: Column) -> Column:
         # Headings and list items lack a stop, so one piece may hold several known sentences.
-        known = F.regexp_extract_all(_normalised(sentence), F.lit(rf"\b(?:{any_known})\b"), 0)
-        unknown = F.when(sentence.rlike(cues), F.lit([UNKNOWN_SENTENCE])).otherwise(nothing)
-        return _let(
-            F.transform(known, identifier),
-            lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown),
-        )
+        known = F.regexp_extract_all(_normalised(sentence), F.lit(any_known), 0)
+
+        def checked(ids: Column) -> Column:
+            rest = F.regexp_replace(_normalised(sentence), any_known, "#")
+            doubted = F.flatten(F.transform(ids, lambda own: F.array_prepend(unknown, own)))
+            unmatched = F.when(sentence.rlike(cues), unknown).otherwise(nothing)
+            matched = F.when(_is_accounted_for(rest, ids), ids).otherwise(doubted)
+            return F.when(F.size(ids) > 0, matched).otherwise(unmatched)
+
+        return _let(F.transform(known, identifier), checked)
+
+    def with_restrictions(parts: Column, found: Column) -> Column:
+        def own(ids: Column, place: Column) -> Column:
+            around = (F.get(found, place + n) for n in range(-_NOTICE_REACH, _NOTICE_REACH + 1))
+            is_near = F.exists(F.array(*around), lambda other: F.get(other, 0) != UNKNOWN_SENTENCE)
+            restricts = parts[place].rlike(f"(?i){license_rules.RESTRICTING_CUES}")
+            return F.when((F.size(ids) == 0) & is_near.eqNullSafe(True) & restricts, unknown)
+
+        completed = F.transform(found, lambda ids, place: F.coalesce(own(ids, place), ids))
+        return F.when(F.size(F.flatten(found)) > 0, F.flatten(completed))
+
+    def of_parts(parts: Column) -> Column:
+        return _let(F.transform(parts, identifiers), lambda found: with_restrictions(parts, found))
+
+    return F.coalesce(_let(F.split(text, _SENTENCE_END), of_parts), nothing)
+
 
-    return F.coalesce(F.flatten(F.transform(F.split(text, _SENTENCE_END), identifiers)), nothing)
+def _is_accounted_for(rest: Column, ids: Column) -> Column:
+    """Whether a sentence, with ``#`` for its known parts, has only slots and a list number left."""
+    slot = F.lit(license_rules.SLOT)
+    before = F.when(ids[0].rlike(f"^(?:{license_rules.WITH_SUBJECT})$"), slot).otherwise("")
+    after = F.when(F.element_at(ids, -1) == license_rules.WITH_NAME, slot).otherwise("")
+    whole = F.format_string(r"^(?:%s(?: \d\d?)? ?#)++%s(?: \d\d?)?$", before, after)
+    return F.rlike(F.concat(F.lit(" "), rest), whole)
 
 
 def _any_of(patterns: Iterable[str]) -> str:
@@ -127,10 +159,12 @@ def _rule_pattern(rule: Rule) -> str:
         sentence = f"<{re.escape(step.strip('!?'))}>"
         if step.startswith("!"):
             return f"(?!{sentence})"
-        return f"(?:{sentence})?" if step.endswith("?") else sentence
+        return f"(?:{sentence})?+" if step.endswith("?") else sentence
 
-    steps = [*(f"{name}?" for name in license_rules.PREAMBLE), *rule.sentences.split()]
-    return "".join(map(step_pattern, steps))
+    preamble = "".join(f"(?:<{name}>)?" for name in license_rules.PREAMBLE)
+    pattern = preamble + "".join(map(step_pattern, rule.sentences.split()))
+    unknown = f"<{UNKNOWN_SENTENCE}>"
+    return f"(?<!{unknown}){pattern}(?!{unknown})" if rule.family == PERMISSIVE else pattern
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from reelsync.llm.license_rules import RULES
 from reelsync.llm.licenses import scan_licenses
 from tests.llm.support import ODD_ROWS, documents, extras_are_intact, prose
 
@@ -24,6 +27,31 @@ GNU = """You can redistribute it and/or modify it under the terms of the
 GNU Lesser General Public License as published by the Free Software Foundation; either
 version 2.1 of the License, or (at your option) any later version.
 See the GNU Lesser General Public License for more details."""
+WHOLE_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+APACHE = """# Copyright 2020 The Authors
+#
+# Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+# in compliance with the License. You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software distributed under the License
+# is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express
+# or implied. See the License for the specific language governing permissions and limitations under
+# the License."""
 # Made up for the test.
 EXTRA_CLAUSE = " * 3. Redistribution on a Tuesday is forbidden.\n"
 
@@ -59,6 +87,19 @@ CASES = [
     ("In no event shall the authors be liable.", [], "unrecognised"),
     ("This is not released under MIT. And MIT knows it.", [], "none"),
     ("Er ging mit ihr. She studied at MIT.", [], "none"),
+    (f"MIT License\n\nCopyright (c) 2020 Zoë Author\n\n{WHOLE_MIT}", ["MIT"], "permissive"),
+    (APACHE, ["Apache-2.0"], "permissive"),
+    (f"{WHOLE_MIT} Commercial use is forbidden.", [], "unrecognised"),
+    (f"{WHOLE_MIT}\n\nRedistribution for profit is forbidden.", [], "unrecognised"),
+    (f"{WHOLE_MIT} {prose(1, 24)} Smoking is forbidden.", ["MIT"], "permissive"),
+    ("Smoking is forbidden.", [], "none"),
+    ("Licensed under the Apache License 2.0 with the Commons Clause.", [], "unrecognised"),
+    ("Licensed under MIT or ISC to schools.", [], "unrecognised"),
+    ("Licensed under GPLv3 with an exception.", ["GPL-3.0-only"], "copyleft"),
+    ("This file isn't licensed under the MIT License.", [], "unrecognised"),
+    ("Only the tests are licensed under the MIT License.", [], "unrecognised"),
+    ("The study was covered by MIT Technology Review.", [], "none"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["LGPL-3.0-only"], "copyleft"),
     (f"{prose(1, 100_000)}\nReleased under the ISC License.", ["ISC"], "permissive"),
 ]
 
@@ -80,8 +121,30 @@ def test_sentences_are_reported_and_rules_consume_them(scanned):
     assert scanned[2].unmatched_ids == [*clauses, "unknown", "no_warranty"]
 
 
+def test_every_licence_with_a_rule_is_found_by_its_tag(spark):
+    names = sorted({rule.license for rule in RULES if not rule.license.startswith("LicenseRef")})
+    docs = documents(spark, enumerate(f"// SPDX-License-Identifier: {name}" for name in names))
+    found = sorted(scan_licenses(docs).select("doc_id", "licensing.licenses").collect())
+    assert [licenses for _, licenses in found] == [[name] for name in names]
+
+
+def test_a_notice_is_permissive_only_if_its_words_are_the_standard_ones(spark):
+    def plain_words(text):
+        """All words but the name of who is not liable, which may be any without a limit in it."""
+        words = " ".join(re.findall("[a-z]+", text.lower()))
+        return re.sub(r"(?<=no event shall)( (?!non |only )\w+)+?(?= be liable)", "", words)
+
+    # Made-up alterations, put after each word of the notice in turn.
+    additions = (" for non-commercial research use only", " schools", " *", "\n #")
+    ends = [word.end() for word in re.finditer(r"\w+\b(?!\W*\n)", WHOLE_MIT)]
+    texts = [WHOLE_MIT[:end] + added + WHOLE_MIT[end:] for end in ends for added in additions]
+    for row in scan_licenses(documents(spark, enumerate(texts))).collect():
+        is_standard = plain_words(row.text) == plain_words(WHOLE_MIT)
+        assert (row.licensing.family == "permissive") == is_standard, row.text
+
+
 def test_a_sentence_of_ones_own_needs_no_legal_word(spark):
-    scanned = scan_licenses(documents(spark, [(0, "Share it freely!")]), {"share": "share it"})
+    scanned = scan_licenses(documents(spark, [(0, "Share it freely!")]), {"share": "share it.*"})
     assert scanned.first().licensing.sentence_ids == ["share"]
 
 
