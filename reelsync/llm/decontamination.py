@@ -6,12 +6,14 @@ exact piece hits, and the edit distance around each is computed with Myers' bit-
 ("A fast bit-vector algorithm for approximate string matching based on dynamic programming",
 1999). No match within the budget is missed.
 
-Words are runs of letters, marks and digits; case, punctuation and spacing are ignored. The corpus
-is scanned where it lies, once for each block of the benchmark, and is not shuffled.
+Words are runs of letters, marks and digits; case, punctuation and spacing are ignored. In scripts
+that are written without spaces, each character is a word. The corpus is scanned where it lies, once
+for each block of the benchmark, and is not shuffled.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from fractions import Fraction
@@ -31,6 +33,13 @@ from reelsync.workspace import Scratch, materialize
 
 ERROR_RATE = 0.2
 BLOCK_CHARS = 2_000_000
+LEAST_TELLING_WORDS = 5
+
+# Thai to Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED = re.compile(
+    r"[฀-႟ក-៿々-ヿ㐀-鿿豈-﫿ｦ-ﾟ"
+    r"\U00020000-\U000323af]"
+)
 
 _MATCH_COLUMNS = ("item_id", "item_words", "distance", "end_word")
 _SCHEMA = ", ".join(f"{name} long" for name in (*KEY, *_MATCH_COLUMNS))
@@ -71,10 +80,18 @@ def find_leaks(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_item_words: int = LEAST_TELLING_WORDS,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which ``find_leaks`` finds no item."""
-    return without(docs, find_leaks(docs, benchmark, error_rate))
+    """The rows of ``docs``, unchanged, in which ``find_leaks`` finds no item that tells of a leak.
+
+    An item of fewer than ``min_item_words`` words, such as "Yes.", occurs in clean text too, and
+    removes nothing.
+    """
+    leaks = find_leaks(docs, benchmark, error_rate)
+    return without(docs, leaks.where(F.col("item_words") >= min_item_words))
 
 
 def best_match(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> tuple[int, int]:
@@ -168,7 +185,9 @@ def _normalised(texts: pa.Array) -> Iterator[tuple[int, str]]:
                     yield row, joined[start : start + length]
 
     for row, own_parts in groupby(parts(), itemgetter(0)):
-        yield row, "".join([" ", *(part for _, part in own_parts)])
+        text = "".join([" ", *(part for _, part in own_parts)])
+        spaced, characters = _UNSPACED.subn(r" \g<0> ", text)
+        yield row, spaced.replace("  ", " ") if characters else text
 
 
 def _scan(

@@ -61,6 +61,15 @@ def test_case_punctuation_and_spacing_are_ignored(spark):
     assert [row.doc_id for row in kept.collect()] == [2]
 
 
+def test_unspaced_scripts_are_matched_by_character(spark):
+    texts = ["请问中国的首都是哪一座城市呢", "Q:中国的首都是哪座城市?", "中国的城市很多"]
+    docs = documents(spark, enumerate([*texts, "She said yes to it"]))
+    items = benchmark(spark, [(1, "中国的首都是哪一座城市"), (2, "Yes.")])
+    found = find_leaks(docs, items).select("doc_id", "item_id", "distance").collect()
+    assert sorted(found) == [(0, 1, 0), (1, 1, 1), (3, 2, 0)]
+    assert sorted(row.doc_id for row in decontaminate(docs, items).collect()) == [2, 3]
+
+
 def test_odd_rows(spark, odd_docs):
     long_text = ODD_ROWS[-2][1]
     across_a_cut = long_text[2**20 - 100 : 2**20 + 100]
