@@ -9,8 +9,8 @@
    in data cleaning", 2006). Common phrases and boilerplate fall away here.
 3. Each list is merged, counting the collisions of its entries and skipping those that are already
    connected. Pairs that reach the threshold join into candidate groups.
-4. Within each candidate group, links are confirmed on the full sets. Only the candidates' texts
-   are fetched for that.
+4. The pairs of a candidate group that reach the threshold themselves, and whose sizes allow a link,
+   are confirmed on the full sets. Only the candidates' texts are fetched for that.
 
 No list or group is capped, and none is expanded into pairs; see ``linking``.
 """
@@ -142,7 +142,7 @@ def _prefix_postings(sets: DataFrame, join: MinHashJoin, keep: Materialize) -> D
 def _confirmed(
     candidates: DataFrame, docs: DataFrame, join: MinHashJoin, keep: Materialize
 ) -> DataFrame:
-    wanted = keep(candidates.select(*KEY, "node", "label"))
+    wanted = keep(candidates.select(*KEY, "node", "label", "sketch"))
     texts, _ = sift(docs.select("doc_id", "text"), wanted)
     fetched = join_results(texts, wanted, "inner")
     # Repeated words take memory too, so the load follows the length and not the size of the set.
@@ -153,13 +153,14 @@ def _confirmed(
             F.col("result.label").alias("group"),
             "result.node",
             F.least(load, F.lit(1.0)).alias("load"),
-            F.col("doc.text").alias("payload"),
+            F.struct("doc.text", "result.sketch").alias("payload"),
         ).dropDuplicates(["node"])
     )
     payloads = members.select("node", "payload")
-    contenders = partial(_within_reach, payloads, join, keep)
+    bare_texts = members.selectExpr("node", "payload.text AS payload")
+    contenders = partial(_within_reach, bare_texts, join, keep)
     return linked_classes(
-        members.drop("payload"), payloads, partial(_jaccard_test, join), keep, contenders
+        members.drop("payload"), payloads, partial(_link_test, join), keep, contenders
     )
 
 
@@ -279,6 +280,20 @@ def _collision_test(min_collisions: int, sketches: pa.Array) -> Callable:
     return lambda ones, others: (values[ones] == values[others]).sum(axis=1) >= min_collisions
 
 
+def _link_test(join: MinHashJoin, payloads: pa.StructArray) -> Callable:
+    """Two members of a group need not collide often themselves. Only those that do are compared."""
+    collide = _collision_test(join.min_collisions, payloads.field("sketch"))
+    are_similar = _jaccard_test(join, payloads.field("text"))
+
+    def are_linked(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        linked = collide(ones, others)
+        retained = np.flatnonzero(linked)
+        linked[retained] = are_similar(ones[retained], others[retained])
+        return linked
+
+    return are_linked
+
+
 def _jaccard_test(join: MinHashJoin, texts: pa.Array) -> Callable:
     """Sets are merged only on shingles that several texts have, and only if those could suffice."""
     sets = _ShingleSets.of(texts, join.shingle_words)

@@ -3,8 +3,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelsync.llm import near_duplicates
 from reelsync.llm.jobs import near_duplicate_groups
 from reelsync.llm.linking import linked_classes
 from reelsync.llm.near_duplicates import MinHashJoin, drop_near_duplicates, near_duplicate_classes
@@ -95,6 +97,26 @@ def test_pages_of_one_template_are_ruled_out_without_comparing_them_all(spark):
     assert shuffled_rows(4000) < 4.4 * shuffled_rows(1000)
 
 
+def test_pages_that_choose_among_stock_phrases_are_rarely_compared_in_full(monkeypatch):
+    choices = np.random.default_rng(0).integers(2, size=(600, 24))
+    choices[1] = choices[0] ^ (np.arange(24) == 5)
+    slots = ([f"{at}.{own}.{n}" for at, own in enumerate(row) for n in range(4)] for row in choices)
+    texts = pa.array(" ".join([prose("header", 20), *own]) for own in slots)
+    join, pairs, compared = MinHashJoin(2), np.triu_indices(len(texts), 1), []
+    in_full = near_duplicates._jaccard_test(join, texts)
+
+    def counted(ones, others):
+        compared.append(len(ones))
+        return in_full(ones, others)
+
+    monkeypatch.setattr(near_duplicates, "_jaccard_test", lambda join, texts: counted)
+    sketches = near_duplicates._signatures(texts, join)["sketch"]
+    payloads = pa.StructArray.from_arrays([texts, sketches], ["text", "sketch"])
+    linked = near_duplicates._link_test(join, payloads)(*pairs)
+    assert linked.any() and (linked == in_full(*pairs)).all()
+    assert sum(compared) < 0.02 * len(linked)
+
+
 def test_odd_rows(odd_docs):
     found = near_duplicate_classes(odd_docs).collect()
     assert len(found) == len(ODD_ROWS)
