@@ -19,6 +19,7 @@ from reelsync.llm.sharding import write_shards
 from reelsync.llm.spelling import group_variants, letter_runs
 from reelsync.llm.token_counts import PieceModel, count_tokens
 from reelsync.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
+from reelsync.sinks.journal import Journal
 from reelsync.workspace import work_folder
 
 SHARDS = 24
@@ -117,8 +118,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the documents as shuffled shards of equal row counts, and describe what was stored."""
-    folder = f"{work_folder(spark, work_dir)}/shards"
-    return write_shards(_documents(spark, data_dir), folder, SHARDS).selectExpr(
+    with Journal(spark, f"{work_folder(spark, work_dir)}/shards").publishing() as folder:
+        stored = write_shards(_documents(spark, data_dir), folder, SHARDS)
+    return stored.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",

@@ -73,7 +73,9 @@ def sample_rows(data, table):
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING})
+    """Add a column for each clashing name, and a map, which Spark can neither hash nor compare."""
+    meta = F.create_map(F.lit("origin"), F.lit("test"))
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING} | {"meta": meta})
 
 
 def extras_are_intact(rows, *replaced):

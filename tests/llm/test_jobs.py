@@ -65,9 +65,10 @@ def test_mix_meets_the_domain_weights(spark, sample):
     assert shares == pytest.approx({"web": 0.5, "books": 0.3, "reference": 0.2}, abs=0.03)
 
 
-def test_shards_hold_every_text_unchanged(spark, sample, docs):
+def test_shards_hold_every_text_unchanged_also_when_written_again(spark, sample, docs, work_dir):
+    jobs.shuffled_shards(spark, sample.path, work_dir)
     texts = {n: doc["text"].encode() for n, doc in docs.items()}
-    stored = [row[:3] for row in jobs.shuffled_shards(spark, sample.path).collect()]
+    stored = [row[:3] for row in jobs.shuffled_shards(spark, sample.path, work_dir).collect()]
     assert sorted(stored) == [(n, len(text) + 8, crc32(text)) for n, text in sorted(texts.items())]
 
 
