@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shuffle.
 
 Each stage takes the documents that the one before it kept, and the folder of tables from which it
-reads its labels or its benchmark. Results are stored between the stages.
+reads its labels or its benchmark. Results are stored between the stages. Every stage carries extra
+columns through, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -18,27 +19,42 @@ from reelsync.workspace import Scratch, materialize, releasing_shuffles
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model rejects. It learns from the folder's labels."""
+    """Drop the documents that the toxicity model rejects. It learns from the folder's labels.
+
+    Null and empty texts stay, a long text is scored whole, and repeated rows share one fate.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles agree to 80% or more."""
+    """Keep the first document of each group whose five-word shingles agree to 80% or more.
+
+    Texts without words stay, a null id comes last, and one copy of a repeated row is kept.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item, of five words or more, of the folder's benchmark.
+
+    Null and empty texts stay, a long text is searched whole, and repeated rows share one fate.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Meet the recipe's weights. A document that two epochs use has two rows."""
+    """Meet the recipe's weights. A document that two epochs use has two rows.
+
+    Null and empty texts have no tokens and go. A null language or source is a group of its own.
+    """
     return mixed_documents(docs, RECIPE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard and slot in a reproducible shuffle."""
+    """Add each row's shard and slot in a reproducible shuffle.
+
+    Every row gets a slot, also one with nulls and each repeat. Columns of those names are replaced.
+    """
     return assign_shards(docs, SHARDS)
 
 
