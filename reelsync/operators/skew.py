@@ -21,6 +21,9 @@ _SPARSE_BYTES_PER_CORE = 16 * 2**20
 # Less compressed input than this is not worth a task, or an output file, of its own.
 _LEAST_BYTES_PER_TASK = 64 * 2**10
 
+# What the optimiser assumes of a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 # Key frequencies only decide how work is dealt out, never a result, so they are estimated from
 # about a megabyte of rows, and from no less than this fraction.
 _PROFILED_BYTES, _LEAST_PROFILED_FRACTION = 2**20, 0.01
@@ -35,6 +38,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def known_bytes(*tables: DataFrame) -> int | None:
+    """The tables' total size, if each is a plain scan of something whose size Spark knows."""
+    plans = (rows._jdf.queryExecution().optimizedPlan() for rows in tables)
+    size = sum(map(estimated_bytes, tables))
+    is_known = size < _UNKNOWN_BYTES and all(plan.children().isEmpty() for plan in plans)
+    return size if is_known else None
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

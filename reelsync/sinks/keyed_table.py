@@ -194,8 +194,10 @@ class KeyedTable:
     def _matching(self, stored: DataFrame, keys: DataFrame, buckets: int | None) -> DataFrame:
         rows, on = stored, keys.columns
         if buckets and self._lookup and set(self._lookup) <= set(on) and "_bucket" in rows.columns:
-            # Spark prunes partitions by a broadcast side, if that side has a filter of its own.
-            placed = keys.selectExpr("*", self._bucket(buckets)).where("_bucket >= 0")
+            # Spark prunes by a broadcast side if that has a filter of its own, but not once it has
+            # inferred a constant bucket for some of the keys. It infers nothing through an explode.
+            opaque = f"explode(array({self._bucket(buckets)})) AS _bucket"
+            placed = keys.selectExpr("*", opaque).where("_bucket >= 0")
             if fits_broadcast(keys):
                 return rows.join(F.broadcast(placed), placed.columns, "left_semi")
             rows = rows.join(F.broadcast(placed.select("_bucket").distinct()), "_bucket", "semi")
@@ -230,9 +232,10 @@ class KeyedTable:
         if self._lookup and (size or 0) >= _LEAST_BUCKETED_BYTES:
             # Both the number and the size of the buckets grow with the root of the folder's size.
             state.buckets[name] = count = 2 ** isqrt(size // 1024).bit_length()
+            placed = rows.selectExpr("*", f"{self._bucket(count)} AS _bucket")
             # Rebalancing lets several tasks write the bucket of a hot key.
-            placed = rows.selectExpr("*", self._bucket(count)).hint("rebalance", "_bucket")
-            in_order = placed.sortWithinPartitions("_bucket", *self.key)
+            balanced = placed.hint("rebalance", "_bucket")
+            in_order = balanced.sortWithinPartitions("_bucket", *self.key)
             in_order.write.parquet(path, partitionBy="_bucket")
             return name
         rows.write.parquet(path)
@@ -243,13 +246,17 @@ class KeyedTable:
 
     def _bucket(self, count: int) -> str:
         typed = ", ".join(f"CAST({name} AS {self._columns[name]})" for name in self._lookup)
-        return f"int(pmod(xxhash64({typed}), {count})) AS _bucket"
+        return f"int(pmod(xxhash64({typed}), {count}))"
 
     def _path(self, folder: str) -> str:
         return f"{self._journal.path}/{folder}"
 
     def _state(self) -> _State:
-        return _State(**(self._journal.current() or {}))
+        state = _State(**(self._journal.current() or {}))
+        for folders in [*self._opened]:
+            if not set(folders) <= set(state.folders):
+                self._opened.pop(folders, None)
+        return state
 
     def _publish(self, state: _State) -> None:
         buckets = {name: count for name, count in state.buckets.items() if name in state.folders}
@@ -257,8 +264,3 @@ class KeyedTable:
             state, version=state.version + 1, columns=self._columns, buckets=buckets
         )
         self._journal.publish(asdict(following), state.version)
-        self._opened = {
-            folders: rows
-            for folders, rows in self._opened.items()
-            if set(folders) <= set(state.folders)
-        }

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsync.operators.ordering import OrderedRows, Running
-from reelsync.operators.skew import HotKeys, fan_out_join, skew_join
+from reelsync.operators.skew import HotKeys, fan_out_join, known_bytes, skew_join
 from reelsync.plans import documents, indexing, loading, polling, search
 from reelsync.streaming.changes import stream_edit_bursts
 from reelsync.streaming.changes_sql import EDIT_BURSTS
@@ -53,6 +53,13 @@ def test_rows_with_maps_are_spread_too(spark, as_if_large):
     assert skew_join(rows, spark.range(1).toDF("key"), "key").count() == 1000
 
 
+def test_only_the_size_of_a_plain_scan_counts_as_known(spark):
+    stored = materialize(spark.range(10))
+    assert 0 < known_bytes(stored, stored) < 2**20
+    assert known_bytes(stored.join(spark.range(5), "id")) is None
+    assert known_bytes(stored, spark.createDataFrame([(1,)], "id bigint")) is None
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread(spark, skewed):
     other = spark.range(90).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS partner")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
