@@ -26,9 +26,15 @@ from reelsync.llm.license_rules import COPYLEFT, PERMISSIVE, RESERVED, RESTRICTE
 UNKNOWN_SENTENCE = "unknown"
 STRICTEST_FIRST = (RESERVED, RESTRICTED, COPYLEFT, PERMISSIVE)
 
-# A sentence ends at a stop, unless that abbreviates "version", or at a line without words. A
-# single line break does not end it, because notices are wrapped and set in comments.
-_SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[^\p{L}\p{N}\n]*\n"
+# A sentence ends at a stop, unless that abbreviates "version", or at a line without words. Notices
+# are wrapped, so a single line break ends it only before a capitalised opening or after an SPDX tag.
+_OPENING = (
+    "This|Copyright|Licen[cs]ed|Released|Distributed|Available|Permission|Redistribution|SPDX"
+)
+_SENTENCE_END = (
+    rf"[.!?](?<!\b[vV]\.)\s|\n(?:[^\p{{L}}\p{{N}}\n]*+(?:\n|(?=(?:{_OPENING})\b))"
+    r"|(?<=License-Identifier:[^\n]{1,120}\n))"
+)
 # A restriction belongs to a notice if it is no further than this many sentences from it.
 _NOTICE_REACH = 2
 _NORMALISATION = (

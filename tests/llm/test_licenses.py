@@ -88,6 +88,8 @@ CASES = [
     ("This is not released under MIT. And MIT knows it.", [], "none"),
     ("Er ging mit ihr. She studied at MIT.", [], "none"),
     (f"MIT License\n\nCopyright (c) 2020 Zoë Author\n\n{WHOLE_MIT}", ["MIT"], "permissive"),
+    ("#!/bin/sh\n# SPDX-License-Identifier: MIT\nset -e", ["MIT"], "permissive"),
+    (f"{'menu | ' * 20}\nReleased under the MIT License.", ["MIT"], "permissive"),
     (APACHE, ["Apache-2.0"], "permissive"),
     (f"{WHOLE_MIT} Commercial use is forbidden.", [], "unrecognised"),
     (f"{WHOLE_MIT}\n\nRedistribution for profit is forbidden.", [], "unrecognised"),
