@@ -27,9 +27,10 @@ def last_words(
     """The latest of the stored and the arrived rows on each key, and whether it ``is_new``.
 
     A null version is the oldest. A replayed row ties with its stored copy, and is new again.
+    ``stored`` needs only the key and the versions.
     """
     both = stored.selectExpr("*", "false AS is_new").unionByName(
-        arrived.selectExpr("*", "true AS is_new")
+        arrived.selectExpr("*", "true AS is_new"), allowMissingColumns=True
     )
     return latest(both, key, f"struct({', '.join(versions)}, is_new)")
 
