@@ -114,7 +114,8 @@ _NAMES = {
 # Straight after a known sentence, "and" or "or" carries its grant over to a further licence.
 _ALSO = r"\G(?: only)?(?: license)? (?:and or|and|or)(?: under)?(?: the)?"
 GRANT = (
-    "(?:(?<!not |n t |not be |never |no longer )"
+    # A glance at the second word spares most places the costly search for a negation.
+    "(?:(?=[a-z]++ (?:under|it|to|by) )(?<!not |n t |not be |never |no longer )"
     "(?:(?:licensed|released|distributed|published|provided|available|modify it|file to you) under"
     r"|(?:(?:governed|covered) by|subject to)(?!(?: the)? (?:mit|isc)\b(?! license)))"
     "(?: the terms(?: and conditions)? of)?(?: the| an?)?"

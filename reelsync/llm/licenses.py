@@ -37,13 +37,16 @@ _SENTENCE_END = (
 )
 # A restriction belongs to a notice if it is no further than this many sentences from it.
 _NOTICE_REACH = 2
+# Each pattern starts with a plain character and leaves single spaces alone, which makes it fast.
 _NORMALISATION = (
-    (r"(?<=\d)\+", " or later"),
-    (r"[^\p{L}\p{N}]+", " "),
+    (r"\+(?<=\d\+)", " or later"),
+    (r"[^\p{L}\p{N} ]+", " "),
     (r"licence", "license"),
-    (r"(?:\b|(?<=gpl))v(?:er)? ?(?=\d)", " version "),
-    (r" +", " "),
+    (r"v(?<=\bv|gplv)(?:er)? *(?=\d)", " version "),
+    (r"  +", " "),
 )
+# A known sentence starts with a word, or where the one before it ended.
+_START = r"(?:(?<![^ ])|\G)"
 
 
 def scan_licenses(
@@ -70,8 +73,8 @@ def scan_licenses(
 
 
 def _sentence_ids(text: Column, sentences: Mapping[str, str], cues: str) -> Column:
-    any_known, nothing = rf"\b(?:{_any_of(sentences.values())})\b", F.array().cast("array<string>")
-    unknown = F.lit([UNKNOWN_SENTENCE])
+    any_known = rf"{_START}(?:{_any_of(sentences.values())})\b"
+    unknown, nothing = F.lit([UNKNOWN_SENTENCE]), F.array().cast("array<string>")
 
     def identifier(known: Column) -> Column:
         tests = (F.when(known.rlike(f"^(?:{form})$"), name) for name, form in sentences.items())
