@@ -27,7 +27,7 @@ UNKNOWN_SENTENCE = "unknown"
 STRICTEST_FIRST = (RESERVED, RESTRICTED, COPYLEFT, PERMISSIVE)
 
 # A sentence ends at a stop, unless that abbreviates "version", or at a line without words. Notices
-# are wrapped, so a single line break ends it only before a capitalised opening or after an SPDX tag.
+# are wrapped, so a single line break ends it only before an opening word or after an SPDX tag.
 _OPENING = (
     "This|Copyright|Licen[cs]ed|Released|Distributed|Available|Permission|Redistribution|SPDX"
 )
