@@ -2,16 +2,17 @@
 
 A rolling hash marks some short windows as triggers, and a phrase runs up to and through the next
 trigger (Boucher et al., "Prefix-free parsing for building big BWTs", 2019). Every suffix of the
-corpus is then the suffix of a phrase followed by a suffix of the parse. Sorting the suffixes of the
-distinct phrases, the dictionary, and those of the parse, and combining the two ranks, gives the
-corpus order, in which equal strings are neighbours.
+corpus is then the suffix of a phrase followed by a suffix of the parse, a sequence of phrase ranks.
+Sorting the suffixes of the distinct phrases, the dictionary, and those of the parse, and combining
+the two ranks, gives the corpus order, in which equal strings are neighbours.
 
-Three things make that a distributed job whose cost falls as text gets more repetitive:
+Four things make that a distributed job whose cost falls as text gets more repetitive:
 
 - Suffixes are sorted only as deep as the length that counts as a repeat.
 - Equal suffixes reach the same trigger first, so each trigger is a bucket that is sorted by
   itself. A trigger that occurs once is in no repeat, and its text is never gathered.
 - Equal phrases with equal continuations are merged before sorting, keeping the earliest.
+- A crowded bucket is cut into ranges of both orders, and these are sorted like any other bucket.
 
 Hashes only route the work. Every repeat is decided on the bytes themselves.
 """
@@ -31,7 +32,10 @@ from pyspark.sql import functions as F
 
 from reelsync.llm.buckets import map_buckets
 from reelsync.llm.corpus import key_columns, ordered_key
+from reelsync.llm.phrase_parse import Parse, byte_strings
 from reelsync.llm.texts import GOLDEN, batched_by_weight, mixed, ranges, run_offsets, run_starts
+from reelsync.operators.links import union_all
+from reelsync.operators.skew import skew_join
 from reelsync.workspace import (
     Materialize,
     Scratch,
@@ -54,7 +58,7 @@ class Parsing:
     """A repeat has ``length`` bytes. A trigger has ``window``; one window in ``modulus`` is one.
 
     Where a string holds no trigger, its window of lowest hash stands in, so no phrase outgrows a
-    repeat. A bucket of over ``max_bucket`` distinct entries is split by its strings. Only
+    repeat. A bucket of over ``max_bucket`` distinct entries is spread over tasks. Only
     ``length`` affects the result.
     """
 
@@ -79,15 +83,26 @@ class Parsing:
         trigger's hash.
         """
         hashes = _rolling_hashes(data, self.window)
-        is_trigger = hashes < 2**64 // self.modulus
         places = np.arange(len(hashes), dtype=np.uint64)
-        ranked = np.where(is_trigger, 0, hashes >> 32) << 32 | places
+        ranked = np.where(self._is_trigger(hashes), 0, hashes >> 32) << 32 | places
         starts = ranges(run_offsets(sizes), sizes - self.length + 1)
         triggers = _sliding_minima(ranked, self.max_lead + 1).astype(np.uint32)[starts]
         first = run_starts(triggers)
         strings = np.diff(first, append=len(starts))
         return starts[first], strings, triggers[first] - starts[first], hashes[triggers[first]]
 
+    def parse(self, data: np.ndarray, sizes: np.ndarray) -> Parse:
+        """The dictionary and the phrase ranks of texts laid end to end, each a window or longer."""
+        triggers = []
+        for start in range(0, len(data) - self.window + 1, _SEGMENT_BYTES):
+            segment = data[start : start + _SEGMENT_BYTES + self.window - 1]
+            is_trigger = self._is_trigger(_rolling_hashes(segment, self.window))
+            triggers.append(start + np.flatnonzero(is_trigger))
+        return Parse.of(data, sizes, np.concatenate(triggers), self.window)
+
+    def _is_trigger(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes < 2**64 // self.modulus
+
 
 def remove_repeats(docs: DataFrame, parsing: Parsing = Parsing()) -> DataFrame:
     """Every row with a struct ``repeats``, which replaces any column of that name.
@@ -154,14 +169,18 @@ def _distinct_entries(texts: DataFrame, parsing: Parsing, keep: Materialize) ->
                 places = _places(phrases["row"].to_numpy(), phrases["run"].to_numpy())
                 shared = phrases.filter(lone[np.searchsorted(lone, places)] != places)
                 sizes = shared["run"].to_numpy() % _RUN_BASE + parsing.length - 1
-                covered = _byte_strings(data, shared["at"].to_numpy(), sizes)
+                covered = byte_strings(data, shared["at"].to_numpy(), sizes)
                 yield shared.drop_columns(["row", "at"]).append_column("bytes", covered)
 
     schema = "id long, version long, run long, trigger long, lead long, bytes binary"
     # Stored in text order the overlapping entries compress well, and the texts' shuffle can go.
-    same = keep(texts.mapInArrow(gather, schema)).groupBy("trigger", "lead", "bytes")
+    return _merged(keep(texts.mapInArrow(gather, schema)).withColumnRenamed("trigger", "bucket"))
+
+
+def _merged(entries: DataFrame) -> DataFrame:
+    same = entries.groupBy("bucket", "lead", "bytes")
     earliest = same.agg(F.min(F.struct(*_DOC, "run")).alias("place"))
-    return earliest.select("trigger", "lead", "bytes", "place.*")
+    return earliest.select("bucket", "lead", "bytes", "place.*")
 
 
 def _first_occurrences(entries: DataFrame, parsing: Parsing, keep: Materialize) -> DataFrame:
@@ -169,20 +188,56 @@ def _first_occurrences(entries: DataFrame, parsing: Parsing, keep: Materialize)
     entries, measured = materialize_measured(entries, F.expr("count(*) AS entries"), keep=keep)
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = min(parsing.max_bucket, max(_SMALL_BUCKET, measured["entries"] // tasks))
-    crowded = keep(entries.groupBy("trigger").count().where(F.col("count") > limit))
-    from_buckets = map_buckets(
-        entries.join(crowded, "trigger", "left_anti"),
-        "trigger",
+    return map_buckets(
+        _bounded_buckets(entries, parsing, limit, keep),
+        "bucket",
         partial(_first_in_corpus_order, parsing),
         "id long, version long, run long",
     )
-    # In a crowded bucket every distinct string becomes a bucket of its own.
-    strings = entries.join(crowded, "trigger", "left_semi").selectExpr(
-        "*", f"explode(sequence(0, int(run % {_RUN_BASE}) - 1)) AS skipped"
+
+
+def _bounded_buckets(
+    entries: DataFrame, parsing: Parsing, limit: int, keep: Materialize
+) -> DataFrame:
+    """The entries in buckets of at most ``limit``. Equal strings stay together.
+
+    Each pass halves the bands of the buckets that are still crowded. Within a shared passage the
+    halves merge, and beyond it they scatter, so only a band across its edge is halved again.
+    """
+    ready, band = [], 2 ** (parsing.max_lead + 1).bit_length() // 4
+    while band:
+        sizes = entries.groupBy("bucket").count()
+        crowded = keep(sizes.where(F.col("count") > limit).select("bucket"))
+        if crowded.isEmpty():
+            break
+        ready.append(skew_join(entries, crowded, "bucket", "left_anti"))
+        members = skew_join(entries, crowded, "bucket", "left_semi")
+        entries, band = keep(_merged(_in_bands(members, band, parsing))), band // 2
+    return union_all([*ready, entries])
+
+
+def _in_bands(entries: DataFrame, band: int, parsing: Parsing) -> DataFrame:
+    """Cut entries so that their strings have from ``low`` to ``high`` bytes before the trigger.
+
+    All strings of such a band cover one core around the trigger, and equal strings have equal
+    cores. A core is a range of the dictionary's order and of the parse's, and the new bucket.
+    """
+    least_lead = f"(lead - run % {_RUN_BASE} + 1)"
+    lows = f"explode(sequence({least_lead} div {band} * {band}, lead, {band}L)) AS low"
+    cut = entries.selectExpr("*", lows).selectExpr(
+        "*",
+        f"least(low + {band - 1}, {parsing.max_lead}) AS high",
+        "greatest(lead - high, 0) AS skipped",
+        f"lead - skipped - greatest(low, {least_lead}) + 1 AS strings",
+    )
+    core = f"substring(bytes, int(lead - low) + 1, {parsing.length} - int(high - low))"
+    return cut.selectExpr(
+        f"xxhash64(bucket, low, {core}) AS bucket",
+        f"substring(bytes, int(skipped) + 1, int(strings) + {parsing.length - 1}) AS bytes",
+        f"(run div {_RUN_BASE} + skipped) * {_RUN_BASE} + strings AS run",
+        "lead - skipped AS lead",
+        *_DOC,
     )
-    place = F.struct(*_DOC, F.expr(f"(run div {_RUN_BASE} + skipped) * {_RUN_BASE} + 1 AS run"))
-    same = strings.groupBy(F.expr(f"substring(bytes, skipped + 1, {parsing.length})"))
-    return from_buckets.union(same.agg(F.min(place).alias("place")).select("place.*"))
 
 
 def _parsed(batch: pa.RecordBatch, parsing: Parsing) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
@@ -220,7 +275,8 @@ def _first_in_corpus_order(parsing: Parsing, entries: pa.RecordBatch) -> pa.Reco
     leads = entries["lead"].to_numpy()
     starts, strings = np.divmod(entries["run"].to_numpy(), _RUN_BASE)
     aligned = _aligned_at_trigger(entries["bytes"], leads, parsing)
-    parse_places, parse_overlaps = _suffix_order(aligned[:, parsing.max_lead :])
+    following, sizes = aligned[:, parsing.max_lead :], strings + parsing.length - 1 - leads
+    parse_places, parse_overlaps = _parse_suffix_order(following, sizes, parsing)
 
     is_first = np.zeros((len(entries), parsing.max_lead + 2), bool)
     for lead, phrase_ranks in enumerate(_dictionary_suffix_ranks(aligned, leads, parsing)):
@@ -249,12 +305,19 @@ def _aligned_at_trigger(covered: pa.Array, leads: np.ndarray, parsing: Parsing)
     return matrix * (np.arange(matrix.shape[1]) >= parsing.max_lead - leads[:, None])
 
 
-def _suffix_order(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's place in the suffix array, and each place's common prefix with the one before."""
-    order = np.argsort(_as_strings(suffixes))
-    differs = np.ones((len(order), suffixes.shape[1] + 1), bool)
-    differs[1:, :-1] = suffixes[order[1:]] != suffixes[order[:-1]]
-    return np.argsort(order), differs.argmax(axis=1)
+def _parse_suffix_order(
+    following: np.ndarray, sizes: np.ndarray, parsing: Parsing
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's place among the parse's suffixes, and the bytes that a place shares with the last.
+
+    A row of ``following`` holds the ``sizes`` bytes from an entry's trigger on.
+    """
+    is_own = np.arange(parsing.length) < sizes[:, None]
+    order = parsing.parse(following[is_own], sizes).text_order()
+    following, is_own = following[order], is_own[order]
+    agrees = np.zeros((len(order), parsing.length + 1), bool)
+    agrees[1:, :-1] = (following[1:] == following[:-1]) & is_own[1:] & is_own[:-1]
+    return np.argsort(order), agrees.argmin(axis=1)
 
 
 def _dictionary_suffix_ranks(
@@ -327,11 +390,5 @@ def _places(rows: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return rows.astype(np.int64) << 32 | runs // _RUN_BASE
 
 
-def _byte_strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(starts, sizes)])]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
-
-
 def _as_strings(matrix: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()

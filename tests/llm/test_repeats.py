@@ -3,8 +3,13 @@ from hashlib import sha256
 from itertools import groupby
 from zlib import crc32
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from reelsync.llm import repeats
+from reelsync.llm.buckets import map_buckets
 from reelsync.llm.jobs import repeated_passages
 from reelsync.llm.repeats import Parsing, remove_repeats
 from tests.llm.support import ODD_ROWS, documents, edited, extras_are_intact, prose, sample_rows
@@ -38,6 +43,21 @@ def assert_matches_plain_removal(docs, parsing):
     return rows
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab\0é", min_size=2, max_size=40).map(str.encode), min_size=1))
+def test_phrase_ranks_spell_the_texts_and_sort_as_their_bytes_do(texts):
+    data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([*map(len, texts)])
+    parse = Parsing(length=9, window=2, modulus=3).parse(data, sizes)
+    phrases, suffixes = iter(parse.dictionary.take(parse.ranks).to_pylist()), []
+    for text, length in zip(texts, parse.lengths):
+        *closed, last = (next(phrases) for _ in range(length))
+        parts = [*(phrase[:-2] for phrase in closed), last]
+        assert b"".join(parts) == text
+        suffixes += [b"".join(parts[start:]) for start in range(length)]
+    assert parse.suffix_ranks().tolist() == [*map(sorted(set(suffixes)).index, suffixes)]
+    assert [texts[number] for number in parse.text_order()] == sorted(texts)
+
+
 def test_sample_matches_plain_removal(spark, sample):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_rows(sample, "documents")]
     expected = [
@@ -75,6 +95,22 @@ def test_shared_passages_overlaps_and_document_ends(spark, as_if_large):
     assert [spans[n] for n in range(150, 156)] == [[], [], [], [], [(0, 100)], [(3, 210)]]
 
 
+def test_a_passage_in_every_document_is_sorted_in_small_buckets(spark, monkeypatch):
+    sizes = []
+
+    def measured(entries, bucket, *arguments):
+        sizes.append([count for _, count in entries.groupBy(bucket).count().collect()])
+        return map_buckets(entries, bucket, *arguments)
+
+    monkeypatch.setattr(repeats, "map_buckets", measured)
+    texts = [f"{prose(n, 20)} {prose('passage', 60)} {prose(f'end {n}', 20)}" for n in range(900)]
+    for parsing in (Parsing(), Parsing(max_bucket=300)):
+        assert_matches_plain_removal(documents(spark, enumerate(texts)), parsing)
+    whole, split = sizes
+    assert max(split) <= 300 < max(whole)
+    assert sum(split) < 4 * sum(whole)
+
+
 def test_odd_rows(odd_docs):
     rows = assert_matches_plain_removal(odd_docs, Parsing())
     assert len(rows) == len(ODD_ROWS) and extras_are_intact(rows, "repeats")
