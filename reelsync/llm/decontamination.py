@@ -1,82 +1,81 @@
 """Find benchmark items in a corpus, even where some of their words were changed.
 
 An item may differ from a passage by ``k`` word edits. Cut into ``k + 1`` pieces, it must then
-share one whole piece with that passage: the pigeonhole principle. One Aho-Corasick pass finds all
-exact piece hits, and the edit distance around each is computed with Myers' bit-parallel algorithm
-("A fast bit-vector algorithm for approximate string matching based on dynamic programming",
-1999). No match within the budget is missed.
-
-Words are runs of letters, marks and digits; case, punctuation and spacing are ignored. In scripts
-that are written without spaces, each character is a word. The corpus is scanned where it lies, once
-for each block of the benchmark, and is not shuffled.
+share one whole piece with that passage: the pigeonhole principle. The edit distance around each
+exact piece hit is computed with Myers' bit-parallel algorithm ("A fast bit-vector algorithm for
+approximate string matching based on dynamic programming", 1999). No match within the budget is
+missed.
+
+The corpus is scanned once, where it lies, against a Bloom filter of the pieces. Only the passages
+around the hits go on, and a join brings them their items. So the benchmark may be of any size, and
+no process holds it. Hashes only propose candidates; distances are computed on the words.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import partial
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelsync.llm.corpus import KEY, key_columns, without
-from reelsync.llm.texts import chunks, run_offsets, single_spaced
-from reelsync.operators.ordering import OrderedRows, Running
-from reelsync.workspace import Scratch, materialize
+from reelsync.llm.corpus import KEY, key_columns, small_text_batches, without
+from reelsync.llm.hashed_words import MOST_HASHED_WORDS, BloomFilter, Words
+from reelsync.llm.texts import mixed, ranges, run_starts
+from reelsync.operators.skew import HotKeys, fan_out_join, skew_join, spread
+from reelsync.workspace import Materialize, Scratch, materialize, releasing_shuffles
 
 ERROR_RATE = 0.2
-BLOCK_CHARS = 2_000_000
+FILTER_BYTES = 2**25
 LEAST_TELLING_WORDS = 5
 
-# Thai to Myanmar, Khmer, kana, and the Han ideographs.
-_UNSPACED = re.compile(
-    r"[฀-႟ក-៿々-ヿ㐀-鿿豈-﫿ｦ-ﾟ"
-    r"\U00020000-\U000323af]"
-)
+# Words are probed in runs whose hashes fit a processor's cache.
+_PROBED_WORDS = 2**14
 
-_MATCH_COLUMNS = ("item_id", "item_words", "distance", "end_word")
-_SCHEMA = ", ".join(f"{name} long" for name in (*KEY, *_MATCH_COLUMNS))
+_HITS = pa.list_(pa.struct({"piece": pa.int64(), "at": pa.int64()}))
+_PASSAGE = pa.schema({"offset": pa.int64(), "passage": pa.binary(), "hits": _HITS})
+_FOUND = (*KEY, "item_no", "item_id", "item_words", "offset")
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
-    block_chars: int = BLOCK_CHARS,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark (item_id, text)`` that it holds.
 
     An item of ``item_words`` words may be off by ``floor(error_rate * item_words)`` insertions,
     deletions or substitutions. ``distance`` is the least number that any passage needs, and
     ``end_word`` counts the document's words up to the end of the first such passage. Documents
-    are given as ``doc_id`` and ``text_crc32``.
+    are given as ``doc_id`` and ``text_crc32``. For what counts as a word, see ``hashed_words``.
 
-    No process holds more than ``block_chars`` characters of the benchmark, plus one item, at a
-    time. Items and documents without words, null ones too, match nothing. Null ids are reported
-    as null, repeated rows of either table count once, and other columns are ignored. If either
-    table is empty, so is the result.
+    At most ``filter_bytes`` are broadcast; a smaller filter lets more passages reach the join, and
+    changes no result. A long text is searched whole, in several times its size of memory. Items and
+    documents without words, null ones too, match nothing. Null ids are reported as null, repeated
+    rows of either table count once, and other columns are ignored. If either table is empty, so is
+    the result.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1")
     spark = docs.sparkSession
-    texts = docs.select(*key_columns(), "text")
-    found = [spark.range(0).selectExpr(*(f"id AS {name}" for name in (*KEY, *_MATCH_COLUMNS)))]
-    with Scratch(spark) as scratch:
-        items = benchmark.where("text != ''").selectExpr("bigint(item_id)", "text").distinct()
-        in_order = OrderedRows.of(items, [], ["item_id", "text"], keep=scratch.materialize)
-        placed = in_order.with_running(before=Running("sum", "length(text)")).rows
-        blocks = scratch.materialize(placed.selectExpr("*", f"before div {block_chars} AS block"))
-        for (block,) in blocks.select("block").distinct().collect():
-            held = blocks.where(F.col("block") == block).select("item_id", "text").toArrow()
-            found.append(materialize(texts.mapInArrow(partial(_scan, held, error_rate), _SCHEMA)))
-    return reduce(DataFrame.union, found).distinct()
+    with Scratch(spark) as scratch, releasing_shuffles(spark), small_text_batches(spark):
+        keep = scratch.materialize
+        items = keep(_items(benchmark, Fraction(str(error_rate))))
+        pieces, sieve = _sieved_pieces(items, filter_bytes, keep)
+        schema = from_arrow_schema(pa.schema([*((name, pa.int64()) for name in KEY), *_PASSAGE]))
+        passages = docs.select(*key_columns(), "text").mapInArrow(sieve.passages, schema)
+        passages = keep(passages.withColumn("passage_no", F.monotonically_increasing_id()))
+        sieve.bloom.unpersist()
+        candidates = keep(_alignments(passages, pieces))
+        return materialize(_verified(candidates, items.drop("pieces"), passages.drop("hits")))
 
 
 def decontaminate(
@@ -118,48 +117,148 @@ def best_match(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> tuple[i
     return best
 
 
-class _PieceIndex:
-    """One block of items, with an automaton over their pieces."""
-
-    def __init__(self, items: pa.Table, error_rate: float):
-        ids, rate = items["item_id"].to_pylist(), Fraction(str(error_rate))
-        self._items = []
-        owners = defaultdict(list)
-        for row, text in _normalised(items["text"].combine_chunks()):
-            words = text.split()
-            budget = int(rate * len(words))
-            cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
-            for start, end in pairwise(cuts):
-                owners[f" {' '.join(words[start:end])} "].append((len(self._items), end))
-            self._items.append((ids[row], words, budget))
-        self._automaton = ahocorasick.Automaton()
-        for piece, places in owners.items():
-            self._automaton.add_word(piece, places)
-        self._automaton.make_automaton()
-
-    def matches(self, text: str) -> Iterator[tuple[int | None, int, int, int]]:
-        """The ``_MATCH_COLUMNS`` of each item that a normalised text holds."""
-        alignments = self._alignments(text) if self._items else {}
-        words = text.split() if alignments else []
-        for item_no, starts in alignments.items():
-            item_id, item, budget = self._items[item_no]
-            results = []
-            for start, end in _windows(sorted(starts), len(item), budget):
-                distance, length = best_match(item, words[start:end])
-                results.append((distance, start + length))
-            if min(results)[0] <= budget:
-                yield item_id, len(item), *min(results)
-
-    def _alignments(self, text: str) -> dict[int, set[int]]:
-        """For each item with piece hits, the word numbers at which they would have it start."""
-        alignments = defaultdict(set)
-        counted = words_so_far = 0
-        for closing_space, places in self._automaton.iter(text):
-            words_so_far += text.count(" ", counted, closing_space)
-            counted = closing_space
-            for item_no, piece_end in places:
-                alignments[item_no].add(words_so_far - piece_end)
-        return alignments
+def _items(benchmark: DataFrame, rate: Fraction) -> DataFrame:
+    """The distinct items that have words, numbered, each with its ``budget`` and its ``pieces``."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in Words.of(batch["text"]):
+                budgets = np.array([int(rate * count) for count in words.counts.tolist()])
+                texts = [*map(words.text, words.starts, words.starts + words.counts)]
+                columns = {"item_id": batch["item_id"].take(words.rows), "item": texts}
+                columns |= {"item_words": words.counts, "budget": budgets}
+                yield pa.record_batch(columns | {"pieces": _pieces(words, budgets)})
+
+    given = benchmark.selectExpr("bigint(item_id) AS item_id", "text").distinct()
+    items = given.mapInArrow(
+        cut,
+        "item_id long, item binary, item_words long, budget long, "
+        "pieces array<struct<gram: long, piece: long, place: long, width: long, reach: long>>",
+    )
+    return items.withColumn("item_no", F.monotonically_increasing_id())
+
+
+def _pieces(items: Words, budgets: np.ndarray) -> pa.ListArray:
+    """Each item's pieces, one more than its budget, with their ``place`` in it.
+
+    ``gram`` hashes a piece's first ``width`` words. A match lies within ``reach`` words of a hit,
+    which is rounded up to a power of two so that there are few. ``piece`` hashes gram and reach.
+    """
+    counts = budgets + 1
+    item, number = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+    places, ends = (items.counts[item] * (number + later) // counts[item] for later in (0, 1))
+    widths, grams = np.minimum(ends - places, MOST_HASHED_WORDS), np.zeros(len(item), np.uint64)
+    for width in np.unique(widths):
+        grams[widths == width] = items.hashes((items.starts[item] + places)[widths == width], width)
+    reaches = 2 ** np.ceil(np.log2(items.counts + budgets)).astype(np.int64)[item]
+    hashes = {"gram": grams.view(np.int64), "piece": _with_reach(grams, reaches).view(np.int64)}
+    pieces = pa.record_batch(hashes | {"place": places, "width": widths, "reach": reaches})
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), pieces.to_struct_array())
+
+
+def _with_reach(grams: np.ndarray, reach: np.ndarray | int) -> np.ndarray:
+    return mixed(grams + np.asarray(reach, np.uint64))
+
+
+def _sieved_pieces(items: DataFrame, max_bytes: int, keep: Materialize) -> tuple[DataFrame, _Sieve]:
+    """A table of all pieces, and the sieve that finds them in a corpus."""
+    pieces = keep(items.selectExpr("item_no", "inline(pieces)"))
+    kinds = pieces.selectExpr("count(*)", "collect_set(width)", "collect_set(reach)")
+    count, widths, reaches = kinds.first()
+    hashes = pieces.selectExpr("explode(array(gram, piece)) AS hash")
+    bloom = BloomFilter.of(hashes, 2 * count, max_bytes)
+    return pieces, _Sieve(items.sparkSession.sparkContext.broadcast(bloom), widths, reaches)
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """Asks first whether some words begin a piece, and only then how far its items reach."""
+
+    bloom: Broadcast[BloomFilter]
+    widths: list[int]
+    reaches: list[int]
+
+    def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The passages around the hits in a corpus, after the ``KEY`` of their documents."""
+        for batch in batches:
+            for words in Words.of(batch["text"]) if self.widths else ():
+                starts, grams = self._grams(words)
+                for reach in self.reaches:
+                    pieces = _with_reach(grams, reach)
+                    if len(hits := self.bloom.value.admitted(pieces)):
+                        rows, around = _around(words, starts[hits], pieces[hits], reach)
+                        columns = [*batch.select(KEY).take(rows).columns, *around.columns]
+                        yield pa.record_batch(columns, [*KEY, *_PASSAGE.names])
+
+    def _grams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The words at which a piece may start, ascending, and the hash that says so."""
+        found = []
+        for first in range(0, len(words), _PROBED_WORDS):
+            for width in self.widths:
+                grams = words.hashes(slice(first, first + _PROBED_WORDS), width)
+                hits = self.bloom.value.admitted(grams)
+                found.append((first + hits, grams[hits]))
+        starts, grams = map(np.concatenate, zip(*found))
+        order = np.argsort(starts, kind="stable")
+        return starts[order], grams[order]
+
+
+def _around(
+    words: Words, starts: np.ndarray, pieces: np.ndarray, reach: int
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Passages that hold everything within ``reach`` of the hits, and the row of each.
+
+    The hits in one stretch of ``reach`` words share a passage, so no word is in more than three.
+    """
+    text_no = words.starts.searchsorted(starts, "right") - 1
+    origins, limits = words.starts[text_no], (words.starts + words.counts)[text_no]
+    firsts = run_starts(starts - (starts - origins) % reach)
+    bounds = np.append(firsts, len(starts))
+    lows = np.maximum(starts - reach, origins)[firsts]
+    highs = np.minimum(starts + reach, limits)[bounds[1:] - 1]
+    within = starts - np.repeat(lows, np.diff(bounds))
+    hits = pa.record_batch({"piece": pieces.view(np.int64), "at": within}).to_struct_array()
+    texts = [*map(words.text, lows, highs)]
+    columns = [lows - origins[firsts], texts, pa.ListArray.from_arrays(bounds, hits)]
+    return words.rows[text_no[firsts]], pa.record_batch(columns, schema=_PASSAGE)
+
+
+def _alignments(passages: DataFrame, pieces: DataFrame) -> DataFrame:
+    """For each passage and item with a piece in common, the words at which the item would start.
+
+    A stock phrase may be in many passages and in many items.
+    """
+    hits = passages.selectExpr("passage_no", "inline(hits)")
+    met = fan_out_join(hits, pieces, HotKeys.of(hits, "piece"), HotKeys.of(pieces, "piece"))
+    starts = F.expr("sort_array(collect_set(at - place)) AS starts")
+    return met.groupBy("passage_no", "item_no").agg(starts)
+
+
+def _verified(candidates: DataFrame, items: DataFrame, passages: DataFrame) -> DataFrame:
+    placed = skew_join(spread(candidates), passages, "passage_no", keys_from=candidates)
+    paired = skew_join(placed, items, "item_no", keys_from=candidates)
+    schema = ", ".join(f"{name} long" for name in (*_FOUND, "distance", "end"))
+    best = F.expr("min(struct(distance, offset + end AS end_word)) AS best")
+    matches = paired.mapInArrow(_matches, schema).groupBy(*KEY, "item_no", "item_id", "item_words")
+    return matches.agg(best).select(*KEY, "item_id", "item_words", "best.*").distinct()
+
+
+def _matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        given = (batch[name].to_pylist() for name in ("item", "passage", "starts", "budget"))
+        distances, ends = np.array([*map(_closest, *given)]).T
+        found = batch.select(_FOUND).append_column("distance", pa.array(distances))
+        is_within_budget = distances <= batch["budget"].to_numpy()
+        yield found.append_column("end", pa.array(ends)).filter(is_within_budget)
+
+
+def _closest(item: bytes, passage: bytes, starts: list[int], budget: int) -> tuple[int, int]:
+    """The least distance of an item from a passage near the ``starts``, and where it first ends."""
+    pattern, words, results = item.split(), passage.split(), []
+    for start, end in _windows(starts, len(pattern), budget):
+        distance, length = best_match(pattern, words[start:end])
+        results.append((distance, start + length))
+    return min(results)
 
 
 def _windows(starts: list[int], length: int, budget: int) -> list[list[int]]:
@@ -171,33 +270,3 @@ def _windows(starts: list[int], length: int, budget: int) -> list[list[int]]:
         else:
             windows.append([max(0, start - budget), start + length + budget])
     return windows
-
-
-def _normalised(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """Each text that has words, by row: in lower case, with one space before and after each."""
-
-    def parts() -> Iterator[tuple[int, str]]:
-        for chunk in chunks(texts):
-            points, lengths = single_spaced(chunk.folded("LMN"), chunk.starts)
-            joined = points.tobytes().decode("utf-32-le")
-            for row, start, length in zip(chunk.rows.tolist(), run_offsets(lengths), lengths):
-                if length:
-                    yield row, joined[start : start + length]
-
-    for row, own_parts in groupby(parts(), itemgetter(0)):
-        text = "".join([" ", *(part for _, part in own_parts)])
-        spaced, characters = _UNSPACED.subn(r" \g<0> ", text)
-        yield row, spaced.replace("  ", " ") if characters else text
-
-
-def _scan(
-    items: pa.Table, error_rate: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = _PieceIndex(items, error_rate)
-    for batch in batches:
-        texts = _normalised(batch["text"])
-        found = [(row, *match) for row, text in texts for match in index.matches(text)]
-        if found:
-            rows, *columns = (pa.array(column, pa.int64()) for column in zip(*found))
-            keys = batch.select(KEY).take(rows).columns
-            yield pa.record_batch([*keys, *columns], names=[*KEY, *_MATCH_COLUMNS])

@@ -1,9 +1,10 @@
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelsync.llm.decontamination import best_match, decontaminate, find_leaks
+from reelsync.llm.decontamination import FILTER_BYTES, best_match, decontaminate, find_leaks
 from tests.llm.support import (
     ODD_ROWS,
     documents,
@@ -13,6 +14,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
+from tests.support.metrics import measured
 
 
 def plain_best_match(pattern, text):
@@ -36,7 +38,8 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
     assert best_match(pattern, text) == plain_best_match(pattern, text)
 
 
-def test_leaks_are_exactly_those_of_an_exhaustive_search(spark):
+@pytest.mark.parametrize("filter_bytes", [FILTER_BYTES, 8])
+def test_leaks_are_exactly_those_of_an_exhaustive_search(spark, filter_bytes):
     items = [" ".join(words(f"item {n}", 3 + 4 * n)) for n in range(10)]
     texts = []
     for n in range(200):
@@ -51,10 +54,33 @@ def test_leaks_are_exactly_those_of_an_exhaustive_search(spark):
     assert 100 < len(expected) < 200 and max(distance for _, _, distance, _ in expected) > 5
 
     docs = documents(spark, enumerate(texts))
-    leaks = find_leaks(docs, benchmark(spark, [*enumerate(items)]), block_chars=500)
+    leaks = find_leaks(docs, benchmark(spark, [*enumerate(items)]), filter_bytes=filter_bytes)
     assert sorted(leaks.select("doc_id", "item_id", "distance", "end_word").collect()) == expected
 
 
+def test_a_large_benchmark_costs_one_scan_of_the_corpus(spark, tmp_path):
+    items = [(n, " ".join(f"{n:040d}x{place}" for place in range(100))) for n in range(1500)]
+    assert sum(len(text) for _, text in items) > 6_000_000
+    leaky = documents(spark, [(-n, edited(items[n][1], n, 9)) for n in (1, 700, 1499)])
+    clean = spark.range(200_000).selectExpr("id AS doc_id", "concat('plain page ', id) AS text")
+    clean.union(leaky.select("doc_id", "text")).write.parquet(f"{tmp_path}/docs")
+    with measured(spark) as rows:
+        found = find_leaks(spark.read.parquet(f"{tmp_path}/docs"), benchmark(spark, items))
+    assert sorted(found.select("item_id", "doc_id").collect()) == [(n, -n) for n in (1, 700, 1499)]
+    assert rows["read"] < 2 * 200_000
+
+
+@pytest.mark.parametrize("error_rate", [0, 0.2])
+def test_a_stock_phrase_in_all_items_and_documents(spark, as_if_large, error_rate):
+    stock = "which of the following statements is the most accurate"
+    items = [(n, f"{stock} {prose(f'item {n}', 16)}") for n in range(60)]
+    endings = [items[n % 60][1] * (n % 2) for n in range(90)]
+    texts = [f"{prose(n, 40)} {stock} {prose(-n, 99)} {end}" for n, end in enumerate(endings)]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items), error_rate)
+    leaks = found.select("doc_id", "item_id", "distance", "end_word").collect()
+    assert sorted(leaks) == [(n, n % 60, 0, len(texts[n].split())) for n in range(1, 90, 2)]
+
+
 def test_case_punctuation_and_spacing_are_ignored(spark):
     docs = documents(spark, [(1, "So.\nWHICH  river — flows\tthrough KÖLN?!"), (2, "Which river?")])
     kept = decontaminate(docs, benchmark(spark, [(1, "Which river flows through Köln")]))
