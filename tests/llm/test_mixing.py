@@ -1,4 +1,6 @@
+import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +35,38 @@ def test_shortages_go_to_siblings_before_ancestors(docs, tokens, expected):
     assert {(b.lang, b.source): b.budget for b in budgets.collect()} == dict(zip(SUPPLY, expected))
 
 
+def plain_budgets(supply, recipe, budget, path=()):
+    """Share a budget out in exact fractions, again and again until no child is asked too much."""
+    if path in supply:
+        return {path: budget}
+    room, given = Counter(), {}
+    for leaf, tokens in supply.items():
+        if leaf[: len(path)] == path:
+            room[leaf[: len(path) + 1]] += tokens * recipe.max_epochs
+    while others := room.keys() - given.keys():
+        unit = Fraction(budget - sum(given.values()), sum(map(recipe.weights.get, others)))
+        shares = {child: unit * recipe.weights[child] for child in others}
+        given |= {child: room[child] for child in others if shares[child] > room[child]} or shares
+    below = (plain_budgets(supply, recipe, share, child) for child, share in given.items())
+    return {leaf: share for shares in below for leaf, share in shares.items()}
+
+
+@pytest.mark.parametrize("share", [0.6, 1.5])
+def test_budgets_of_a_random_tree_are_those_of_plain_sharing(spark, share):
+    rng, domains = random.Random(share), {f"s{n}": f"d{n % 4}" for n in range(14)}
+    leaves = [(domains[name], lang, name) for name in domains for lang in rng.sample("abc", 2)]
+    supply = {leaf: rng.choice([30, 400, 5000]) + rng.randrange(99) for leaf in leaves}
+    weights = {leaf[:depth]: rng.randint(1, 9) for leaf in leaves for depth in (1, 2, 3)}
+    recipe = Recipe(weights, domains, tokens=int(share * sum(supply.values())))
+    docs = documents(spark, [(n, "w " * supply[leaf], *leaf[1:]) for n, leaf in enumerate(leaves)])
+    budgets = {(b.domain, b.lang, b.source): b.budget for b in leaf_budgets(docs, recipe).collect()}
+    expected = plain_budgets(supply, recipe, recipe.tokens)
+    # Each of the three levels rounds by less than one token.
+    assert all(abs(budgets[leaf] - expected[leaf]) < 3 for leaf in leaves)
+    assert sum(budgets.values()) == recipe.tokens
+    assert 0 < sum(budgets[leaf] == 2 * supply[leaf] for leaf in leaves) < len(leaves)
+
+
 def test_budgets_add_up_exactly_and_weight_zero_excludes(docs):
     recipe = Recipe(WEIGHTS | {("web", "de"): 0}, DOMAINS, tokens=1001)
     budgets = leaf_budgets(docs, recipe).collect()

@@ -1,4 +1,6 @@
+import random
 import re
+from collections import defaultdict
 from hashlib import sha256
 
 from pyspark.sql import functions as F
@@ -70,6 +72,30 @@ def test_owners_and_not_copies_make_an_example(spark, as_if_large):
     ]
 
 
+def test_ownership_is_that_of_a_plain_count(spark, as_if_large):
+    rng, holders, rows = random.Random(0), defaultdict(set), []
+    keys = [sha256(bytes([n])).hexdigest() for n in range(120)] + ["ab" * 16]
+    for doc_id in range(300):
+        owner = rng.choices(["one", "two", "three", None], [40, 40, 1, 2])[0]
+        repository = rng.choice([None, *"abcdefg"])
+        held = rng.choices(keys, [1 / (1 + n % 118) for n in range(len(keys))], k=2)
+        rows += [(doc_id, " ".join(held), repository, owner)] * rng.randint(1, 2)
+        for key in held:
+            holders[key].add((owner, repository))
+
+    expected = set()
+    for doc_id, text, *_ in rows:
+        for start, _, _, end in base_spans(text):
+            key = text[start:end]
+            owners, repositories = len({owner for owner, _ in holders[key]}), len(holders[key])
+            is_example = owners >= 3 or (owners == 2 and repositories >= 10)
+            verdict = "example" if is_example else "placeholder" if len(set(key)) < 6 else "live"
+            expected.add((doc_id, start, owners, repositories, verdict))
+    assert {(row[2], row[4]) for row in expected} >= {(2, "live"), (2, "example"), (3, "example")}
+    found = scanned(spark, rows).select("doc_id", "start", "n_owners", "n_repositories", "verdict")
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_further_candidates_are_reported_only_if_live(spark):
     tutorial = [(n, "postgres://me:tr0ub4dor@host/db", "docs", f"owner {n}") for n in range(5)]
     leak = (9, f"use {VENDOR_TOKEN} or mysql://me:w1ndm1ll5@host", "app", "one")

@@ -1,9 +1,12 @@
 from collections import Counter, defaultdict
+from itertools import count
+from struct import pack
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from reelsync.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.llm.support import ODD_ROWS, documents, extras_are_intact
@@ -19,6 +22,28 @@ def assert_balanced_and_gapless(rows, shards):
     assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
 
 
+def plain_position(number, size, seed):
+    """Eight Feistel rounds on Python integers, repeated until the result lies within ``size``."""
+    side = next(side for side in count(1) if side * side >= size)
+    while True:
+        left, right = divmod(number, side)
+        for round_no in range(8):
+            # Spark hashes each value with the hash of those before it as the seed.
+            noise = 42
+            for value in (pack("<q", seed), pack("<i", round_no), pack("<q", right)):
+                noise = xxh64_intdigest(value, noise)
+            left, right = right, (left + noise - 2**64 * (noise >= 2**63)) % side
+        if (number := left * side + right) < size:
+            return number
+
+
+def test_shards_and_slots_are_those_of_a_plain_permutation(spark):
+    ids = range(-30, 3 * 391, 3)
+    rows = assign_shards(documents(spark, [(n, "text") for n in ids]), 7, seed=11).collect()
+    places = {n: divmod(plain_position(number, len(ids), 11), 7) for number, n in enumerate(ids)}
+    assert {row.doc_id: (row.slot, row.shard) for row in rows} == places
+
+
 # One more than a square leaves the most spare numbers, and so the longest walks.
 @pytest.mark.parametrize("size", [1, 2, 5, 10, 64, 65, 1025])
 def test_permutation_is_a_bijection_with_an_inverse(spark, size):
