@@ -3,31 +3,35 @@
 Every vector starts with random neighbours. In each round, the neighbours of each vector are joined
 with one another, since a neighbour's neighbour is likely to be near, and every vector keeps the
 nearest that it has met (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction
-for generic similarity measures", 2011). A round costs the same for each vector however many there
-are. A search starts at random vectors and follows the links of the best found so far, until none
-of those has links left to try. A beam of one width finds less as the table grows, so a checked
-search measures its recall, widens the beam while that falls short, and at last scans all vectors.
-
-Graph and vectors stay distributed: each round and each step of the search is a join, and distances
-are computed in blocks of bounded size. Equal vectors are one node, and a hub keeps only its nearest
-incoming links, so neither makes a hot key.
+for generic similarity measures", 2011). Only pairs with a new member are joined, so a round costs
+at most the same for each vector however many there are. A search starts at random vectors and
+follows the links of the best found so far, until none of those has links left to try. A beam of one
+width finds less as the table grows, so a checked search measures its recall and, while that falls
+short, goes on from what it has found with a wider beam.
+
+Graph and vectors stay distributed: each round and each step of the search is a join that fetches
+the vectors it needs, and distances are computed in blocks of bounded size. Equal vectors are one
+node, and a hub keeps only its nearest incoming links, so neither makes a hot key.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelsync.llm.texts import run_offsets, run_starts
 from reelsync.operators.ordering import OrderedRows, top_k
+from reelsync.operators.skew import skew_join
 from reelsync.workspace import (
     Materialize,
     Scratch,
@@ -42,8 +46,14 @@ logger = logging.getLogger(__name__)
 _BLOCK_VALUES, _STEP_VALUES = 2**24, 2**18
 # Among the neighbours of one vector, each is introduced to this many of the others.
 _INTRODUCTIONS = 2
-# Each search starts afresh, so a beam that falls short is widened in few, large steps.
+# Recall is measured again for each width, so a beam that falls short is widened in large steps.
 _WIDENING = 4
+# Recall is measured on this many queries.
+_PROBES = 200
+# A search enters the graph at one random node for this many places in its beam.
+_PLACES_PER_ENTRY = 4
+# A step that cannot want more nodes than this broadcasts their numbers to the stored vectors.
+_MOST_BROADCAST_NODES = 2**18
 
 _MEASURED = pa.schema({"query": pa.int64(), "node": pa.int64(), "distance": pa.float64()})
 
@@ -67,82 +77,83 @@ class NeighbourGraph:
         finds more of the true neighbours, which ``recall`` measures. Queries that could not be
         indexed have no rows, and with fewer than ``k`` candidates all are returned.
         """
-        return self._answers(queries, k, self._walk, max(beam, k + 1))
+        spark = queries.sparkSession
+        with Scratch(spark) as scratch, releasing_shuffles(spark):
+            search = _Search(self, queries, k, scratch.materialize)
+            return search.ranked(self._walk(search.asked, max(beam, k + 1), scratch.materialize))
 
     def scan(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """As :meth:`search`, but exact: each query is compared with every vector, in blocks."""
-        return self._answers(queries, k, self._sweep, k + 1)
+        spark = queries.sparkSession
+        with Scratch(spark) as scratch, releasing_shuffles(spark):
+            search = _Search(self, queries, k, scratch.materialize)
+            return search.ranked(self._sweep(search.asked, k + 1, scratch.materialize))
 
     def checked_search(
         self, queries: DataFrame, k: int = 10, beam: int = 128, min_recall: float = 0.95
     ) -> DataFrame:
         """As :meth:`search`, with the ``beam`` widened until ``recall`` reaches ``min_recall``.
 
-        Once a wider beam would have as many links as there are vectors, :meth:`scan` answers
-        instead. Recall is measured on a sample, so ask for somewhat more than is needed: the
-        default leaves that margin above 0.9.
+        Three more columns tell how the rows were found: the ``path``, the last ``beam`` and the
+        measured ``recall``. The path is ``graph``, unless every beam that is narrower than the
+        table falls short; then it is ``scan``. Recall is measured on a sample, so ask for somewhat
+        more than is needed: the default leaves that margin above 0.9.
         """
-        beam = max(beam, k + 1)
-        while True:
-            found = self.search(queries, k, beam)
-            reached = recall(self, queries, found, k=k)
-            logger.info("A beam of %d has a recall of %.3f", beam, reached)
-            if reached >= min_recall:
-                return found
-            beam *= _WIDENING
-            if 2 * self.degree * beam >= self.nodes:
-                logger.info("Scanning all %d vectors", self.nodes)
-                return self.scan(queries, k)
-
-    def _answers(
-        self,
-        queries: DataFrame,
-        k: int,
-        find: Callable[[DataFrame, int, Materialize], DataFrame],
-        count: int,
-    ) -> DataFrame:
-        """Have ``find`` get ``count`` nodes for each distinct query, and rank their vectors."""
-        spark = queries.sparkSession
+        spark, beam, best = queries.sparkSession, max(beam, k + 1), None
         with Scratch(spark) as scratch, releasing_shuffles(spark):
-            keep = scratch.materialize
-            asked, askers = _distinct(_usable(queries, self.dimension), keep)
-            found = find(asked.toDF("embedding", "query"), count, keep)
-            # One more than k are kept throughout, since one may be the query itself.
-            nearest = top_k(found, ["query"], "distance, node", k + 1).drop("rank")
-            first_copies = top_k(self.copies, ["first_id"], "vec_id", k + 1).drop("rank")
-            named = nearest.join(self.points.selectExpr("node", "vec_id AS first_id"), "node")
-            candidates = named.join(keep(first_copies), "first_id")
-            shortlist = keep(top_k(candidates, ["query"], "distance, vec_id", k + 1).drop("rank"))
-            answers = askers.toDF("query", "query_id").join(shortlist, "query")
-            ranked = top_k(answers.where("vec_id != query_id"), ["query_id"], "distance, vec_id", k)
-            return materialize(ranked.select("query_id", "rank", "vec_id", "distance"))
-
-    def _walk(self, queries: DataFrame, beam: int, keep: Materialize) -> DataFrame:
-        """``(query, node, distance)`` of each query's beam, once all its links have been tried."""
+            search = _Search(self, queries, k, scratch.materialize)
+            radii = _true_radii(self, queries, k, keep=scratch.materialize)
+            while best is None or beam < self.nodes:
+                best = self._walk(search.asked, beam, scratch.materialize, best)
+                found = search.ranked(best)
+                reached = _share_within(radii, found)
+                logger.info("A beam of %d has a recall of %.3f", beam, reached)
+                if reached >= min_recall:
+                    return _found_by(found, "graph", beam, reached)
+                beam *= _WIDENING
+        logger.warning("No beam reaches a recall of %s; scanning all vectors", min_recall)
+        return _found_by(self.scan(queries, k), "scan", self.nodes, 1.0)
+
+    def _walk(
+        self, queries: DataFrame, beam: int, keep: Materialize, best: DataFrame | None = None
+    ) -> DataFrame:
+        """``(query, node, distance)`` of each query's beam, once all its links have been tried.
+
+        The walk goes on from ``best``, the outcome of a narrower one, if that is given.
+        """
         blocks = _blocks(queries, self.nodes * self.dimension * (2 * self.degree + 1))
         # Queries travel in as many lanes as it takes to bound those that visit one block.
-        visitors = queries.count() * min(1, 2 * self.degree * beam / blocks)
+        count, entries = queries.count(), max(self.degree, beam // _PLACES_PER_ENTRY)
+        visitors = count * min(1, 2 * self.degree * beam / blocks)
         lanes = max(1, ceil(visitors * (self.dimension + beam) / _BLOCK_VALUES))
         lane = F.pmod(F.xxhash64("query"), lanes).alias("lane")
         block = (F.col("node") % blocks).alias("block")
-        every_lane = F.expr(f"explode(sequence(0L, {lanes - 1})) AS lane")
-        points = self.points.select(every_lane, block, "node", "embedding")
 
         def measure(requests: pa.Table, vectors: pa.Table) -> pa.Table:
             return _measure(requests, vectors, beam)
 
-        entries = _random_nodes("query", self.degree, self.nodes)
-        best, visits = None, queries.selectExpr("query", f"explode({entries}) AS node")
+        def links_of(frontier: DataFrame) -> DataFrame:
+            return frontier.join(self.links, "node").select("query", "links")
+
+        steps = queries.selectExpr("query", f"{_random_nodes('query', entries, self.nodes)} links")
+        most_visits = count * entries
+        if best is not None:
+            steps = steps.union(links_of(best))
+            most_visits += count * beam * 2 * self.degree
         while True:
-            routed = visits.repartition("query").groupBy("query", lane, block)
+            visits = steps.repartition("query").selectExpr("query", "explode(links) AS node")
+            wanted = visits.select(lane, "node").distinct()
+            if min(most_visits, lanes * self.nodes) <= _MOST_BROADCAST_NODES:
+                wanted = F.broadcast(wanted)
+            points = self.points.join(wanted, "node").select("lane", block, "node", "embedding")
+            routed = visits.groupBy("query", lane, block)
             requests = routed.agg(F.collect_set("node").alias("nodes")).join(queries, "query")
             met = requests.groupBy("lane", "block").cogroup(points.groupBy("lane", "block"))
             found = met.applyInArrow(measure, from_arrow_schema(_MEASURED))
             best, untried = _improved(best, found, beam, keep)
             if not untried:
                 return best.drop("tried")
-            frontier = best.where("NOT tried").join(self.links, "node")
-            visits = frontier.selectExpr("query", "explode(links) AS node")
+            steps, most_visits = links_of(best.where("NOT tried")), untried * 2 * self.degree
 
     def _sweep(self, queries: DataFrame, count: int, keep: Materialize) -> DataFrame:
         """``(query, node, distance)`` of each query's ``count`` nearest nodes of all."""
@@ -165,6 +176,28 @@ class NeighbourGraph:
         return keep(top_k(found, ["query"], "distance, node", count).drop("rank"))
 
 
+class _Search:
+    """The distinct queries that are ``asked``, and the way back from nodes to the ids of both."""
+
+    def __init__(self, graph: NeighbourGraph, queries: DataFrame, k: int, keep: Materialize):
+        asked, askers = _distinct(_usable(queries, graph.dimension), keep)
+        self.asked = asked.toDF("embedding", "query")
+        self._askers = askers.toDF("query", "query_id")
+        self._first_ids = graph.points.selectExpr("node", "vec_id AS first_id")
+        # One more than k are kept throughout, since one may be the query itself.
+        self._first_copies = keep(top_k(graph.copies, ["first_id"], "vec_id", k + 1).drop("rank"))
+        self._k, self._keep = k, keep
+
+    def ranked(self, found: DataFrame) -> DataFrame:
+        """Each query id's nearest vectors, given ``(query, node, distance)``."""
+        nearest = top_k(found, ["query"], "distance, node", self._k + 1).drop("rank")
+        candidates = nearest.join(self._first_ids, "node").join(self._first_copies, "first_id")
+        shortlist = top_k(candidates, ["query"], "distance, vec_id", self._k + 1).drop("rank")
+        answers = self._askers.join(self._keep(shortlist), "query").where("vec_id != query_id")
+        ranked = top_k(answers, ["query_id"], "distance, vec_id", self._k)
+        return materialize(ranked.select("query_id", "rank", "vec_id", "distance"))
+
+
 def build_graph(
     vectors: DataFrame, degree: int = 32, settled: float = 0.85, max_rounds: int = 30
 ) -> NeighbourGraph:
@@ -181,21 +214,21 @@ def build_graph(
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     dimension = commonest.length if commonest else 0
-    with Scratch(spark) as scratch, releasing_shuffles(spark):
+    with Scratch(spark) as scratch, _rounds(spark) as rounds, releasing_shuffles(spark):
         keep = scratch.materialize
         distinct, copies = _distinct(_usable(vectors, dimension), keep)
         points = materialize(OrderedRows.of(distinct, [], ["vec_id"], keep=keep).numbered("node"))
         nodes = points.count()
         blocks = _blocks(vectors, nodes * dimension * (2 * degree + 1))
         links = points.selectExpr("node", f"{_random_nodes('node', 2 * degree, nodes)} AS links")
-        edges = None
-        for _ in range(max_rounds if nodes > 1 else 0):
+        links, edges = links.selectExpr("*", "links AS fresh"), None
+        for keep in islice(rounds, max_rounds if nodes > 1 else 0):
             proposals = _neighbours_of_neighbours(links, points, blocks, degree)
             edges, changed = _improved(edges, proposals, degree, keep)
             links = keep(_both_ways(edges, degree))
             if changed <= (1 - settled) * nodes * min(degree, nodes - 1):
                 break
-        copies, links = materialize(copies), materialize(links)
+        copies, links = materialize(copies), materialize(links.drop("fresh"))
     return NeighbourGraph(points, copies, links, nodes, dimension, degree)
 
 
@@ -203,7 +236,7 @@ def recall(
     graph: NeighbourGraph,
     queries: DataFrame,
     found: DataFrame,
-    probes: int = 200,
+    probes: int = _PROBES,
     k: int | None = None,
 ) -> float:
     """The share of the true neighbours among those ``found`` for ``probes`` of the queries.
@@ -213,10 +246,21 @@ def recall(
     of neighbours that were asked for; by default, the most that any query got.
     """
     k = k or found.agg(F.max("rank")).first()[0]
+    return _share_within(_true_radii(graph, queries, k, probes), found) if k else 1.0
+
+
+def _true_radii(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int,
+    probes: int = _PROBES,
+    keep: Materialize = materialize,
+) -> DataFrame | None:
+    """For each probe, if there is any: how many true neighbours it has, and within what radius."""
     usable = _usable(queries, graph.dimension).distinct()
     drawn = usable.orderBy(F.xxhash64("vec_id")).limit(probes).toArrow()
-    if k is None or not len(drawn):
-        return 1.0
+    if not len(drawn):
+        return None
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,10 +274,33 @@ def recall(
     vectors = graph.copies.join(firsts, "first_id")
     measured = vectors.mapInArrow(compare, "query_id long, distance double")
     true = top_k(measured, ["query_id"], "distance", k).groupBy("query_id")
-    limits = materialize(true.agg(F.expr("max(distance) AS limit"), F.expr("count(*) AS wanted")))
-    hits = found.join(limits, "query_id").where("distance <= limit * (1 + 1e-12)").count()
-    wanted = limits.agg(F.sum("wanted")).first()[0]
-    return hits / wanted if wanted else 1.0
+    return keep(true.agg(F.expr("max(distance) AS radius"), F.expr("count(*) AS wanted")))
+
+
+def _share_within(radii: DataFrame | None, found: DataFrame) -> float:
+    if radii is None or not (wanted := radii.agg(F.sum("wanted")).first()[0]):
+        return 1.0
+    return found.join(radii, "query_id").where("distance <= radius * (1 + 1e-12)").count() / wanted
+
+
+def _found_by(found: DataFrame, path: str, beam: int, reached: float) -> DataFrame:
+    return found.selectExpr("*", f"'{path}' AS path", f"{beam}L AS beam", f"{reached}D AS recall")
+
+
+@contextmanager
+def _rounds(spark: SparkSession) -> Iterator[Iterator[Materialize]]:
+    """Storage for each round of an iteration. It is freed once the next round has ended."""
+
+    def stores() -> Iterator[Materialize]:
+        earlier = ExitStack()
+        while True:
+            current = every_round.enter_context(ExitStack())
+            yield current.enter_context(Scratch(spark)).materialize
+            earlier.close()
+            earlier = current
+
+    with ExitStack() as every_round:
+        yield stores()
 
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
@@ -247,7 +314,7 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
 def _distinct(vectors: DataFrame, keep: Materialize) -> tuple[DataFrame, DataFrame]:
     """``(embedding, vec_id)`` of the first of equal vectors, and ``(first_id, vec_id)`` of all."""
     firsts = keep(vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
-    copies = vectors.join(firsts.toDF("embedding", "first_id"), "embedding")
+    copies = skew_join(vectors, firsts.toDF("embedding", "first_id"), "embedding")
     return firsts, copies.select("first_id", "vec_id").distinct()
 
 
@@ -280,27 +347,33 @@ def _improved(
 
 
 def _both_ways(edges: DataFrame, degree: int) -> DataFrame:
-    """``(node, links)``: a node's neighbours, then the nearest nodes whose neighbour it is."""
-    outgoing = edges.selectExpr("node", "other", "distance", "false AS incoming")
-    both = outgoing.union(edges.selectExpr("other", "node", "distance", "true"))
+    """``(node, links, fresh)``: its neighbours, then the nearest nodes whose neighbour it is.
+
+    The ``fresh`` links are those that the last round found.
+    """
+    outgoing = edges.selectExpr("node", "other", "distance", "tried", "false AS incoming")
+    both = outgoing.union(edges.selectExpr("other", "node", "distance", "tried", "true"))
     kept = top_k(both, ["node"], "incoming, distance, other", 2 * degree)
-    return kept.groupBy("node").agg(F.collect_set("other").alias("links"))
+    fresh = F.expr("collect_set(if(tried, NULL, other)) AS fresh")
+    return kept.groupBy("node").agg(F.collect_set("other").alias("links"), fresh)
 
 
 def _neighbours_of_neighbours(
     links: DataFrame, points: DataFrame, blocks: int, degree: int
 ) -> DataFrame:
-    """``(node, other, distance)`` of near pairs that share a neighbour.
+    """``(node, other, distance)`` of near pairs that share a neighbour, one of them newly.
 
     A vector is sent once to each block that needs it, not once for each pair.
     """
 
     def circles() -> DataFrame:
-        members = "sort_array(array_union(links, array(node))) AS members"
-        return links.selectExpr(f"node % {blocks} AS block", members)
+        members = "array_union(fresh, array_append(links, node)) AS members"
+        renewed = links.where("size(fresh) > 0")
+        return renewed.selectExpr(f"node % {blocks} AS block", members, "size(fresh) AS newcomers")
 
     def introduce(own_circles: pa.Table, vectors: pa.Table) -> pa.Table:
-        return _introduce(own_circles["members"].combine_chunks(), vectors, degree)
+        members, newcomers = own_circles["members"], own_circles["newcomers"]
+        return _introduce(members.combine_chunks(), newcomers.to_numpy(), vectors, degree)
 
     needed = circles().selectExpr("block", "explode(members) AS node").distinct()
     sent = needed.join(points.select("node", "embedding"), "node")
@@ -308,7 +381,10 @@ def _neighbours_of_neighbours(
     return met.applyInArrow(introduce, "node long, other long, distance double")
 
 
-def _introduce(circles: pa.ListArray, vectors: pa.Table, degree: int) -> pa.Table:
+def _introduce(
+    circles: pa.ListArray, newcomers: np.ndarray, vectors: pa.Table, degree: int
+) -> pa.Table:
+    """Each circle begins with its ``newcomers``. Its other members have met before."""
     nodes, matrix = _by_node(vectors)
     sizes = circles.value_lengths().to_numpy()
     seats = np.arange(sizes.max())
@@ -324,6 +400,8 @@ def _introduce(circles: pa.ListArray, vectors: pa.Table, degree: int) -> pa.Tabl
         norms = np.where(taken, products[:, seats, seats], np.inf)
         squares = norms[:, :, None] + norms[:, None, :] - 2 * products
         squares[:, seats, seats] = np.inf
+        is_old = seats >= newcomers[start : start + step, None]
+        squares[is_old[:, :, None] & is_old[:, None, :]] = np.inf
         for _ in range(_INTRODUCTIONS):
             nearest = squares.argmin(axis=2)[..., None]
             least = np.take_along_axis(squares, nearest, axis=2)[..., 0]

@@ -8,6 +8,7 @@ from reelsync.llm.nearest import NeighbourGraph, build_graph, recall
 from tests.llm.support import with_clashing_columns
 
 METHODS = ["search", "checked_search", "scan"]
+NEIGHBOURS = ["query_id", "rank", "vec_id", "distance"]
 
 
 def table(spark, rows):
@@ -57,7 +58,9 @@ def test_the_job_finds_the_neighbours_that_a_poor_graph_hides(spark, tmp_path, m
     rows.write.parquet(str(tmp_path / "embeddings.parquet"))
     # A few random links make a small table as hard to search as a huge one.
     monkeypatch.setattr(jobs, "build_graph", lambda rows: build_graph(rows, 2, max_rounds=0))
-    assert share_of_true(jobs.nearest_embeddings(spark, str(tmp_path)), vectors) == 1
+    found = jobs.nearest_embeddings(spark, str(tmp_path))
+    assert share_of_true(found, vectors) == 1
+    assert found.select("path", "recall").distinct().collect() == [("scan", 1)]
 
 
 def test_a_beam_that_falls_short_is_widened(spark, monkeypatch):
@@ -66,7 +69,9 @@ def test_a_beam_that_falls_short_is_widened(spark, monkeypatch):
     graph, queries = build_graph(rows), rows.where("vec_id % 100 = 0")
     monkeypatch.delattr(NeighbourGraph, "scan")
     assert share_of_true(graph.search(queries, beam=12), vectors) < 0.99
-    assert share_of_true(graph.checked_search(queries, beam=12, min_recall=0.99), vectors) >= 0.99
+    found = graph.checked_search(queries, beam=12, min_recall=1)
+    ((path, beam, measured),) = found.select("path", "beam", "recall").distinct().collect()
+    assert path == "graph" and beam > 12 and measured == share_of_true(found, vectors) == 1
 
 
 def test_a_scan_is_exact_over_many_blocks_and_far_from_the_origin(spark, monkeypatch):
@@ -85,7 +90,7 @@ def test_copies_ties_and_unusable_vectors(spark, as_if_large, method):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 1.0, 1.0]]
     others = [(3, usable[3]), (None, [1.0, 1.5]), *enumerate(unusable, 60)]
     rows = table(spark, [*usable.items(), *others])
-    found = sorted(getattr(build_graph(rows), method)(rows, k=4).collect())
+    found = sorted(getattr(build_graph(rows), method)(rows, k=4).select(NEIGHBOURS).collect())
     assert found == [(*row[:3], pytest.approx(row[3])) for row in exhaustive(usable, usable, 4)]
 
 
@@ -95,4 +100,5 @@ def test_fewer_vectors_than_neighbours(spark, size):
     rows = table(spark, [*vectors.items()])
     graph = build_graph(rows)
     for method in METHODS:
-        assert sorted(getattr(graph, method)(rows).collect()) == exhaustive(vectors, vectors)
+        found = getattr(graph, method)(rows).select(NEIGHBOURS)
+        assert sorted(found.collect()) == exhaustive(vectors, vectors)
