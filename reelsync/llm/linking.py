@@ -1,8 +1,8 @@
 """Connect the similar members of groups, without listing pairs and without losing a link.
 
-Members are compared in tiles of bounded size. A tile skips every pair that it already knows to be
-connected, and returns a spanning forest, so a group of near copies costs about one comparison for
-each member. A group too large for a tile takes two steps:
+Members meet in tiles of bounded size, which merge their posting lists. A tile skips the pairs that
+it already knows to be connected, and returns a spanning forest, so a group of near copies costs
+about one comparison for each member. A group too large for a tile takes two steps:
 
 1. It is cut into chunks, and a few anchor members visit every chunk. That joins its bulk into one
    class.
@@ -11,7 +11,7 @@ each member. A group too large for a tile takes two steps:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,17 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.buckets import map_buckets
+from reelsync.llm.collisions import Pairs, Sketches
 from reelsync.llm.texts import run_starts
 from reelsync.operators.components import connected_components, relabelled
 from reelsync.workspace import Materialize, materialize_measured
 
-# Given payloads, returns a function that says which pairs of their indexes are similar.
-Comparer = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Says which pairs of row indexes are similar.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Given payloads, returns their sketches and, unless colliding is enough, the test that follows.
+Comparer = Callable[[pa.Array], tuple[Sketches, PairTest | None]]
 
 # A group's anchors fill about one part in this many of a chunk.
 _ANCHOR_RARITY = 16
 # In a tile, sides 0 and 1 meet only each other, and this side meets everything.
 _ANY_SIDE = 2
+# A class with this many rows in a tile is skipped as a whole, on whichever sides they are.
+_LARGE_CLASS = 16
 # So few loose chunks are compared with their group faster than they could be ruled out.
 _FEW_LOOSE_CHUNKS = 2
 
@@ -116,27 +121,42 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
 
 
 def _spanning_forest(comparer: Comparer, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Compare rows 1, 2, 3 and more places apart, in all tiles at once, while that can link any."""
-    are_similar, side = comparer(rows["payload"]), rows["side"].to_numpy()
+    """Chain the obvious near copies in all tiles at once, then merge lists for the other links."""
+    sketches, confirm = comparer(rows["payload"])
     labels, label_no = np.unique(rows["label"], return_inverse=True)
-    starts = run_starts(rows["tile"].to_numpy())
-    sizes = np.diff(starts, append=len(rows))
-    tile_no = np.repeat(np.arange(len(starts)), sizes)
-    root, left = np.arange(len(labels)), np.arange(len(rows))
-    for apart in range(1, sizes.max()):
-        classes = root[label_no]
-        is_split = np.minimum.reduceat(classes, starts) < np.maximum.reduceat(classes, starts)
-        left = left[left + apart < np.where(is_split, starts + sizes, 0)[tile_no[left]]]
-        if not len(left):
-            break
-        may_meet = (side[left] != side[left + apart]) | (side[left] == _ANY_SIDE)
-        tried = left[may_meet & (classes[left] != classes[left + apart])]
-        linked = tried[are_similar(tried, tried + apart)]
-        root = _united(root, label_no[linked], label_no[linked + apart])
+    tiles, root = np.unique(rows["tile"], return_inverse=True)[1], np.arange(len(labels))
+
+    def apart(ones: np.ndarray, others: np.ndarray) -> Pairs:
+        differ = root[label_no[ones]] != root[label_no[others]]
+        return ones[differ], others[differ]
+
+    def linked(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        similar = confirm(ones, others) if confirm and len(ones) else slice(None)
+        return _united(root, label_no[ones[similar]], label_no[others[similar]])
+
+    for pairs in sketches.neighbours(tiles):
+        root = linked(*sketches.colliding(*apart(*pairs)))
+    for pairs in sketches.merged(tiles, _cohorts(tiles, root[label_no], rows["side"].to_numpy())):
+        for some in _diagonals(*pairs) if confirm else [pairs]:
+            root = linked(*apart(*some))
     moved = root != np.arange(len(labels))
     return pa.record_batch({"src": labels[moved], "dst": labels[root[moved]]})
 
 
+def _cohorts(tiles: np.ndarray, classes: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """A number that rows of a tile share only if they need not meet: their class, or their side."""
+    _, own, sizes = np.unique(tiles << 32 | classes, return_inverse=True, return_counts=True)
+    by_class = (sides == _ANY_SIDE) | (sizes[own] >= _LARGE_CLASS)
+    return np.where(by_class, _ANY_SIDE + classes, sides)
+
+
+def _diagonals(ones: np.ndarray, others: np.ndarray) -> Iterator[Pairs]:
+    """The pairs in lots that hold no row more than twice, which bounds what a test must gather."""
+    order = np.argsort(others - ones)
+    cuts = run_starts((others - ones)[order])[1:]
+    return zip(np.split(ones[order], cuts), np.split(others[order], cuts))
+
+
 def _united(root: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Hook roots to lower roots until each pair shares one."""
     while (root[ones] != root[others]).any():

@@ -7,8 +7,9 @@
    off its ``min_collisions - 1`` longest lists: a pair that reaches the threshold must also meet
    in one of the others (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins
    in data cleaning", 2006). Common phrases and boilerplate fall away here.
-3. Each list is merged, counting the collisions of its entries and skipping those that are already
-   connected. Pairs that reach the threshold join into candidate groups.
+3. The sets of each remaining list count their collisions by merging their short lists, skipping the
+   long ones and the entries already connected; see ``collisions``. Pairs that reach the threshold
+   join into candidate groups.
 4. The pairs of a candidate group that reach the threshold themselves, and whose sizes allow a link,
    are confirmed on the full sets. Only the candidates' texts are fetched for that.
 
@@ -17,7 +18,7 @@ No list or group is capped, and none is expanded into pairs; see ``linking``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -32,9 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.buckets import slices
+from reelsync.llm.collisions import Sketches
 from reelsync.llm.corpus import KEY, join_results, key_columns, ordered_key, sift
-from reelsync.llm.linking import linked_classes
+from reelsync.llm.linking import PairTest, linked_classes
 from reelsync.llm.texts import GOLDEN, mixed, ranges, run_offsets, run_starts
+from reelsync.operators.skew import skew_join
 from reelsync.workspace import Materialize, Scratch, materialize, releasing_shuffles
 
 # A posting list's key holds the coordinate above this many bits of the value.
@@ -78,7 +81,7 @@ def near_duplicate_classes(docs: DataFrame, join: MinHashJoin = MinHashJoin()) -
     A text without words, null or empty, is linked with nothing and is kept. Repeated rows get
     equal results. A null id comes after all others; of different texts under one id, the one with
     the lower checksum comes first. Other columns are ignored, and an empty table gives an empty
-    result.
+    result. A long text is shingled whole, so its shingles must fit in one task's memory.
     """
     spark = docs.sparkSession
     with Scratch(spark, "zstd") as scratch, releasing_shuffles(spark):
@@ -206,9 +209,9 @@ def _per_document(
     )
     labelled = keep(labelled)
     firsts = labelled.groupBy("label").agg(F.min_by(F.struct(*KEY), ordered_key()).alias("first"))
-    first_of_set = labelled.join(keep(firsts), "label").select("digest", "first")
+    first_of_set = skew_join(labelled, keep(firsts), "label").select("digest", "first")
     first = F.coalesce("first", F.struct(*KEY))
-    return rows.join(first_of_set, "digest", "left").select(
+    return skew_join(rows, first_of_set, "digest", "left").select(
         *KEY,
         "n_shingles",
         first["doc_id"].alias("component_id"),
@@ -274,27 +277,17 @@ def _signatures(texts: pa.Array, join: MinHashJoin) -> dict[str, pa.Array]:
     }
 
 
-def _collision_test(min_collisions: int, sketches: pa.Array) -> Callable:
-    """Collisions are counted on one byte of each value. Chance can add to them, never subtract."""
-    values = np.frombuffer(b"".join(sketches.to_numpy(False)), np.uint8).reshape(len(sketches), -1)
-    return lambda ones, others: (values[ones] == values[others]).sum(axis=1) >= min_collisions
+def _collision_test(min_collisions: int, sketches: pa.Array) -> tuple[Sketches, None]:
+    return Sketches(sketches, min_collisions), None
 
 
-def _link_test(join: MinHashJoin, payloads: pa.StructArray) -> Callable:
+def _link_test(join: MinHashJoin, payloads: pa.StructArray) -> tuple[Sketches, PairTest]:
     """Two members of a group need not collide often themselves. Only those that do are compared."""
-    collide = _collision_test(join.min_collisions, payloads.field("sketch"))
-    are_similar = _jaccard_test(join, payloads.field("text"))
+    sketches = Sketches(payloads.field("sketch"), join.min_collisions)
+    return sketches, _jaccard_test(join, payloads.field("text"))
 
-    def are_linked(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        linked = collide(ones, others)
-        retained = np.flatnonzero(linked)
-        linked[retained] = are_similar(ones[retained], others[retained])
-        return linked
 
-    return are_linked
-
-
-def _jaccard_test(join: MinHashJoin, texts: pa.Array) -> Callable:
+def _jaccard_test(join: MinHashJoin, texts: pa.Array) -> PairTest:
     """Sets are merged only on shingles that several texts have, and only if those could suffice."""
     sets = _ShingleSets.of(texts, join.shingle_words)
     is_shared = (np.bincount(sets.numbers) > 1)[sets.numbers]

@@ -1,12 +1,14 @@
 import re
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelsync.llm import near_duplicates
+from reelsync.llm.collisions import Sketches
 from reelsync.llm.jobs import near_duplicate_groups
 from reelsync.llm.linking import linked_classes
 from reelsync.llm.near_duplicates import MinHashJoin, drop_near_duplicates, near_duplicate_classes
@@ -75,10 +77,10 @@ def test_a_group_of_near_copies_costs_few_comparisons_for_each_member(spark):
             comparisons.add(len(ones))
             return np.ones(len(ones), bool)
 
-        return are_similar
+        return Sketches(payloads, 1), are_similar
 
     members = spark.range(30_000).selectExpr("0L AS group", "id AS node", "0.004D AS load")
-    payloads = members.selectExpr("node", "0 AS payload")
+    payloads = members.selectExpr("node", "binary('same') AS payload")
     labels = linked_classes(materialize(members), payloads, comparer, materialize)
     assert [count for _, count in labels.groupBy("label").count().collect()] == [30_000]
     assert comparisons.value < 2 * 30_000
@@ -97,24 +99,53 @@ def test_pages_of_one_template_are_ruled_out_without_comparing_them_all(spark):
     assert shuffled_rows(4000) < 4.4 * shuffled_rows(1000)
 
 
-def test_pages_that_choose_among_stock_phrases_are_rarely_compared_in_full(monkeypatch):
+def test_pages_that_choose_among_stock_phrases_are_rarely_compared_in_full(spark):
     choices = np.random.default_rng(0).integers(2, size=(600, 24))
     choices[1] = choices[0] ^ (np.arange(24) == 5)
     slots = ([f"{at}.{own}.{n}" for at, own in enumerate(row) for n in range(4)] for row in choices)
     texts = pa.array(" ".join([prose("header", 20), *own]) for own in slots)
-    join, pairs, compared = MinHashJoin(2), np.triu_indices(len(texts), 1), []
-    in_full = near_duplicates._jaccard_test(join, texts)
+    join, compared = MinHashJoin(2), spark.sparkContext.accumulator(0)
+    link_test = near_duplicates._link_test
 
-    def counted(ones, others):
-        compared.append(len(ones))
-        return in_full(ones, others)
+    def comparer(payloads):
+        sketches, in_full = link_test(join, payloads)
+
+        def counted(ones, others):
+            compared.add(len(ones))
+            return in_full(ones, others)
+
+        return sketches, counted
 
-    monkeypatch.setattr(near_duplicates, "_jaccard_test", lambda join, texts: counted)
     sketches = near_duplicates._signatures(texts, join)["sketch"]
-    payloads = pa.StructArray.from_arrays([texts, sketches], ["text", "sketch"])
-    linked = near_duplicates._link_test(join, payloads)(*pairs)
-    assert linked.any() and (linked == in_full(*pairs)).all()
-    assert sum(compared) < 0.02 * len(linked)
+    payload = pa.StructArray.from_arrays([texts, sketches], ["text", "sketch"])
+    payloads = spark.createDataFrame(pa.table({"node": range(600), "payload": payload}))
+    members = materialize(payloads.selectExpr("0L AS group", "node", "0.004D AS load"))
+    labels = linked_classes(members, payloads, comparer, materialize)
+    found = labels.selectExpr("node", "min(node) OVER (PARTITION BY label) AS first")
+    plain = exhaustive_classes(dict(enumerate(texts.to_pylist())), 2)
+    expected = [(doc_id, component) for doc_id, _, component, kept in plain if not kept]
+    assert expected and sorted(found.where("node != first").collect()) == expected
+    assert compared.value < 0.02 * comb(600, 2)
+
+
+@pytest.mark.parametrize(("letters", "threshold"), [(2, 24), (4, 14), (99, 3), (1, 32), (256, 1)])
+def test_merged_lists_give_exactly_the_pairs_that_collide_often(letters, threshold):
+    rng = np.random.default_rng(letters)
+    values = rng.integers(letters, size=(1200, 32), dtype=np.uint8)
+    tiles, cohorts = rng.zipf(1.5, 1200), rng.zipf(2, 1200)
+    reaches = (values[:, None] == values).sum(axis=2) >= threshold
+    expected = np.argwhere(reaches & (tiles[:, None] == tiles) & (cohorts[:, None] < cohorts))
+    merged = Sketches(pa.array(map(bytes, values)), threshold).merged(tiles, cohorts)
+    found = [pair for pairs in merged for pair in np.column_stack(pairs).tolist()]
+    assert found and sorted(found) == expected.tolist()
+
+
+def test_rows_that_share_only_long_lists_are_hardly_ever_paired(monkeypatch):
+    values, counted = np.random.default_rng(0).integers(256, size=(500, 128), dtype=np.uint8), []
+    values[:, :70] = 0
+    monkeypatch.setattr(Sketches, "colliding", lambda _, *pairs: counted.extend(pairs[0]) or pairs)
+    list(Sketches(pa.array(map(bytes, values)), 82).merged(np.zeros(500, int), np.arange(500)))
+    assert len(counted) < 0.001 * comb(500, 2)
 
 
 def test_odd_rows(odd_docs):
