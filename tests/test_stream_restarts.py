@@ -13,6 +13,7 @@ from reelsync.operators import skew
 from reelsync.plans.history_sql import DOCUMENTS_AFTER_BOTH_LOGS
 from reelsync.sinks.journal import Journal, UnreadableProgress
 from reelsync.sinks.keyed_table import KeyedTable
+from reelsync.sinks.stored_catalog import StoredCatalog
 from reelsync.sinks.targets import document_table
 from reelsync.sources.tables import read_catalog, read_table
 from reelsync.streaming import (
@@ -115,6 +116,25 @@ def test_a_change_that_was_recorded_but_not_yet_written_is_not_lost(spark, growi
     assert documents["f3"]["actors_names"] == ["Newer"]
 
 
+def test_a_write_that_keeps_a_name_rebuilds_nothing_but_still_outranks(spark, small, work_dir):
+    stored = StoredCatalog(spark, work_dir, read_catalog(spark, small.path))
+    name = by_key(read_table(spark, small.path, "person"))["p1"]["full_name"]
+
+    def rebuilt(names, **options):
+        rows = [(n, at(n), "person", "p1", None, None, None, names[n], None) for n in names]
+        small.write("row_changes", rows)
+        films = stored.apply(read_table(spark, small.path, "row_changes"), **options)
+        return {row.film_work_id for row in films.collect()}
+
+    stored.load()
+    assert rebuilt({2: name}) == set()
+    assert rebuilt({1: "Older"}) == set()
+    assert rebuilt({3: "Undone", 4: name}) == set()
+    assert rebuilt({5: name}, every_write=True) >= {"f1", "f3"}
+    assert rebuilt({6: None}) == rebuilt({6: None}) >= {"f1", "f3"}
+    assert rebuilt({7: None}) == rebuilt({7: None}) == set()
+
+
 def test_tasks_that_fail_once_in_every_write_leave_the_same_target(spark, odd):
     two_batches = session_settings(spark, {"spark.reelsync.stream.backlog_batches": "2"})
     with two_batches, measured(spark) as work, failing_tasks(lambda path: "/inbox/" not in path):
