@@ -17,7 +17,7 @@ from reelsync.llm.repeats import remove_repeats
 from reelsync.llm.secret_scan import DETECTORS, find_secrets
 from reelsync.llm.sharding import write_shards
 from reelsync.llm.spelling import group_variants, letter_runs
-from reelsync.llm.token_counts import PieceModel, count_tokens
+from reelsync.llm.token_counts import count_tokens, load_model
 from reelsync.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
 from reelsync.sinks.journal import Journal
 from reelsync.workspace import work_folder
@@ -182,10 +182,10 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER
 ) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it overflows a context."""
-    counts = count_tokens(_documents(spark, data_dir), PieceModel(TOKENIZER, tokenizer_dir))
+    counts = count_tokens(_documents(spark, data_dir), load_model(tokenizer, tokenizer_dir))
     return counts.selectExpr(
         "doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
     )

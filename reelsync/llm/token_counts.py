@@ -11,6 +11,8 @@ summed where the text is read. Only the rare ones, which are no hot keys, are sh
 from __future__ import annotations
 
 import os
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import accumulate
@@ -22,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from reelsync.llm.corpus import key_columns, small_text_batches
 from reelsync.operators.links import union_all
@@ -31,13 +34,44 @@ from reelsync.workspace import Scratch, materialize, releasing_shuffles
 # What SentencePiece writes for a space. In a text it means the same as one.
 _SPACE_MARK = "▁"
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
+_WHITE_SPACE = [*filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)))]
 
 _WINDOW_BYTES = 2**20
 _MOST_HELD_BYTES = 32
 
 
-class PieceModel:
-    """A SentencePiece model, and the places at which its texts can be cut.
+class TokenModel(ABC):
+    """A tokenizer, and the places at which its texts can be cut."""
+
+    # For two adjacent bytes, whether a cut between them could change the tokens.
+    _binds: np.ndarray
+
+    def pre_tokens(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """The pre-tokens of the texts in order, each with its row, about a megabyte at a time."""
+        data, starts = _end_to_end(self._as_read(texts.cast(pa.large_binary()).fill_null(b"")))
+        values, begin = np.frombuffer(data, np.uint8), 0
+        for low in range(0, starts[-1], _WINDOW_BYTES):
+            high = min(low + _WINDOW_BYTES, starts[-1])
+            window = values[low : min(high + 1, starts[-1])]
+            is_end = np.ones(high - low, bool)
+            is_end[: len(window) - 1] = ~self._binds[window[:-1], window[1:]]
+            is_end[starts[(low < starts) & (starts <= high)] - low - 1] = True
+            cuts = np.append(begin, low + 1 + np.flatnonzero(is_end))
+            rows, buffers = starts.searchsorted(cuts[:-1], "right") - 1, [None, pa.py_buffer(cuts)]
+            yield rows, pa.Array.from_buffers(pa.large_binary(), len(rows), [*buffers, data])
+            begin = cuts[-1]
+
+    @abstractmethod
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """The number of tokens in each pre-token."""
+
+    def _as_read(self, texts: pa.Array) -> pa.Array:
+        """The bytes of the texts, with whatever the tokenizer does to a text as a whole."""
+        return texts
+
+
+class PieceModel(TokenModel):
+    """A SentencePiece model. Its texts are cut between any two bytes that no piece joins.
 
     The model must fall back on bytes, since runs of unknown characters would otherwise be one
     token. And it must leave texts as they are, but for putting a space before them.
@@ -45,8 +79,7 @@ class PieceModel:
 
     def __init__(self, model_file: str, folder: str | None = None):
         """Read ``model_file`` from ``folder``, by default the one that TOKENIZER_DIR names."""
-        folder = folder or os.environ.get("TOKENIZER_DIR", "")
-        self._proto = Path(folder, model_file).read_bytes()
+        self._proto = _read(model_file, folder)
         processor = _processor(self._proto)
         ids = range(processor.vocab_size())
         probe = "  " + "".join(map(chr, range(0xD800))) + "  "
@@ -63,29 +96,54 @@ class PieceModel:
         self._guard = bytes([np.flatnonzero(~self._binds[:128].any(axis=1))[0]])
         self._binds[:, _CONTINUATION_BYTES] = True
 
-    def pre_tokens(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
-        """The pre-tokens of the texts in order, each with its row, about a megabyte at a time."""
-        data, starts = _as_read(texts)
-        values, begin = np.frombuffer(data, np.uint8), 0
-        for low in range(0, starts[-1], _WINDOW_BYTES):
-            high = min(low + _WINDOW_BYTES, starts[-1])
-            window = values[low : min(high + 1, starts[-1])]
-            is_end = np.ones(high - low, bool)
-            is_end[: len(window) - 1] = ~self._binds[window[:-1], window[1:]]
-            is_end[starts[(low < starts) & (starts <= high)] - low - 1] = True
-            cuts = np.append(begin, low + 1 + np.flatnonzero(is_end))
-            rows, buffers = starts.searchsorted(cuts[:-1], "right") - 1, [None, pa.py_buffer(cuts)]
-            yield rows, pa.Array.from_buffers(pa.large_binary(), len(rows), [*buffers, data])
-            begin = cuts[-1]
-
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
-        """The number of tokens in each pre-token."""
         guarded = [self._guard + pre_token for pre_token in [b"", *pre_tokens.to_pylist()]]
         of_guard, *sizes = map(len, _processor(self._proto).encode(guarded, num_threads=1))
         return pa.array([size - of_guard for size in sizes], pa.int64())
 
+    def _as_read(self, texts: pa.Array) -> pa.Array:
+        space, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
+        texts = pc.replace_substring(texts, _SPACE_MARK, " ")
+        leads = pc.if_else(pc.equal(texts, nothing), nothing, space)
+        return pc.binary_join_element_wise(leads, texts, nothing)
+
+
+class WordModel(TokenModel):
+    """A ``tokenizers`` JSON file. Its texts are cut before each space that follows a word.
+
+    The tokenizer must part words there itself, as byte-level BPE and WordPiece do. One that has a
+    piece across such a place, or that counts a probe differently once it is cut, is refused.
+    """
+
+    def __init__(self, model_file: str, folder: str | None = None):
+        """Read ``model_file`` from ``folder``, by default the one that TOKENIZER_DIR names."""
+        self._json = _read(model_file, folder)
+        self._binds = np.ones((256, 256), bool)
+        self._binds[:, ord(" ")] = False
+        self._binds[[space.encode()[-1] for space in _WHITE_SPACE], ord(" ")] = True
+
+        tokenizer = _tokenizer(self._json)
+        ids = [[piece_id] for piece_id in tokenizer.get_vocab().values()]
+        pieces = (tokenizer.decode(piece, skip_special_tokens=False).rstrip() for piece in ids)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join(f"{word} of the  {word} \n 12 's," for word in ["One", *added])
+        cut = (self.count_pieces(part) for _, part in self.pre_tokens(pa.array([probe])))
+        whole = len(tokenizer.encode(probe, add_special_tokens=False))
+        is_additive = pc.sum(pa.chunked_array(cut)).as_py() == whole
+        if not is_additive or any(re.search(r"\S ", piece) for piece in pieces):
+            raise ValueError(f"{model_file} does not encode each word by itself")
+
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        encode = partial(_tokenizer(self._json).encode, add_special_tokens=False)
+        return pa.array([len(encode(word.decode())) for word in pre_tokens.to_pylist()], pa.int64())
+
+
+def load_model(model_file: str, folder: str | None = None) -> TokenModel:
+    """The model in a ``.json`` file of ``tokenizers``, or else in a SentencePiece file."""
+    return (WordModel if model_file.endswith(".json") else PieceModel)(model_file, folder)
 
-def count_tokens(docs: DataFrame, model: PieceModel, held_pre_tokens: int = 2**18) -> DataFrame:
+
+def count_tokens(docs: DataFrame, model: TokenModel, held_pre_tokens: int = 2**18) -> DataFrame:
     """``(doc_id, text_crc32, n_bytes, n_tokens)`` for each row of a corpus.
 
     ``n_tokens`` is the length of the text as the model encodes it, without begin or end tokens; the
@@ -116,7 +174,7 @@ def count_tokens(docs: DataFrame, model: PieceModel, held_pre_tokens: int = 2**1
         return materialize(_totals(rows, summed, rare))
 
 
-def piece_counts(docs: DataFrame, model: PieceModel) -> DataFrame:
+def piece_counts(docs: DataFrame, model: TokenModel) -> DataFrame:
     """``(pre_token, uses, pieces)``: each distinct pre-token, its occurrences and its tokens."""
     seen = docs.select("text").mapInArrow(partial(_uses, model), "pre_token binary, uses bigint")
     distinct = seen.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
@@ -151,14 +209,14 @@ def _totals(rows: DataFrame, summed: DataFrame, rare: DataFrame) -> DataFrame:
     )
 
 
-def _uses(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uses(model: TokenModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, pre_tokens in model.pre_tokens(batch["text"]):
             distinct, uses = pre_tokens.value_counts().flatten()
             yield pa.record_batch({"pre_token": distinct.cast(pa.binary()), "uses": uses})
 
 
-def _frequencies(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequencies(model: TokenModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, pre_tokens in model.pre_tokens(batch["text"]):
             coded = pre_tokens.dictionary_encode()
@@ -168,16 +226,25 @@ def _frequencies(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterat
             yield users.append_column("pre_token", used).append_column("n", pa.array(counts))
 
 
-def _as_read(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
-    """The texts end to end as the model reads them, and the offsets of their starts and the end."""
-    space, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
-    texts = texts.cast(pa.large_binary()).fill_null(nothing)
-    texts = pc.replace_substring(texts, _SPACE_MARK, " ")
-    leads = pc.if_else(pc.equal(texts, nothing), nothing, space)
-    _, offsets, data = pc.binary_join_element_wise(leads, texts, nothing).buffers()
-    return data, np.frombuffer(offsets, np.int64, len(texts) + 1)
+def _end_to_end(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all texts, and the offsets of their starts and of the end."""
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return data[starts[0] :], starts - starts[0]
+
+
+def _read(model_file: str, folder: str | None) -> bytes:
+    return Path(folder or os.environ.get("TOKENIZER_DIR", ""), model_file).read_bytes()
 
 
 @lru_cache(maxsize=4)
 def _processor(proto: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=proto)
+
+
+@lru_cache(maxsize=4)
+def _tokenizer(json: bytes) -> Tokenizer:
+    tokenizer = Tokenizer.from_buffer(json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer, models
 
 from reelsync.llm import jobs, token_counts
-from reelsync.llm.token_counts import PieceModel, count_tokens, piece_counts
+from reelsync.llm.token_counts import PieceModel, count_tokens, load_model, piece_counts
 from reelsync.workspace import materialize
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
 from tests.support.compare import assert_same_rows
@@ -17,16 +18,31 @@ from tests.support.compare import assert_same_rows
 AWKWARD = [" ", "  ", " " * 17, "▁", "\n", "\r\n", ";\r", "\t", "\0", "\N{BYTE ORDER MARK}"]
 AWKWARD += ["<s>", "</s>", "<unk>", "<0x41>", "the", "ing", "'s", "...", "----", "12"]
 AWKWARD += ["é", "e\N{COMBINING ACUTE ACCENT}", "ﬁ", "при", "数据", "😀"]
+AWKWARD += ["<|endoftext|>", "<|startoftext|>", "\xa0", "\x85", "\x1f", "\u3000", "ΟΣ", "İ"]
+
+JSON_FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
+
+
+def path_of(file):
+    return str(Path(os.environ["TOKENIZER_DIR"], file))
+
+
+@pytest.fixture(scope="module", params=[jobs.TOKENIZER, *JSON_FILES])
+def file(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def model():
-    return PieceModel(jobs.TOKENIZER)
+def model(file):
+    return load_model(file)
 
 
 @pytest.fixture(scope="module")
-def encoded_length():
-    library = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)))
+def encoded_length(file):
+    if file in JSON_FILES:
+        library = Tokenizer.from_file(path_of(file))
+        return lambda text: len(library.encode(text or "", add_special_tokens=False))
+    library = SentencePieceProcessor(path_of(file))
     return lambda text: len(library.encode(text or ""))
 
 
@@ -71,10 +87,31 @@ def test_a_model_that_rewrites_texts_is_refused():
         PieceModel(jobs.TOKENIZER)
 
 
-def test_the_sample_corpus_is_counted_as_the_library_counts_it(spark, sample, encoded_length):
+def test_a_tokenizer_that_reaches_across_words_is_refused(tmp_path):
+    pieces = {"a": 0, "b": 1, " ": 2, " b": 3, "a b": 4}
+    joining = Tokenizer(models.BPE(pieces, [(" ", "b"), ("a", " b")]))
+    stripping = Tokenizer.from_file(path_of(JSON_FILES[0]))
+    stripping.add_special_tokens([AddedToken("<turn>", rstrip=True)])
+    for tokenizer in (joining, stripping):
+        tokenizer.save(str(tmp_path / "own.json"))
+        with pytest.raises(ValueError, match="each word by itself"):
+            load_model("own.json", str(tmp_path))
+
+
+def test_truncation_and_padding_in_a_file_are_ignored(tmp_path):
+    tokenizer, words = Tokenizer.from_file(path_of(JSON_FILES[0])), ["a", "qzx" * 20]
+    sizes = [len(tokenizer.encode(word)) for word in words]
+    tokenizer.enable_truncation(4)
+    tokenizer.enable_padding(length=4)
+    tokenizer.save(str(tmp_path / "own.json"))
+    model = load_model("own.json", str(tmp_path))
+    assert model.count_pieces(pa.array(words, pa.binary())).to_pylist() == sizes
+
+
+def test_the_sample_corpus_is_counted_as_the_library_counts_it(spark, sample, file, encoded_length):
     sizes = [
         (doc["doc_id"], len(doc["text"].encode()), encoded_length(doc["text"]))
         for doc in sample_rows(sample, "documents")
     ]
-    counts = jobs.document_token_counts(spark, sample.path)
+    counts = jobs.document_token_counts(spark, sample.path, tokenizer=file)
     assert_same_rows(counts, [(*size, size[2] > 4096) for size in sizes])
