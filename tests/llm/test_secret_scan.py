@@ -30,7 +30,7 @@ BASE_PATTERNS = {
 
 def base_spans(text):
     return sorted(
-        (match.start(1), kind_no, kind, match.end(1))
+        (match.start(), kind_no, kind, match.end())
         for kind_no, (kind, (pattern, least)) in enumerate(BASE_PATTERNS.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -59,6 +59,13 @@ def test_base_spans_are_those_of_a_plain_search(spark, sample, tmp_path):
     assert "Python" not in physical_plan(report)
 
 
+def test_an_assignment_spans_its_name_but_is_known_by_its_value(spark):
+    found = scanned(spark, [(1, f"😀 Token = '{HEX_KEY}'", "app", "one")]).collect()
+    spans = sorted((row.kind, row.start, row.end) for row in found)
+    assert spans == [("assign", 2, 43), ("hex", 11, 43)]
+    assert {row.secret_sha256 for row in found} == {sha256(HEX_KEY.encode()).hexdigest()}
+
+
 def test_owners_and_not_copies_make_an_example(spark, as_if_large):
     copied = [(n, f"key {ACCESS_KEY}", "docs", f"owner {n % 40}") for n in range(400)]
     private = [(n, f"key {HEX_KEY}", f"repository {n}", None) for n in range(400, 430)]
