@@ -1,12 +1,12 @@
 """Building an inverted index of the film documents, as the mapping declares it.
 
 Field values are taken straight from the tables as rows, so a film with a vast cast is spread
-over many tasks and never assembled in one.
+over many tasks and never assembled in one. A job that has stored the documents anyway passes them:
+a film's postings are then made within its row, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from reelsync.catalog import GENRES, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, Catalog
 from reelsync.functions.analyzer import Analyzer, StopWords
-from reelsync.functions.sql import is_in, map_of, names_that_apply, quoted
+from reelsync.functions.sql import is_in, map_of, quoted
+from reelsync.functions.tokens import counted
 from reelsync.mapping import KEYWORD, MOVIES, TEXT, IndexMapping
 from reelsync.operators import analysis
-from reelsync.operators.documents import GENRE_ROLE, film_members
+from reelsync.operators.documents import build_documents
 from reelsync.operators.links import of_existing_films, resolved_links, union_all
 from reelsync.operators.ordering import OrderedRows, Running
 from reelsync.operators.skew import HotKeys, skew_join, spread
@@ -103,28 +104,30 @@ def exact_postings(catalog: Catalog, mapping: IndexMapping = MOVIES) -> DataFram
     return postings(catalog.films, "id", of_film).unionByName(linked.distinct())
 
 
-def declared_postings(catalog: Catalog, stop_words: StopWords, mapping: IndexMapping) -> DataFrame:
+def declared_postings(
+    catalog: Catalog,
+    stop_words: StopWords,
+    mapping: IndexMapping,
+    documents: DataFrame | None = None,
+) -> DataFrame:
     """``(field, kind, term, id, tf)`` for any mapping, each text field by its own analyser.
 
     A keyword's term is its whole value, and counts once however many list elements have it.
     """
-    uses = defaultdict(list)
-    for path, source, field in mapping.indexed:
-        use = map(quoted, (path, field.kind, field.analyzer or ""))
-        uses[source].append(f"struct({', '.join(use)})")
-    fields = map_of({source: f"array({', '.join(own)})" for source, own in uses.items()})
+    if documents is None:
+        documents = build_documents(catalog)
     analysed = " ".join(
-        f"WHEN analyzer = {quoted(name)} THEN {Analyzer(stop_words, filters).terms('value')}"
+        f"WHEN analyzer = {quoted(name)} "
+        f"THEN flatten(transform(texts, text -> {Analyzer(stop_words, filters).terms('text')}))"
         for name, filters in mapping.analyzers.items()
     )
-    terms = f"CASE WHEN kind = '{KEYWORD}' THEN array(value) {analysed} END"
-    occurrences = (
-        _document_values(catalog)
-        .selectExpr("id", "value", f"inline({fields}[source]) AS (field, kind, analyzer)")
-        .selectExpr("field", "kind", f"explode({terms}) AS term", "id")
+    terms = f"CASE WHEN kind = '{KEYWORD}' THEN array_distinct(texts) {analysed} END"
+    return (
+        _field_texts(documents, mapping, TEXT, KEYWORD)
+        .withColumn("texts", F.array_compact("texts"))
+        .selectExpr("field", "kind", "id", f"inline({counted(terms)})")
+        .select("field", "kind", "term", "id", "tf")
     )
-    postings = occurrences.where("term IS NOT NULL").groupBy("field", "kind", "term", "id")
-    return postings.agg(F.expr(f"if(kind = '{KEYWORD}', 1, int(count(*))) AS tf"))
 
 
 def field_summary(text: DataFrame, keyword: DataFrame, mapping: IndexMapping = MOVIES) -> DataFrame:
@@ -185,21 +188,21 @@ def frequency_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _document_values(catalog: Catalog) -> DataFrame:
-    """``(id, source, value)`` for each string in a canonical document, by its dotted name."""
-    own = analysis.film_texts(catalog.films, fields=("id", *analysis.TEXT_FIELDS))
-    members = of_existing_films(catalog, PERSONS, film_members(catalog))
-    lists = names_that_apply(
-        {field: f"role = '{role}'" for field, role in (_ROLES | {GENRES.table: GENRE_ROLE}).items()}
-    )
-    # A list of names has no ids, so its namesakes fall together.
-    holds_people = is_in("list", PEOPLE_FIELDS)
-    elements = members.selectExpr("*", f"explode({lists}) AS list").selectExpr(
-        "film_work_id", "list", f"if({holds_people}, id, NULL) AS id", "name"
+def _field_texts(documents: DataFrame, mapping: IndexMapping, *kinds: str) -> DataFrame:
+    """``(id, field, kind, analyzer, texts)`` for each canonical document and field of some kinds.
+
+    ``texts`` lists the field's strings in their order, nulls included.
+    """
+    lists = {field.name for field in MOVIES.fields if field.repeated}
+    held = {s: s if _root(s) in lists else f"array({s})" for _, s, _ in MOVIES.indexed}
+    fields = ", ".join(
+        f"struct({quoted(path)} AS field, '{field.kind}' AS kind, "
+        f"{quoted(field.analyzer or '')} AS analyzer, {held[source]} AS texts)"
+        for path, source, field in mapping.indexed
+        if field.kind in kinds and source in held
     )
-    strings = f"if({holds_people}, map(list || '.id', id, list || '.name', name), map(list, name))"
-    listed = elements.distinct().selectExpr("film_work_id", f"explode({strings})")
-    return own.union(listed).toDF("id", "source", "value")
+    shape = "array<struct<field: string, kind: string, analyzer: string, texts: array<string>>>"
+    return spread(documents, "id").selectExpr("id", f"inline(CAST(array({fields}) AS {shape}))")
 
 
 def _root(path: str) -> str:

@@ -16,7 +16,7 @@ from reelsync.sinks.journal import Journal
 from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sinks.targets import search_index
 from reelsync.sources.tables import read_analyzer, read_catalog, read_stop_words, read_table
-from reelsync.workspace import materialize, side_by_side, store, work_folder
+from reelsync.workspace import materialize, releasing_shuffles, side_by_side, store, work_folder
 
 FREQUENCIES = "field string, term string, id string, tf int"
 
@@ -93,13 +93,12 @@ def index_from_definition(
     """
     mapping = configured_mapping(spark)
     work_dir, catalog = work_folder(spark, work_dir), read_catalog(spark, data_dir)
-    declared = postings.declared_postings(catalog, read_stop_words(spark, data_dir), mapping)
-    with Journal(spark, f"{work_dir}/{mapping.index}_index").publishing() as folder:
-        documents, stored = side_by_side(
-            spark,
-            lambda: store(build_documents(catalog), f"{folder}/documents"),
-            lambda: store(declared, f"{folder}/postings"),
-        )
+    stop_words = read_stop_words(spark, data_dir)
+    journal = Journal(spark, f"{work_dir}/{mapping.index}_index")
+    with journal.publishing() as folder, releasing_shuffles(spark):
+        documents = store(build_documents(catalog), f"{folder}/documents")
+        declared = postings.declared_postings(catalog, stop_words, mapping, documents)
+        stored = store(declared, f"{folder}/postings")
         search_index(spark, work_dir, mapping).load(documents)
     return stored
 
