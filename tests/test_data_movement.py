@@ -1,6 +1,8 @@
 """How much the jobs shuffle and keep on disk once nothing is small enough to broadcast."""
 
 import random
+from pathlib import Path
+from time import monotonic, sleep
 from uuid import UUID
 
 import pytest
@@ -9,7 +11,9 @@ from reelsync.functions.ids import pack, unpack
 from reelsync.mapping import MOVIES
 from reelsync.operators import postings
 from reelsync.operators.documents import build_documents
+from reelsync.sinks.targets import document_table
 from reelsync.sources import tables
+from reelsync.streaming.sync import StreamingSync
 from reelsync.workspace import materialize
 from tests.support.data import Data, evaluate
 from tests.support.metrics import measured
@@ -53,3 +57,19 @@ def test_declared_postings_are_made_within_stored_documents(spark, crowded, cata
     with measured(spark) as work:
         assert found.toArrow()["field"].to_pylist().count("actors.id") == CREDITS
     assert work["shuffled"] <= FILMS
+
+
+def test_the_first_load_of_a_stream_leaves_no_shuffle_on_disk(spark, catalog, work_dir):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    StreamingSync(spark, catalog, document_table(spark, work_dir), f"{work_dir}/sync").load()
+    # Spark removes the files in the background.
+    deadline = monotonic() + 5
+    while shuffle_files() - before and monotonic() < deadline:
+        sleep(0.1)
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < CREDITS
