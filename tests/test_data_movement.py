@@ -9,12 +9,13 @@ import pytest
 
 from reelsync.functions.ids import pack, unpack
 from reelsync.mapping import MOVIES
-from reelsync.operators import postings
+from reelsync.operators import posting_join, postings
 from reelsync.operators.documents import build_documents
 from reelsync.sinks.targets import document_table
 from reelsync.sources import tables
 from reelsync.streaming.sync import StreamingSync
 from reelsync.workspace import materialize
+from tests.support.compare import assert_same_rows
 from tests.support.data import Data, evaluate
 from tests.support.metrics import measured
 
@@ -73,3 +74,14 @@ def test_the_first_load_of_a_stream_leaves_no_shuffle_on_disk(spark, catalog, wo
     while shuffle_files() - before and monotonic() < deadline:
         sleep(0.1)
     assert sum(file.stat().st_size for file in shuffle_files() - before) < CREDITS
+
+
+def test_products_in_waves_equal_those_of_one_pass(spark, monkeypatch):
+    columns = ("id div 5 AS no", "id % 7 AS feature", "double(1 + id * id % 101) AS weight")
+    entries = materialize(spark.range(200).selectExpr(*columns))
+    at_once = posting_join.largest_products(entries, entries, 3, None, materialize)
+    monkeypatch.setattr(posting_join, "WAVE_ENTRIES", 1)
+    monkeypatch.setattr(posting_join, "TILE_ENTRIES", 100)
+    in_waves = posting_join.largest_products(entries, entries, 3, None, materialize)
+    assert len({Path(file).parent for file in in_waves.inputFiles()}) == 2
+    assert_same_rows(in_waves, at_once)
