@@ -9,7 +9,7 @@ import pytest
 
 from reelsync.functions.ids import pack, unpack
 from reelsync.mapping import MOVIES
-from reelsync.operators import posting_join, postings
+from reelsync.operators import neighbours, posting_join, postings
 from reelsync.operators.documents import build_documents
 from reelsync.sinks.targets import document_table
 from reelsync.sources import tables
@@ -85,3 +85,15 @@ def test_products_in_waves_equal_those_of_one_pass(spark, monkeypatch):
     in_waves = posting_join.largest_products(entries, entries, 3, None, materialize)
     assert len({Path(file).parent for file in in_waves.inputFiles()}) == 2
     assert_same_rows(in_waves, at_once)
+
+
+def test_pairs_rescored_in_waves_get_the_same_cosines(spark, monkeypatch):
+    columns = ("id div 5 AS id", "id % 7 AS feature", "double(1 + id * id % 101) AS weight")
+    vectors = materialize(neighbours._unit_vectors(spark.range(150).selectExpr(*columns)))
+    pairs = materialize(vectors.select("no").crossJoin(vectors.selectExpr("no AS other")))
+    at_once = neighbours._rescored(pairs, vectors, materialize)
+    monkeypatch.setattr(neighbours, "WAVE_ENTRIES", 1)
+    in_waves = neighbours._rescored(pairs, vectors, materialize)
+    assert len({Path(file).parent for file in in_waves.inputFiles()}) > 1
+    assert in_waves.count() == 30 * 30
+    assert_same_rows(in_waves, at_once)
