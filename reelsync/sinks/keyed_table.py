@@ -3,7 +3,8 @@
 A table is a snapshot folder plus folders of later changes, so a write costs as much as the rows
 it changes. Reading joins the two; the changes are folded together once they pile up. A table
 that is looked up by key partitions its large folders by a hash, ``_bucket``. A lookup joins on that
-column too, and Spark's dynamic partition pruning skips the other buckets.
+column too, and Spark's dynamic partition pruning skips the other buckets. Many keys reach every
+bucket; the rows are then sifted where they are scanned, and only likely matches are shuffled.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from reelsync.functions.ids import packed, unpacked
 from reelsync.operators.ordering import latest
+from reelsync.operators.sifting import possible_matches
 from reelsync.operators.skew import fits_broadcast, skew_join
 from reelsync.sinks.journal import Journal, UnreadableProgress
 from reelsync.workspace import COMPACT, no_rows
@@ -202,6 +204,7 @@ class KeyedTable:
             if fits_broadcast(keys):
                 return rows.join(F.broadcast(placed), placed.columns, "left_semi")
             rows = rows.join(F.broadcast(placed.select("_bucket").distinct()), "_bucket", "semi")
+        rows = possible_matches(rows, keys, on)
         # A whole key has one row, but a part of it may have any number.
         if set(on) == set(self.key):
             return rows.join(keys, on, "left_semi")

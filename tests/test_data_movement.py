@@ -11,6 +11,7 @@ from reelsync.functions.ids import pack, unpack
 from reelsync.mapping import MOVIES
 from reelsync.operators import neighbours, posting_join, postings
 from reelsync.operators.documents import build_documents
+from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sinks.targets import document_table
 from reelsync.sources import tables
 from reelsync.streaming.sync import StreamingSync
@@ -97,3 +98,17 @@ def test_pairs_rescored_in_waves_get_the_same_cosines(spark, monkeypatch):
     assert len({Path(file).parent for file in in_waves.inputFiles()}) > 1
     assert in_waves.count() == 30 * 30
     assert_same_rows(in_waves, at_once)
+
+
+@pytest.fixture
+def table(spark, work_dir):
+    table = KeyedTable(spark, work_dir, "id bigint, a string, b string, c string", ["id"])
+    table.load(spark.range(50_000).selectExpr("id", *(f"md5('{c}' || id) AS {c}" for c in "abc")))
+    return table
+
+
+def test_a_lookup_of_many_keys_shuffles_little_more_than_their_rows(spark, table):
+    with measured(spark) as work:
+        found = table.read(spark.range(0, 50_000, 100)).collect()
+    assert sorted(row.id for row in found) == [*range(0, 50_000, 100)]
+    assert work["shuffled"] < 2000
