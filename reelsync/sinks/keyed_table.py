@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from reelsync.functions.ids import packed, unpacked
 from reelsync.operators.ordering import latest
-from reelsync.operators.sifting import possible_matches
+from reelsync.operators.sifting import possible_matches, without_keys
 from reelsync.operators.skew import fits_broadcast, skew_join
 from reelsync.sinks.journal import Journal, UnreadableProgress
 from reelsync.workspace import COMPACT, no_rows
@@ -170,9 +170,7 @@ class KeyedTable:
         winners = latest(changes, self.key, "_version") if len(state.changes) > 1 else changes
         if not state.snapshot:
             return self._live(winners)
-        changed = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in self.key))
-        is_changed = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self.key))
-        return self._live(winners).unionByName(snapshot.join(changed, is_changed, "left_anti"))
+        return self._live(winners).unionByName(without_keys(snapshot, changes, self.key))
 
     def _scan(
         self, folders: list[str], schema: StructType, state: _State, keys: DataFrame | None = None

@@ -9,7 +9,7 @@ import pytest
 
 from reelsync.functions.ids import pack, unpack
 from reelsync.mapping import MOVIES
-from reelsync.operators import neighbours, posting_join, postings
+from reelsync.operators import neighbours, posting_join, postings, sifting
 from reelsync.operators.documents import build_documents
 from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sinks.targets import document_table
@@ -112,3 +112,15 @@ def test_a_lookup_of_many_keys_shuffles_little_more_than_their_rows(spark, table
         found = table.read(spark.range(0, 50_000, 100)).collect()
     assert sorted(row.id for row in found) == [*range(0, 50_000, 100)]
     assert work["shuffled"] < 2000
+
+
+@pytest.mark.parametrize(("words", "most_shuffled"), [(2**20, 5000), (32, 50_000)])
+def test_unchanged_rows_are_read_in_place(spark, table, monkeypatch, words, most_shuffled):
+    monkeypatch.setattr(sifting, "_MOST_WORDS", words)
+    changed = spark.range(500).selectExpr("id", *(f"'new' AS {c}" for c in "abc"))
+    table.upsert(changed, deleted=spark.range(49_990, 50_000))
+    with measured(spark) as work:
+        found = table.read().toArrow()
+    assert sorted(found["id"].to_pylist()) == [*range(49_990)]
+    assert found["a"].to_pylist().count("new") == 500
+    assert work["shuffled"] < most_shuffled
