@@ -16,30 +16,44 @@ from pyspark.sql import functions as F
 
 from reelsync.catalog import SHOWN_ROLES, Catalog
 from reelsync.functions.analyzer import Analyzer, StopWords
+from reelsync.functions.ids import unpack, unpacked
+from reelsync.functions.sql import map_of
 from reelsync.learning.holdout import TEST_OR_TRAIN
 from reelsync.operators.analysis import WHOLE_TEXT
 from reelsync.operators.documents import GENRE_ROLE, film_members
-from reelsync.operators.skew import skew_join, spread
+from reelsync.operators.skew import HotKeys, skew_join, spread
 from reelsync.sinks.journal import Journal
 from reelsync.sources.tables import read_catalog
 from reelsync.workspace import materialize, side_by_side, work_folder
 
 _KINDS = (GENRE_ROLE, *SHOWN_ROLES, "word")
+_EACH_FEATURE = ("_no", "kind", "explode(features) AS feature")
 
 # An effect counts as if this many films of exactly average rating also had the feature.
 _SHRINKAGE = 5
 
 
 def film_features(catalog: Catalog) -> DataFrame:
-    """The distinct ``(id, kind, feature)`` of every film. Features are known by their hash."""
+    """``(id, kind, features)``: lists that hold each of a film's features once.
+
+    A feature is known by its hash, and a kind by its number. A vast cast fills several lists.
+    """
+    texts, catalog = spread(catalog.films, "id"), catalog.packed
+    kinds = map_of({kind: str(n) for n, kind in enumerate(_KINDS)})
     members = film_members(catalog).selectExpr(
-        "film_work_id AS id", "role AS kind", "xxhash64(role, id) AS feature"
+        "film_work_id", f"{kinds}[role] AS kind", f"xxhash64(role, {unpack('id')}) AS feature"
     )
-    stems = Analyzer(StopWords()).distinct_terms(WHOLE_TEXT)
-    words = spread(catalog.films, "id").selectExpr(
-        "id", "'word' AS kind", f"explode(transform({stems}, stem -> xxhash64(stem))) AS feature"
+    hot = HotKeys.of(catalog.links, "film_work_id")
+    sliced = members.selectExpr("*", f"pmod(feature, {hot.slice_count()}) AS slice")
+    lists = (
+        sliced.repartition("film_work_id", "slice")
+        .groupBy("film_work_id", "slice", "kind")
+        .agg(F.expr("collect_set(feature) AS features"))
+        .selectExpr("film_work_id AS id", "kind", "features")
     )
-    return members.distinct().unionByName(words)
+    hashes = f"transform({Analyzer(StopWords()).distinct_terms(WHOLE_TEXT)}, s -> xxhash64(s))"
+    words = texts.selectExpr("id", f"{_KINDS.index('word')} AS kind", f"{hashes} AS features")
+    return unpacked(lists, "id").unionByName(words)
 
 
 @dataclass(frozen=True)
@@ -53,8 +67,8 @@ class RatingModel:
     def train(cls, ratings: DataFrame, features: DataFrame) -> RatingModel:
         """Learn from ``(id, rating)``, which must not be empty."""
         mean = ratings.agg(F.avg("rating")).first()[0]
-        deviations = ratings.selectExpr("id", f"rating - {mean}d AS deviation")
-        observed = skew_join(features, deviations, "id")
+        ratings, lists = _numbered(ratings.select("id", "rating"), features, "rating")
+        observed = lists.selectExpr(*_EACH_FEATURE, f"rating - {mean}d AS deviation")
         effects = materialize(
             observed.groupBy("feature").agg(
                 F.expr("count(*) AS films"), F.expr("sum(deviation) AS total")
@@ -62,7 +76,7 @@ class RatingModel:
         )
         # A film's own rating is left out of its effects, or rare features would seem infallible.
         others = f"(total - deviation) / (films - 1 + {_SHRINKAGE})"
-        known = skew_join(observed, effects, "feature", keys_from=features)
+        known = skew_join(observed, effects, "feature")
         regression = LinearRegression(
             labelCol="rating", solver="normal", regParam=1e-4, standardization=False
         )
@@ -84,19 +98,27 @@ class RatingModel:
 
     def estimate(self, films: DataFrame, features: DataFrame) -> DataFrame:
         """Add an ``estimate`` from 0 to 10 to each film."""
-        known = skew_join(features, self.effects, "feature")
-        profiles = _profiles(films, known, f"total / (films + {_SHRINKAGE})")
+        numbered, lists = _numbered(films, features)
+        known = skew_join(lists.selectExpr(*_EACH_FEATURE), self.effects, "feature")
+        profiles = _profiles(numbered, known, f"total / (films + {_SHRINKAGE})")
         scored = self.regression.transform(profiles)
         return scored.selectExpr(*films.columns, "least(10d, greatest(0d, prediction)) AS estimate")
 
 
+def _numbered(films: DataFrame, features: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """The films and their feature lists, with a number ``_no`` that stands in for the long id."""
+    numbered = materialize(films.selectExpr("*", "monotonically_increasing_id() AS _no"))
+    lists = features.join(numbered.select("id", "_no", *carried), "id")
+    return numbered, materialize(lists.drop("id"))
+
+
 def _profiles(films: DataFrame, known: DataFrame, effect: str) -> DataFrame:
     """Add ``features``: the mean effect of the film's features of each kind, 0 if it has none."""
-    means = known.groupBy("id").agg(
-        *(F.expr(f"avg(if(kind = '{kind}', {effect}, NULL)) AS {kind}_effect") for kind in _KINDS)
+    means = known.groupBy("_no").agg(
+        *(F.expr(f"avg(if(kind = {n}, {effect}, NULL)) {k}_effect") for n, k in enumerate(_KINDS))
     )
     profile = F.expr(f"array({', '.join(f'coalesce({kind}_effect, 0)' for kind in _KINDS)})")
-    return films.join(means, "id", "left").select(
+    return films.join(means, "_no", "left").select(
         *films.columns, array_to_vector(profile).alias("features")
     )
 

@@ -104,18 +104,22 @@ class HotKeys:
         joined = rows.join(other, [*self.on, *salts], how)
         return joined.drop(*salts) if salts else joined
 
+    def slice_count(self) -> str:
+        """SQL for the number of slices that a row's key needs."""
+        key = f"xxhash64({', '.join(self.on)})"
+        cases = " ".join(
+            f"WHEN {key} IN ({', '.join(f'{hashed}L' for hashed in keys)}) THEN {count}"
+            for count, keys in self.slices.items()
+        )
+        return f"CASE {cases} ELSE 1 END" if cases else "1"
+
     def split(
         self, rows: DataFrame, other: DataFrame, salt: str
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Give each hot row one slice and copy its partners to all; name the added join column."""
         if not self.slices:
             return rows, other, []
-        key = f"xxhash64({', '.join(self.on)})"
-        cases = " ".join(
-            f"WHEN {key} IN ({', '.join(f'{hashed}L' for hashed in keys)}) THEN {count}"
-            for count, keys in self.slices.items()
-        )
-        slices = f"CASE {cases} ELSE 1 END"
+        slices = self.slice_count()
         # The partition id separates exact copies. Unlike a random salt it does not depend on the
         # order of rows, so a retried task sends each row where the lost task did.
         draw = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))

@@ -8,6 +8,7 @@ from uuid import UUID
 import pytest
 
 from reelsync.functions.ids import pack, unpack
+from reelsync.learning.ratings import film_features
 from reelsync.mapping import MOVIES
 from reelsync.operators import neighbours, posting_join, postings, sifting
 from reelsync.operators.documents import build_documents
@@ -124,3 +125,9 @@ def test_unchanged_rows_are_read_in_place(spark, table, monkeypatch, words, most
     assert sorted(found["id"].to_pylist()) == [*range(49_990)]
     assert found["a"].to_pylist().count("new") == 500
     assert work["shuffled"] < most_shuffled
+
+
+def test_a_films_id_is_not_repeated_for_each_of_its_features(catalog):
+    lists = film_features(catalog).collect()
+    assert len(lists) == 2 * FILMS
+    assert sum(len(row.features) for row in lists) == CREDITS + 3 * FILMS
