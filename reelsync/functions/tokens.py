@@ -29,6 +29,18 @@ def counted(terms: str) -> str:
 def located(terms: str) -> str:
     """The distinct non-null elements of an array as ``(term, positions)``."""
     placed = f"transform({terms}, (term, at) -> if(term IS NULL, NULL, struct(term, at)))"
+    return _positions_by_term(placed)
+
+
+def located_in_lists(lists: str) -> str:
+    """Like :func:`located` for an array of arrays. A position is ``(element, position)``."""
+    occurrence = "if(term IS NULL, NULL, struct(term, struct(element, position) AS at))"
+    placed = f"coalesce(transform(terms, (term, position) -> {occurrence}), array())"
+    every = f"flatten(transform({lists}, (terms, element) -> {placed}))"
+    return _positions_by_term(every)
+
+
+def _positions_by_term(placed: str) -> str:
     positions = "transform(sequence({first}, last), i -> sorted[i].at)"
     run = f"struct(sorted[last].term AS term, {positions} AS positions)"
     return _runs(f"sort_array(array_compact({placed}))", ".term", run)

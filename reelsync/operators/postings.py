@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reelsync.catalog import GENRES, NAME_FIELDS, PEOPLE_FIELDS, PERSONS, Catalog
 from reelsync.functions.analyzer import Analyzer, StopWords
-from reelsync.functions.sql import is_in, map_of, quoted
-from reelsync.functions.tokens import counted
+from reelsync.functions.sql import is_in, map_of, names_that_apply, quoted
+from reelsync.functions.tokens import counted, located_in_lists
 from reelsync.mapping import KEYWORD, MOVIES, TEXT, IndexMapping
 from reelsync.operators import analysis
 from reelsync.operators.documents import build_documents
@@ -32,8 +32,17 @@ POSITION_GAP = 100
 _ROLES = PEOPLE_FIELDS | NAME_FIELDS
 
 
-def child_records(catalog: Catalog, mapping: IndexMapping = MOVIES) -> DataFrame:
+def child_records(
+    catalog: Catalog, mapping: IndexMapping = MOVIES, documents: DataFrame | None = None
+) -> DataFrame:
     """One row per element of each nested field, so that an id stays paired with its name."""
+    if documents is not None:
+        lists = map_of({field.name: field.name for field in mapping.nested})
+        return (
+            documents.selectExpr("id", f"explode({lists}) AS (path, children)")
+            .selectExpr("id", "path", "posexplode(children) AS (child_no, child)")
+            .selectExpr("* EXCEPT (child)", "child.id AS child_id", "child.name AS child_name")
+        )
     return _list_entries(catalog, [field.name for field in mapping.nested]).rows.selectExpr(
         "id",
         "field AS path",
@@ -44,12 +53,20 @@ def child_records(catalog: Catalog, mapping: IndexMapping = MOVIES) -> DataFrame
 
 
 def positional_postings(
-    catalog: Catalog, analyzer: Analyzer, mapping: IndexMapping = MOVIES
+    catalog: Catalog,
+    analyzer: Analyzer,
+    mapping: IndexMapping = MOVIES,
+    documents: DataFrame | None = None,
 ) -> DataFrame:
     """Per text field, term and film: ``tf`` and the ``positions`` as (element, position).
 
     The element is the text's place in a list, so that two names never seem to be one phrase.
     """
+    if documents is not None:
+        found = located_in_lists(f"transform(texts, text -> {analyzer.terms('text')})")
+        texts = _field_texts(spread(documents, "id"), mapping, TEXT)
+        rows = texts.selectExpr("field", "id", f"inline({found})")
+        return _with_tf(rows.select(*POSTING_KEY, "positions"))
     single = _single_text_postings(catalog, analyzer, mapping).selectExpr(
         *POSTING_KEY,
         "transform(positions, at -> struct(0 AS element, at AS position)) AS positions",
@@ -77,8 +94,13 @@ def server_postings(
     return _with_tf(single.unionByName(listed, allowMissingColumns=True))
 
 
-def exact_postings(catalog: Catalog, mapping: IndexMapping = MOVIES) -> DataFrame:
+def exact_postings(
+    catalog: Catalog, mapping: IndexMapping = MOVIES, documents: DataFrame | None = None
+) -> DataFrame:
     """The distinct ``(field, value, id)`` of the keyword fields. Null is not indexed."""
+    if documents is not None:
+        values = "explode(array_except(texts, array(NULL))) AS value"
+        return _field_texts(documents, mapping, KEYWORD).selectExpr("field", values, "id")
     of_film, of_person, of_genre = {}, {}, {}
     for path in mapping.paths(KEYWORD):
         root, _, member = path.partition(".")
@@ -123,7 +145,7 @@ def declared_postings(
     )
     terms = f"CASE WHEN kind = '{KEYWORD}' THEN array_distinct(texts) {analysed} END"
     return (
-        _field_texts(documents, mapping, TEXT, KEYWORD)
+        _field_texts(spread(documents, "id"), mapping, TEXT, KEYWORD)
         .withColumn("texts", F.array_compact("texts"))
         .selectExpr("field", "kind", "id", f"inline({counted(terms)})")
         .select("field", "kind", "term", "id", "tf")
@@ -138,14 +160,20 @@ def field_summary(text: DataFrame, keyword: DataFrame, mapping: IndexMapping = M
     postings = text.select(*POSTING_KEY, "tf").unionByName(
         keyword.selectExpr("field", "value AS term", "id", "1 AS tf")
     )
-    sizes = postings.groupBy("field").agg(
-        F.expr("count(DISTINCT id) AS documents"),
-        F.expr("count(DISTINCT term) AS terms"),
-        F.expr("count(*) AS postings"),
-        F.expr("sum(tf) AS occurrences"),
+    # A film's postings lie together, so one row of flags for all its fields leaves the scan.
+    paths = [path for path, _, _ in mapping.indexed]
+    by_film = postings.groupBy("id").agg(
+        *(F.expr(f"bool_or(field = {quoted(path)}) AS has_{n}") for n, path in enumerate(paths))
+    )
+    filled = names_that_apply({path: f"has_{n}" for n, path in enumerate(paths)})
+    films = by_film.selectExpr(f"explode({filled}) AS field").groupBy("field").count()
+    by_term = postings.groupBy("field", "term").agg(F.expr("count(*) n"), F.expr("sum(tf) tf"))
+    sizes = by_term.groupBy("field").agg(
+        F.expr("count(*) AS terms"), F.expr("sum(n) AS postings"), F.expr("sum(tf) AS occurrences")
     )
     fields = text.sparkSession.sql(f"VALUES {declared} AS fields(field, kind)")
-    return fields.join(sizes, "field", "left").fillna(0)
+    with_films = fields.join(films.toDF("field", "documents"), "field", "left")
+    return with_films.join(sizes, "field", "left").fillna(0)
 
 
 def idf(documents: str, doc_freq: str) -> str:
@@ -202,7 +230,7 @@ def _field_texts(documents: DataFrame, mapping: IndexMapping, *kinds: str) -> Da
         if field.kind in kinds and source in held
     )
     shape = "array<struct<field: string, kind: string, analyzer: string, texts: array<string>>>"
-    return spread(documents, "id").selectExpr("id", f"inline(CAST(array({fields}) AS {shape}))")
+    return documents.selectExpr("id", f"inline(CAST(array({fields}) AS {shape}))")
 
 
 def _root(path: str) -> str:

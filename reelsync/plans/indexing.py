@@ -72,13 +72,14 @@ def build_search_index(
     The four tables are published together, once all of them are complete.
     """
     catalog, analyzer = read_catalog(spark, data_dir), read_analyzer(spark, data_dir)
-    tables = {
-        "text_postings": postings.positional_postings(catalog, analyzer),
-        "keyword_postings": postings.exact_postings(catalog),
-        "documents": build_documents(catalog),
-        "children": postings.child_records(catalog),
-    }
-    with Journal(spark, f"{work_folder(spark, work_dir)}/index").publishing() as folder:
+    journal = Journal(spark, f"{work_folder(spark, work_dir)}/index")
+    with journal.publishing() as folder, releasing_shuffles(spark):
+        documents = store(build_documents(catalog), f"{folder}/documents")
+        tables = {
+            "text_postings": postings.positional_postings(catalog, analyzer, documents=documents),
+            "keyword_postings": postings.exact_postings(catalog, documents=documents),
+            "children": postings.child_records(catalog, documents=documents),
+        }
         writes = (partial(store, rows, f"{folder}/{name}") for name, rows in tables.items())
         stored = dict(zip(tables, side_by_side(spark, *writes)))
     return postings.field_summary(stored["text_postings"], stored["keyword_postings"])

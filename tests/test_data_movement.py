@@ -12,6 +12,7 @@ from reelsync.learning.ratings import film_features
 from reelsync.mapping import MOVIES
 from reelsync.operators import neighbours, posting_join, postings, sifting
 from reelsync.operators.documents import build_documents
+from reelsync.plans.indexing import build_search_index
 from reelsync.sinks.keyed_table import KeyedTable
 from reelsync.sinks.targets import document_table
 from reelsync.sources import tables
@@ -131,3 +132,10 @@ def test_a_films_id_is_not_repeated_for_each_of_its_features(catalog):
     lists = film_features(catalog).collect()
     assert len(lists) == 2 * FILMS
     assert sum(len(row.features) for row in lists) == CREDITS + 3 * FILMS
+
+
+def test_a_whole_index_shuffles_the_credits_only_for_its_documents(spark, crowded):
+    with measured(spark) as work:
+        summary = {row.field: row[2:] for row in build_search_index(spark, crowded.path).collect()}
+    assert summary["actors.id"] == (FILMS, PERSONS, CREDITS, CREDITS)
+    assert work["shuffled"] < 3 * CREDITS
