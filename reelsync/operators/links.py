@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from reelsync.catalog import FILMS, RELATIONS, WATCHED, Catalog, Relation
+from reelsync.operators.sifting import possible_matches
 from reelsync.operators.skew import fits_broadcast, skew_join
 from reelsync.workspace import Materialize, materialize
 
@@ -56,6 +57,7 @@ def fan_out(catalog: Catalog, changed: DataFrame, sources: Iterable[str] = WATCH
             table, key = catalog[relation.link_table], relation.link_column
             links = table.where("film_work_id IS NOT NULL").select(key, "film_work_id")
             own = changed.where(f"source = '{relation.table}'").selectExpr("*", f"id AS {key}")
+            links = possible_matches(links, own, [key])
             parts.append(skew_join(links, own, key, "inner", _origin(catalog, relation)).drop(key))
     return union_all(parts)
 

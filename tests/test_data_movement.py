@@ -10,7 +10,7 @@ import pytest
 from reelsync.functions.ids import pack, unpack
 from reelsync.learning.ratings import film_features
 from reelsync.mapping import MOVIES
-from reelsync.operators import neighbours, posting_join, postings, sifting
+from reelsync.operators import links, neighbours, posting_join, postings, sifting
 from reelsync.operators.documents import build_documents
 from reelsync.plans.indexing import build_search_index
 from reelsync.sinks.keyed_table import KeyedTable
@@ -19,7 +19,7 @@ from reelsync.sources import tables
 from reelsync.streaming.sync import StreamingSync
 from reelsync.workspace import materialize
 from tests.support.compare import assert_same_rows
-from tests.support.data import Data, evaluate
+from tests.support.data import Data, evaluate, frame
 from tests.support.metrics import measured
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -139,3 +139,19 @@ def test_a_whole_index_shuffles_the_credits_only_for_its_documents(spark, crowde
         summary = {row.field: row[2:] for row in build_search_index(spark, crowded.path).collect()}
     assert summary["actors.id"] == (FILMS, PERSONS, CREDITS, CREDITS)
     assert work["shuffled"] < 3 * CREDITS
+
+
+@pytest.fixture
+def always_sifting(monkeypatch):
+    monkeypatch.setattr(sifting, "_LEAST_SIFTED_BYTES", 0)
+
+
+def test_finding_a_persons_films_leaves_other_credits_in_place(
+    spark, crowded, catalog, always_sifting
+):
+    person = crowded.rows("person")[0].id
+    touched = links.fan_out(catalog, frame(spark, source=["person"], id=[person]))
+    films = [(film,) for film, who, _ in crowded.rows("person_film_work") if who == person]
+    with measured(spark) as work:
+        assert_same_rows(touched.select("film_work_id"), films)
+    assert work["shuffled"] < CREDITS / 10
