@@ -75,20 +75,26 @@ class GenreModel:
 
         Both are null if the model was trained on nothing.
         """
-        known = skew_join(films.selectExpr("id", "explode(words) AS word"), self.words, "word")
+        # Numbers stand in for the ids of films and genres, which would be repeated for every word.
+        numbered = materialize(films.selectExpr("*", "monotonically_increasing_id() AS _no"))
+        lists = self.words.selectExpr(
+            "word", "transform(boosts, own -> xxhash64(own.label)) AS code", "boosts.boost AS boost"
+        )
+        known = skew_join(numbered.selectExpr("_no", "explode(words) AS word"), lists, "word")
         # Lists travel whole, and become rows only in the task that adds a film's rows up.
-        counted = known.selectExpr("id", "boosts", "count(*) OVER (PARTITION BY id) AS known")
-        evidence = counted.selectExpr("id", "known", "inline(boosts)")
-        sums = evidence.groupBy("id", "known", "label").agg(F.sum("boost").alias("boost"))
-        scores = skew_join(sums, self.genres, "label").selectExpr(
-            "id", "label", "round(known * base + boost, 9) AS score"
+        evidence = known.repartition("_no").selectExpr("_no", "posexplode(arrays_zip(code, boost))")
+        sums = evidence.groupBy("_no", "col.code").agg(
+            F.expr("sum(col.boost) AS boost"), F.expr("count_if(pos = 0) AS lists")
         )
-        gaps = scores.selectExpr("*", "max(score) OVER (PARTITION BY id) - score AS shortfall")
-        best = gaps.groupBy("id").agg(
+        genres = self.genres.selectExpr("*", "xxhash64(label) AS code")
+        score = "round(sum(lists) OVER (PARTITION BY _no) * base + boost, 9) AS score"
+        scores = skew_join(sums, genres, "code").selectExpr("_no", "label", score)
+        gaps = scores.selectExpr("*", "max(score) OVER (PARTITION BY _no) - score AS shortfall")
+        best = gaps.groupBy("_no").agg(
             F.expr("min(if(shortfall = 0, label, NULL)) AS genre_id"),
             F.expr("1 / sum(exp(-shortfall)) AS confidence"),
         )
-        return films.join(best, "id", "left")
+        return numbered.join(best, "_no", "left").drop("_no")
 
 
 def suggest_genres(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,10 @@ from tempfile import TemporaryDirectory
 
 @contextmanager
 def measured(spark):
-    """Counts the rows ``read``, ``shuffled`` and ``written``, and the ``failed_tasks``."""
+    """Counts the rows ``read``, ``shuffled`` and ``written``, and the ``failed_tasks``.
+
+    ``shuffled_bytes`` is the compressed size of the shuffled rows.
+    """
     jvm, context, rows = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false")
     conf.set("spark.eventLog.rolling.enabled", "false")
@@ -32,5 +35,6 @@ def measured(spark):
             if task := event.get("Task Metrics"):
                 rows["read"] += task["Input Metrics"]["Records Read"]
                 rows["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                rows["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 rows["written"] += task["Output Metrics"]["Records Written"]
     assert rows["read"], "The event log recorded no work"

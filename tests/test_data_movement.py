@@ -8,6 +8,7 @@ from uuid import UUID
 import pytest
 
 from reelsync.functions.ids import pack, unpack
+from reelsync.learning.genres import GenreModel
 from reelsync.learning.ratings import film_features
 from reelsync.mapping import MOVIES
 from reelsync.operators import links, neighbours, posting_join, postings, sifting
@@ -155,3 +156,13 @@ def test_finding_a_persons_films_leaves_other_credits_in_place(
     with measured(spark) as work:
         assert_same_rows(touched.select("film_work_id"), films)
     assert work["shuffled"] < CREDITS / 10
+
+
+def test_suggesting_does_not_shuffle_a_films_id_with_each_word(spark):
+    rng = random.Random(0)
+    ids, words = [rng.randbytes(1000).hex() for _ in range(200)], [f"w{n}" for n in range(100)]
+    films = frame(spark, id=ids, words=[words] * 200, label=["drama"] * 200)
+    model = GenreModel.train(films)
+    with measured(spark) as work:
+        assert [row.genre_id for row in model.suggest(films).collect()] == ["drama"] * 200
+    assert work["shuffled_bytes"] < 5 * sum(map(len, ids))
