@@ -8,22 +8,60 @@ edges: a pass cuts the error to under a third, where a pass of power iteration l
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalog import FILMS, PERSONS, SHOWN_ROLES, Catalog
 from reelsync.operators.credit_graph import CreditGraph
-from reelsync.operators.skew import fits_broadcast, skew_join
+from reelsync.operators.skew import HotKeys, estimated_bytes, fits_broadcast
 from reelsync.workspace import materialize, materialize_measured
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
 
+# About four million edges.
+_STORED_BYTES_PER_TASK = 32 * 2**20
+
+
+class _Edges:
+    """The edges, dealt out once by each end for a ``with`` block. A pass then moves only shares."""
+
+    def __init__(self, graph: CreditGraph):
+        self.rows, self._placed = graph.edges, {}
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, estimated_bytes(self.rows) // _STORED_BYTES_PER_TASK)
+        for end, nodes in (("film", graph.films), ("person", graph.persons)):
+            # Shares are smaller than the stored table of their nodes, whose size is known.
+            if not fits_broadcast(nodes):
+                hot = HotKeys.of(self.rows, end)
+                sliced, _, salts = hot.split(self.rows, self.rows, "_salt")
+                dealt = sliced.repartition(self._tasks, end, *salts)
+                in_order = dealt.sortWithinPartitions(end, *salts)
+                self._placed[end] = hot, in_order.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self) -> _Edges:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        for _, placed in self._placed.values():
+            placed.unpersist()
+
+    def carrying(self, shares: DataFrame, end: str) -> DataFrame:
+        """Each edge with the share of one of its ends."""
+        if end not in self._placed:
+            return self.rows.join(F.broadcast(shares), end)
+        hot, placed = self._placed[end]
+        _, copies, salts = hot.split(self.rows, shares, "_salt")
+        return placed.join(copies.repartition(self._tasks, end, *salts), [end, *salts])
+
 
 def page_rank(catalog: Catalog, tolerance: float = 0.001) -> DataFrame:
     """``(source, id, degree, score)`` of every film and person, within a relative tolerance."""
     graph = CreditGraph.of(catalog.in_roles(*SHOWN_ROLES))
-    shares = _film_shares(graph, tolerance)
+    with _Edges(graph) as edges:
+        shares = _film_shares(edges, tolerance)
+        person_scores = materialize(_person_scores(edges, shares, BASE_SCORE))
 
     def completed(table: str, nodes: DataFrame, scores: DataFrame) -> DataFrame:
         return nodes.join(scores.toDF("node", "degree", "score"), "node", "left").selectExpr(
@@ -34,22 +72,22 @@ def page_rank(catalog: Catalog, tolerance: float = 0.001) -> DataFrame:
         )
 
     films = completed(FILMS, graph.films, shares.selectExpr("film", "degree", "share * degree"))
-    persons = completed(PERSONS.table, graph.persons, _person_scores(graph, shares, BASE_SCORE))
+    persons = completed(PERSONS.table, graph.persons, person_scores)
     return films.unionByName(persons)
 
 
-def _film_shares(graph: CreditGraph, tolerance: float) -> DataFrame:
+def _film_shares(edges: _Edges, tolerance: float) -> DataFrame:
     """Conjugate gradients, preconditioned by degree, with one stored table for each pass."""
-    degrees = graph.edges.groupBy("film").agg(F.expr("count(*) AS degree"))
+    degrees = edges.rows.groupBy("film").agg(F.expr("count(*) AS degree"))
     guess = degrees.selectExpr("*", "1 / degree AS share")
     films = materialize(
-        _echo(graph, guess, BASE_SCORE)
+        _echo(edges, guess, BASE_SCORE)
         .join(guess, "film")
         .selectExpr(*guess.columns, f"{BASE_SCORE}d + echo - degree * share AS residual")
         .selectExpr("*", "residual / degree AS direction")
     )
     while not _is_accurate(films, tolerance):
-        echoes = _echo(graph, films.selectExpr("film", "direction AS share"), base=0)
+        echoes = _echo(edges, films.selectExpr("film", "direction AS share"), base=0)
         tried, sums = materialize_measured(
             echoes.join(films, "film").selectExpr(
                 *films.columns, "degree * direction - echo AS effect"
@@ -85,23 +123,16 @@ def _is_accurate(films: DataFrame, tolerance: float) -> bool:
     return error <= tolerance * (least_share - error)
 
 
-def _echo(graph: CreditGraph, shares: DataFrame, base: float) -> DataFrame:
+def _echo(edges: _Edges, shares: DataFrame, base: float) -> DataFrame:
     """What comes back to each film, as ``echo``, once its persons pass ``shares`` on."""
-    persons = _person_scores(graph, shares, base).selectExpr("person", "score / degree AS share")
-    returned = _along_edges(graph, persons, "person")
+    persons = _person_scores(edges, shares, base).selectExpr("person", "score / degree AS share")
+    returned = edges.carrying(persons, "person")
     return returned.groupBy("film").agg(F.expr(f"{DAMPING}d * sum(share) AS echo"))
 
 
-def _person_scores(graph: CreditGraph, shares: DataFrame, base: float) -> DataFrame:
+def _person_scores(edges: _Edges, shares: DataFrame, base: float) -> DataFrame:
     """Each person's ``degree`` and ``score``, given the ``share`` of every film."""
-    received = _along_edges(graph, shares.select("film", "share"), "film")
+    received = edges.carrying(shares.select("film", "share"), "film")
     return received.groupBy("person").agg(
         F.expr("count(*) AS degree"), F.expr(f"{base}d + {DAMPING}d * sum(share) AS score")
     )
-
-
-def _along_edges(graph: CreditGraph, shares: DataFrame, end: str) -> DataFrame:
-    # Shares are smaller than the stored table of their nodes, whose size is known.
-    if fits_broadcast(graph.films if end == "film" else graph.persons):
-        return graph.edges.join(F.broadcast(shares), end)
-    return skew_join(graph.edges, shares, end)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelsync.catalog import Catalog
+from reelsync.functions.ids import packed
 from reelsync.operators.skew import skew_join
 from reelsync.workspace import materialize, side_by_side
 
@@ -35,8 +36,8 @@ class CreditGraph:
             lambda: numbered(catalog.films, 0),
             lambda: numbered(catalog.persons, 1),
         )
-        credits = skew_join(catalog.credits, persons.toDF("person_id", "person"), "person_id")
-        credits = skew_join(
-            credits, films.toDF("film_work_id", "film"), "film_work_id", keys_from=catalog.credits
-        )
+        credits = links = catalog.packed.credits
+        for nodes, key, end in ((persons, "person_id", "person"), (films, "film_work_id", "film")):
+            numbers = packed(nodes, "id").toDF(key, end)
+            credits = skew_join(credits, numbers, key, keys_from=links).drop(key)
         return cls(films, persons, materialize(credits.select("film", "person").distinct()))

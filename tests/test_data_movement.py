@@ -12,6 +12,7 @@ from reelsync.learning.genres import GenreModel
 from reelsync.learning.ratings import film_features
 from reelsync.mapping import MOVIES
 from reelsync.operators import links, neighbours, posting_join, postings, sifting
+from reelsync.operators.centrality import page_rank
 from reelsync.operators.documents import build_documents
 from reelsync.plans.indexing import build_search_index
 from reelsync.sinks.keyed_table import KeyedTable
@@ -166,3 +167,9 @@ def test_suggesting_does_not_shuffle_a_films_id_with_each_word(spark):
     with measured(spark) as work:
         assert [row.genre_id for row in model.suggest(films).collect()] == ["drama"] * 200
     assert work["shuffled_bytes"] < 5 * sum(map(len, ids))
+
+
+def test_centrality_does_not_shuffle_the_edges_in_every_pass(spark, catalog):
+    with measured(spark) as work:
+        assert sum(row.degree for row in page_rank(catalog).collect()) == 2 * CREDITS
+    assert work["shuffled"] < 8 * CREDITS
