@@ -11,7 +11,7 @@ from reelsync.functions.ids import pack, unpack
 from reelsync.learning.genres import GenreModel
 from reelsync.learning.ratings import film_features
 from reelsync.mapping import MOVIES
-from reelsync.operators import links, neighbours, posting_join, postings, sifting
+from reelsync.operators import links, logs, neighbours, posting_join, postings, sifting
 from reelsync.operators.centrality import page_rank
 from reelsync.operators.documents import build_documents
 from reelsync.plans.indexing import build_search_index
@@ -21,7 +21,7 @@ from reelsync.sources import tables
 from reelsync.streaming.sync import StreamingSync
 from reelsync.workspace import materialize
 from tests.support.compare import assert_same_rows
-from tests.support.data import Data, evaluate, frame
+from tests.support.data import Data, at, evaluate, frame
 from tests.support.metrics import measured
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -173,3 +173,13 @@ def test_centrality_does_not_shuffle_the_edges_in_every_pass(spark, catalog):
     with measured(spark) as work:
         assert sum(row.degree for row in page_rank(catalog).collect()) == 2 * CREDITS
     assert work["shuffled"] < 8 * CREDITS
+
+
+def test_unedited_links_are_not_shuffled(spark, crowded, catalog, small, always_sifting):
+    (film, person, role), *others = crowded.rows("person_film_work")
+    small.write("silent_edits", [(1, at(5), "unlink_person", film, person, None, role)])
+    edits = logs.edit_states(tables.read_table(spark, small.path, "silent_edits"))
+    credits = logs.apply_edits(catalog, logs.latest_edits(edits)).credits
+    with measured(spark) as work:
+        assert_same_rows(credits, others)
+    assert work["shuffled"] < CREDITS / 10
