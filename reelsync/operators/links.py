@@ -66,16 +66,19 @@ def narrowed(catalog: Catalog, touched: DataFrame, keep: Materialize = materiali
     """The part of the catalogue that describes the films named in ``touched.film_work_id``.
 
     Their ids are written down first, so that their number is known: while they are few, the large
-    tables are filtered where they are scanned and never shuffled.
+    tables are filtered where they are scanned and never shuffled. Otherwise only their likely
+    matches are.
     """
     return restricted_to(catalog, keep(touched.select("film_work_id").distinct()), keep)
 
 
 def restricted_to(catalog: Catalog, keys: DataFrame, keep: Materialize = materialize) -> Catalog:
     """Like :func:`narrowed`, for film keys that are distinct and stored already."""
-    tables = {FILMS: catalog.films.join(keys.toDF("id"), "id", "left_semi")}
+    ids = keys.toDF("id")
+    tables = {FILMS: possible_matches(catalog.films, ids, ["id"]).join(ids, "id", "left_semi")}
     for relation in RELATIONS:
         links, related = catalog[relation.link_table], catalog[relation.table]
+        links = possible_matches(links, keys, ["film_work_id"])
         links = skew_join(links, keys, "film_work_id", "left_semi", _origin(catalog, relation))
         if fits_broadcast(keys) and not fits_broadcast(related):
             links = keep(links)

@@ -183,3 +183,13 @@ def test_unedited_links_are_not_shuffled(spark, crowded, catalog, small, always_
     with measured(spark) as work:
         assert_same_rows(credits, others)
     assert work["shuffled"] < CREDITS / 10
+
+
+def test_restricting_to_some_films_shuffles_only_their_credits(
+    spark, crowded, catalog, always_sifting
+):
+    films = [film.id for film in crowded.rows("film_work")[:3]]
+    credits = links.restricted_to(catalog, frame(spark, film_work_id=films)).credits
+    with measured(spark) as work:
+        assert_same_rows(credits, [c for c in crowded.rows("person_film_work") if c[0] in films])
+    assert work["shuffled"] < CREDITS / 10
