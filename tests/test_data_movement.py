@@ -16,6 +16,7 @@ from reelsync.operators.centrality import page_rank
 from reelsync.operators.documents import build_documents
 from reelsync.plans.indexing import build_search_index
 from reelsync.sinks.keyed_table import KeyedTable
+from reelsync.sinks.link_index import LinkIndex
 from reelsync.sinks.targets import document_table
 from reelsync.sources import tables
 from reelsync.streaming.sync import StreamingSync
@@ -193,3 +194,11 @@ def test_restricting_to_some_films_shuffles_only_their_credits(
     with measured(spark) as work:
         assert_same_rows(credits, [c for c in crowded.rows("person_film_work") if c[0] in films])
     assert work["shuffled"] < CREDITS / 10
+
+
+def test_the_link_index_removes_repeats_once_for_both_copies(spark, catalog, work_dir):
+    index = LinkIndex(spark, work_dir)
+    with measured(spark) as work:
+        index.load(catalog)
+    assert index.links().count() == CREDITS
+    assert work["shuffled"] < 2 * CREDITS
