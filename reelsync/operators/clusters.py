@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalog import PERSONS, Catalog
+from reelsync.functions.ids import unpacked
 from reelsync.functions.tokens import name_key
 from reelsync.operators.components import connected_components
 from reelsync.operators.credit_graph import CreditGraph
 from reelsync.operators.links import of_existing_films
+from reelsync.operators.sifting import possible_matches
 from reelsync.operators.skew import skew_join
 from reelsync.workspace import materialize
 
@@ -38,21 +40,27 @@ def film_groups(catalog: Catalog) -> DataFrame:
 
 def person_clusters(catalog: Catalog) -> DataFrame:
     """Clusters of persons that have one normalised name and are chained by shared films."""
+    catalog = catalog.packed
     keyed = catalog.persons.selectExpr("id AS person_id", f"{name_key('full_name')} AS name_key")
     shared_names = keyed.groupBy("name_key").count().where("count > 1 AND name_key != ''")
     namesakes = skew_join(keyed, shared_names, "name_key", "left_semi")
     namesakes = materialize(namesakes.selectExpr("*", "monotonically_increasing_id() AS node"))
-    credits = skew_join(catalog.credits, namesakes, "person_id")
-    credits = of_existing_films(catalog, PERSONS, credits)
+    credits = possible_matches(catalog.credits, namesakes, ["person_id"])
+    credits = skew_join(credits, namesakes, "person_id", keys_from=catalog.credits)
 
-    # The namesakes on a film are each tied to the lowest of them, instead of to one another.
+    # Few names occur twice on one film, so only those meetings are followed further.
     meeting = ["film_work_id", "name_key"]
-    present = materialize(credits.select(*meeting, "node").distinct())
-    lowest = present.groupBy(*meeting).agg(F.expr("min(node) AS dst"))
-    edges = skew_join(present, lowest, meeting).selectExpr("node AS src", "dst").where("src != dst")
+    present = materialize(credits.select(*meeting, "node"))
+    ends = present.groupBy(*meeting).agg(F.expr("min(node) AS dst"), F.expr("max(node) AS last"))
+    shared = materialize(ends.where("dst < last").drop("last"))
+    lowest = of_existing_films(catalog, PERSONS, shared)
+    # The namesakes on a film are each tied to the lowest of them, instead of to one another.
+    met = skew_join(possible_matches(present, shared, meeting), lowest, meeting, keys_from=present)
+    edges = met.selectExpr("node AS src", "dst").where("src != dst").distinct()
 
     labels = connected_components(materialize(edges))
-    members = labels.join(namesakes, "node")
+    members = labels.join(possible_matches(namesakes, labels, ["node"]), "node")
+    members = unpacked(members, "person_id")
     clusters = members.groupBy("label").agg(
         F.expr("min(person_id) AS cluster_id"), F.expr("count(*) AS members")
     )

@@ -13,6 +13,7 @@ from reelsync.learning.ratings import film_features
 from reelsync.mapping import MOVIES
 from reelsync.operators import links, logs, neighbours, posting_join, postings, sifting
 from reelsync.operators.centrality import page_rank
+from reelsync.operators.clusters import person_clusters
 from reelsync.operators.documents import build_documents
 from reelsync.plans.indexing import build_search_index
 from reelsync.sinks.keyed_table import KeyedTable
@@ -202,3 +203,11 @@ def test_the_link_index_removes_repeats_once_for_both_copies(spark, catalog, wor
         index.load(catalog)
     assert index.links().count() == CREDITS
     assert work["shuffled"] < 2 * CREDITS
+
+
+def test_only_the_credits_of_namesakes_are_shuffled(spark, crowded, catalog):
+    first, *_, last = (person.id for person in crowded.rows("person"))
+    with measured(spark) as work:
+        found = person_clusters(catalog).collect()
+    assert_same_rows(found, [(person, "name 0", min(first, last), 2) for person in (first, last)])
+    assert work["shuffled"] < CREDITS / 4
