@@ -28,9 +28,13 @@ def pack(text: str) -> str:
 def unpack(data: str) -> str:
     """The id that :func:`pack` was given."""
     groups = ", ".join(f"hex(substring({data}, {first}, {length}))" for first, length in _GROUPS)
+    uuid = f"concat_ws('-', {groups})"
+    # The first call of ``lower`` in a JVM spends many seconds on building Unicode tables.
+    for letter in "ABCDEF":
+        uuid = f"replace({uuid}, '{letter}', '{letter.lower()}')"
     return f"""
         CASE WHEN {data} IS NULL OR length({data}) < 16 THEN string({data})
-             WHEN length({data}) = 16 THEN lower(concat_ws('-', {groups}))
+             WHEN length({data}) = 16 THEN {uuid}
              ELSE string(substring({data}, 1, length({data}) - 1)) END"""
 
 
