@@ -205,7 +205,7 @@ def test_the_link_index_removes_repeats_once_for_both_copies(spark, catalog, wor
     assert work["shuffled"] < 2 * CREDITS
 
 
-def test_only_the_credits_of_namesakes_are_shuffled(spark, crowded, catalog):
+def test_only_the_credits_of_namesakes_are_shuffled(spark, crowded, catalog, always_sifting):
     first, *_, last = (person.id for person in crowded.rows("person"))
     with measured(spark) as work:
         found = person_clusters(catalog).collect()
